@@ -2,8 +2,9 @@
 
 from gapwise.operators.bursts import SessionRollup
 from gapwise.operators.decode import decode_events, usable
+from gapwise.operators.eviction import Eviction
 from gapwise.operators.sessionize import sessionize
-from gapwise.rule import BY_ARRIVAL, BY_EVENT_TIME, Eviction, LogLayout, PerEventGap, SessionRule
+from gapwise.rule import BY_ARRIVAL, BY_EVENT_TIME, LogLayout, PerEventGap, SessionRule
 from gapwise.spark import build_session
 
 __all__ = [

@@ -7,9 +7,9 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.schemas import ENRICHED_EVENT
+from gapwise.schemas import ENRICHED_EVENT, columns_of
 
-# The printed forms of an enriched event in the account job and in the device job.
+# The printed forms of an enriched event, with and without accounts, and of an unreadable line.
 ACCOUNT_LINE = (
     "EnrichedEvent{{log_name='{log_name}', ip='{ip}', ts={ts}, ts_str='{ts_str}', "
     "session_id='{session_id}', session_start_ts={session_start_ts}, "
@@ -17,6 +17,7 @@ ACCOUNT_LINE = (
     "seq_in_session={seq_in_session}}}"
 )
 DEVICE_LINE = "EnrichedEvent{{session={session_id}, seq={seq}, start={start_ts}, last={last_ts}}}"
+UNREADABLE_LINE = "Invalid JSON: {raw_line}"
 
 
 def as_text(value: Column) -> Column:
@@ -41,7 +42,7 @@ def render(template: str) -> Column:
 
 def to_records(enriched: DataFrame, *keep: str) -> DataFrame:
     """UTF-8 ``key`` (the session id) and ``value`` (the event as JSON), then ``keep``."""
-    value = F.to_json(F.struct(*ENRICHED_EVENT), {"ignoreNullFields": "false"})
+    value = F.to_json(F.struct(*columns_of(ENRICHED_EVENT)), {"ignoreNullFields": "false"})
     return enriched.select(
         F.col("session_id").cast("binary").alias("key"), value.cast("binary").alias("value"), *keep
     )
@@ -49,6 +50,5 @@ def to_records(enriched: DataFrame, *keep: str) -> DataFrame:
 
 def from_records(records: DataFrame, *keep: str) -> DataFrame:
     """The inverse of :func:`to_records`: ``keep``, then the fields of the enriched event."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in ENRICHED_EVENT.items())
-    event = F.from_json(F.col("value").cast("string"), schema)
+    event = F.from_json(F.col("value").cast("string"), ENRICHED_EVENT)
     return records.select(*keep, event.alias("event")).select(*keep, "event.*")

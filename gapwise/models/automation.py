@@ -38,8 +38,9 @@ def score_automation(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Dat
     ts, pause = F.col("ts"), F.col("pause_ms")
     gap = F.when(~F.col("opens_session"), ts - F.col("ts_before"))
     paced = (
-        sessionize(usable(events), rule=rule, scans={"ts_before": previous(ts)})
-        .timeline.with_columns(pause_ms=F.when(gap >= SECOND_MS, gap))
+        sessionize(usable(events), rule=rule)
+        .timeline.scan(ts_before=previous(ts))
+        .with_columns(pause_ms=F.when(gap >= SECOND_MS, gap))
         .scan(pause_before=latest_before(pause))
         .rows
     )

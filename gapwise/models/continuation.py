@@ -49,22 +49,21 @@ def describe_events(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Data
     """
     kind, ts, opens = F.col("log_name"), F.col("ts"), F.col("opens_session")
     marker = F.when(rule.opens(kind), True).when(rule.closes(kind), False)
-    scans = {"ts_before": previous(ts), "ts_after": following(ts), "inside": latest_before(marker)}
-    enriched = (
-        sessionize(usable(events), rule=rule, scans=scans)
-        .timeline.scan(sessions_before=sum_before(opens.cast("int")))
-        .rows
+    scanned = sessionize(usable(events), rule=rule).timeline.scan(
+        ts_before=previous(ts),
+        ts_after=following(ts),
+        inside=latest_before(marker),
+        sessions_before=sum_before(opens.cast("int")),
     )
     stay = F.when(~F.col("cin_opened"), 0).when(F.coalesce(marker, "inside"), 1).otherwise(2)
     pause_seconds = (ts - F.col("ts_before")) / SECOND_MS
-    events_so_far = F.col("session_offset") + F.col("seq_in_session")
     levels = {
         "kind_and_stay": 3 * F.array_position(F.lit(list(LISTED_TYPES)), kind) + stay,
         "depth": F.log2("seq_in_session"),
         "pause": F.when(opens, 0).otherwise(1 + F.log(4.0, 1 + pause_seconds)),
-        "habit": 2 * F.log2(events_so_far / (F.col("sessions_before") + opens.cast("int"))),
+        "habit": 2 * F.log2(F.col("seq_in_key") / (F.col("sessions_before") + opens.cast("int"))),
     }
-    return enriched.select(
+    return scanned.rows.select(
         "session_id",
         "seq_in_session",
         "event_id",

@@ -1,4 +1,4 @@
-"""Where sessions begin: the session rule as two scans.
+"""Where sessions begin: the session rule as two window functions.
 
 The rule looks sequential. A step's timeout depends on whether its session has had a check-in,
 which depends on where the session began, which depends on earlier timeouts. The circle is broken
@@ -13,46 +13,72 @@ timeout in force, and such a *reset* can be seen from two neighbouring steps alo
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gapwise.operators.timeline import Scan, Timeline, latest_before, previous
 
+@dataclass(frozen=True)
+class Step:
+    """How to read a row as one event, or as a run of events summarised as if none came before.
+
+    Attributes:
+        comes_after: whether its first event is too late for a session with the given expiry.
+        checks_in: whether it ends with a check-in of its own in force.
+        short_expiry: the expiry that it leaves without a check-in in force.
+        long_expiry: the expiry that it leaves with one; never less than ``short_expiry``.
+        breaks_inside: whether a session ends within the run if it is entered without a check-in.
+        resets_inside: whether one ends there even if it is entered with a check-in.
+    """
+
+    comes_after: Callable[[Column], Column]
+    checks_in: Column
+    short_expiry: Column
+    long_expiry: Column
+    breaks_inside: Column | bool = False
+    resets_inside: Column | bool = False
 
-def mark_boundaries(
-    timeline: Timeline,
-    *,
-    checks_in: Column,
-    short_expiry: Column,
-    long_expiry: Column,
-    comes_after: Callable[[Column], Column],
-    **also: Scan,
-) -> Timeline:
-    """Add ``opens_session``, ``cin_opened``, ``session_expire_at`` and ``previous_expire_at``.
 
-    A step is one event, or several that certainly share a session.
+def mark_boundaries(rows: DataFrame, window: WindowSpec, step: Step, **also: Column) -> DataFrame:
+    """Apply the session rule along ``window``.
 
-    Args:
-        checks_in: whether the step puts the long timeout in force.
-        short_expiry: the step's expiry without a check-in in force.
-        long_expiry: its expiry with one; never less than ``short_expiry``.
-        comes_after: whether the step is too late for a session with the given expiry.
-        also: further scans to compute in the first pass; ``comes_after`` may refer to them.
+    Adds ``opens_session``, ``is_reset``, ``cin_opened``, ``session_expire_at`` and
+    ``previous_expire_at``. ``also`` are further columns to compute in the first window pass;
+    ``step.comes_after`` may refer to them.
     """
-    timeline = timeline.scan(
-        _short_before=previous(short_expiry), _long_before=previous(long_expiry), **also
+    short_before, long_before = F.col("_short_before"), F.col("_long_before")
+    is_reset, was_in = F.col("is_reset"), F.col("_was_in")
+    switch = F.when(step.checks_in, True).when(is_reset, False)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    expiry_before = F.when(was_in, long_before).otherwise(short_before)
+    lapses = step.comes_after(short_before) | step.breaks_inside
+    is_in = step.checks_in | (was_in & ~is_reset)
+    return (
+        rows.withColumns(
+            {
+                "_short_before": F.lag(step.short_expiry).over(window),
+                "_long_before": F.lag(step.long_expiry).over(window),
+                **also,
+            }
+        )
+        .withColumn(
+            "is_reset", long_before.isNull() | step.comes_after(long_before) | step.resets_inside
+        )
+        .withColumn("_was_in", F.last(switch, ignorenulls=True).over(earlier))
+        .withColumns(
+            {
+                "previous_expire_at": expiry_before,
+                "opens_session": is_reset | (lapses & ~was_in),
+                "session_expire_at": F.when(is_in, step.long_expiry).otherwise(step.short_expiry),
+                "cin_opened": is_in,
+            }
+        )
+        .drop("_short_before", "_long_before", "_was_in")
     )
-    long_before, was_in = F.col("_long_before"), F.col("_was_checked_in")
-    is_reset = long_before.isNull() | comes_after(long_before)
-    timeline = timeline.scan(
-        _was_checked_in=latest_before(F.when(checks_in, True).when(is_reset, False))
-    )
-    expiry_before = F.when(was_in, long_before).otherwise(F.col("_short_before"))
-    is_in = checks_in | (~is_reset & was_in)
-    return timeline.with_columns(
-        previous_expire_at=expiry_before,
-        opens_session=expiry_before.isNull() | comes_after(expiry_before),
-        session_expire_at=F.when(is_in, long_expiry).otherwise(short_expiry),
-        cin_opened=is_in,
-    ).drop("_short_before", "_long_before", "_was_checked_in")
+
+
+def of_opener(value: Column, window: WindowSpec) -> Column:
+    """``value`` on the row that opened the session, for rows from :func:`mark_boundaries`."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(F.when(F.col("opens_session"), value), ignorenulls=True).over(so_far)

@@ -11,13 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwise.functions.records import session_id
 from gapwise.functions.times import MINUTE_MS, floor_div, plus
-from gapwise.operators.boundaries import mark_boundaries
-from gapwise.operators.timeline import Timeline, max_before
+from gapwise.operators.boundaries import Step, mark_boundaries, of_opener
 from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, LogLayout, SessionRule
 
 # The ``bursts`` column of sessions built with the default layout and no further measures.
@@ -129,18 +128,18 @@ class SessionRollup:
         start_ts, last_ts = F.col("start_ts"), F.col("last_event")[self._layout.time]
         checks_in = F.col("first_cin_ts").isNotNull()
         long_minutes = F.when(F.col("last_event.closes"), short_minutes).otherwise(long_minutes)
-        own_start = F.when(F.col("opens_session"), start_ts)
-        chained = mark_boundaries(
-            Timeline(bursts, key, ("burst",)),
+        burst = Step(
+            comes_after=lambda expiry: start_ts > expiry,
             checks_in=checks_in,
             short_expiry=plus(last_ts, short_minutes.cast("bigint") * MINUTE_MS),
             long_expiry=plus(last_ts, long_minutes.cast("bigint") * MINUTE_MS),
-            comes_after=lambda expiry: start_ts > expiry,
-        ).scan(_session=max_before(own_start))
-
+        )
+        window = Window.partitionBy(*key).orderBy("burst")
         base = F.col("id_base.value" if self._layout.id_base else self._layout.key[-1])
         return (
-            chained.rows.groupBy(*key, F.coalesce(own_start, "_session").alias("_session"))
+            mark_boundaries(bursts, window, burst)
+            .withColumn("_session", of_opener(start_ts, window))
+            .groupBy(*key, "_session")
             .agg(*self._merged(), F.max_by("session_expire_at", "burst").alias("expire_at"), *extra)
             .withColumns(
                 {

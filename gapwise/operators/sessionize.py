@@ -1,33 +1,46 @@
-"""Give every event its session, in any order of events and from any saved state."""
+"""Give every event its session, in any order of events and from any saved state.
+
+The rule runs as window functions over *steps*. Most steps are single events. The others carry a
+``_run`` column that stands for many events, and serve two purposes:
+
+- A saved session is a step before the key's first event, so resuming needs no join.
+- A hot key is cut into slices, and each slice is summarised as one step. The rule over those few
+  steps gives the session that each slice hands to the next, as if an earlier run had saved it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwise.functions.records import session_id
 from gapwise.functions.times import plus, zoned_text
-from gapwise.operators.boundaries import mark_boundaries
-from gapwise.operators.timeline import Scan, Timeline, latest_before, previous, sum_before
-from gapwise.operators.watermark import watermark_ms
-from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, Eviction, LogLayout, PerEventGap, SessionRule
+from gapwise.operators.boundaries import Step, mark_boundaries, of_opener
+from gapwise.operators.eviction import Eviction
+from gapwise.operators.timeline import SLICE, Timeline
+from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, LogLayout, PerEventGap, SessionRule
+from gapwise.storage.folders import cut_lineage
+
+# Each field of a saved session, and the column of its last event from which it is taken.
+_STATE_FIELDS = {
+    "session_id": "session_id",
+    "start_ts": "session_start_ts",
+    "last_event_ts": "session_last_ts",
+    "expire_at": "session_expire_at",
+    "seq": "seq_in_session",
+    "cin_opened": "cin_opened",
+}
 
 
 @dataclass(frozen=True)
 class Sessionized:
-    """The outcome of :func:`sessionize`. Cache ``steps`` before using several views of it."""
+    """The outcome of :func:`sessionize`. Cache ``steps.frame`` before using several views of it."""
 
-    timeline: Timeline
-    eviction: Eviction | None
-
-    @property
-    def steps(self) -> DataFrame:
-        """The events together with the saved sessions that went before them."""
-        return self.timeline.rows
+    steps: Timeline
+    state_fields: dict[str, str]
 
     @property
     def events(self) -> DataFrame:
@@ -35,19 +48,16 @@ class Sessionized:
 
         These are ``session_id``, ``session_start_ts``, ``session_last_ts``,
         ``session_expire_at``, ``seq_in_session``, ``cin_opened``, ``resumed`` (it continues a
-        saved session), ``session_offset`` (the key's events before the session),
+        saved session), ``seq_in_key`` (its number among all the key's events),
         ``previous_expire_at`` (of the key's event before), ``opens_session`` and ``start_cause``
         (``first``, ``gap``, ``timer`` or ``ttl``; null unless the event opens a session).
         """
-        return self.steps.where(~F.col("_is_saved")).drop("_is_saved", "_events_before")
+        return self.timeline.rows
 
     @property
-    def per_session(self) -> Timeline:
-        """The events, ready for further scans that start afresh in each session.
-
-        Only for events in event-time order, where a key's sessions have distinct starts.
-        """
-        return self.timeline.within("session_start_ts", "seq_in_session")
+    def timeline(self) -> Timeline:
+        """The events, ready for further scans over each key without another shuffle."""
+        return self.steps.where(F.col("_run").isNull()).drop("_run")
 
     def states(self, *per: str, **extra: Column) -> DataFrame:
         """Each key's session after its last event, in the form that ``saved`` takes.
@@ -56,26 +66,22 @@ class Sessionized:
             per: further columns to group by, to get the state after each day, say.
             extra: further aggregates over the same groups.
         """
-        state = F.struct(
-            "session_id",
-            F.col("session_start_ts").alias("start_ts"),
-            F.col("session_last_ts").alias("last_event_ts"),
-            F.col("session_expire_at").alias("expire_at"),
-            F.col("seq_in_session").alias("seq"),
-            "cin_opened",
-            *(self.eviction.columns if self.eviction else ()),
-        )
-        position = F.struct("_events_before", ~F.col("_is_saved"))
-        groups = (*per, *self.timeline.key)
+        groups = (*per, *self.steps.key)
         return (
-            self.steps.groupBy(*groups)
+            self.steps.frame.groupBy(*groups)
             .agg(
-                F.max_by(state, position).alias("_state"),
+                F.max_by(_state(self.state_fields), "seq_in_key").alias("_state"),
                 *(aggregate.alias(name) for name, aggregate in extra.items()),
             )
             .select(*groups, "_state.*", *extra)
         )
 
+    def keeping(self, *names: str) -> Sessionized:
+        """Keep only the named columns and those of :meth:`states`, to cache less. Ends scans."""
+        needed = (*self.steps.key, *names, *self.state_fields.values(), "seq_in_key", "_run")
+        frame = self.steps.frame.select(*dict.fromkeys(needed))
+        return replace(self, steps=replace(self.steps, frame=frame))
+
 
 def sessionize(
     events: DataFrame,
@@ -86,61 +92,28 @@ def sessionize(
     eviction: Eviction | None = None,
     sample_from: DataFrame | None = None,
     row_count: int | None = None,
-    scans: Mapping[str, Scan] | None = None,
 ) -> Sessionized:
-    """Assign sessions with window functions alone; hot keys are spread over many tasks.
+    """Assign sessions with one shuffle and one sort; hot keys take one more pass over their rows.
 
     Args:
         events: rows whose key, order, time and kind columns are not null.
-        saved: at most one session per key, left by an earlier run. It acts as the step before
-            the key's first event, so it needs no join.
+        saved: at most one session per key, left by an earlier run.
         eviction: further ways in which a live job ends sessions.
         sample_from, row_count: see :meth:`Timeline.of`.
-        scans: further scans over each key's events, computed in the same pass.
     """
-    steps = _event_steps(events, layout, rule)
-    if saved is not None:
-        steps = steps.unionByName(_saved_steps(saved, layout, eviction), allowMissingColumns=True)
-    source = events if sample_from is None else sample_from
-    time = F.col(layout.time)
-
-    timeline = mark_boundaries(
-        Timeline.of(steps, layout.key, layout.order, source, row_count),
-        checks_in=F.col("_checks_in"),
-        short_expiry=F.col("_short_expiry"),
-        long_expiry=F.col("_long_expiry"),
-        comes_after=lambda expiry: _end_cause(time, expiry, eviction).isNotNull(),
-        _events_before=sum_before(F.col("_events")),
-        **({"_step_before": previous(F.struct(*eviction.columns))} if eviction else {}),
-        **(scans or {}),
+    assigner = _Assigner(layout, rule, eviction)
+    steps = Timeline.of(
+        assigner.steps(events, saved),
+        layout.key,
+        layout.order,
+        events if sample_from is None else sample_from,
+        row_count,
     )
-
-    own_id = session_id(F.col(layout.id_base or layout.key[-1]), time)
-    as_opener = F.when(
-        F.col("opens_session"),
-        F.struct(
-            F.coalesce("_saved_id", own_id).alias("id"), "_start_ts", "_events_before", "_is_saved"
-        ),
-    )
-    opener, expiry_before = F.col("_opener"), F.col("previous_expire_at")
-    timeline = (
-        timeline.with_columns(_as_opener=as_opener)
-        .scan(_opener=latest_before(F.col("_as_opener")))
-        .with_columns(_opener=F.coalesce("_as_opener", "_opener"))
-        .with_columns(
-            session_id=opener["id"],
-            session_start_ts=opener["_start_ts"],
-            seq_in_session=F.col("_events_before") + F.col("_events") - opener["_events_before"],
-            session_offset=opener["_events_before"],
-            resumed=opener["_is_saved"],
-            start_cause=F.when(expiry_before.isNull(), "first").otherwise(
-                _end_cause(time, expiry_before, eviction)
-            ),
-        )
-        .drop("_checks_in", "_short_expiry", "_long_expiry", "_start_ts", "_saved_id", "_events")
-        .drop("_step_before", "_as_opener", "_opener")
-    )
-    return Sessionized(timeline, eviction)
+    frame = steps.frame
+    if steps.is_sliced is not None:
+        frame = frame.unionByName(cut_lineage(assigner.handovers(steps)), allowMissingColumns=True)
+    frame = assigner.assign(frame, steps.window).drop("is_reset", "_long_expiry")
+    return Sessionized(replace(steps, frame=frame), assigner.state_fields)
 
 
 def with_time_text(events: DataFrame, unit: Literal["ms", "s"] = "ms") -> DataFrame:
@@ -148,58 +121,107 @@ def with_time_text(events: DataFrame, unit: Literal["ms", "s"] = "ms") -> DataFr
     return events.withColumn("ts_str", zoned_text(F.col("ts"), unit))
 
 
-def timer_fired(expiry: Column, high_water_then: Column, high_water_now: Column) -> Column:
-    """Whether the watermark has moved since a session was written and has reached its expiry."""
-    return (high_water_now > high_water_then) & (watermark_ms(high_water_now) >= expiry)
-
-
-def outlived(seen_at: Column, now: Column, lifetime_ms: int) -> Column:
-    """Whether state last written at ``seen_at`` has reached the end of its lifetime."""
-    return F.unix_micros(now) - F.unix_micros(seen_at) >= lifetime_ms * 1_000
-
-
-def _end_cause(time: Column, expiry: Column, eviction: Eviction | None) -> Column:
-    """Why a session with this expiry is over by the time of an event; null if it is not."""
-    cause = F.when(time > expiry, "gap")
-    if eviction is None:
-        return cause
-    before = F.col("_step_before")
-    if eviction.timers:
-        fired = timer_fired(expiry, before["high_water_ms"], F.col("high_water_before_ms"))
-        cause = cause.when(fired, "timer")
-    return cause.when(outlived(before["seen_at"], F.col("seen_at"), eviction.lifetime_ms), "ttl")
-
-
-def _event_steps(
-    events: DataFrame, layout: LogLayout, rule: SessionRule | PerEventGap
-) -> DataFrame:
-    time, kind = F.col(layout.time), F.col(layout.kind)
-    short_ms, long_ms = rule.timeouts_ms(kind)
-    return events.withColumns(
-        {
-            "_is_saved": F.lit(False),
-            "_saved_id": F.lit(None).cast("string"),
-            "_start_ts": time,
-            "_events": F.lit(1).cast("bigint"),
-            "_checks_in": rule.opens(kind),
-            "_short_expiry": plus(time, short_ms),
-            "_long_expiry": plus(time, long_ms),
-            "session_last_ts": time,
+class _Assigner:
+    """The session rule for one log, as operations on steps."""
+
+    def __init__(
+        self, layout: LogLayout, rule: SessionRule | PerEventGap, eviction: Eviction | None
+    ) -> None:
+        self._layout, self._rule, self._eviction = layout, rule, eviction
+        self._remembered = tuple(eviction.remembered) if eviction else ()
+        self.state_fields = _STATE_FIELDS | {name: name for name in self._remembered}
+
+    def steps(self, events: DataFrame, saved: DataFrame | None) -> DataFrame:
+        """The events and the saved sessions, whose null order columns sort them first."""
+        if saved is None:
+            return events.withColumn("_run", F.lit(None))
+        run = _run(F.struct(*self.state_fields), F.col("seq"), F.col("expire_at"), F.lit(True))
+        return events.unionByName(
+            saved.select(*self._layout.key, run.alias("_run")), allowMissingColumns=True
+        )
+
+    def assign(self, steps: DataFrame, window: WindowSpec) -> DataFrame:
+        """Add to each step the session of its last event."""
+        time, kind = F.col(self._layout.time), F.col(self._layout.kind)
+        has_runs = dict(steps.dtypes)["_run"] != "void"
+
+        def of_step(field: str, of_event: Column | int | bool) -> Column:
+            return F.coalesce(f"_run.{field}", F.lit(of_event)) if has_runs else F.lit(of_event)
+
+        short_ms, long_ms = self._rule.timeouts_ms(kind)
+        step = Step(
+            comes_after=lambda expiry: self._end_cause(expiry).isNotNull(),
+            checks_in=of_step("state.cin_opened", self._rule.opens(kind)),
+            short_expiry=of_step("state.expire_at", plus(time, short_ms)),
+            long_expiry=of_step("long_expiry", plus(time, long_ms)),
+            breaks_inside=of_step("breaks", False),
+            resets_inside=of_step("resets", False),
+        )
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        also = {"seq_in_key": F.sum(of_step("events", 1)).over(so_far)}
+        remembered = {name: of_step(f"state.{name}", F.col(name)) for name in self._remembered}
+        if remembered:
+            values = (value.alias(name) for name, value in remembered.items())
+            also["_then"] = F.lag(F.struct(*values)).over(window)
+
+        own_id = session_id(F.col(self._layout.id_base or self._layout.key[-1]), time)
+        seq_in_key, expiry_before = F.col("seq_in_key"), F.col("previous_expire_at")
+        is_first = F.when(expiry_before.isNull(), "first")
+        session = {
+            "session_id": of_opener(of_step("state.session_id", own_id), window),
+            "session_start_ts": of_opener(of_step("state.start_ts", time), window),
+            "session_last_ts": of_step("state.last_event_ts", time),
+            "seq_in_session": seq_in_key - of_opener(seq_in_key - of_step("state.seq", 1), window),
+            "resumed": of_opener(of_step("resumed", False), window),
+            "start_cause": is_first.otherwise(self._end_cause(expiry_before)),
+            "_long_expiry": step.long_expiry,
+            **remembered,
         }
-    )
+        return mark_boundaries(steps, window, step, **also).withColumns(session).drop("_then")
+
+    def handovers(self, steps: Timeline) -> DataFrame:
+        """For each slice of a hot key but its first, a step for all the key's events before it."""
+        place = F.col("seq_in_key")
+        so_far = _run(_state(self.state_fields), place, F.col("_long_expiry"), F.col("resumed"))
+        entry = (self._layout.time, *(self._eviction.clocks if self._eviction else ()))
+
+        # On its own, a slice's first step opens a session and is a reset; others lie inside.
+        alone = replace(steps, frame=self.assign(steps.frame, steps.window))
+        summaries = alone.per_slice(
+            _entry=F.min_by(F.struct(*entry), place),
+            _run=F.max_by(so_far, place)
+            .withField("breaks", F.count_if("opens_session") > 1)
+            .withField("resets", F.count_if("is_reset") > 1),
+        ).select(SLICE, *steps.key, "_entry.*", "_run")
+
+        slices = steps.frame.limit(0).unionByName(summaries, allowMissingColumns=True)
+        heir = F.lead(SLICE).over(steps.across_slices)
+        return (
+            self.assign(slices, steps.across_slices)
+            .select(heir.alias(SLICE), *steps.key, so_far.alias("_run"))
+            .where(F.col(SLICE).isNotNull())
+        )
+
+    def _end_cause(self, expiry: Column) -> Column:
+        """Why a session with this expiry is over when a step begins; null if it is not."""
+        gap = F.when(F.col(self._layout.time) > expiry, "gap")
+        if self._eviction is None:
+            return gap
+        clocks = map(F.col, self._eviction.clocks)
+        return gap.otherwise(self._eviction.cause(expiry, F.col("_then"), *clocks))
+
+
+def _state(fields: dict[str, str]) -> Column:
+    return F.struct(*(F.col(source).alias(name) for name, source in fields.items()))
 
 
-def _saved_steps(saved: DataFrame, layout: LogLayout, eviction: Eviction | None) -> DataFrame:
-    """Saved sessions as steps. Their order columns stay null, which sorts them first."""
-    return saved.select(
-        *layout.key,
-        F.lit(True).alias("_is_saved"),
-        F.col("session_id").alias("_saved_id"),
-        F.col("start_ts").alias("_start_ts"),
-        F.col("seq").alias("_events"),
-        F.col("cin_opened").alias("_checks_in"),
-        F.col("expire_at").alias("_short_expiry"),
-        F.col("expire_at").alias("_long_expiry"),
-        F.col("last_event_ts").alias("session_last_ts"),
-        *(eviction.columns if eviction else ()),
+def _run(state: Column, events: Column, long_expiry: Column, resumed: Column) -> Column:
+    """The ``_run`` of a step that stands for ``events`` events, after which ``state`` holds."""
+    return F.struct(
+        state.alias("state"),
+        events.alias("events"),
+        long_expiry.alias("long_expiry"),
+        resumed.alias("resumed"),
+        F.lit(False).alias("breaks"),
+        F.lit(False).alias("resets"),
     )

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 # Session setting: a key with more rows than this is spread over several tasks.
 TASK_ROWS_SETTING = "spark.gapwise.taskRows"
-DEFAULT_TASK_ROWS = 500_000
+DEFAULT_TASK_ROWS = 250_000
 
 # Any key beyond the largest MAX_HOT_KEYS holds under 1 / MAX_HOT_KEYS of the rows. It is
 # processed whole, with the same result.
 MAX_HOT_KEYS = 4_096
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-SAMPLES_PER_TASK = 32
 SAMPLE_SEED = 7
+_SAMPLES_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -34,36 +34,34 @@ def task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def find_hot_keys(
-    rows: DataFrame, key: Sequence[str], row_count: int | None = None
-) -> HotKeys | None:
-    """Estimate from a thin sample of the key columns which keys exceed :func:`task_rows`.
+def sample_rate(rows: DataFrame) -> float:
+    """The share of the rows that is enough to tell which keys exceed :func:`task_rows`."""
+    return min(1.0, _SAMPLES_PER_TASK / task_rows(rows))
 
-    The estimate only steers how work is split; no result depends on it. The empty key, which
-    all rows share, is always hot. ``row_count`` is an upper bound on the rows, if one is known.
-    """
+
+def thin_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns at :func:`sample_rate`. It steers how work is split; no result depends on it."""
+    return rows.select(*columns).sample(sample_rate(rows), SAMPLE_SEED)
+
+
+def hot_keys_in(sample: DataFrame, key: Sequence[str]) -> HotKeys | None:
+    """The keys that a :func:`thin_sample` shows to be hot. The empty key always is."""
+    rate = sample_rate(sample)
     if not key:
-        return HotKeys(F.lit(True), rows.count() if row_count is None else row_count)
-    limit = task_rows(rows)
-    if row_count is not None and row_count <= limit:
-        return None
-    rate = min(1.0, SAMPLES_PER_TASK / limit)
+        return HotKeys(F.lit(True), round(sample.count() / rate))
     key_hash = F.xxhash64(*key)
     found = (
-        rows.select(*key)
-        .sample(rate, SAMPLE_SEED)
-        .groupBy(key_hash.alias("key_hash"))
+        sample.groupBy(key_hash.alias("key_hash"))
         .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") > limit * rate)
+        .where(F.col("hits") > task_rows(sample) * rate)
         .orderBy(F.desc("hits"))
         .limit(MAX_HOT_KEYS)
         .collect()
     )
     if not found:
         return None
-    return HotKeys(
-        key_hash.isin([row.key_hash for row in found]), int(sum(row.hits for row in found) / rate)
-    )
+    hashes, hits = zip(*found, strict=True)
+    return HotKeys(key_hash.isin(*hashes), round(sum(hits) / rate))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -80,7 +78,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    hot = find_hot_keys(rows, [key])
+    hot = hot_keys_in(thin_sample(rows, [key]), [key])
     if hot is None:
         return rows.join(table, key, "left")
     in_place = rows.where(hot.condition).join(F.broadcast(table.where(hot.condition)), key, "left")

@@ -11,13 +11,15 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.operators.skew import SAMPLE_SEED, SAMPLES_PER_TASK, HotKeys, task_rows
+from gapwise.operators.skew import SAMPLE_SEED, hot_keys_in, sample_rate, task_rows, thin_sample
+from gapwise.spark import cached, shuffle_partitions
 
 # Bounds the cut points and everything that is kept per slice. Beyond it, slices grow.
 MAX_SLICES = 32_768
 
-# Slices are hashed to shuffle partitions; several for each keeps the partitions even.
-_SLICES_PER_PARTITION = 4
+# Slices are hashed to shuffle partitions; many for each keep the partitions even.
+_SLICES_PER_PARTITION = 32
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -25,52 +27,71 @@ class Slicing:
     """How to cut.
 
     Attributes:
-        number: a row's slice. It never falls along a key's order, and is 0 for ordinary keys.
+        is_hot: whether a row belongs to a key that is cut.
+        number: a row's slice. It never falls along a key's order, and is constant for a key
+            that is not cut.
         blocked_by_copies: more rows tie on the whole order than a task may take, so that no cut
             point can separate them.
     """
 
+    is_hot: Column
     number: Column
     blocked_by_copies: bool
 
 
-def plan_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys
-) -> Slicing:
-    """Choose cut points as quantiles of a bounded sample of the hot rows.
+def choose_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slicing | None:
+    """Find the hot keys and their cut points in one read of the key and order columns.
 
     Unlike the partition ids of ``repartitionByRange``, the resulting number is a pure function
     of the row: every pass over the data and every retried task sees the same slices.
     """
-    limit = task_rows(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, math.ceil(hot.rows / limit)))
-    position = F.struct(*([F.xxhash64(*key).alias("_key_hash")] if key else []), *order)
-
-    sample = (
-        rows.where(hot.condition)
-        .select(*key, *order)
-        .sample(min(1.0, wanted * SAMPLES_PER_TASK / max(hot.rows, 1)), SAMPLE_SEED)
-        .agg(F.sort_array(F.collect_list(position)).alias("points"))
-    )
-    chosen = F.filter("points", lambda _, index: (index + 1) % SAMPLES_PER_TASK == 0)
-    cuts_json = sample.select(F.to_json(chosen)).collect()[0][0]
+    position = _position(rows, key, order)
+    with cached(thin_sample(rows, (*key, *order))) as sample:
+        hot = hot_keys_in(sample, key)
+        if hot is None:
+            return None
+        tasks = hot.rows / task_rows(rows)
+        even_load = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        wanted = min(MAX_SLICES, max(even_load, math.ceil(tasks)))
+        share = wanted * _SAMPLES_PER_SLICE / max(hot.rows * sample_rate(rows), 1)
+        points = (
+            sample.where(hot.condition)
+            .sample(min(1.0, share), SAMPLE_SEED + 1)
+            .agg(F.sort_array(F.collect_list(position)).alias("points"))
+        )
+        chosen = F.filter("points", lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+        cuts_json = points.select(F.to_json(chosen)).collect()[0][0]
 
     cuts = json.loads(cuts_json)
     repeats = max((len(list(run)) - 1 for _, run in groupby(cuts)), default=0)
-    literal = F.sort_array(F.from_json(F.lit(cuts_json), sample.schema["points"].dataType))
+    literal = F.sort_array(F.from_json(F.lit(cuts_json), points.schema["points"].dataType))
+    # Other keys get their hash, so that sorts, which begin with the slice, seldom compare text.
+    whole = F.hash(*key) if key else F.lit(0)
     return Slicing(
-        number=F.when(hot.condition, _cuts_up_to(position, literal, len(cuts))).otherwise(0),
-        blocked_by_copies=repeats * hot.rows > limit * (len(cuts) + 1),
+        is_hot=hot.condition,
+        number=F.when(hot.condition, _cuts_up_to(position, literal, len(cuts))).otherwise(whole),
+        blocked_by_copies=repeats * tasks > len(cuts) + 1,
     )
 
 
+def _position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place among the rows of all keys, in types that pass through JSON unchanged."""
+    types = dict(rows.dtypes)
+    parts = [F.xxhash64(*key)] if key else []
+    parts += [F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order]
+    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
+
+
 def _cuts_up_to(position: Column, cuts: Column, count: int) -> Column:
     """How many of the sorted ``cuts`` are at or before ``position``, by binary search."""
     strides = F.lit([2**power for power in reversed(range(max(count.bit_length(), 1)))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = passed + stride
-        return F.when(F.get(cuts, reached - 1) <= position, reached).otherwise(passed)
+    def search(target: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = passed + stride
+            return F.when(F.get(cuts, reached - 1) <= target, reached).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    # Passing the position through an array computes it once, not once per stride.
+    return F.transform(F.array(position), search)[0]

@@ -15,11 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gapwise.operators.skew import find_hot_keys
-from gapwise.operators.slicing import plan_slices
+from gapwise.operators.skew import task_rows
+from gapwise.operators.slicing import choose_slices
 from gapwise.storage.folders import cut_lineage
 
-_SLICE, _RANK, _TIE = "_slice", "_rank_in_slice", "_tie_break"
+SLICE = "_slice"
+_TIE = "_tie_break"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Scan:
     Attributes:
         value: its input.
         over: applies it within a window, be it of rows or of slices.
-        reduce: aggregates a slice's values, given their ranks, into what the slice passes on.
+        reduce: aggregates a slice's values, given their places, into what the slice passes on.
         merge: combines the result within a slice with what the slice inherits.
     """
 
@@ -58,7 +59,7 @@ def latest_before(value: Column) -> Scan:
     return Scan(
         value,
         lambda v, w: F.last(v, ignorenulls=True).over(_earlier(w)),
-        lambda v, rank: F.max_by(v, F.when(v.isNotNull(), rank)),
+        lambda v, place: F.max_by(v, F.when(v.isNotNull(), place)),
         F.coalesce,
     )
 
@@ -125,21 +126,37 @@ class Timeline:
             row_count: the number of rows or an upper bound, if known. It can save the job.
         """
         key, order = tuple(key), tuple(order)
-        source = rows if sample_from is None else sample_from
-        hot = find_hot_keys(source, key, row_count)
-        if hot is None:
+        if key and row_count is not None and row_count <= task_rows(rows):
             return cls(rows, key, order)
-        slicing = plan_slices(source, key, order, hot)
-        if slicing.blocked_by_copies:
+        slicing = choose_slices(rows if sample_from is None else sample_from, key, order)
+        if slicing and slicing.blocked_by_copies:
             # Copies may come in any order, provided that every pass sees the same one.
             rows, order = cut_lineage(rows.withColumn(_TIE, F.rand())), (*order, _TIE)
-            slicing = plan_slices(rows, key, order, hot)
-        return cls(rows.withColumn(_SLICE, slicing.number), key, order, hot.condition)
+            slicing = choose_slices(rows, key, order)
+        if slicing is None:
+            return cls(rows, key, order)
+        return cls(rows.withColumn(SLICE, slicing.number), key, order, slicing.is_hot)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.frame if self.is_sliced is None else self.frame.drop(_SLICE, _RANK, _TIE)
+        return self.frame.drop(SLICE, _TIE)
+
+    @property
+    def window(self) -> WindowSpec:
+        """The window over each key or, where a key is sliced, over each of its slices."""
+        groups = self.key if self.is_sliced is None else (SLICE, *self.key)
+        return Window.partitionBy(*groups).orderBy(*self.order)
+
+    @property
+    def across_slices(self) -> WindowSpec:
+        """The window over the rows of :meth:`per_slice`."""
+        return Window.partitionBy(*self.key).orderBy(SLICE)
+
+    def per_slice(self, **aggregates: Column) -> DataFrame:
+        """One row for each slice of a hot key: ``MAX_SLICES + MAX_HOT_KEYS`` at most."""
+        slices = self.frame.where(self.is_sliced).groupBy(SLICE, *self.key)
+        return slices.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns that depend on nothing but their own row."""
@@ -159,20 +176,15 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan. Scans given together share one pass."""
+        window = self.window
+        alone = self.with_columns(**{name: s.over(s.value, window) for name, s in scans.items()})
         if self.is_sliced is None:
-            window = Window.partitionBy(*self.key).orderBy(*self.order)
-            return self.with_columns(**{name: s.over(s.value, window) for name, s in scans.items()})
-
-        window = Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
-        own = {name: s.over(s.value, window) for name, s in scans.items()}
-        if _RANK not in self.frame.columns:
-            own[_RANK] = F.row_number().over(window)
-        merged = {name: s.merge(F.col(name), F.col("_inherited")[name]) for name, s in scans.items()}
-        same_slice = F.struct(*self.key, _SLICE) == F.col("_heir")
+            return alone
+        inherited = F.col("_inherited")
+        same_slice = F.struct(SLICE, *self.key) == F.col("_heir")
         frame = (
-            self.frame.withColumns(own)
-            .join(F.broadcast(self._inheritance(scans)), same_slice, "left")
-            .withColumns(merged)
+            alone.frame.join(F.broadcast(self._inheritance(scans)), same_slice, "left")
+            .withColumns({name: s.merge(F.col(name), inherited[name]) for name, s in scans.items()})
             .drop("_heir", "_inherited")
         )
         return replace(self, frame=frame)
@@ -183,19 +195,14 @@ class Timeline:
         Only keys that straddle a cut have rows here, so there are at most twice ``MAX_SLICES``.
         They are checkpointed, or each chained scan would repeat the work of those before it.
         """
-        rank = F.col(_RANK) if _RANK in self.frame.columns else F.struct(*self.order)
-        slices = (
-            self.frame.where(self.is_sliced)
-            .groupBy(*self.key, _SLICE)
-            .agg(*(s.reduce(s.value, rank).alias(name) for name, s in scans.items()))
-        )
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
-        inherited = F.struct(*(s.over(F.col(name), across).alias(name) for name, s in scans.items()))
-        neighbour = F.coalesce(F.lag(_SLICE).over(across), F.lead(_SLICE).over(across))
+        place, across = F.struct(*self.order), self.across_slices
+        slices = self.per_slice(**{name: s.reduce(s.value, place) for name, s in scans.items()})
+        inherited = [s.over(F.col(name), across).alias(name) for name, s in scans.items()]
+        neighbour = F.coalesce(F.lag(SLICE).over(across), F.lead(SLICE).over(across))
         return cut_lineage(
             slices.select(
-                F.struct(*self.key, _SLICE).alias("_heir"),
-                F.when(neighbour.isNotNull(), inherited).alias("_inherited"),
+                F.struct(SLICE, *self.key).alias("_heir"),
+                F.when(neighbour.isNotNull(), F.struct(*inherited)).alias("_inherited"),
             ).where(F.col("_inherited").isNotNull())
         )
 

@@ -23,7 +23,7 @@ def watermark_ms(high_water: Column) -> Column:
 
 
 def with_high_water(
-    rows: DataFrame, time_ms: Column, order: Sequence[str], so_far: int | None = None
+    rows: DataFrame, time_ms: Column, order: Sequence[str], so_far: Column | None = None
 ) -> DataFrame:
     """Add the greatest event time of the whole stream before and after each row, and its verdict.
 

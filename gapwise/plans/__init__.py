@@ -1,6 +1,6 @@
 """Batch queries.
 
 Each comes as a function from DataFrames to a DataFrame and, at the end of its module, as a named
-query that takes ``(spark, data_dir)`` and reads the tables of that folder. The ``sql`` folder
+query that takes ``(spark, data_dir)`` and reads the tables of that folder. ``expected_sql``
 states the exact ones a second time, in DuckDB SQL, for the tests to compare with.
 """

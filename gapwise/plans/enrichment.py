@@ -14,7 +14,7 @@ from gapwise.operators.decode import usable
 from gapwise.operators.sessionize import sessionize, with_time_text
 from gapwise.operators.skew import lookup
 from gapwise.rule import DEFAULT_RULE, LogLayout, PerEventGap, SessionRule
-from gapwise.schemas import ENRICHED_EVENT
+from gapwise.schemas import ENRICHED_EVENT, columns_of
 from gapwise.sources.tables import app_events, read_table
 
 _SESSION = ("session_id", "session_start_ts", "session_expire_at", "seq_in_session")
@@ -23,7 +23,7 @@ _SESSION = ("session_id", "session_start_ts", "session_expire_at", "seq_in_sessi
 def enrich(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Each usable event with its session's id, start and expiry and its place in it."""
     enriched = sessionize(usable(events), rule=rule).events
-    return with_time_text(enriched).select("event_id", "uid", *ENRICHED_EVENT)
+    return with_time_text(enriched).select("event_id", "uid", *columns_of(ENRICHED_EVENT))
 
 
 def enrich_with_gap_table(

@@ -28,12 +28,14 @@ START, END = "<start>", "<end>"
 def stays(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Each stay from a check-in to the next check-out; ``cout_ts`` is null if it timed out."""
     checks_in, checks_out = rule.opens(F.col("log_name")), rule.closes(F.col("log_name"))
-    inside = F.col("inside").eqNullSafe(True)
-    begins = (checks_in & ~inside).cast("int")
+    marker = F.when(checks_in | checks_out, F.struct(checks_in.alias("checks_in"), "ts"))
+    inside = F.col("marker.checks_in") & (F.col("marker.ts") >= F.col("session_start_ts"))
+    begins = (checks_in & ~inside.eqNullSafe(True)).cast("int")
     stay_events = (
         sessionize(usable(events), rule=rule)
-        .per_session.scan(inside=latest_before(F.when(checks_in, True).when(checks_out, False)))
+        .timeline.scan(marker=latest_before(marker))
         .where(checks_in | inside)
+        .within("session_start_ts", "seq_in_session")
         .scan(stays_before=sum_before(begins))
         .rows.withColumn("stay_no", F.col("stays_before") + begins)
     )
@@ -49,27 +51,27 @@ def stays(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
 def funnel(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per start date, the sessions that go on from visit to click, check-in and check-out.
 
-    A check-in counts if the last click before it came after the first visit, so one scan is
-    enough for all four steps.
+    Events are placed by how many check-ins went before them. A check-in lies between a click and
+    a check-out exactly if their places differ, so one scan is enough for all four steps.
     """
-    kind, seq = F.col("log_name"), F.col("seq_in_session")
-    scanned = sessionize(usable(events), rule=rule).per_session.scan(
-        first_visit=min_before(F.when(kind == VISIT, seq)),
-        last_click=max_before(F.when(kind == CLICK, seq)),
+    kind, place = F.col("log_name"), F.col("check_ins_before")
+    scanned = sessionize(usable(events), rule=rule).timeline.scan(
+        last_visit_ts=max_before(F.when(kind == VISIT, F.col("ts"))),
+        check_ins_before=sum_before(rule.opens(kind).cast("int")),
     )
-    after_click = F.col("last_click") > F.col("first_visit")
+    after_visit = F.col("last_visit_ts") >= F.col("session_start_ts")
     sessions = scanned.rows.groupBy("uid", "session_start_ts").agg(
         F.bool_or(kind == VISIT).alias("visited"),
-        F.bool_or((kind == CLICK) & F.col("first_visit").isNotNull()).alias("clicked"),
-        F.min(F.when(rule.opens(kind) & after_click, seq)).alias("cin_seq"),
-        F.max(F.when(rule.closes(kind), seq)).alias("cout_seq"),
+        F.min(F.when((kind == CLICK) & after_visit, place)).alias("first_click"),
+        F.max(F.when(rule.opens(kind), place)).alias("last_cin"),
+        F.max(F.when(rule.closes(kind), place)).alias("last_cout"),
     )
     return sessions.groupBy(local_date(F.col("session_start_ts")).alias("start_date")).agg(
         F.count("*").alias("sessions"),
         F.count_if("visited").alias("reached_visit"),
-        F.count_if("clicked").alias("reached_click"),
-        F.count("cin_seq").alias("reached_cin"),
-        F.count_if(F.col("cout_seq") > F.col("cin_seq")).alias("reached_cout"),
+        F.count("first_click").alias("reached_click"),
+        F.count_if(F.col("last_cin") >= F.col("first_click")).alias("reached_cin"),
+        F.count_if(F.col("last_cout") > F.col("first_click")).alias("reached_cout"),
     )
 
 
@@ -78,9 +80,8 @@ def count_moves(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFram
 
     A null source is the start of a session and a null target is its end.
     """
-    enriched = sessionize(
-        usable(events), rule=rule, scans={"next": following(F.struct("ts", "log_name"))}
-    ).events
+    timeline = sessionize(usable(events), rule=rule).timeline
+    enriched = timeline.scan(next=following(F.struct("ts", "log_name"))).rows
     goes_on = F.col("next.ts") <= F.col("session_expire_at")
     onward = F.struct(
         F.col("log_name").alias("source"),

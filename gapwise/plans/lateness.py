@@ -9,6 +9,7 @@ from gapwise.functions.clients import is_pc
 from gapwise.functions.records import session_id
 from gapwise.functions.times import arrival_delay_ms, event_time_ms, minus, slot_start
 from gapwise.operators.decode import usable
+from gapwise.operators.eviction import Eviction
 from gapwise.operators.quantiles import quantile_rows
 from gapwise.operators.sessionize import sessionize
 from gapwise.operators.watermark import watermark_ms, with_high_water
@@ -18,7 +19,6 @@ from gapwise.rule import (
     CHECKPOINT_INTERVAL_MS,
     DEFAULT_RULE,
     DISORDER_MS,
-    Eviction,
     SessionRule,
 )
 from gapwise.sources.tables import app_events
@@ -72,8 +72,9 @@ def explain_starts(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
         sample_from=usable(events),
     )
     # Late events can open two sessions of an account at the same time, so ids do not group them.
+    events_before = F.col("seq_in_key") - F.col("seq_in_session")
     return (
-        live.events.groupBy("uid", "session_offset", F.col("session_start_ts").alias("start_ts"))
+        live.events.groupBy("uid", events_before, F.col("session_start_ts").alias("start_ts"))
         .agg(
             F.max(F.when(F.col("opens_session"), F.col("event_id"))).alias("event_id"),
             F.max("start_cause").alias("cause"),

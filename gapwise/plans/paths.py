@@ -60,8 +60,9 @@ def _pieces(events: DataFrame, rule: SessionRule, piece_events: int) -> DataFram
         kind != F.col("kind_before"), F.concat(F.lit(SEPARATOR), kind)
     )
     return (
-        sessionize(usable(events), rule=rule, scans={"kind_before": previous(kind)})
-        .events.groupBy("uid", "session_id", whole_div(seq, piece_events).alias("piece"))
+        sessionize(usable(events), rule=rule)
+        .timeline.scan(kind_before=previous(kind))
+        .rows.groupBy("uid", "session_id", whole_div(seq, piece_events).alias("piece"))
         .agg(_joined(step, seq).alias("text"), F.count("*").alias("events"))
     )
 

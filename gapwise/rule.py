@@ -1,4 +1,4 @@
-"""What a session is: its timeouts, the columns it is read from and when its state is dropped."""
+"""What a session is: its timeouts and the columns of a log that it is read from."""
 
 from __future__ import annotations
 
@@ -91,27 +91,6 @@ class LogLayout:
     id_base: str | None = None
 
 
-@dataclass(frozen=True)
-class Eviction:
-    """When a live job forgets a session, so that the key's next event opens another.
-
-    Attributes:
-        lifetime_ms: forget it this long after its last event was seen. Events need a
-            ``seen_at`` timestamp.
-        timers: also forget it when the stream's greatest event time rises to more than
-            ``DISORDER_MS`` past its expiry. Events need the columns that
-            :func:`gapwise.operators.watermark.with_high_water` adds.
-    """
-
-    lifetime_ms: int = STATE_LIFETIME_MS
-    timers: bool = True
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """The columns of a session's last event that its saved state has to remember."""
-        return ("seen_at", "high_water_ms") if self.timers else ("seen_at",)
-
-
 DEFAULT_RULE = SessionRule()
 BY_EVENT_TIME = LogLayout()
 BY_ARRIVAL = LogLayout(order=("arrived_at", "event_id"))

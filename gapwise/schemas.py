@@ -7,32 +7,32 @@ DEVICE_EVENT_FIELDS = ("ip", "uuid", "ctype", "log_name")
 # An event without one of these cannot join any session.
 REQUIRED_FIELDS = ("ip", "log_name", "ts")
 
-ENRICHED_EVENT = {
-    "log_name": "string",
-    "ip": "string",
-    "ts": "bigint",
-    "ts_str": "string",
-    "session_id": "string",
-    "session_start_ts": "bigint",
-    "session_last_ts": "bigint",
-    "session_expire_at": "bigint",
-    "seq_in_session": "bigint",
-}
-
 APP_EVENTS = (
     "event_id bigint, arrived_at timestamp, uid string, uuid string, system_type string, "
     "ip string, log_name string, ts bigint"
 )
-TOPIC_RECORDS = "topic_partition int, topic_offset bigint, arrived_at timestamp, payload string"
-KEYED_RECORDS = "key binary, value binary"
-REJECTED_RECORDS = (
-    "topic_partition int, topic_offset bigint, reason string, null_fields string, payload string"
-)
+TOPIC_POSITION = "topic_partition int, topic_offset bigint"
+TOPIC_RECORDS = f"{TOPIC_POSITION}, arrived_at timestamp, payload string"
 DEVICE_LINES = "line_id bigint, raw_line string"
 ORDERS = "order_id bigint, price double, order_time timestamp"
+GAP_RULES = "log_name string, gap_minutes int"
+SHOP_EVENTS = "event_id bigint, ts timestamp, user_id bigint, event_type string"
+
+ENRICHED_EVENT = (
+    "log_name string, ip string, ts bigint, ts_str string, session_id string, "
+    "session_start_ts bigint, session_last_ts bigint, session_expire_at bigint, "
+    "seq_in_session bigint"
+)
+KEYED_RECORDS = "key binary, value binary"
+REJECTED_RECORDS = f"{TOPIC_POSITION}, reason string, null_fields string, payload string"
+TEXT_LINES = "value string"
+
 SAVED_SESSIONS = (
     "uid string, session_id string, start_ts bigint, last_event_ts bigint, expire_at bigint, "
     "seq bigint, cin_opened boolean"
 )
-GAP_RULES = "log_name string, gap_minutes int"
-SHOP_EVENTS = "event_id bigint, ts timestamp, user_id bigint, event_type string"
+
+
+def columns_of(schema: str) -> list[str]:
+    """The column names of a schema without nested types."""
+    return [column.split()[0] for column in schema.split(",")]

@@ -41,13 +41,23 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`cut_lineage`, but as Parquet, for large data that is read by column."""
-    path = work_folder(rows.sparkSession, purpose)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for data that is not needed after the block."""
+    with Folder.scratch(rows.sparkSession, purpose) as folder:
+        yield _written(rows, (folder / "rows").path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Folder:
-    """A folder that appears whole or not at all.
+    """A folder that appears whole or not at all, and that only its maker can delete.
 
     Like Spark's streaming checkpoints, this relies on the file system renaming atomically.
     """
@@ -57,6 +67,17 @@ class Folder:
         self.path = path.rstrip("/")
         self._made_here = False
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+        """A new folder in the shared folder, which is deleted when the block ends."""
+        folder = cls(spark, work_folder(spark, purpose))
+        folder._make()
+        try:
+            yield folder
+        finally:
+            folder.discard()
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -76,20 +97,25 @@ class Folder:
     @contextmanager
     def create(self) -> Iterator[Folder]:
         """Yield a hidden folder to fill, which takes this folder's name if all goes well."""
-        parent, _, name = self.path.rpartition("/")
+        parent = self.path.rpartition("/")[0] or "."
         draft = Folder(self.spark, f"{parent}/.draft-{uuid.uuid4().hex}")
-        file_system, draft_path = draft._resolve()
-        file_system.mkdirs(draft_path)
-        draft._made_here = True
+        draft._make()
         try:
             yield draft
-            if self.exists() or not file_system.rename(draft_path, self._resolve()[1]):
-                raise FileExistsError(f"cannot create {name} in {parent}: is another job writing?")
+            draft.publish_as(self)
         except BaseException:
             draft.discard()
             raise
         self._made_here = True
 
+    def publish_as(self, target: Folder) -> None:
+        """Give the folder another name, which must be free, in one step."""
+        file_system, path = self._resolve()
+        target_path = target._resolve()[1]
+        file_system.mkdirs(target_path.getParent())
+        if file_system.exists(target_path) or not file_system.rename(path, target_path):
+            raise FileExistsError(f"cannot create {target.path}: is another job writing there?")
+
     def discard(self) -> None:
         """Delete the folder if this very object created it; otherwise leave it alone."""
         if self._made_here:
@@ -115,6 +141,11 @@ class Folder:
         finally:
             stream.close()
 
+    def _make(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        self._made_here = True
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

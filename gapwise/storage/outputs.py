@@ -2,26 +2,63 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections import deque
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.storage.folders import Folder
 
-_VERSION = "version-"
+DELETED = "deleted"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer removes from any plan."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select(
-        "row.*"
-    ).limit(0)
+    blank = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(0).select(blank).select("row.*").limit(0)
 
 
-def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
-    """The rows in any number of Parquet folders, including none."""
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+def read_folders(
+    spark: SparkSession, schema: str, folders: Sequence[Folder], form: str = "parquet"
+) -> DataFrame:
+    """The rows in any number of folders, including none."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).format(form).load([folder.path for folder in folders])
+
+
+class NumberedFolders:
+    """The folders ``<prefix>0``, ``<prefix>1`` and so on in ``root``.
+
+    Args:
+        keep: if given, only this many of the folders that this object creates are kept.
+    """
+
+    def __init__(self, root: Folder, prefix: str, keep: int | None = None) -> None:
+        self.root, self._prefix, self._keep = root, prefix, keep
+        self._created: deque[Folder] = deque()
+
+    def __getitem__(self, number: int) -> Folder:
+        return self.root / f"{self._prefix}{number}"
+
+    def numbers(self) -> list[int]:
+        """The numbers in use, rising."""
+        names = (name for name in self.root.names() if name.startswith(self._prefix))
+        return sorted(int(name.removeprefix(self._prefix)) for name in names)
+
+    @contextmanager
+    def create(self, number: int) -> Iterator[Folder]:
+        """A folder to fill, which gets this number when the block ends."""
+        folder = self[number]
+        with folder.create() as draft:
+            yield draft
+        if self._keep is not None:
+            self._created.append(folder)
+            if len(self._created) > self._keep:
+                self._created.popleft().discard()
 
 
 class VersionedOutput:
@@ -33,48 +70,122 @@ class VersionedOutput:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._root = Folder(spark, path)
+        self._versions = NumberedFolders(Folder(spark, path), "version-")
 
     def versions(self) -> list[Folder]:
         """Every finished version, oldest first."""
-        return [self._root / name for name in self._root.names() if name.startswith(_VERSION)]
+        return [self._versions[number] for number in self._versions.numbers()]
 
     def replace(self) -> AbstractContextManager[Folder]:
         """A folder to fill, which becomes the current version when the block ends."""
-        numbers = [int(version.path.rpartition(_VERSION)[2]) for version in self.versions()]
-        return (self._root / f"{_VERSION}{max(numbers, default=0) + 1:06d}").create()
+        return self._versions.create(max(self._versions.numbers(), default=0) + 1)
+
+    def replace_with(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a version that consists of one table, and read that back."""
+        with self.replace() as version:
+            rows.write.parquet((version / table).path)
+        return self.read(table, rows.schema.toDDL())
 
-    def current(self, table: str) -> str:
-        """The path of one table of the current version."""
-        versions = self.versions()
+    def read(self, table: str, schema: str, form: str = "parquet") -> DataFrame:
+        """One table of the current version."""
+        root, versions = self._versions.root, self.versions()
         if not versions:
-            raise FileNotFoundError(f"no finished run has written to {self._root.path}")
-        return (versions[-1] / table).path
+            raise FileNotFoundError(f"no finished run has written to {root.path}")
+        return read_folders(root.spark, schema, [versions[-1] / table], form)
+
+
+class Sink(Protocol):
+    """Where a stream's results go."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch."""
 
 
 class BatchSink:
     """An append-only table with one ``batch=N`` folder per micro-batch.
 
     Spark repeats a micro-batch that was cut short. Its folder is then either missing or
-    complete, so skipping existing folders makes the table exactly-once.
+    complete, so keeping existing folders makes the table exactly-once.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, form: str = "parquet") -> None:
-        self._root = Folder(spark, path)
-        self._schema = schema
-        self._form = form
+        self._batches = NumberedFolders(Folder(spark, path), "batch=")
+        self._spark, self._schema, self._form = spark, schema, form
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, unless they are there already."""
-        folder = self._root / f"batch={batch_id}"
-        if not folder.exists():
-            with folder.create() as draft:
-                rows.write.mode("append").format(self._form).save(draft.path)
-
-    def read(self) -> DataFrame:
-        """Everything appended so far."""
-        spark = self._root.spark
-        if not self._root.names():
-            return no_rows(spark, self._schema)
-        reader = spark.read.schema(self._schema).format(self._form)
-        return reader.load(self._root.path).drop("batch")
+        writer = rows.write.mode("append")
+        if self._batches[batch_id].exists():
+            # A stateful stream commits its state only when its rows are consumed.
+            writer.format("noop").save()
+            return
+        with self._batches.create(batch_id) as draft:
+            writer.format(self._form).save(draft.path)
+
+    def batch_ids(self) -> list[int]:
+        """The micro-batches appended so far."""
+        return self._batches.numbers()
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """Everything appended so far, or just some micro-batches."""
+        chosen = self.batch_ids() if batch_ids is None else batch_ids
+        folders = [self._batches[batch_id] for batch_id in chosen]
+        return read_folders(self._spark, self._schema, folders, self._form)
+
+
+class UpsertSink:
+    """A table that a stream keeps current by key, without rewriting it for every micro-batch.
+
+    Each micro-batch appends only the rows that changed to ``changes``, which also serves as a
+    feed for other systems. Every ``snapshot_every`` batches the whole table is written out, so a
+    reader merges one snapshot with a bounded number of changes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        snapshot_every: int = 20,
+    ) -> None:
+        self._spark, self._key, self._snapshot_every = spark, list(key), snapshot_every
+        self._stored = f"{schema}, {DELETED} boolean, batch_id bigint"
+        self.changes = BatchSink(spark, f"{path}/changes", self._stored)
+        self._snapshots = NumberedFolders(Folder(spark, path) / "snapshots", "batch=", keep=2)
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or update rows, at most one per key; delete those whose ``deleted`` is true."""
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.changes.append(stamped, batch_id)
+        if (batch_id + 1) % self._snapshot_every == 0 and not self._snapshots[batch_id].exists():
+            with self._snapshots.create(batch_id) as draft:
+                self._latest(batch_id + 1, None).write.mode("append").parquet(draft.path)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a micro-batch.
+
+        Args:
+            matching: only the rows that agree with one of these in its key columns.
+        """
+        if before is None:
+            before = max(self.changes.batch_ids(), default=-1) + 1
+        return self._latest(before, matching).drop(DELETED, "batch_id")
+
+    def _latest(self, before: int, matching: DataFrame | None) -> DataFrame:
+        base = [number for number in self._snapshots.numbers() if number < before][-1:]
+        rows = read_folders(self._spark, self._stored, [self._snapshots[n] for n in base])
+        rows = rows.unionByName(self.changes.read(range(base[0] + 1 if base else 0, before)))
+        columns = rows.columns
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        values = F.struct(*(name for name in columns if name not in self._key))
+        return (
+            rows.groupBy(*self._key)
+            .agg(F.max_by(values, "batch_id").alias("latest"))
+            .select(*self._key, "latest.*")
+            .where(~F.col(DELETED))
+            .select(*columns)
+        )

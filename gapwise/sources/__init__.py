@@ -1 +1 @@
-"""Where rows come from: tables, topics, replays and a generator."""
+"""Where rows come from: tables, folders, topics and a generator."""

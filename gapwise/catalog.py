@@ -59,6 +59,9 @@ _QUERIES = (
     journeys.checkout_odds,
     lateness.watermark_progress,
     lateness.late_events,
+    lateness.watermark_allowance_sweep,
+    lateness.watermark_culprits,
+    lateness.session_enrich_arrival,
     lateness.session_start_causes,
     lateness.session_late_corrections,
     lateness.arrival_delay_quantiles,

@@ -7,6 +7,7 @@ time zone of the machine or of the Spark session.
 from __future__ import annotations
 
 from datetime import date, datetime, time
+from functools import cache
 from typing import Literal
 from zoneinfo import ZoneInfo
 
@@ -21,6 +22,8 @@ DAY_MS = 24 * HOUR_MS
 
 REPORTING_ZONE = "Asia/Seoul"
 
+TimeUnit = Literal["ms", "s"]
+
 # A smaller positive event time was sent in seconds: as milliseconds it would lie before 1974.
 LEAST_PLAUSIBLE_MS = 100_000_000_000
 
@@ -103,16 +106,16 @@ def local_date(epoch_ms: Column, zone: str = REPORTING_ZONE) -> Column:
     return F.when(epoch_ms.between(-reach_ms, reach_ms), F.date_from_unix_date(days.cast("int")))
 
 
-def zoned_text(
-    epoch: Column, unit: Literal["ms", "s"] = "ms", zone: str = REPORTING_ZONE
-) -> Column:
-    """An epoch time as text like ``2025-03-04T09:05:00.120+0900``, with the offset then in force.
+@cache
+def zoned_text(name: str, unit: TimeUnit = "ms", zone: str = REPORTING_ZONE) -> Column:
+    """An epoch column as text like ``2025-03-04T09:05:00.120+0900``, with the offset then in force.
 
     Years above 9999 get a leading ``+``. Far instants are moved by whole calendar cycles into
     the range that Spark formats, and the cycles are added back to the year.
     """
     if unit not in ("ms", "s"):
         raise ValueError(f"unit must be 'ms' or 's', not {unit!r}")
+    epoch = F.col(name)
     seconds = floor_div(epoch, SECOND_MS) if unit == "ms" else epoch
     millis = F.pmod(epoch, F.lit(SECOND_MS)) if unit == "ms" else F.lit(0)
 
@@ -136,8 +139,12 @@ def _wall_clock_seconds(seconds: Column, zone: str) -> Column:
 
 
 def _year_text(year: Column) -> Column:
-    unusual = F.format_string("%+05d", year)
-    return F.when(year.between(0, 9999), F.lpad(year.cast("string"), 4, "0")).otherwise(unusual)
+    digits = year.cast("string")
+    return (
+        F.when(year > 9999, F.concat(F.lit("+"), digits))
+        .when(year >= 0, F.lpad(digits, 4, "0"))
+        .otherwise(F.format_string("%05d", year))
+    )
 
 
 def _offset_text(offset_seconds: Column) -> Column:

@@ -67,7 +67,7 @@ class SessionRollup:
 
     def bursts(self, events: DataFrame) -> DataFrame:
         """One row per key and stretch of time that has events."""
-        stretch = floor_div(F.col(self._layout.time), self._rule.short_minutes * MINUTE_MS)
+        stretch = self._stretch(F.col(self._layout.time))
         return events.groupBy(*self._layout.key, stretch.alias("burst")).agg(
             *(m.merge(m.value).alias(name) for name, m in self._measures.items())
         )
@@ -81,14 +81,23 @@ class SessionRollup:
         """
         return self._chain(self.bursts(events), self._layout.key, *self._timeouts())
 
-    def extend(self, sessions: DataFrame, new_bursts: DataFrame) -> DataFrame:
+    def extend(
+        self, sessions: DataFrame, new_bursts: DataFrame, settled_ms: Column | None = None
+    ) -> DataFrame:
         """Recompute ``sessions`` with further bursts, which may extend, join or split them.
 
         The sessions given and those returned carry their ``bursts`` in a column.
+
+        Args:
+            settled_ms: a time before which no event can come any more. A session's bursts from
+                back then become one, so that even an endless session keeps only a few.
         """
-        key = self._layout.key
+        key, burst = self._layout.key, F.col("burst")
+        if settled_ms is not None:
+            burst = F.when(burst < self._stretch(settled_ms), F.col("_first")).otherwise(burst)
         bursts = (
-            sessions.select(*key, F.inline("bursts"))
+            sessions.select(*key, F.col("bursts")[0]["burst"].alias("_first"), F.inline("bursts"))
+            .select(*key, burst.alias("burst"), *self._measures)
             .unionByName(new_bursts)
             .repartition(*key)
             .groupBy(*key, "burst")
@@ -111,6 +120,9 @@ class SessionRollup:
             F.col("long_minutes"),
         )
 
+    def _stretch(self, time: Column) -> Column:
+        return floor_div(time, self._rule.short_minutes * MINUTE_MS)
+
     def _timeouts(self) -> tuple[Column, Column]:
         return F.lit(self._rule.short_minutes), F.lit(self._rule.long_minutes)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,15 @@ def decode_events(
     Nearly all records are parsed once. Only those whose values leave their JSON type in doubt
     are parsed again with types kept. Works on batch and streaming DataFrames.
     """
+    quick, exact, event = _decoding(text, tuple(fields))
+    parsed = records.withColumn("_quick", quick).withColumn("_exact", exact)
+    # A generator keeps later filters from being pushed below it, each with a parse of its own.
+    return parsed.select(*records.columns, F.inline(F.array(event)))
+
+
+@cache
+def _decoding(text: str, fields: tuple[str, ...]) -> tuple[Column, Column, Column]:
+    """The columns ``_quick`` and ``_exact``, and the event that is read from them."""
     names = ("ts", *fields)
     quick, exact = F.col("_quick"), F.col("_exact")
     in_doubt = quick["_corrupt_record"].isNull() & (
@@ -47,16 +56,11 @@ def decode_events(
         | _any(quick[name].rlike(_MAYBE_REWRITTEN) for name in fields)
     )
     tagged = tag_numbers(tag_strings(F.col(text)))
-    parsed = records.withColumn(
-        "_quick", _as_strings(F.col(text), (*names, "_corrupt_record"))
-    ).withColumn(
-        "_exact", F.when(in_doubt, _as_strings(tagged, [STRING_TAG + name for name in names]))
-    )
-    event = F.when(exact.isNull(), _quick_event(quick, fields)).otherwise(
-        _exact_event(exact, fields)
+    return (
+        _as_strings(F.col(text), (*names, "_corrupt_record")),
+        F.when(in_doubt, _as_strings(tagged, [STRING_TAG + name for name in names])),
+        F.when(exact.isNull(), _quick_event(quick, fields)).otherwise(_exact_event(exact, fields)),
     )
-    # A generator keeps later filters from being pushed below it, each with a parse of its own.
-    return parsed.select(*records.columns, F.inline(F.array(event)))
 
 
 def _as_strings(text: Column, names: Sequence[str]) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwise.spark import for_sketching
+
 # A quantile's rank is off by at most one ACCURACY-th of its group.
 ACCURACY = 10_000
 
@@ -19,7 +21,7 @@ def quantile_rows(
     Each task summarises its own rows, so the size of a group does not matter.
     """
     estimates = F.percentile_approx(value, [point / out_of for point in points], ACCURACY)
-    summary = rows.groupBy(group).agg(
+    summary = for_sketching(rows).groupBy(group).agg(
         F.map_from_arrays(F.lit(list(points)), estimates).alias("estimates"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),

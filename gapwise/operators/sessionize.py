@@ -11,13 +11,12 @@ The rule runs as window functions over *steps*. Most steps are single events. Th
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwise.functions.records import session_id
-from gapwise.functions.times import plus, zoned_text
+from gapwise.functions.times import TimeUnit, plus, zoned_text
 from gapwise.operators.boundaries import Step, mark_boundaries, of_opener
 from gapwise.operators.eviction import Eviction
 from gapwise.operators.timeline import SLICE, Timeline
@@ -116,9 +115,9 @@ def sessionize(
     return Sessionized(replace(steps, frame=frame), assigner.state_fields)
 
 
-def with_time_text(events: DataFrame, unit: Literal["ms", "s"] = "ms") -> DataFrame:
+def with_time_text(events: DataFrame, unit: TimeUnit = "ms") -> DataFrame:
     """Add ``ts_str``, the one field of an enriched event that :func:`sessionize` leaves out."""
-    return events.withColumn("ts_str", zoned_text(F.col("ts"), unit))
+    return events.withColumn("ts_str", zoned_text("ts", unit))
 
 
 class _Assigner:

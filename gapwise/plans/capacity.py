@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gapwise.functions.times import local_date
 from gapwise.operators.decode import usable
 from gapwise.sources.tables import app_events
+from gapwise.spark import for_sketching
 
 # A frequent-items sketch miscounts by at most 3.5 / TRACKED_KEYS of the rows.
 TRACKED_KEYS = 4_096
@@ -27,7 +28,7 @@ def heavy_keys(events: DataFrame, share: float = 0.01) -> DataFrame:
     if least_share < share / 2:
         raise ValueError(f"a share of {share} is too small for {TRACKED_KEYS} tracked keys")
     sizes = F.lit(math.ceil(2 / least_share)), F.lit(TRACKED_KEYS)
-    sketched = usable(events).agg(
+    sketched = for_sketching(usable(events)).agg(
         F.count("*").alias("total_events"),
         *(F.call_function("approx_top_k", F.col(key), *sizes).alias(key) for key in ("uid", "ip")),
     )
@@ -43,7 +44,7 @@ def active_keys(events: DataFrame) -> DataFrame:
     keys = {"users": "uid", "ips": "ip"}
     # Keys are hashed first because the sketch would skip an empty string.
     days = (
-        usable(events)
+        for_sketching(usable(events))
         .groupBy(local_date(F.col("ts")).alias("day"))
         .agg(
             F.count("*").alias("events"),

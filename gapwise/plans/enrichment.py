@@ -118,9 +118,9 @@ def both_time_readings(events: DataFrame) -> DataFrame:
     """Each distinct event's time as local text, read as milliseconds and read as seconds."""
     return (
         events.select("event_id", "ts")
-        .distinct()
-        .withColumn("text_from_ms", zoned_text(F.col("ts"), "ms"))
-        .withColumn("text_from_seconds", zoned_text(F.col("ts"), "s"))
+        .dropDuplicates(["event_id"])
+        .withColumn("text_from_ms", zoned_text("ts", "ms"))
+        .withColumn("text_from_seconds", zoned_text("ts", "s"))
     )
 
 

@@ -146,11 +146,33 @@ LATE_EVENTS = f"""
     FROM (SELECT DISTINCT * FROM app_events)
     QUALIFY ts <= watermark_ms"""
 
+WATERMARK_ALLOWANCE_SWEEP = f"""
+    SELECT allowance_ms, count(*) FILTER (behind_ms > allowance_ms) AS late_events,
+        count(ts) AS events, late_events / events AS late_share
+    FROM (
+        SELECT ts, max({EVENT_TIME}) OVER (ORDER BY {BY_ARRIVAL}) - ts AS behind_ms,
+            unnest([0, 5000, 60000, 600000, 3600000, 21600000, 86400000])::BIGINT AS allowance_ms
+        FROM app_events)
+    GROUP BY 1 HAVING events > 0"""
+
+WATERMARK_CULPRITS = f"""
+    SELECT leader.uuid, count(*) AS events_made_late, max(leader.ahead_ms) AS ahead_ms
+    FROM (
+        SELECT *, max(struct_pack(time_ms, ahead_ms := time_ms - {ARRIVED_MS},
+            named := uuid IS NOT NULL, uuid)) OVER (ORDER BY {BY_ARRIVAL}) AS leader
+        FROM (SELECT *, {EVENT_TIME} AS time_ms FROM app_events))
+    WHERE {ARRIVED_MS} <= ts + 5000 AND leader.time_ms > ts + 5000
+    GROUP BY 1"""
+
 _LIVE_EVENTS = walked(
     with_clocks("FROM app_events", BY_ARRIVAL),
     order=BY_ARRIVAL,
     also_ends=f"{TIMER_FIRED} {OUTLIVED}",
 )
+SESSION_ENRICH_ARRIVAL = f"""
+    SELECT event_id, uid, ts, coalesce(high_now > ts + 5000, false) AS is_late, {SESSION_COLUMNS}
+    FROM ({_LIVE_EVENTS})"""
+
 SESSION_START_CAUSES = f"""
     SELECT arg_min(event_id, seq) AS event_id, uid, start_ts, max(cause) AS cause,
         count(*) AS events

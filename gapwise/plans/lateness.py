@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.functions.clients import is_pc
 from gapwise.functions.records import session_id
-from gapwise.functions.times import arrival_delay_ms, event_time_ms, minus, slot_start
+from gapwise.functions.times import (
+    DAY_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    arrival_delay_ms,
+    event_time_ms,
+    minus,
+    slot_start,
+)
 from gapwise.operators.decode import usable
 from gapwise.operators.eviction import Eviction
 from gapwise.operators.quantiles import quantile_rows
 from gapwise.operators.sessionize import sessionize
+from gapwise.operators.timeline import Timeline, max_before
 from gapwise.operators.watermark import watermark_ms, with_high_water
 from gapwise.rule import (
     BY_ARRIVAL,
@@ -25,6 +36,7 @@ from gapwise.sources.tables import app_events
 from gapwise.storage.folders import cut_lineage
 
 DELAY_PER_MILLE = (500, 900, 950, 990, 999)
+SWEEP_ALLOWANCES_MS = (0, DISORDER_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, DAY_MS)
 
 
 def watermark_by_slot(events: DataFrame, slot_ms: int = CHECKPOINT_INTERVAL_MS) -> DataFrame:
@@ -61,20 +73,59 @@ def behind_watermark(events: DataFrame) -> DataFrame:
     )
 
 
-def explain_starts(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """The sessions that a live job would form, timers and lifetime included, and why each began."""
+def compare_allowances(
+    events: DataFrame, allowances_ms: Sequence[int] = SWEEP_ALLOWANCES_MS
+) -> DataFrame:
+    """How many of the events with a time would be late under each tolerance for disorder."""
+    behind_ms = minus(F.col("high_water_before_ms"), F.col("ts"))
+    late = F.array(*(F.count_if(behind_ms > allowance) for allowance in allowances_ms))
+    by_allowance = F.map_from_arrays(F.lit(list(allowances_ms)).cast("array<bigint>"), "late")
+    return (
+        with_high_water(events, event_time_ms(), BY_ARRIVAL.order)
+        .agg(F.count("ts").alias("events"), late.alias("late"))
+        .select(F.explode(by_allowance).alias("allowance_ms", "late_events"), "events")
+        .where(F.col("events") > 0)
+        .withColumn("late_share", F.col("late_events") / F.col("events"))
+    )
+
+
+def blame_fast_clocks(events: DataFrame) -> DataFrame:
+    """Per device, the punctual events that were late only because its clock ran ahead.
+
+    An event is punctual if it arrived within the tolerated disorder of its own time. The blame
+    goes to the event that held the stream's greatest time when it arrived.
+    """
+    delay = arrival_delay_ms()
+    ahead_ms = minus(event_time_ms(), F.unix_millis("arrived_at"))
+    claim = F.struct(event_time_ms().alias("time_ms"), ahead_ms.alias("ahead_ms"), "uuid")
+    return (
+        Timeline.of(events, (), BY_ARRIVAL.order)
+        .scan(leader=max_before(claim))
+        .rows.where((delay <= DISORDER_MS) & (F.col("ts") <= watermark_ms(F.col("leader.time_ms"))))
+        .groupBy("leader.uuid")
+        .agg(F.count("*").alias("events_made_late"), F.max("leader.ahead_ms").alias("ahead_ms"))
+    )
+
+
+def live_sessions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """Each usable event with the session that a live job gives it, timers and lifetime included."""
     stream = with_high_water(events, event_time_ms(), BY_ARRIVAL.order)
-    live = sessionize(
+    return sessionize(
         usable(stream).withColumn("seen_at", F.col("arrived_at")),
         BY_ARRIVAL,
         rule,
         eviction=Eviction(),
         sample_from=usable(events),
-    )
+    ).events
+
+
+def explain_starts(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """One row for each of the :func:`live_sessions`, with the reason why it began."""
     # Late events can open two sessions of an account at the same time, so ids do not group them.
     events_before = F.col("seq_in_key") - F.col("seq_in_session")
     return (
-        live.events.groupBy("uid", events_before, F.col("session_start_ts").alias("start_ts"))
+        live_sessions(events, rule)
+        .groupBy("uid", events_before, F.col("session_start_ts").alias("start_ts"))
         .agg(
             F.max(F.when(F.col("opens_session"), F.col("event_id"))).alias("event_id"),
             F.max("start_cause").alias("cause"),
@@ -130,6 +181,30 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return behind_watermark(app_events(spark, data_dir))
 
 
+def watermark_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a more patient watermark would gain on ``app_events``."""
+    return compare_allowances(app_events(spark, data_dir))
+
+
+def watermark_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices of ``app_events`` whose clocks push the watermark past everybody else."""
+    return blame_fast_clocks(app_events(spark, data_dir))
+
+
+def session_enrich_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a live job publishes for ``app_events``, as one batch, to audit or restore its output."""
+    return live_sessions(app_events(spark, data_dir)).select(
+        "event_id",
+        "uid",
+        "ts",
+        "is_late",
+        "session_id",
+        "session_start_ts",
+        "session_expire_at",
+        "seq_in_session",
+    )
+
+
 def session_start_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each live session of ``app_events`` began: first event, gap, timer or lifetime."""
     return explain_starts(app_events(spark, data_dir))

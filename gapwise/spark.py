@@ -27,7 +27,6 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **STREAMING,
 }
 
 
@@ -44,6 +43,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than the cluster is set up for, without a shuffle.
+
+    Each task hands one sketch per group to a single reducer. This way their number depends on
+    the size of the cluster and not on that of the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session's owner has left unset."""

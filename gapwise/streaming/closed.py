@@ -28,7 +28,8 @@ class ClosedSessions(StatefulJob):
     """Appends a session to ``closed`` once its expiry is older than any permitted late event.
 
     Until then it is kept as its bursts, not its events, so that the state of even the busiest
-    account stays small.
+    account stays small. Each micro-batch rewrites the pending sessions; as results take a day
+    anyway, an interval of some minutes suits this job.
 
     Args:
         lateness_ms: how long after its own time an event may arrive. Later ones go to
@@ -60,7 +61,8 @@ class ClosedSessions(StatefulJob):
     def process(self, batch: MicroBatch) -> dict[str, DataFrame]:
         self.too_late.append(batch.rows.where(~self._in_time()), batch.id)
         bursts = self._rollup.bursts(batch.rows.where(self._in_time()))
-        sessions = batch.cache(self._rollup.extend(batch.state["pending"], bursts))
+        settled_ms = batch.marks_before["arrived_ms"] - self._lateness_ms
+        sessions = batch.cache(self._rollup.extend(batch.state["pending"], bursts, settled_ms))
         is_closed = F.col("expire_at") < batch.marks["arrived_ms"] - self._lateness_ms
         self.closed.append(sessions.where(is_closed).select(*columns_of(CLOSED_SESSIONS)), batch.id)
         return {"pending": sessions.where(~is_closed).select("uid", "bursts")}

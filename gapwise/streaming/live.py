@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapwise.functions.records import ACCOUNT_LINE, from_records, render, to_records
-from gapwise.functions.times import event_time_ms
+from gapwise.functions.times import TimeUnit, event_time_ms
 from gapwise.operators.decode import (
     decode_events,
     rejected_records,
@@ -73,7 +73,7 @@ class TopicSessions(StatefulJob):
         rule: SessionRule = DEFAULT_RULE,
         lifetime_ms: int = STATE_LIFETIME_MS,
         clock: Clock = "arrival",
-        time_text_unit: Literal["ms", "s"] = "ms",
+        time_text_unit: TimeUnit = "ms",
     ) -> None:
         self._eviction = Eviction(lifetime_ms)
         super().__init__(spark, sessions=_state_schema(self._eviction))

@@ -1,14 +1,32 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from functools import cache
+from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 
 from gapwise import build_session
 from gapwise.operators.skew import TASK_ROWS_SETTING
+from gapwise.sources.tables import table_path
 from gapwise.spark import default_settings
 from gapwise.storage.folders import SHARED_FOLDER_SETTING
-from tests import made_up
+from tests import brute_force, made_up
+
+
+class Log(NamedTuple):
+    """A folder of tables, with its events and their brute-force sessions in memory."""
+
+    folder: str
+    events: list[dict]
+    sessions: list[list[dict]]
+
+
+@cache
+def _load_log(folder):
+    events = pq.read_table(table_path(folder, "app_events")).to_pylist()
+    return Log(folder, events, brute_force.sessions(events))
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +37,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -58,3 +75,13 @@ def hostile_tables(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def sample_log(sample_tables):
+    return _load_log(sample_tables)
+
+
+@pytest.fixture(params=["sample_tables", "hostile_tables"])
+def log(request):
+    return _load_log(request.getfixturevalue(request.param))

@@ -36,8 +36,8 @@ READABLE = {
     '{"uid":false,"ts":1.5}': (1, "false"),
     '{"uid":" a "}': (None, " a "),
     '{"uid":"null"}': (None, "null"),
-    r'{"uid":"한\"\\\n😀"}': (None, '한"\\\n😀'),
-    r'{"uid":"escaped name","ts":2.5}': (2, "escaped name"),
+    r'{"uid":"\ud55c\"\\\n\ud83d\ude00"}': (None, '한"\\\n😀'),
+    r'{"\u0075id":"escaped name","ts":2.5}': (2, "escaped name"),
     r'{"uid":"{\"looks\":\"nested\"}"}': (None, '{"looks":"nested"}'),
     '{"uid":"[1]"}': (None, "[1]"),
     '{"UID":"a","Ts":"x"}': (None, None),

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
+from gapwise.functions.stages import Stages, with_stages
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -28,11 +30,12 @@ TimeUnit = Literal["ms", "s"]
 LEAST_PLAUSIBLE_MS = 100_000_000_000
 
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
+_DAY_SECONDS = DAY_MS // SECOND_MS
 _EPOCH = "timestamp_ntz'1970-01-01'"
 
 # The Gregorian calendar repeats, weekdays included, every 400 years.
 _CYCLE_YEARS = 400
-_CYCLE_SECONDS = 146_097 * 86_400
+_CYCLE_SECONDS = 146_097 * _DAY_SECONDS
 
 
 def whole_div(value: Column, divisor: int) -> Column:
@@ -101,36 +104,45 @@ def midnight_ms(day: date, zone: str = REPORTING_ZONE) -> int:
 def local_date(epoch_ms: Column, zone: str = REPORTING_ZONE) -> Column:
     """The calendar date in ``zone``; null beyond the 290,000 years that timestamps span."""
     seconds = floor_div(epoch_ms, SECOND_MS)
-    days = floor_div(_wall_clock_seconds(seconds, zone), 86_400)
+    days = floor_div(_wall_clock_seconds(seconds, zone), _DAY_SECONDS)
     reach_ms = _LONG_MAX // 1_000 - DAY_MS
     return F.when(epoch_ms.between(-reach_ms, reach_ms), F.date_from_unix_date(days.cast("int")))
 
 
-@cache
-def zoned_text(name: str, unit: TimeUnit = "ms", zone: str = REPORTING_ZONE) -> Column:
-    """An epoch column as text like ``2025-03-04T09:05:00.120+0900``, with the offset then in force.
+def with_zoned_text(
+    rows: DataFrame, name: str, epoch: str, unit: TimeUnit = "ms", zone: str = REPORTING_ZONE
+) -> DataFrame:
+    """Add column ``epoch`` as text like ``2025-03-04T09:05:00.120+0900``, called ``name``.
 
-    Years above 9999 get a leading ``+``. Far instants are moved by whole calendar cycles into
-    the range that Spark formats, and the cycles are added back to the year.
+    The offset is the one then in force, and years above 9999 get a leading ``+``.
     """
     if unit not in ("ms", "s"):
         raise ValueError(f"unit must be 'ms' or 's', not {unit!r}")
-    epoch = F.col(name)
-    seconds = floor_div(epoch, SECOND_MS) if unit == "ms" else epoch
-    millis = F.pmod(epoch, F.lit(SECOND_MS)) if unit == "ms" else F.lit(0)
-
-    cycles = whole_div(epoch, _CYCLE_SECONDS * (SECOND_MS if unit == "ms" else 1))
-    cycles_moved = cycles - F.signum(cycles).cast("bigint")
-    near = seconds - cycles_moved * _CYCLE_SECONDS
-    wall_seconds = _wall_clock_seconds(near, zone)
-    wall = F.expr(_EPOCH) + F.expr("interval 1 second") * wall_seconds
-    year = F.year(wall) + cycles_moved * _CYCLE_YEARS
-    return F.concat(
-        _year_text(year),
-        F.overlay(F.substring(wall.cast("string"), 5, 15), F.lit("T"), 7),
+    return with_stages(rows, _zoned_text(name, epoch, SECOND_MS if unit == "ms" else 1, zone))
+
+
+@cache
+def _zoned_text(name: str, epoch: str, per_second: int, zone: str) -> Stages:
+    """Far instants are moved by whole calendar cycles, which are then added back to the year."""
+    seconds, cycles, near, wall = map(F.col, ("_seconds", "_cycles", "_near", "_wall"))
+    whole_cycles, offset = whole_div(seconds, _CYCLE_SECONDS), F.col("_offset_minutes")
+    clock = F.expr(_EPOCH) + F.expr("interval 1 second") * wall
+    text = F.concat(
+        _year_text(F.col("_year")),
+        F.overlay(F.substring(F.col("_clock").cast("string"), 5, 15), F.lit("T"), 7),
         F.lit("."),
-        F.lpad(millis.cast("string"), 3, "0"),
-        _offset_text(wall_seconds - near),
+        F.lpad(F.pmod(epoch, F.lit(per_second)).cast("string"), 3, "0"),
+        F.when(wall < near, "-").otherwise("+"),
+        F.lpad((whole_div(offset, 60) * 100 + offset % 60).cast("string"), 4, "0"),
+    )
+    return (
+        {"_seconds": floor_div(F.col(epoch), per_second)},
+        {"_cycles": whole_cycles - F.signum(whole_cycles).cast("bigint")},
+        {"_near": seconds - cycles * _CYCLE_SECONDS},
+        {"_wall": _wall_clock_seconds(near, zone)},
+        {"_clock": clock, "_offset_minutes": whole_div(F.abs(wall - near), 60)},
+        {"_year": F.year("_clock") + cycles * _CYCLE_YEARS},
+        {name: text},
     )
 
 
@@ -145,10 +157,3 @@ def _year_text(year: Column) -> Column:
         .when(year >= 0, F.lpad(digits, 4, "0"))
         .otherwise(F.format_string("%05d", year))
     )
-
-
-def _offset_text(offset_seconds: Column) -> Column:
-    minutes = whole_div(F.abs(offset_seconds), 60)
-    digits = whole_div(minutes, 60) * 100 + minutes % 60
-    sign = F.when(offset_seconds < 0, "-").otherwise("+")
-    return F.concat(sign, F.lpad(digits.cast("string"), 4, "0"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.functions.times import event_time_ms
+from gapwise.functions.times import MINUTE_MS, event_time_ms, plus
 from gapwise.operators.decode import usable
 from gapwise.operators.sessionize import sessionize
+from gapwise.operators.skew import fits_broadcast
 from gapwise.operators.watermark import watermark_ms
 from gapwise.rule import BY_ARRIVAL, DEFAULT_RULE, SessionRule
 from gapwise.sources.tables import app_events, read_table
-from gapwise.storage.folders import work_folder
+from gapwise.storage.folders import cut_lineage, work_folder
 from gapwise.storage.outputs import VersionedOutput
 
 
@@ -25,9 +26,20 @@ def save_open_sessions(
 
     The table is called ``saved_sessions`` and is what ``saved`` takes, here and in :func:`resume`.
     """
-    final_watermark = events.agg(watermark_ms(F.max(event_time_ms()))).scalar()
-    states = sessionize(usable(events), BY_ARRIVAL, rule, saved=saved).states()
-    still_open = states.where(F.col("expire_at") > final_watermark)
+    high_water_ms = events.agg(F.max(event_time_ms())).collect()[0][0]
+    watermark = watermark_ms(F.lit(high_water_ms).cast("bigint"))
+    is_open = F.col("expire_at") > watermark
+
+    # Most accounts fell silent long before the end. Their events need not be shuffled at all.
+    recent = events.where(F.col("ts") > plus(watermark, -rule.long_minutes * MINUTE_MS))
+    candidates = recent.select("uid")
+    if saved is not None:
+        candidates = candidates.union(saved.where(is_open).select("uid"))
+    candidates, used = cut_lineage(candidates.distinct()), usable(events)
+    if fits_broadcast(candidates):
+        used = used.join(F.broadcast(candidates), "uid", "left_semi")
+
+    still_open = sessionize(used, BY_ARRIVAL, rule, saved=saved).states().where(is_open)
     return VersionedOutput(events.sparkSession, output).replace_with("saved_sessions", still_open)
 
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gapwise.functions.stages import Stages
+
 
 @dataclass(frozen=True)
 class Step:
@@ -40,10 +42,10 @@ class Step:
     resets_inside: Column | bool = False
 
 
-def mark_boundaries(rows: DataFrame, window: WindowSpec, step: Step, **also: Column) -> DataFrame:
-    """Apply the session rule along ``window``.
+def boundaries(window: WindowSpec, step: Step, **also: Column) -> Stages:
+    """The session rule along ``window``.
 
-    Adds ``opens_session``, ``is_reset``, ``cin_opened``, ``session_expire_at`` and
+    It yields ``opens_session``, ``is_reset``, ``cin_opened``, ``session_expire_at`` and
     ``previous_expire_at``. ``also`` are further columns to compute in the first window pass;
     ``step.comes_after`` may refer to them.
     """
@@ -55,30 +57,23 @@ def mark_boundaries(rows: DataFrame, window: WindowSpec, step: Step, **also: Col
     lapses = step.comes_after(short_before) | step.breaks_inside
     is_in = step.checks_in | (was_in & ~is_reset)
     return (
-        rows.withColumns(
-            {
-                "_short_before": F.lag(step.short_expiry).over(window),
-                "_long_before": F.lag(step.long_expiry).over(window),
-                **also,
-            }
-        )
-        .withColumn(
-            "is_reset", long_before.isNull() | step.comes_after(long_before) | step.resets_inside
-        )
-        .withColumn("_was_in", F.last(switch, ignorenulls=True).over(earlier))
-        .withColumns(
-            {
-                "previous_expire_at": expiry_before,
-                "opens_session": is_reset | (lapses & ~was_in),
-                "session_expire_at": F.when(is_in, step.long_expiry).otherwise(step.short_expiry),
-                "cin_opened": is_in,
-            }
-        )
-        .drop("_short_before", "_long_before", "_was_in")
+        {
+            "_short_before": F.lag(step.short_expiry).over(window),
+            "_long_before": F.lag(step.long_expiry).over(window),
+            **also,
+        },
+        {"is_reset": long_before.isNull() | step.comes_after(long_before) | step.resets_inside},
+        {"_was_in": F.last(switch, ignorenulls=True).over(earlier)},
+        {
+            "previous_expire_at": expiry_before,
+            "opens_session": is_reset | (lapses & ~was_in),
+            "session_expire_at": F.when(is_in, step.long_expiry).otherwise(step.short_expiry),
+            "cin_opened": is_in,
+        },
     )
 
 
 def of_opener(value: Column, window: WindowSpec) -> Column:
-    """``value`` on the row that opened the session, for rows from :func:`mark_boundaries`."""
+    """``value`` on the row that opened the session, for rows with their :func:`boundaries`."""
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.last(F.when(F.col("opens_session"), value), ignorenulls=True).over(so_far)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwise.functions.records import session_id
+from gapwise.functions.stages import with_stages
 from gapwise.functions.times import MINUTE_MS, floor_div, plus
-from gapwise.operators.boundaries import Step, mark_boundaries, of_opener
+from gapwise.operators.boundaries import Step, boundaries, of_opener
 from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, LogLayout, SessionRule
 
 # The ``bursts`` column of sessions built with the default layout and no further measures.
@@ -149,7 +150,7 @@ class SessionRollup:
         window = Window.partitionBy(*key).orderBy("burst")
         base = F.col("id_base.value" if self._layout.id_base else self._layout.key[-1])
         return (
-            mark_boundaries(bursts, window, burst)
+            with_stages(bursts, boundaries(window, burst))
             .withColumn("_session", of_opener(start_ts, window))
             .groupBy(*key, "_session")
             .agg(*self._merged(), F.max_by("session_expire_at", "burst").alias("expire_at"), *extra)

@@ -40,26 +40,26 @@ def decode_events(
     Nearly all records are parsed once. Only those whose values leave their JSON type in doubt
     are parsed again with types kept. Works on batch and streaming DataFrames.
     """
-    quick, exact, event = _decoding(text, tuple(fields))
-    parsed = records.withColumn("_quick", quick).withColumn("_exact", exact)
+    quick, event = _decoding(text, tuple(fields))
+    parsed = records.withColumn("_quick", quick).withColumn("_event", event)
     # A generator keeps later filters from being pushed below it, each with a parse of its own.
-    return parsed.select(*records.columns, F.inline(F.array(event)))
+    return parsed.select(*records.columns, F.inline(F.array("_event")))
 
 
 @cache
-def _decoding(text: str, fields: tuple[str, ...]) -> tuple[Column, Column, Column]:
-    """The columns ``_quick`` and ``_exact``, and the event that is read from them."""
-    names = ("ts", *fields)
-    quick, exact = F.col("_quick"), F.col("_exact")
+def _decoding(text: str, fields: tuple[str, ...]) -> tuple[Column, Column]:
+    """The first parse, ``_quick``, and the event that is read from it or from a second one."""
+    names, quick = ("ts", *fields), F.col("_quick")
     in_doubt = quick["_corrupt_record"].isNull() & (
         ~quick["ts"].rlike(_WHOLE_OR_EMPTY)
         | _any(quick[name].rlike(_MAYBE_REWRITTEN) for name in fields)
     )
-    tagged = tag_numbers(tag_strings(F.col(text)))
+    tagged = _as_strings(tag_numbers(tag_strings(F.col(text))), [STRING_TAG + n for n in names])
+    # In a lambda the rare path is interpreted, which keeps the common one small enough to compile.
+    exact = F.transform(F.array(tagged), lambda values: _exact_event(values, fields))[0]
     return (
         _as_strings(F.col(text), (*names, "_corrupt_record")),
-        F.when(in_doubt, _as_strings(tagged, [STRING_TAG + name for name in names])),
-        F.when(exact.isNull(), _quick_event(quick, fields)).otherwise(_exact_event(exact, fields)),
+        F.when(in_doubt, exact).otherwise(_quick_event(quick, fields)),
     )
 
 

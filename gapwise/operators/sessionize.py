@@ -11,15 +11,18 @@ The rule runs as window functions over *steps*. Most steps are single events. Th
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwise.functions.records import session_id
-from gapwise.functions.times import TimeUnit, plus, zoned_text
-from gapwise.operators.boundaries import Step, mark_boundaries, of_opener
+from gapwise.functions.stages import Stages, with_stages
+from gapwise.functions.times import TimeUnit, plus, with_zoned_text
+from gapwise.operators.boundaries import Step, boundaries, of_opener
 from gapwise.operators.eviction import Eviction
-from gapwise.operators.timeline import SLICE, Timeline
+from gapwise.operators.slicing import SLICE
+from gapwise.operators.timeline import Timeline
 from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, LogLayout, PerEventGap, SessionRule
 from gapwise.storage.folders import cut_lineage
 
@@ -111,24 +114,32 @@ def sessionize(
     frame = steps.frame
     if steps.is_sliced is not None:
         frame = frame.unionByName(cut_lineage(assigner.handovers(steps)), allowMissingColumns=True)
-    frame = assigner.assign(frame, steps.window).drop("is_reset", "_long_expiry")
+    frame = assigner.assign(frame, steps.window).drop("is_reset", "long_expiry")
     return Sessionized(replace(steps, frame=frame), assigner.state_fields)
 
 
 def with_time_text(events: DataFrame, unit: TimeUnit = "ms") -> DataFrame:
     """Add ``ts_str``, the one field of an enriched event that :func:`sessionize` leaves out."""
-    return events.withColumn("ts_str", zoned_text("ts", unit))
+    return with_zoned_text(events, "ts_str", "ts", unit)
 
 
+@dataclass(frozen=True)
 class _Assigner:
     """The session rule for one log, as operations on steps."""
 
-    def __init__(
-        self, layout: LogLayout, rule: SessionRule | PerEventGap, eviction: Eviction | None
-    ) -> None:
-        self._layout, self._rule, self._eviction = layout, rule, eviction
-        self._remembered = tuple(eviction.remembered) if eviction else ()
-        self.state_fields = _STATE_FIELDS | {name: name for name in self._remembered}
+    layout: LogLayout
+    rule: SessionRule | PerEventGap
+    eviction: Eviction | None
+
+    @property
+    def remembered(self) -> tuple[str, ...]:
+        """The columns of a session's last event that go into its state."""
+        return tuple(self.eviction.remembered) if self.eviction else ()
+
+    @property
+    def state_fields(self) -> dict[str, str]:
+        """Each field of the state, and the column from which it is taken."""
+        return _STATE_FIELDS | {name: name for name in self.remembered}
 
     def steps(self, events: DataFrame, saved: DataFrame | None) -> DataFrame:
         """The events and the saved sessions, whose null order columns sort them first."""
@@ -136,53 +147,19 @@ class _Assigner:
             return events.withColumn("_run", F.lit(None))
         run = _run(F.struct(*self.state_fields), F.col("seq"), F.col("expire_at"), F.lit(True))
         return events.unionByName(
-            saved.select(*self._layout.key, run.alias("_run")), allowMissingColumns=True
+            saved.select(*self.layout.key, run.alias("_run")), allowMissingColumns=True
         )
 
     def assign(self, steps: DataFrame, window: WindowSpec) -> DataFrame:
         """Add to each step the session of its last event."""
-        time, kind = F.col(self._layout.time), F.col(self._layout.kind)
         has_runs = dict(steps.dtypes)["_run"] != "void"
-
-        def of_step(field: str, of_event: Column | int | bool) -> Column:
-            return F.coalesce(f"_run.{field}", F.lit(of_event)) if has_runs else F.lit(of_event)
-
-        short_ms, long_ms = self._rule.timeouts_ms(kind)
-        step = Step(
-            comes_after=lambda expiry: self._end_cause(expiry).isNotNull(),
-            checks_in=of_step("state.cin_opened", self._rule.opens(kind)),
-            short_expiry=of_step("state.expire_at", plus(time, short_ms)),
-            long_expiry=of_step("long_expiry", plus(time, long_ms)),
-            breaks_inside=of_step("breaks", False),
-            resets_inside=of_step("resets", False),
-        )
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        also = {"seq_in_key": F.sum(of_step("events", 1)).over(so_far)}
-        remembered = {name: of_step(f"state.{name}", F.col(name)) for name in self._remembered}
-        if remembered:
-            values = (value.alias(name) for name, value in remembered.items())
-            also["_then"] = F.lag(F.struct(*values)).over(window)
-
-        own_id = session_id(F.col(self._layout.id_base or self._layout.key[-1]), time)
-        seq_in_key, expiry_before = F.col("seq_in_key"), F.col("previous_expire_at")
-        is_first = F.when(expiry_before.isNull(), "first")
-        session = {
-            "session_id": of_opener(of_step("state.session_id", own_id), window),
-            "session_start_ts": of_opener(of_step("state.start_ts", time), window),
-            "session_last_ts": of_step("state.last_event_ts", time),
-            "seq_in_session": seq_in_key - of_opener(seq_in_key - of_step("state.seq", 1), window),
-            "resumed": of_opener(of_step("resumed", False), window),
-            "start_cause": is_first.otherwise(self._end_cause(expiry_before)),
-            "_long_expiry": step.long_expiry,
-            **remembered,
-        }
-        return mark_boundaries(steps, window, step, **also).withColumns(session).drop("_then")
+        return with_stages(steps, _session_columns(self, window, has_runs))
 
     def handovers(self, steps: Timeline) -> DataFrame:
         """For each slice of a hot key but its first, a step for all the key's events before it."""
         place = F.col("seq_in_key")
-        so_far = _run(_state(self.state_fields), place, F.col("_long_expiry"), F.col("resumed"))
-        entry = (self._layout.time, *(self._eviction.clocks if self._eviction else ()))
+        so_far = _run(_state(self.state_fields), place, F.col("long_expiry"), F.col("resumed"))
+        entry = (self.layout.time, *(self.eviction.clocks if self.eviction else ()))
 
         # On its own, a slice's first step opens a session and is a reset; others lie inside.
         alone = replace(steps, frame=self.assign(steps.frame, steps.window))
@@ -201,13 +178,53 @@ class _Assigner:
             .where(F.col(SLICE).isNotNull())
         )
 
-    def _end_cause(self, expiry: Column) -> Column:
+    def end_cause(self, expiry: Column) -> Column:
         """Why a session with this expiry is over when a step begins; null if it is not."""
-        gap = F.when(F.col(self._layout.time) > expiry, "gap")
-        if self._eviction is None:
+        gap = F.when(F.col(self.layout.time) > expiry, "gap")
+        if self.eviction is None:
             return gap
-        clocks = map(F.col, self._eviction.clocks)
-        return gap.otherwise(self._eviction.cause(expiry, F.col("_then"), *clocks))
+        clocks = map(F.col, self.eviction.clocks)
+        return gap.otherwise(self.eviction.cause(expiry, F.col("_then"), *clocks))
+
+
+@lru_cache
+def _session_columns(assigner: _Assigner, window: WindowSpec, has_runs: bool) -> Stages:
+    layout, rule = assigner.layout, assigner.rule
+    time, kind = F.col(layout.time), F.col(layout.kind)
+
+    def of_step(field: str, of_event: Column | int | bool) -> Column:
+        return F.coalesce(f"_run.{field}", F.lit(of_event)) if has_runs else F.lit(of_event)
+
+    short_ms, long_ms = rule.timeouts_ms(kind)
+    step = Step(
+        comes_after=lambda expiry: assigner.end_cause(expiry).isNotNull(),
+        checks_in=of_step("state.cin_opened", rule.opens(kind)),
+        short_expiry=of_step("state.expire_at", plus(time, short_ms)),
+        long_expiry=of_step("long_expiry", plus(time, long_ms)),
+        breaks_inside=of_step("breaks", False),
+        resets_inside=of_step("resets", False),
+    )
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    also = {"seq_in_key": F.sum(of_step("events", 1)).over(so_far)}
+    remembered = {name: of_step(f"state.{name}", F.col(name)) for name in assigner.remembered}
+    if remembered:
+        values = (value.alias(name) for name, value in remembered.items())
+        also["_then"] = F.lag(F.struct(*values)).over(window)
+
+    own_id = session_id(F.col(layout.id_base or layout.key[-1]), time)
+    seq_in_key, expiry_before = F.col("seq_in_key"), F.col("previous_expire_at")
+    is_first = F.when(expiry_before.isNull(), "first")
+    session = {
+        "session_id": of_opener(of_step("state.session_id", own_id), window),
+        "session_start_ts": of_opener(of_step("state.start_ts", time), window),
+        "session_last_ts": of_step("state.last_event_ts", time),
+        "seq_in_session": seq_in_key - of_opener(seq_in_key - of_step("state.seq", 1), window),
+        "resumed": of_opener(of_step("resumed", False), window),
+        "start_cause": is_first.otherwise(assigner.end_cause(expiry_before)),
+        "long_expiry": step.long_expiry,
+        **remembered,
+    }
+    return (*boundaries(window, step, **also), session)
 
 
 def _state(fields: dict[str, str]) -> Column:

@@ -10,12 +10,17 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from gapwise.functions.stages import Stages
+from gapwise.functions.times import whole_div
 from gapwise.operators.skew import SAMPLE_SEED, hot_keys_in, sample_rate, task_rows, thin_sample
 from gapwise.spark import cached, shuffle_partitions
 
+SLICE = "slice_number"
+
 # Bounds the cut points and everything that is kept per slice. Beyond it, slices grow.
-MAX_SLICES = 32_768
+MAX_SLICES = 2**15
 
 # Slices are hashed to shuffle partitions; many for each keep the partitions even.
 _SLICES_PER_PARTITION = 32
@@ -28,14 +33,14 @@ class Slicing:
 
     Attributes:
         is_hot: whether a row belongs to a key that is cut.
-        number: a row's slice. It never falls along a key's order, and is constant for a key
-            that is not cut.
+        numbering: yields ``SLICE``, which never falls along a key's order and is constant for a
+            key that is not cut.
         blocked_by_copies: more rows tie on the whole order than a task may take, so that no cut
             point can separate them.
     """
 
     is_hot: Column
-    number: Column
+    numbering: Stages
     blocked_by_copies: bool
 
 
@@ -45,33 +50,29 @@ def choose_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     Unlike the partition ids of ``repartitionByRange``, the resulting number is a pure function
     of the row: every pass over the data and every retried task sees the same slices.
     """
-    position = _position(rows, key, order)
     with cached(thin_sample(rows, (*key, *order))) as sample:
         hot = hot_keys_in(sample, key)
         if hot is None:
             return None
-        tasks = hot.rows / task_rows(rows)
-        even_load = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        wanted = min(MAX_SLICES, max(even_load, math.ceil(tasks)))
-        share = wanted * _SAMPLES_PER_SLICE / max(hot.rows * sample_rate(rows), 1)
-        points = (
-            sample.where(hot.condition)
-            .sample(min(1.0, share), SAMPLE_SEED + 1)
-            .agg(F.sort_array(F.collect_list(position)).alias("points"))
-        )
-        chosen = F.filter("points", lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-        cuts_json = points.select(F.to_json(chosen)).collect()[0][0]
-
-    cuts = json.loads(cuts_json)
-    repeats = max((len(list(run)) - 1 for _, run in groupby(cuts)), default=0)
-    literal = F.sort_array(F.from_json(F.lit(cuts_json), points.schema["points"].dataType))
+        tasks, sampled = hot.rows / task_rows(rows), max(hot.rows * sample_rate(rows), 1)
+        wanted = max(tasks, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        possible = min(MAX_SLICES, max(2, sampled / _SAMPLES_PER_SLICE))
+        slices = 2 ** math.ceil(math.log2(min(wanted, possible)))
+
+        position = _position(rows, key, order)
+        share = min(1.0, slices * _SAMPLES_PER_SLICE / sampled)
+        quantiles = _quantiles(sample.where(hot.condition).sample(share, SAMPLE_SEED + 1), position, slices)
+        cuts = json.loads(quantiles.select(F.to_json("cuts")).collect()[0][0])
+
     # Other keys get their hash, so that sorts, which begin with the slice, seldom compare text.
-    whole = F.hash(*key) if key else F.lit(0)
-    return Slicing(
-        is_hot=hot.condition,
-        number=F.when(hot.condition, _cuts_up_to(position, literal, len(cuts))).otherwise(whole),
-        blocked_by_copies=repeats * tasks > len(cuts) + 1,
+    uncut = F.hash(*key) if key else F.lit(0)
+    numbering = (
+        {"_position": F.when(hot.condition, position), "_node": F.lit(0)},
+        *_search(cuts, quantiles.schema["cuts"].dataType),
+        {SLICE: F.coalesce("_node", uncut)},
     )
+    repeats = max(len(list(run)) - 1 for _, run in groupby(cuts))
+    return Slicing(hot.condition, numbering, blocked_by_copies=repeats * tasks > slices)
 
 
 def _position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
@@ -82,16 +83,22 @@ def _position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Colu
     return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
 
 
-def _cuts_up_to(position: Column, cuts: Column, count: int) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``position``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(max(count.bit_length(), 1)))])
+def _quantiles(points: DataFrame, position: Column, slices: int) -> DataFrame:
+    """One row with the ``cuts`` between equal shares of a bounded number of points."""
+    ordered = points.agg(F.sort_array(F.collect_list(position)).alias("points"))
+    count, numbers = F.size("points").cast("bigint"), F.sequence(F.lit(1), F.lit(slices - 1))
+    cuts = F.transform(numbers, lambda n: F.get("points", whole_div(n * count, slices).cast("int")))
+    return ordered.select(cuts.alias("cuts"))
 
-    def search(target: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = passed + stride
-            return F.when(F.get(cuts, reached - 1) <= target, reached).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
+def _search(cuts: Sequence[dict], array_type: DataType) -> Stages:
+    """A binary search for ``_position`` among ``2 ** n - 1`` cuts, with one stage per halving.
 
-    # Passing the position through an array computes it once, not once per stride.
-    return F.transform(F.array(position), search)[0]
+    Spark compiles this form, whereas it would interpret a loop in a higher-order function.
+    """
+    node, position, stages = F.col("_node"), F.col("_position"), []
+    while cuts:
+        level = F.from_json(F.lit(json.dumps(cuts[::2])), array_type)
+        stages.append({"_node": 2 * node + (F.get(level, node) <= position).cast("int")})
+        cuts = cuts[1::2]
+    return stages[::-1]

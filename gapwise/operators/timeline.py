@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gapwise.functions.stages import with_stages
 from gapwise.operators.skew import task_rows
-from gapwise.operators.slicing import choose_slices
+from gapwise.operators.slicing import SLICE, choose_slices
 from gapwise.storage.folders import cut_lineage
 
-SLICE = "_slice"
 _TIE = "_tie_break"
 
 
@@ -40,6 +41,12 @@ class Scan:
     merge: Callable[[Column, Column], Column]
 
 
+@lru_cache
+def _window(groups: tuple[str, ...], order: tuple[str, ...]) -> WindowSpec:
+    """Equal windows are one object, so that columns built on them can be reused."""
+    return Window.partitionBy(*groups).orderBy(*order)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -135,7 +142,7 @@ class Timeline:
             slicing = choose_slices(rows, key, order)
         if slicing is None:
             return cls(rows, key, order)
-        return cls(rows.withColumn(SLICE, slicing.number), key, order, slicing.is_hot)
+        return cls(with_stages(rows, slicing.numbering), key, order, slicing.is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -146,12 +153,12 @@ class Timeline:
     def window(self) -> WindowSpec:
         """The window over each key or, where a key is sliced, over each of its slices."""
         groups = self.key if self.is_sliced is None else (SLICE, *self.key)
-        return Window.partitionBy(*groups).orderBy(*self.order)
+        return _window(groups, self.order)
 
     @property
     def across_slices(self) -> WindowSpec:
         """The window over the rows of :meth:`per_slice`."""
-        return Window.partitionBy(*self.key).orderBy(SLICE)
+        return _window(self.key, (SLICE,))
 
     def per_slice(self, **aggregates: Column) -> DataFrame:
         """One row for each slice of a hot key: ``MAX_SLICES + MAX_HOT_KEYS`` at most."""

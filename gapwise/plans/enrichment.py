@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapwise.functions.clients import device_identity, is_pc
 from gapwise.functions.records import ACCOUNT_LINE, render
-from gapwise.functions.times import LEAST_PLAUSIBLE_MS, SECOND_MS, epoch_ms_of, zoned_text
+from gapwise.functions.times import LEAST_PLAUSIBLE_MS, SECOND_MS, epoch_ms_of, with_zoned_text
 from gapwise.operators.decode import usable
 from gapwise.operators.sessionize import sessionize, with_time_text
 from gapwise.operators.skew import lookup
@@ -116,12 +116,9 @@ def trace_expiry(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFra
 
 def both_time_readings(events: DataFrame) -> DataFrame:
     """Each distinct event's time as local text, read as milliseconds and read as seconds."""
-    return (
-        events.select("event_id", "ts")
-        .dropDuplicates(["event_id"])
-        .withColumn("text_from_ms", zoned_text("ts", "ms"))
-        .withColumn("text_from_seconds", zoned_text("ts", "s"))
-    )
+    times = events.select("event_id", "ts").distinct()
+    times = with_zoned_text(times, "text_from_ms", "ts", "ms")
+    return with_zoned_text(times, "text_from_seconds", "ts", "s")
 
 
 def session_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,16 @@ from tests.made_up import T0, event, frame, instant
 TOP = 2**63 - 1
 
 
+def column_of(spark, numbers):
+    return frame(spark, [(number,) for number in numbers], "ts bigint")
+
+
 def each(spark, numbers, expression):
-    return dict(values(frame(spark, [(n,) for n in numbers], "ts bigint"), "ts", expression))
+    return dict(values(column_of(spark, numbers), "ts", expression))
+
+
+def texts(spark, numbers, *how):
+    return dict(values(times.with_zoned_text(column_of(spark, numbers), "text", "ts", *how)))
 
 
 @pytest.mark.parametrize("zone", ["Asia/Seoul", "America/St_Johns", "UTC"])
@@ -29,7 +37,7 @@ def test_time_text_and_date_agree_with_python(spark, zone):
     numbers = [0, -1, T0 - 1, T0, summer_of_1988]
     numbers += [pick.randrange(-(10**12), 4 * 10**12) for _ in range(300)]
     local = {ms: instant(ms).astimezone(ZoneInfo(zone)) for ms in numbers}
-    assert each(spark, numbers, times.zoned_text("ts", "ms", zone)) == {
+    assert texts(spark, numbers, "ms", zone) == {
         ms: f"{moment:%Y-%m-%dT%H:%M:%S}.{ms % 1000:03d}{moment:%z}" for ms, moment in local.items()
     }
     assert each(spark, numbers, times.local_date(F.col("ts"), zone)) == {
@@ -46,9 +54,9 @@ def test_time_text_in_far_years(spark):
         TOP: "+292277026596-12-05T00:30:07.000+0900",
         None: None,
     }
-    assert each(spark, expected, times.zoned_text("ts", "s")) == expected
+    assert texts(spark, expected, "s") == expected
     before_year_one = {-62_167_219_201: "-0001-12-31T23:59:59.000+0000"}
-    assert each(spark, before_year_one, times.zoned_text("ts", "s", "UTC")) == before_year_one
+    assert texts(spark, before_year_one, "s", "UTC") == before_year_one
 
 
 def test_arithmetic_rounds_the_right_way_and_saturates(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwise import BY_ARRIVAL, BY_EVENT_TIME, PerEventGap, SessionRule, sessionize, usable
-from gapwise.operators.timeline import SLICE
+from gapwise.operators.slicing import SLICE
 from gapwise.plans.enrichment import enrich, session_enrich
 from gapwise.plans.lateness import explain_starts, live_sessions
 from gapwise.schemas import SAVED_SESSIONS

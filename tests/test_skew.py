@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwise.operators import skew, timeline
-from gapwise.operators.timeline import SLICE, Timeline, mark_lower_median
+from gapwise.operators.slicing import SLICE
+from gapwise.operators.timeline import Timeline, mark_lower_median
 from tests.compare import plan_of, values
 from tests.made_up import frame
 

@@ -145,7 +145,7 @@ def _checkpointing(args: argparse.Namespace) -> Checkpointing:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gapwise", description="Sessions with type-dependent timeouts.")
+    parser = argparse.ArgumentParser("gapwise", description="Sessions with timeouts by event type.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, handler: Handler, *shared: argparse.ArgumentParser):

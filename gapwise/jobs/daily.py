@@ -15,9 +15,9 @@ from gapwise.operators.sessionize import sessionize, with_time_text
 from gapwise.rule import BY_ARRIVAL, DEFAULT_RULE, SessionRule
 from gapwise.schemas import ENRICHED_EVENT, SAVED_SESSIONS, columns_of
 from gapwise.sources.tables import app_events
-from gapwise.spark import cached
+from gapwise.spark import cached, no_rows
 from gapwise.storage.folders import Folder, work_folder
-from gapwise.storage.outputs import VersionedOutput, no_rows, read_folders
+from gapwise.storage.outputs import VersionedOutput, read_folders
 
 # What a run writes: its enriched events, each account's figures and last session per date, and
 # the last session of every account ever seen.
@@ -60,9 +60,9 @@ class DailySessions:
         if last < first:
             raise ValueError(f"the last date, {last}, is before the first, {first}")
         begin, end = (F.timestamp_millis(F.lit(midnight_ms(d))) for d in (first, last + _ONE_DAY))
-        arrivals = usable(events).where((F.col("arrived_at") >= begin) & (F.col("arrived_at") < end))
+        arrivals = events.where((F.col("arrived_at") >= begin) & (F.col("arrived_at") < end))
         sessions = sessionize(
-            arrivals.withColumn("run_date", local_date(F.unix_millis("arrived_at"))),
+            usable(arrivals).withColumn("run_date", local_date(F.unix_millis("arrived_at"))),
             BY_ARRIVAL,
             self._rule,
             saved=self.state_before(first),
@@ -75,7 +75,8 @@ class DailySessions:
                 sessions_started=F.count_if("opens_session"),
                 carried_in=~F.min_by("opens_session", "seq_in_key"),
             ).where(F.col("run_date").isNotNull())
-            for name, rows in {"events": with_time_text(sessions.events), "accounts": accounts}.items():
+            by_date = {"events": with_time_text(sessions.events), "accounts": accounts}
+            for name, rows in by_date.items():
                 writer = rows.select(*columns_of(_TABLES[name])).write.partitionBy("run_date")
                 writer.parquet((version / name).path)
             sessions.states().write.parquet((version / "state").path)
@@ -110,16 +111,18 @@ class DailySessions:
         ]
 
     def _in_force(self, table: str) -> DataFrame:
-        rows, covered = no_rows(self._spark, _TABLES[table]), set()
-        for run in reversed(self._runs()):
-            dates = {run.first + timedelta(days) for days in range((run.last - run.first).days + 1)}
-            if current := sorted(dates - covered):
-                rows = rows.unionByName(run.read(table).where(F.col("run_date").isin(current)))
-            covered |= dates
+        rows, runs = no_rows(self._spark, _TABLES[table]), self._runs()
+        for number, run in enumerate(runs):
+            kept = run.read(table)
+            for later in runs[number + 1 :]:
+                if later.first <= run.last and run.first <= later.last:
+                    kept = kept.where(~F.col("run_date").between(later.first, later.last))
+            rows = rows.unionByName(kept)
         return rows
 
     def _state_before(self, day: date, runs: Sequence[_Run]) -> DataFrame:
-        reach = [(min(run.last, day - _ONE_DAY), n) for n, run in enumerate(runs) if run.first < day]
+        eve = day - _ONE_DAY
+        reach = [(min(run.last, eve), number) for number, run in enumerate(runs) if run.first < day]
         if not reach:
             return no_rows(self._spark, SAVED_SESSIONS)
         _, number = max(reach)

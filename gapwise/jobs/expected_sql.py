@@ -29,18 +29,20 @@ SESSION_RECORDS = f"""
     SELECT session_id AS record_key, to_json(enriched)::TEXT AS record_value
     FROM (SELECT {ENRICHED_COLUMNS} FROM ({walked()})) enriched"""
 
+_ARCHIVED = walked(f"{READABLE_RECORDS} AND {USABLE}", order="ts, topic_partition, topic_offset")
 TOPIC_SESSION_BACKFILL = f"""
     SELECT topic_partition, topic_offset, {ENRICHED_COLUMNS}, {seoul_date("ts")} AS event_date
-    FROM ({walked(f"{READABLE_RECORDS} AND {USABLE}", order="ts, topic_partition, topic_offset")})"""
+    FROM ({_ARCHIVED})"""
 
 _DEVICE_EVENTS = f"""
+    SELECT *, if(upper(ctype) = 'PC', ip, uuid) AS device
     FROM ({decoded("device_lines", "raw_line", ["ip", "uuid", "ctype", "log_name"])})
     WHERE readable AND {COMPLETE}"""
 DEVICE_SESSION_JOB = f"""
     SELECT line_id, session_id, start_ts, ts AS last_ts, seq,
         printf('EnrichedEvent{{session=%s, seq=%d, start=%d, last=%d}}',
             session_id, seq, start_ts, ts) AS printed
-    FROM ({walked(_DEVICE_EVENTS, "ip", "line_id", named_after="if(upper(ctype) = 'PC', ip, uuid)")})"""
+    FROM ({walked(_DEVICE_EVENTS, "ip", "line_id", named_after="device")})"""
 
 SESSION_RESUME_FROM_STATE = f"""
     SELECT event_id, uid, {SESSION_COLUMNS}, resumed

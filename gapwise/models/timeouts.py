@@ -19,6 +19,7 @@ from gapwise.operators.decode import usable
 from gapwise.operators.timeline import Timeline, following
 from gapwise.rule import BY_EVENT_TIME, CHECK_IN, CHECK_OUT
 from gapwise.sources.tables import app_events
+from gapwise.spark import literal_table
 
 MIN_PAUSES = 50
 MIN_DEVIATION = 0.1
@@ -120,8 +121,9 @@ def learn_timeouts(events: DataFrame) -> DataFrame:
         values, counts = map(np.array, zip(*sorted(bins)))
         if counts.sum() >= MIN_PAUSES:
             mixture = fit_mixture(values, counts)
-            fits.append((after_type, int(counts.sum()), *mixture, mixture.timeout_minutes()))
-    return events.sparkSession.createDataFrame(fits, _FIT_SCHEMA)
+            fit = {"after_type": after_type, "pauses": int(counts.sum()), **mixture._asdict()}
+            fits.append(fit | {"timeout_minutes": mixture.timeout_minutes()})
+    return literal_table(events.sparkSession, fits, _FIT_SCHEMA)
 
 
 def timeout_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:

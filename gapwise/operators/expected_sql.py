@@ -112,7 +112,8 @@ def walked(
             FROM (SELECT DISTINCT k FROM numbered)
             LEFT JOIN saved_sessions ON {"k = uid" if resumes else "false"}
             UNION ALL
-            SELECT k, n, if(opens, coalesce(({named_after})::TEXT, 'null') || '_' || ts, session_id),
+            SELECT k, n,
+                if(opens, coalesce(({named_after})::TEXT, 'null') || '_' || ts, session_id),
                 if(opens, ts, start_ts), if(opens, 1, seq + 1), checked_in,
                 ts + 60000 * if(checked_in AND log_name <> 'COUT', {long_minutes}, {short_minutes}),
                 resumed AND NOT opens, why

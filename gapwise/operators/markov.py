@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.operators.skew import lookup
+from gapwise.spark import literal_table
 from gapwise.storage.folders import cut_lineage
 
-CORE_STATES = 500
+CORE_STATES = 1_000
 MAX_SWEEPS = 2_000
-_TOLERANCE = 1e-12
+
+_TOLERANCE = 1e-11
+_SWEEPS_BLENDED = 12
+_RIDGE = 1e-15
 
 
 def expected_rewards(
@@ -28,44 +32,73 @@ def expected_rewards(
         steps: ``source``, ``target`` and ``share``, the chance of that step.
     """
     busiest = states.orderBy(F.desc("visits"), "state").limit(core_states + 1).collect()
-    core = busiest[:core_states]
-    names = F.lit([row.state for row in core]).cast("array<string>")
-    inverse = _core_inverse(steps, names, len(core))
-
-    def correction(core_residuals: list[float], residual: Column) -> Column:
-        solved = F.lit((inverse @ core_residuals).tolist()).cast("array<double>")
-        return F.coalesce(F.get(solved, _index(names, "state")), residual)
-
-    values = states.withColumn("value", correction([row.reward for row in core], F.col("reward")))
-    if len(busiest) <= core_states:
-        return values
-
+    core = _Core([row.state for row in busiest[:core_states]], steps)
+    values = core.with_place(states)
+    values = values.withColumn("value", core.solve(values, "reward"))
+    if len(busiest) > core_states:
+        values = _settle(values, steps, core)
+    return values.select(*states.columns, "value")
+
+
+class _Core:
+    """The busiest states, with the inverse of the equations among them."""
+
+    def __init__(self, names: list[str], steps: DataFrame) -> None:
+        places = [{"state": name, "place": place} for place, name in enumerate(names)]
+        self._places = literal_table(steps.sparkSession, places, "state string, place int")
+        inner = steps.join(F.broadcast(self._places.toDF("source", "row")), "source").join(
+            F.broadcast(self._places.toDF("target", "column")), "target"
+        )
+        system = np.eye(len(names))
+        for row, column, share in inner.select("row", "column", "share").collect():
+            system[row, column] -= share
+        self._inverse = np.linalg.inv(system)
+
+    def with_place(self, states: DataFrame) -> DataFrame:
+        """Add each state's ``place`` in the core, which is null for a rare one."""
+        return states.join(F.broadcast(self._places), "state", "left")
+
+    def solve(self, states: DataFrame, amount: str) -> Column:
+        """The ``amount`` that a walk collects within the core; for a rare state, its own."""
+        amounts = sorted(states.select("place", amount).dropna(subset="place").collect())
+        solved = self._inverse @ [value for _, value in amounts]
+        return F.coalesce(F.get(F.lit(solved), F.col("place")), F.col(amount))
+
+
+def _settle(values: DataFrame, steps: DataFrame, core: _Core) -> DataFrame:
+    """Correct the values by their residuals until nothing is left to correct.
+
+    Each sweep starts from the blend of the last few results whose changes cancel best (Anderson
+    acceleration; see Walker and Ni, SIAM J. Numer. Anal. 49, 2011). Without it, walks that linger
+    among rare states would take a sweep for each of their moves.
+    """
+    no_history, products = F.array().cast("array<double>"), np.zeros((0, 0))
+    values = values.withColumns({"changes": no_history, "results": no_history})
+    changes, results = F.col("changes"), F.col("results")
     for _ in range(MAX_SWEEPS):
         checked = cut_lineage(_with_residual(values, steps))
-        error = F.abs("residual") / F.greatest(F.abs("value"), F.lit(1.0))
-        if checked.agg(F.max(error)).collect()[0][0] <= _TOLERANCE:
-            return checked.drop("residual")
-        in_core = checked.where(F.array_contains(names, F.col("state")))
-        residuals = dict(in_core.select("state", "residual").collect())
-        change = correction([residuals[row.state] for row in core], F.col("residual"))
-        values = checked.withColumn("value", F.col("value") + change).drop("residual")
+        change = core.solve(checked, "residual")
+        kept = min(len(products) + 1, _SWEEPS_BLENDED)
+        swept = checked.withColumns(
+            {
+                "changes": F.slice(F.array_prepend(changes, change), 1, kept),
+                "results": F.slice(F.array_prepend(results, F.col("value") + change), 1, kept),
+            }
+        ).drop("residual")
+        error, *newest = swept.agg(
+            F.max(F.abs(changes[0]) / F.greatest(F.abs("value"), F.lit(1.0))),
+            *(F.sum(F.col("visits") * changes[0] * changes[age]) for age in range(kept)),
+        ).collect()[0]
+        if error <= _TOLERANCE:
+            return swept.withColumn("value", results[0])
+
+        products = np.pad(products, (1, 0))[:kept, :kept]
+        products[0] = products[:, 0] = newest
+        blend = sum(weight * results[age] for age, weight in enumerate(_cancelling(products)))
+        values = swept.withColumn("value", blend)
     raise RuntimeError(f"the walk's values have not settled after {MAX_SWEEPS} sweeps")
 
 
-def _index(names: Column, state: str) -> Column:
-    return (F.array_position(names, F.col(state)) - 1).cast("int")
-
-
-def _core_inverse(steps: DataFrame, names: Column, size: int) -> np.ndarray:
-    system = np.eye(size)
-    indexed = steps.select(
-        _index(names, "source").alias("source"), _index(names, "target").alias("target"), "share"
-    )
-    for source, target, share in indexed.where("source >= 0 and target >= 0").collect():
-        system[source, target] -= share
-    return np.linalg.inv(system)
-
-
 def _with_residual(values: DataFrame, steps: DataFrame) -> DataFrame:
     ahead = (
         lookup(steps, values.select(F.col("state").alias("target"), "value"), "target")
@@ -74,3 +107,11 @@ def _with_residual(values: DataFrame, steps: DataFrame) -> DataFrame:
     )
     residual = F.col("reward") + F.zeroifnull("ahead") - F.col("value")
     return values.join(ahead, "state", "left").withColumn("residual", residual).drop("ahead")
+
+
+def _cancelling(products: np.ndarray) -> list[float]:
+    """The weights, adding up to 1, of the shortest blend of vectors with these inner products."""
+    scale = 1 / np.sqrt(np.diag(products))
+    balanced = products * np.outer(scale, scale) + _RIDGE * np.eye(len(products))
+    weights = scale * np.linalg.solve(balanced, scale)
+    return (weights / weights.sum()).tolist()

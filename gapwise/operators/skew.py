@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: a key with more rows than this is spread over several tasks.
+from gapwise.spark import shuffle_partitions
+
+# Session setting: so many rows are fine for one task, however small the other tasks are.
 TASK_ROWS_SETTING = "spark.gapwise.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 50_000
 
 # Any key beyond the largest MAX_HOT_KEYS holds under 1 / MAX_HOT_KEYS of the rows. It is
 # processed whole, with the same result.
@@ -18,50 +20,50 @@ MAX_HOT_KEYS = 4_096
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 SAMPLE_SEED = 7
-_SAMPLES_PER_TASK = 1_000
+_SAMPLES_PER_TASK = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A condition that holds for the rows of hot keys, and roughly how many such rows exist."""
+    """The keys that alone have more rows than a task should get.
+
+    Attributes:
+        condition: holds for their rows.
+        sampled: how many of their rows are in the sample.
+        sampled_per_task: how many sampled rows stand for what a task should get.
+    """
 
     condition: Column
-    rows: int
+    sampled: int
+    sampled_per_task: float
 
 
 def task_rows(rows: DataFrame) -> int:
-    """How many rows of one key a single task may take."""
+    """The number of rows below which a key is never split."""
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def sample_rate(rows: DataFrame) -> float:
-    """The share of the rows that is enough to tell which keys exceed :func:`task_rows`."""
-    return min(1.0, _SAMPLES_PER_TASK / task_rows(rows))
-
-
 def thin_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns at :func:`sample_rate`. It steers how work is split; no result depends on it."""
-    return rows.select(*columns).sample(sample_rate(rows), SAMPLE_SEED)
+    """Enough of some columns to tell hot keys. It steers how work is split, never a result."""
+    return rows.select(*columns).sample(min(1.0, _SAMPLES_PER_TASK / task_rows(rows)), SAMPLE_SEED)
 
 
 def hot_keys_in(sample: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """The keys that a :func:`thin_sample` shows to be hot. The empty key always is."""
-    rate = sample_rate(sample)
+    """The keys of a :func:`thin_sample` that exceed both :func:`task_rows` and an even share.
+
+    The empty key, which all rows have in common, always counts as hot.
+    """
+    floor = min(_SAMPLES_PER_TASK, task_rows(sample))
+    key_hash = F.xxhash64(*key) if key else F.lit(0)
+    counts = sample.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    large = counts.where(F.col("key_hash").isNull() | (F.col("count") > floor))
+    hits = dict(large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    total = hits.pop(None, 0)
+    per_task = max(floor, total / shuffle_partitions(sample.sparkSession))
     if not key:
-        return HotKeys(F.lit(True), round(sample.count() / rate))
-    key_hash = F.xxhash64(*key)
-    found = (
-        sample.groupBy(key_hash.alias("key_hash"))
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") > task_rows(sample) * rate)
-        .orderBy(F.desc("hits"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    if not found:
-        return None
-    hashes, hits = zip(*found, strict=True)
-    return HotKeys(key_hash.isin(*hashes), round(sum(hits) / rate))
+        return HotKeys(F.lit(True), total, per_task)
+    hot = {value: count for value, count in hits.items() if count > per_task}
+    return HotKeys(key_hash.isin(*hot), sum(hot.values()), per_task) if hot else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:

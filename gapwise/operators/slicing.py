@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 
 from gapwise.functions.stages import Stages
 from gapwise.functions.times import whole_div
-from gapwise.operators.skew import SAMPLE_SEED, hot_keys_in, sample_rate, task_rows, thin_sample
+from gapwise.operators.skew import SAMPLE_SEED, hot_keys_in, thin_sample
 from gapwise.spark import cached, shuffle_partitions
 
 SLICE = "slice_number"
@@ -35,7 +35,7 @@ class Slicing:
         is_hot: whether a row belongs to a key that is cut.
         numbering: yields ``SLICE``, which never falls along a key's order and is constant for a
             key that is not cut.
-        blocked_by_copies: more rows tie on the whole order than a task may take, so that no cut
+        blocked_by_copies: more rows tie on the whole order than a task should get, so that no cut
             point can separate them.
     """
 
@@ -54,14 +54,14 @@ def choose_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
         hot = hot_keys_in(sample, key)
         if hot is None:
             return None
-        tasks, sampled = hot.rows / task_rows(rows), max(hot.rows * sample_rate(rows), 1)
-        wanted = max(tasks, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        possible = min(MAX_SLICES, max(2, sampled / _SAMPLES_PER_SLICE))
+        wanted = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        possible = min(MAX_SLICES, max(2, hot.sampled / _SAMPLES_PER_SLICE))
         slices = 2 ** math.ceil(math.log2(min(wanted, possible)))
 
+        share = min(1.0, slices * _SAMPLES_PER_SLICE / max(hot.sampled, 1))
+        points = sample.where(hot.condition).sample(share, SAMPLE_SEED + 1)
         position = _position(rows, key, order)
-        share = min(1.0, slices * _SAMPLES_PER_SLICE / sampled)
-        quantiles = _quantiles(sample.where(hot.condition).sample(share, SAMPLE_SEED + 1), position, slices)
+        quantiles = _quantiles(points, position, slices)
         cuts = json.loads(quantiles.select(F.to_json("cuts")).collect()[0][0])
 
     # Other keys get their hash, so that sorts, which begin with the slice, seldom compare text.
@@ -71,8 +71,8 @@ def choose_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
         *_search(cuts, quantiles.schema["cuts"].dataType),
         {SLICE: F.coalesce("_node", uncut)},
     )
-    repeats = max(len(list(run)) - 1 for _, run in groupby(cuts))
-    return Slicing(hot.condition, numbering, blocked_by_copies=repeats * tasks > slices)
+    tied_share = max(len(list(run)) - 1 for _, run in groupby(cuts)) / slices
+    return Slicing(hot.condition, numbering, tied_share * hot.sampled > hot.sampled_per_task)
 
 
 def _position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:

@@ -138,7 +138,9 @@ class Timeline:
         slicing = choose_slices(rows if sample_from is None else sample_from, key, order)
         if slicing and slicing.blocked_by_copies:
             # Copies may come in any order, provided that every pass sees the same one.
-            rows, order = cut_lineage(rows.withColumn(_TIE, F.rand())), (*order, _TIE)
+            shuffled = cut_lineage(rows.where(slicing.is_hot).withColumn(_TIE, F.rand()))
+            rows = rows.where(~slicing.is_hot).unionByName(shuffled, allowMissingColumns=True)
+            order = (*order, _TIE)
             slicing = choose_slices(rows, key, order)
         if slicing is None:
             return cls(rows, key, order)

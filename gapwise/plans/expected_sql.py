@@ -365,5 +365,6 @@ SHARED_IP_SESSIONS = f"""
     SELECT ip, start_ts, max(ts) AS last_ts, count(*) AS events, count(DISTINCT uid) AS users,
         count(DISTINCT uuid) AS devices, first(uid ORDER BY sent DESC, uid) AS top_uid,
         max(sent) AS top_uid_events
-    FROM (SELECT *, count(uid) OVER (PARTITION BY ip, start_ts, uid) AS sent FROM ({_ADDRESS_EVENTS}))
+    FROM (
+        SELECT *, count(uid) OVER (PARTITION BY ip, start_ts, uid) AS sent FROM ({_ADDRESS_EVENTS}))
     GROUP BY 1, 2 HAVING users > 1"""

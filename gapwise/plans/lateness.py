@@ -192,7 +192,7 @@ def watermark_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_enrich_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a live job publishes for ``app_events``, as one batch, to audit or restore its output."""
+    """What a live job publishes for ``app_events``, in one batch, to audit or restore it."""
     return live_sessions(app_events(spark, data_dir)).select(
         "event_id",
         "uid",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Streaming aggregations keep their state on disk and upload only its changes. They all emit in
 # update mode, so a micro-batch without data would have nothing to say.
@@ -38,6 +41,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
+def literal_table(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str) -> DataFrame:
+    """A few rows as part of the plan; ``createDataFrame`` would need Python on the executors."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer removes from any plan."""
+    return literal_table(spark, [], schema).limit(0)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds, which says how large a cluster the session is set up for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,17 +10,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwise.spark import no_rows
 from gapwise.storage.folders import Folder
 
 DELETED = "deleted"
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table, which the optimizer removes from any plan."""
-    blank = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    return spark.range(0).select(blank).select("row.*").limit(0)
-
-
 def read_folders(
     spark: SparkSession, schema: str, folders: Sequence[Folder], form: str = "parquet"
 ) -> DataFrame:

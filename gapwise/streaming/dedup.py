@@ -35,12 +35,13 @@ def without_copies(events: DataFrame, memory_ms: int = STATE_LIFETIME_MS) -> Dat
     arrived_at, arrived_us = F.col("arrived_at"), F.unix_micros("arrived_at")
     periods = F.window(arrived_at, f"{2 * memory_ms} milliseconds", f"{memory_ms} milliseconds")
     in_later_period = F.unix_millis(arrived_at) >= F.unix_millis("periods.start") + memory_ms
+    arrival = F.struct(arrived_us.alias("us"), "event_id")
     copies = (
         events.withWatermark("arrived_at", f"{DELIVERY_SLACK_MS} milliseconds")
         .withColumns({"periods": periods, "batch_at": F.current_timestamp()})
         .groupBy("periods", *COPY_FIELDS)
         .agg(
-            F.min(F.when(in_later_period, F.struct(arrived_us.alias("us"), "event_id"))).alias("first"),
+            F.min(F.when(in_later_period, arrival)).alias("first"),
             F.max(F.when(~in_later_period, arrived_us)).alias("last_before_us"),
             F.min(F.when(in_later_period, F.col("batch_at"))).alias("first_batch_at"),
             F.max("batch_at").alias("batch_at"),
@@ -57,7 +58,9 @@ def without_copies(events: DataFrame, memory_ms: int = STATE_LIFETIME_MS) -> Dat
 class Deduplication:
     """Appends each usable event to ``kept`` as soon as it arrives, unless it is a recent copy."""
 
-    def __init__(self, spark: SparkSession, output: str, memory_ms: int = STATE_LIFETIME_MS) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, memory_ms: int = STATE_LIFETIME_MS
+    ) -> None:
         self._memory_ms = memory_ms
         self.kept = BatchSink(spark, output, APP_EVENTS)
 

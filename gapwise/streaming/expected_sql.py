@@ -64,8 +64,8 @@ INGEST_QUALITY_STREAM = f"""
         count(*) FILTER (readable AND NOT ({COMPLETE})) AS missing_field,
         count(*) FILTER (readable AND {COMPLETE} AND uid IS NULL) AS null_key,
         count(*) FILTER (readable AND {USABLE}) AS accepted,
-        count(*) FILTER (readable AND {USABLE} AND log_name NOT IN ('CIN', 'COUT', 'CLICK', 'VISIT'))
-            AS unlisted_type
+        count(*) FILTER (readable AND {USABLE}
+            AND log_name NOT IN ('CIN', 'COUT', 'CLICK', 'VISIT')) AS unlisted_type
     FROM ({DECODED_RECORDS}) GROUP BY 1"""
 
 ORDER_FEED_STREAM = """
@@ -76,7 +76,8 @@ ORDER_HOURLY_TOTALS_STREAM = """
         count(*) FILTER (NOT late) AS on_time_orders, sum(if(late, 0, amount)) AS on_time_revenue,
         count(*) FILTER (late) AS late_orders, sum(if(late, amount, 0)) AS late_revenue
     FROM (
-        SELECT epoch_us(order_time) // 1000 AS ms, max(ms) OVER (ORDER BY order_id) > ms + 5000 AS late,
+        SELECT epoch_us(order_time) // 1000 AS ms,
+            max(ms) OVER (ORDER BY order_id) > ms + 5000 AS late,
             if(NOT isnan(price), price, 0) AS amount
         FROM order_feed WHERE order_time IS NOT NULL)
     GROUP BY 1"""

@@ -46,7 +46,7 @@ class TopicCopy:
 
 def hourly_quality(records: DataFrame) -> DataFrame:
     """Per hour of arrival, the records accepted and those lost to each fault; batch or stream."""
-    reason = F.col("reason")
+    reason, is_listed = F.col("reason"), F.col("log_name").isin(*LISTED_TYPES)
     return (
         decode_events(records)
         .withColumn("reason", rejection_reason())
@@ -57,7 +57,7 @@ def hourly_quality(records: DataFrame) -> DataFrame:
             F.count("*").alias("records"),
             *(F.count_if(reason == name).alias(name) for name in REJECTION_REASONS),
             F.count_if(reason.isNull()).alias("accepted"),
-            F.count_if(reason.isNull() & ~F.col("log_name").isin(*LISTED_TYPES)).alias("unlisted_type"),
+            F.count_if(reason.isNull() & ~is_listed).alias("unlisted_type"),
         )
         .drop("window")
     )

@@ -46,12 +46,13 @@ class OrderedSessions(StatefulJob):
 
     def drain(self, checkpointing: Checkpointing) -> None:
         """Release the events that are still waiting, once the input has ended for good."""
-        state, checkpoint = self.saved_state(checkpointing), Folder(self._spark, checkpointing.folder)
-        final_id = state.last_batch_id() + 1
+        state = self.saved_state(checkpointing)
+        final_id, tables = state.last_batch_id() + 1, state.tables()
+        checkpoint = Folder(self._spark, checkpointing.folder)
         if not (checkpoint / _DRAINED).exists():
             checkpoint.write_json(_DRAINED, {"batch_id": final_id})
-        tables = state.tables()
-        self._emit(sessionize(tables["waiting"], rule=self._rule, saved=tables["sessions"]), final_id)
+        sessions = sessionize(tables["waiting"], rule=self._rule, saved=tables["sessions"])
+        self._emit(sessions, final_id)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream)

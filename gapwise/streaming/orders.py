@@ -73,9 +73,8 @@ class HourlyTotals(StatefulJob):
         return {"high_water_ms": F.unix_millis("order_time")}
 
     def process(self, batch: MicroBatch) -> dict[str, DataFrame]:
-        judged = with_high_water(
-            batch.rows, F.unix_millis("order_time"), ["order_id"], batch.marks_before["high_water_ms"]
-        )
+        so_far = batch.marks_before["high_water_ms"]
+        judged = with_high_water(batch.rows, F.unix_millis("order_time"), ["order_id"], so_far)
         hour = slot_start("order_time", HOUR_MS).alias("hour_ms")
         amounts = judged.select(
             hour, *_amounts("on_time", ~F.col("is_late")), *_amounts("late", F.col("is_late"))

@@ -10,7 +10,7 @@ import pytest
 from gapwise import build_session
 from gapwise.operators.skew import TASK_ROWS_SETTING
 from gapwise.sources.tables import table_path
-from gapwise.spark import default_settings
+from gapwise.spark import default_settings, shuffle_partitions
 from gapwise.storage.folders import SHARED_FOLDER_SETTING
 from tests import brute_force, made_up
 
@@ -51,9 +51,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def sliced(spark):
-    """Makes every key with more than a few dozen rows a hot key."""
+    """Makes a key hot as soon as it has a few dozen rows and a sixteenth of them all."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
     with default_settings(spark, {TASK_ROWS_SETTING: "40"}):
         yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 @pytest.fixture(params=["whole", "sliced"])

@@ -11,13 +11,14 @@ from tests.compare import values
 from tests.made_up import MINUTE, T0, event, instant, payload, record, write_file
 
 EVENTS = [event(0, T0), event(1, T0 + 10 * MINUTE), event(2, T0, ip=None)]
+RECORDS = [record(offset, row) for offset, row in enumerate(EVENTS)]
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which ``~`` is a folder with a few small inputs."""
     write_file(tmp_path / "events/0.parquet", EVENTS)
-    write_file(tmp_path / "topic/0.parquet", [record(*pair) for pair in enumerate(EVENTS)], TOPIC_RECORDS)
+    write_file(tmp_path / "topic/0.parquet", RECORDS, TOPIC_RECORDS)
     write_file(tmp_path / "orders/0.parquet", [(7, 1.5, instant(T0))], ORDERS)
     (tmp_path / "lines.log").write_text("\n".join(payload(row, "ctype") for row in EVENTS))
     return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()], spark)
@@ -26,7 +27,12 @@ def run(spark, tmp_path):
 @pytest.mark.parametrize(
     ("line", "table", "column", "expected"),
     [
-        ("backfill ~/topic ~/out --short-minutes 5", "version-1/enriched", "seq_in_session", [1, 1]),
+        (
+            "backfill ~/topic ~/out --short-minutes 5",
+            "version-1/enriched",
+            "seq_in_session",
+            [1, 1],
+        ),
         ("quarantine ~/topic ~/out", "version-1/quarantine", "null_fields", ["ip"]),
         ("daily ~/events ~/out --date 2025-03-05", "version-1/events", "seq_in_session", [1, 2]),
         ("snapshot ~/events ~/out", "version-1/saved_sessions", "seq", [2]),
@@ -41,7 +47,7 @@ def test_jobs(spark, run, tmp_path, line, table, column, expected):
 
 
 def test_serve(spark, run, tmp_path):
-    run("serve ~/topic ~/out --side-output ~/side --checkpoint ~/c --start earliest --unit s --once")
+    run("serve ~/topic ~/out --side-output ~/s --checkpoint ~/c --start earliest --unit s --once")
     published = values(spark.read.parquet(str(tmp_path / "out")), "value")
     assert [json.loads(value)["ts_str"][:6] for value in published] == ["+57143"] * 2
 

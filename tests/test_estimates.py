@@ -74,6 +74,7 @@ def test_active_keys(spark, log):
     assert [row[:2] for row in found] == sorted((day, len(rows)) for day, rows in days.items())
     for day, _, *estimates in found:
         week = [row for back in range(7) for row in days.get(day - timedelta(back), [])]
-        exact = [len({row[key] for row in rows}) for rows in (days[day], week) for key in ("uid", "ip")]
+        spans = (days[day], week)
+        exact = [len({row[key] for row in rows}) for rows in spans for key in ("uid", "ip")]
         for estimate, count in zip(estimates, exact, strict=True):
             assert abs(estimate - count) <= max(2, 0.05 * count)

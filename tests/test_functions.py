@@ -62,7 +62,10 @@ def test_time_text_in_far_years(spark):
 def test_arithmetic_rounds_the_right_way_and_saturates(spark):
     ts, numbers = F.col("ts"), [-TOP - 1, -11, -10, 0, 9, TOP]
     results = F.array(
-        times.floor_div(ts, 10), times.ceil_div(ts, 10), times.plus(ts, 5), times.minus(F.lit(1), ts)
+        times.floor_div(ts, 10),
+        times.ceil_div(ts, 10),
+        times.plus(ts, 5),
+        times.minus(F.lit(1), ts),
     )
     assert each(spark, numbers, results) == {
         n: [n // 10, -(-n // 10), min(n + 5, TOP), min(1 - n, TOP)] for n in numbers

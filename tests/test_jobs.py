@@ -23,7 +23,8 @@ def test_backfill_splits_by_date_and_a_rerun_replaces_it(spark, tmp_path):
     times = [T0 - 1, T0, -1, T0 * 1_000, 2**62, None]
     records = [record(n, event(n, ts, arrived_ms=T0)) for n, ts in enumerate(times)]
     enriched = backfill(frame(spark, records, TOPIC_RECORDS), str(tmp_path))
-    assert values(enriched, "topic_offset", "seq_in_session", enriched.event_date.cast("string")) == [
+    day = enriched.event_date.cast("string")
+    assert values(enriched, "topic_offset", "seq_in_session", day) == [
         (0, 1, "2025-03-04"),
         (1, 2, "2025-03-05"),
         (2, 1, "1970-01-01"),

@@ -50,7 +50,7 @@ def test_continuation_scores_do_not_look_ahead(spark):
 
 def weighted_densities(x, weight, short_mean, short_sd, long_mean, long_sd):
     humps = [(weight, short_mean, short_sd), (1 - weight, long_mean, long_sd)]
-    return [w * np.exp(-(((x - m) / sd) ** 2) / 2) / (sd * np.sqrt(2 * np.pi)) for w, m, sd in humps]
+    return [w * np.exp(-(((x - m) / sd) ** 2) / 2) / sd / np.sqrt(2 * np.pi) for w, m, sd in humps]
 
 
 def best_likelihood(x):
@@ -78,7 +78,8 @@ def test_learnt_timeouts_fit_as_well_as_a_fit_to_every_pause(spark, log):
             pauses[kind].append(np.log10((after["ts"] - row["ts"]) / SECOND))
 
     found = values(timeout_mixture_fit(spark, log.folder))
-    assert [row[:2] for row in found] == sorted((k, len(x)) for k, x in pauses.items() if len(x) >= 50)
+    large_enough = [(kind, len(x)) for kind, x in pauses.items() if len(x) >= 50]
+    assert [row[:2] for row in found] == sorted(large_enough)
     for kind, _, *fit, minutes in found:
         x = np.array(pauses[kind])
         assert np.log(sum(weighted_densities(x, *fit))).mean() >= best_likelihood(x) - 0.01

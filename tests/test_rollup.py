@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapwise import BY_ARRIVAL, SessionRollup, SessionRule, usable
 from gapwise.operators.bursts import BURSTS_TYPE, count_of, of_first_event
-from gapwise.storage.outputs import no_rows
+from gapwise.spark import no_rows
 from tests import brute_force, made_up
 from tests.brute_force import SUMMARY
 from tests.compare import values

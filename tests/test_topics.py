@@ -132,8 +132,11 @@ def test_a_larger_archive_is_replayed_in_more_batches_and_in_order(spark, monkey
     monkeypatch.setattr(replay, "BATCH_ROWS_PER_PARTITION", 50)
     batches = []
 
+    def note(rows, _):
+        batches.append(values(rows, "id"))
+
     def start(stream, checkpointing):
-        return checkpointing.for_each_batch(stream, lambda rows, _: batches.append(values(rows, "id")))
+        return checkpointing.for_each_batch(stream, note)
 
     replay.replay(spark.range(1_000).orderBy(F.rand(0)), "id", start)
     assert [number for batch in batches for number in batch] == list(range(1_000))

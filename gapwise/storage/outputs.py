@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gapwise.spark import no_rows
 from gapwise.storage.folders import Folder
 
-DELETED = "deleted"
-
 
 def read_folders(
     spark: SparkSession, schema: str, folders: Sequence[Folder], form: str = "parquet"
@@ -26,15 +22,11 @@ def read_folders(
 
 
 class NumberedFolders:
-    """The folders ``<prefix>0``, ``<prefix>1`` and so on in ``root``.
-
-    Args:
-        keep: if given, only this many of the folders that this object creates are kept.
-    """
+    """The folders ``<prefix>0``, ``<prefix>1`` and so on in ``root``."""
 
-    def __init__(self, root: Folder, prefix: str, keep: int | None = None) -> None:
-        self.root, self._prefix, self._keep = root, prefix, keep
-        self._created: deque[Folder] = deque()
+    def __init__(self, root: Folder, prefix: str) -> None:
+        self.root, self._prefix = root, prefix
+        self._created: dict[int, Folder] = {}
 
     def __getitem__(self, number: int) -> Folder:
         return self.root / f"{self._prefix}{number}"
@@ -50,10 +42,12 @@ class NumberedFolders:
         folder = self[number]
         with folder.create() as draft:
             yield draft
-        if self._keep is not None:
-            self._created.append(folder)
-            if len(self._created) > self._keep:
-                self._created.popleft().discard()
+        self._created[number] = folder
+
+    def discard_before(self, number: int) -> None:
+        """Delete the folders with lower numbers that this very object created."""
+        for old in [created for created in self._created if created < number]:
+            self._created.pop(old).discard()
 
 
 class VersionedOutput:
@@ -127,60 +121,6 @@ class BatchSink:
         folders = [self._batches[batch_id] for batch_id in chosen]
         return read_folders(self._spark, self._schema, folders, self._form)
 
-
-class UpsertSink:
-    """A table that a stream keeps current by key, without rewriting it for every micro-batch.
-
-    Each micro-batch appends only the rows that changed to ``changes``, which also serves as a
-    feed for other systems. Every ``snapshot_every`` batches the whole table is written out, so a
-    reader merges one snapshot with a bounded number of changes.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        snapshot_every: int = 20,
-    ) -> None:
-        self._spark, self._key, self._snapshot_every = spark, list(key), snapshot_every
-        self._stored = f"{schema}, {DELETED} boolean, batch_id bigint"
-        self.changes = BatchSink(spark, f"{path}/changes", self._stored)
-        self._snapshots = NumberedFolders(Folder(spark, path) / "snapshots", "batch=", keep=2)
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or update rows, at most one per key; delete those whose ``deleted`` is true."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.changes.append(stamped, batch_id)
-        if (batch_id + 1) % self._snapshot_every == 0 and not self._snapshots[batch_id].exists():
-            with self._snapshots.create(batch_id) as draft:
-                self._latest(batch_id + 1, None).write.mode("append").parquet(draft.path)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a micro-batch.
-
-        Args:
-            matching: only the rows that agree with one of these in its key columns.
-        """
-        if before is None:
-            before = max(self.changes.batch_ids(), default=-1) + 1
-        return self._latest(before, matching).drop(DELETED, "batch_id")
-
-    def _latest(self, before: int, matching: DataFrame | None) -> DataFrame:
-        base = [number for number in self._snapshots.numbers() if number < before][-1:]
-        rows = read_folders(self._spark, self._stored, [self._snapshots[n] for n in base])
-        rows = rows.unionByName(self.changes.read(range(base[0] + 1 if base else 0, before)))
-        columns = rows.columns
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        values = F.struct(*(name for name in columns if name not in self._key))
-        return (
-            rows.groupBy(*self._key)
-            .agg(F.max_by(values, "batch_id").alias("latest"))
-            .select(*self._key, "latest.*")
-            .where(~F.col(DELETED))
-            .select(*columns)
-        )
+    def discard_before(self, batch_id: int) -> None:
+        """Delete the earlier micro-batches that this very object appended."""
+        self._batches.discard_before(batch_id)

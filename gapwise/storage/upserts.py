@@ -1,0 +1,75 @@
+"""A Parquet table that a stream keeps current by key, without rewriting it for every batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gapwise.storage.outputs import BatchSink
+
+DELETED = "deleted"
+SNAPSHOT_EVERY = 20
+
+
+class UpsertTable:
+    """The latest of its ``snapshots``, overlaid with the ``changes`` of the micro-batches since.
+
+    A snapshot is taken at least every ``SNAPSHOT_EVERY`` batches. Doing a micro-batch twice
+    changes nothing, provided that it reads the table as it was ``before`` that batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        self._key = list(key)
+        stored = f"{schema}, {DELETED} boolean, batch_id bigint"
+        self.snapshots = BatchSink(spark, f"{path}/snapshots", stored)
+        self.changes = BatchSink(spark, f"{path}/changes", stored)
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or update rows, at most one per key; delete those whose ``deleted`` is true."""
+        self.changes.append(_stamped(changes, batch_id), batch_id)
+        if self.is_snapshot_due(batch_id):
+            self.replace(self.read(before=batch_id + 1), batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table. What the table was just before stays readable."""
+        self.snapshots.append(_stamped(rows, batch_id), batch_id)
+        previous = self._snapshot_before(batch_id)
+        self.snapshots.discard_before(previous)
+        self.changes.discard_before(previous + 1)
+
+    def is_snapshot_due(self, batch_id: int) -> bool:
+        """Whether this micro-batch has to write out the whole table in any case."""
+        return batch_id - self._snapshot_before(batch_id) >= SNAPSHOT_EVERY
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a micro-batch.
+
+        Args:
+            matching: some key columns with the values that are wanted.
+        """
+        if before is None:
+            before = max([-1, *self.snapshots.batch_ids(), *self.changes.batch_ids()]) + 1
+        rows = stored = self.stored_rows(before)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if self._snapshot_before(before) < before - 1:
+            values = F.struct(*(name for name in stored.columns if name not in self._key))
+            latest = rows.groupBy(*self._key).agg(F.max_by(values, "batch_id").alias("latest"))
+            rows = latest.select(*self._key, "latest.*")
+        return rows.where(~F.col(DELETED)).select(*stored.columns).drop(DELETED, "batch_id")
+
+    def stored_rows(self, before: int) -> DataFrame:
+        """What :meth:`read` has to scan: the current rows and some that have been superseded."""
+        base = self._snapshot_before(before)
+        snapshot = self.snapshots.read([base] if base >= 0 else [])
+        return snapshot.unionByName(self.changes.read(range(base + 1, before)))
+
+    def _snapshot_before(self, batch_id: int) -> int:
+        return max((n for n in self.snapshots.batch_ids() if n < batch_id), default=-1)
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+    return rows.withColumns({DELETED: deleted, "batch_id": F.lit(batch_id).cast("bigint")})

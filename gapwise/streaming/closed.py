@@ -22,14 +22,15 @@ CLOSED_SESSIONS = (
 )
 
 _EVENTS = "event_id bigint, arrived_at timestamp, uid string, log_name string, ts bigint"
+# Per account, the earliest expiry and all the bursts of its sessions that are not yet closed.
+_PENDING = f"uid string, expire_at bigint, bursts {BURSTS_TYPE}"
 
 
 class ClosedSessions(StatefulJob):
     """Appends a session to ``closed`` once its expiry is older than any permitted late event.
 
     Until then it is kept as its bursts, not its events, so that the state of even the busiest
-    account stays small. Each micro-batch rewrites the pending sessions; as results take a day
-    anyway, an interval of some minutes suits this job.
+    account stays small.
 
     Args:
         lateness_ms: how long after its own time an event may arrive. Later ones go to
@@ -43,7 +44,7 @@ class ClosedSessions(StatefulJob):
         rule: SessionRule = DEFAULT_RULE,
         lateness_ms: int = DAY_MS,
     ) -> None:
-        super().__init__(spark, pending=f"uid string, bursts {BURSTS_TYPE}")
+        super().__init__(spark, pending=_PENDING)
         self._rollup, self._lateness_ms = SessionRollup(rule=rule), lateness_ms
         self.closed = BatchSink(spark, f"{output}/closed", CLOSED_SESSIONS)
         self.too_late = BatchSink(spark, f"{output}/too_late", _EVENTS)
@@ -58,14 +59,24 @@ class ClosedSessions(StatefulJob):
     def marks(self) -> dict[str, Column]:
         return {"arrived_ms": F.when(self._in_time(), F.unix_millis("arrived_at"))}
 
-    def process(self, batch: MicroBatch) -> dict[str, DataFrame]:
+    def process(self, batch: MicroBatch) -> None:
         self.too_late.append(batch.rows.where(~self._in_time()), batch.id)
-        bursts = self._rollup.bursts(batch.rows.where(self._in_time()))
+        events = batch.rows.where(self._in_time())
+        is_over = F.col("expire_at") < batch.marks["arrived_ms"] - self._lateness_ms
+        due = batch.tables["pending"].stored_rows(before=batch.id).where(is_over)
+        state = batch.state_of("pending", events.select("uid").union(due.select("uid")))
+
         settled_ms = batch.marks_before["arrived_ms"] - self._lateness_ms
-        sessions = batch.cache(self._rollup.extend(batch.state["pending"], bursts, settled_ms))
-        is_closed = F.col("expire_at") < batch.marks["arrived_ms"] - self._lateness_ms
-        self.closed.append(sessions.where(is_closed).select(*columns_of(CLOSED_SESSIONS)), batch.id)
-        return {"pending": sessions.where(~is_closed).select("uid", "bursts")}
+        sessions = self._rollup.extend(state.rows, self._rollup.bursts(events), settled_ms)
+        batch.cache(sessions)
+        self.closed.append(sessions.where(is_over).select(*columns_of(CLOSED_SESSIONS)), batch.id)
+
+        bursts = F.flatten(F.collect_list(F.when(~is_over, F.col("bursts"))))
+        pending = sessions.groupBy("uid").agg(
+            F.min(F.when(~is_over, F.col("expire_at"))).alias("expire_at"),
+            F.sort_array(bursts).alias("bursts"),
+        )
+        state.update(pending, forget=F.col("expire_at").isNull())
 
     def _in_time(self) -> Column:
         return arrival_delay_ms() <= self._lateness_ms

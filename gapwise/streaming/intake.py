@@ -15,7 +15,8 @@ from gapwise.schemas import TOPIC_RECORDS
 from gapwise.sources.tables import read_table
 from gapwise.sources.topics import FolderTopic, StartPosition, Topic
 from gapwise.storage.folders import work_folder
-from gapwise.storage.outputs import BatchSink, UpsertSink
+from gapwise.storage.outputs import BatchSink
+from gapwise.storage.upserts import UpsertTable
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.replay import even_cuts, replay, replay_into_folder
 
@@ -67,7 +68,7 @@ class QualityMonitor:
     """Keeps :func:`hourly_quality` current in the table ``hours``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.hours = UpsertSink(spark, output, HOURLY_QUALITY, ["hour_ms"])
+        self.hours = UpsertTable(spark, output, HOURLY_QUALITY, ["hour_ms"])
 
     def start(self, records: DataFrame, checkpointing: Checkpointing) -> StreamingQuery:
         """Start the job, or resume it if the checkpoint has been used before."""

@@ -21,7 +21,7 @@ from gapwise.operators.decode import (
     without_accepted_payloads,
 )
 from gapwise.operators.eviction import Eviction
-from gapwise.operators.sessionize import Sessionized, sessionize, with_time_text
+from gapwise.operators.sessionize import sessionize, with_time_text
 from gapwise.operators.watermark import with_high_water
 from gapwise.rule import BY_ARRIVAL, DEFAULT_RULE, STATE_LIFETIME_MS, LogLayout, SessionRule
 from gapwise.schemas import (
@@ -99,7 +99,7 @@ class TopicSessions(StatefulJob):
             "high_water_ms": F.when(F.col("readable"), event_time_ms()),
         }
 
-    def process(self, batch: MicroBatch) -> dict[str, DataFrame]:
+    def process(self, batch: MicroBatch) -> None:
         self.rejected.append(rejected_records(batch.rows), batch.id)
 
         # Every readable record moves the watermark, even one that cannot join a session.
@@ -107,11 +107,12 @@ class TopicSessions(StatefulJob):
         timed = with_high_water(
             readable, event_time_ms(), _BY_TOPIC_ARRIVAL.order, batch.marks_before["high_water_ms"]
         )
+        state = batch.state_of("sessions", usable(readable))
         sessions = sessionize(
             usable(timed),
             _BY_TOPIC_ARRIVAL,
             self._rule,
-            saved=batch.state["sessions"],
+            saved=state.rows,
             eviction=self._eviction,
             sample_from=usable(readable),
             row_count=batch.size,
@@ -121,7 +122,7 @@ class TopicSessions(StatefulJob):
         enriched = with_time_text(sessions.events, self._unit)
         self._sink.append(to_records(enriched, *_POSITION), batch.id)
         self.debug.append(enriched.select(render(ACCOUNT_LINE)), batch.id)
-        return {"sessions": _still_remembered(sessions, self._eviction, batch)}
+        state.update(sessions.states(), forget=_is_evicted(self._eviction, batch))
 
 
 class EventSessions(StatefulJob):
@@ -144,33 +145,33 @@ class EventSessions(StatefulJob):
     def marks(self) -> dict[str, Column]:
         return {"now_us": F.unix_micros("arrived_at")}
 
-    def process(self, batch: MicroBatch) -> dict[str, DataFrame]:
+    def process(self, batch: MicroBatch) -> None:
+        state = batch.state_of("sessions", batch.rows)
         sessions = sessionize(
             batch.rows.withColumn("seen_at", F.col("arrived_at")),
             BY_ARRIVAL,
             self._rule,
-            saved=batch.state["sessions"],
+            saved=state.rows,
             eviction=self._eviction,
             row_count=batch.size,
         ).keeping("event_id", "ts")
         batch.cache(sessions.steps.frame)
         self.enriched.append(sessions.events.select(*columns_of(SESSION_EVENTS)), batch.id)
-        return {"sessions": _still_remembered(sessions, self._eviction, batch)}
+        state.update(sessions.states(), forget=_is_evicted(self._eviction, batch))
 
 
 def _state_schema(eviction: Eviction) -> str:
     return ", ".join([SAVED_SESSIONS, *map(" ".join, eviction.remembered.items())])
 
 
-def _still_remembered(sessions: Sessionized, eviction: Eviction, batch: MicroBatch) -> DataFrame:
-    """The sessions that a later event could still join. The clocks never go back."""
-    forgotten = eviction.cause(
+def _is_evicted(eviction: Eviction, batch: MicroBatch) -> Column:
+    """Whether no later event could join a saved session, given that the clocks never go back."""
+    return eviction.cause(
         F.col("expire_at"),
         F.struct(*eviction.remembered),
         F.timestamp_micros(batch.marks["now_us"]),
         batch.marks.get("high_water_ms"),
-    )
-    return sessions.states().where(forgotten.isNull())
+    ).isNotNull()
 
 
 def replay_topic(archive: DataFrame, clock: Clock = "arrival") -> DataFrame:

@@ -46,13 +46,14 @@ class OrderedSessions(StatefulJob):
 
     def drain(self, checkpointing: Checkpointing) -> None:
         """Release the events that are still waiting, once the input has ended for good."""
-        state = self.saved_state(checkpointing)
-        final_id, tables = state.last_batch_id() + 1, state.tables()
+        final_id = max(self._finished(checkpointing).numbers(), default=-1) + 1
         checkpoint = Folder(self._spark, checkpointing.folder)
         if not (checkpoint / _DRAINED).exists():
+            if final_id in self.late.batch_ids():
+                raise RuntimeError("a micro-batch was cut short; run the stream before draining it")
             checkpoint.write_json(_DRAINED, {"batch_id": final_id})
-        sessions = sessionize(tables["waiting"], rule=self._rule, saved=tables["sessions"])
-        self._emit(sessions, final_id)
+        state = {name: table.read() for name, table in self.state_tables(checkpointing).items()}
+        self._emit(sessionize(state["waiting"], rule=self._rule, saved=state["sessions"]), final_id)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream)
@@ -60,23 +61,22 @@ class OrderedSessions(StatefulJob):
     def marks(self) -> dict[str, Column]:
         return {"high_water_ms": F.col("ts")}
 
-    def process(self, batch: MicroBatch) -> dict[str, DataFrame]:
+    def process(self, batch: MicroBatch) -> None:
         ts, so_far = F.col("ts"), batch.marks_before["high_water_ms"]
         judged = batch.cache(with_high_water(batch.rows, ts, BY_ARRIVAL.order, so_far))
         self.late.append(judged.where("is_late").select(*batch.rows.columns), batch.id)
 
         on_time = judged.where(~F.col("is_late")).select(*columns_of(_WAITING))
-        waiting = on_time.unionByName(batch.state["waiting"])
+        waiting = on_time.unionByName(batch.tables["waiting"].read(before=batch.id))
         watermark = watermark_ms(batch.marks["high_water_ms"])
-        sessions = sessionize(
-            waiting.where(ts <= watermark), rule=self._rule, saved=batch.state["sessions"]
-        ).keeping("event_id", "ts")
+        batch.tables["waiting"].replace(waiting.where(ts > watermark), batch.id)
+
+        released = waiting.where(ts <= watermark)
+        state = batch.state_of("sessions", released)
+        sessions = sessionize(released, rule=self._rule, saved=state.rows).keeping("event_id", "ts")
         batch.cache(sessions.steps.frame)
         self._emit(sessions, batch.id)
-        return {
-            "sessions": sessions.states().where(F.col("expire_at") > watermark),
-            "waiting": waiting.where(ts > watermark),
-        }
+        state.update(sessions.states(), forget=F.col("expire_at") <= watermark)
 
     def _emit(self, sessions: Sessionized, batch_id: int) -> None:
         self.enriched.append(sessions.events.select(*columns_of(ORDERED_EVENTS)), batch_id)

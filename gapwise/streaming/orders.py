@@ -15,7 +15,7 @@ from gapwise.schemas import ORDERS, columns_of
 from gapwise.sources.generator import OrderGenerator
 from gapwise.sources.tables import read_table
 from gapwise.storage.folders import work_folder
-from gapwise.storage.outputs import UpsertSink
+from gapwise.storage.upserts import UpsertTable
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.replay import replay
 from gapwise.streaming.stateful import MicroBatch, StatefulJob
@@ -64,7 +64,7 @@ class HourlyTotals(StatefulJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark)
-        self.totals = UpsertSink(spark, output, HOURLY_TOTALS, ["hour_ms"])
+        self.totals = UpsertTable(spark, output, HOURLY_TOTALS, ["hour_ms"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*columns_of(ORDERS)).where(F.col("order_time").isNotNull())
@@ -72,17 +72,16 @@ class HourlyTotals(StatefulJob):
     def marks(self) -> dict[str, Column]:
         return {"high_water_ms": F.unix_millis("order_time")}
 
-    def process(self, batch: MicroBatch) -> dict[str, DataFrame]:
+    def process(self, batch: MicroBatch) -> None:
         so_far = batch.marks_before["high_water_ms"]
         judged = with_high_water(batch.rows, F.unix_millis("order_time"), ["order_id"], so_far)
         hour = slot_start("order_time", HOUR_MS).alias("hour_ms")
         amounts = judged.select(
             hour, *_amounts("on_time", ~F.col("is_late")), *_amounts("late", F.col("is_late"))
         )
-        so_far = self.totals.read(before=batch.id, matching=batch.rows.select(hour).distinct())
+        earlier = self.totals.read(before=batch.id, matching=batch.rows.select(hour).distinct())
         sums = (F.sum(name).alias(name) for name in amounts.columns if name != "hour_ms")
-        self.totals.merge(amounts.unionByName(so_far).groupBy("hour_ms").agg(*sums), batch.id)
-        return {}
+        self.totals.merge(amounts.unionByName(earlier).groupBy("hour_ms").agg(*sums), batch.id)
 
 
 def _amounts(kind: str, applies: Column) -> tuple[Column, Column]:

@@ -13,7 +13,7 @@ from gapwise.schemas import columns_of
 from gapwise.sources.tables import app_events
 from gapwise.spark import cached
 from gapwise.storage.folders import work_folder
-from gapwise.storage.outputs import DELETED, UpsertSink
+from gapwise.storage.upserts import DELETED, UpsertTable
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.replay import replay
 
@@ -34,7 +34,7 @@ class SessionTable:
 
     def __init__(self, spark: SparkSession, output: str, rule: SessionRule = DEFAULT_RULE) -> None:
         self._rollup = SessionRollup(rule=rule)
-        self.table = UpsertSink(spark, output, f"{SESSIONS}, bursts {BURSTS_TYPE}", _KEY)
+        self.table = UpsertTable(spark, output, f"{SESSIONS}, bursts {BURSTS_TYPE}", _KEY)
 
     def start(self, events: DataFrame, checkpointing: Checkpointing) -> StreamingQuery:
         """Start the job, or resume it if the checkpoint has been used before."""

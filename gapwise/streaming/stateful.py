@@ -3,16 +3,16 @@
 Spark's keyed state hands all of a key's rows to one task and knows the watermark only per
 micro-batch. Sessions need more: a shared account can send a third of the stream, and expiry
 follows the stream's greatest event time record by record. So these jobs run the batch operators
-on each micro-batch, with the tables that the batch before left in the checkpoint folder.
+on each micro-batch, with the state that the batches before left in the checkpoint folder.
 
-The state is written after the outputs, in one step. A micro-batch that is cut short is repeated
-from the same state, and its sinks keep what they already have.
+Everything is written under the batch's id. A micro-batch that is cut short is repeated from the
+same state, and its sinks keep what they already have.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -22,44 +22,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapwise.spark import cached
 from gapwise.storage.folders import Folder
-from gapwise.storage.outputs import NumberedFolders, read_folders
+from gapwise.storage.outputs import NumberedFolders
+from gapwise.storage.upserts import DELETED, UpsertTable
 from gapwise.streaming.checkpointing import Checkpointing
 
-_MARKS = "marks.json"
 
+@dataclass(frozen=True)
+class AccountState:
+    """The rows that a state table holds for the accounts at hand, and perhaps for all others."""
 
-class SavedState:
-    """The tables and marks that a job left after its latest micro-batches."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str, schemas: Mapping[str, str]) -> None:
-        self._spark, self._schemas = spark, schemas
-        self._batches = NumberedFolders(Folder(spark, checkpoint) / "tables", "batch=", keep=2)
-
-    def last_batch_id(self) -> int:
-        """The latest micro-batch that was finished; -1 before the first."""
-        return max(self._batches.numbers(), default=-1)
-
-    def tables(self, batch_id: int | None = None) -> dict[str, DataFrame]:
-        """The tables after a micro-batch, by default the latest."""
-        batch_id = self.last_batch_id() if batch_id is None else batch_id
-        saved = [self._batches[batch_id]] if batch_id >= 0 else []
-        return {
-            name: read_folders(self._spark, schema, [folder / name for folder in saved])
-            for name, schema in self._schemas.items()
-        }
-
-    def marks(self, batch_id: int) -> dict[str, int | None]:
-        """The marks after a micro-batch."""
-        return self._batches[batch_id].read_json(_MARKS) if batch_id >= 0 else {}
+    rows: DataFrame
+    _table: UpsertTable
+    _batch_id: int
+    _is_whole: bool
 
-    def save(
-        self, batch_id: int, tables: Mapping[str, DataFrame], marks: Mapping[str, int | None]
-    ) -> None:
-        """Finish a micro-batch."""
-        with self._batches.create(batch_id) as draft:
-            for name in self._schemas:
-                tables[name].write.parquet((draft / name).path)
-            draft.write_json(_MARKS, marks)
+    def update(self, rows: DataFrame, forget: Column) -> None:
+        """Store one row for each new account and each account in :attr:`rows`, or forget it."""
+        if self._is_whole:
+            self._table.replace(rows.where(~forget), self._batch_id)
+        else:
+            self._table.merge(rows.withColumn(DELETED, forget), self._batch_id)
 
 
 @dataclass(frozen=True)
@@ -68,25 +50,33 @@ class MicroBatch:
 
     Attributes:
         rows: the new rows, cached; there are ``size`` of them.
-        state: the tables that the batch before left.
+        tables: the job's state tables.
         marks_before, marks: each mark as a literal, without and with the new rows.
+        cache: keeps a DataFrame cached until the micro-batch is finished.
     """
 
     id: int
     rows: DataFrame
     size: int
-    state: Mapping[str, DataFrame]
+    tables: Mapping[str, UpsertTable]
     marks_before: Mapping[str, Column]
     marks: Mapping[str, Column]
-    _caches: ExitStack
+    cache: Callable[[DataFrame], DataFrame]
+
+    def state_of(self, name: str, accounts: DataFrame) -> AccountState:
+        """The state of every ``uid`` in ``accounts``, which must then be updated.
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` cached until the micro-batch is finished."""
-        return self._caches.enter_context(cached(rows))
+        A small batch sorts and writes only its own accounts. When a snapshot is due, or the batch
+        is larger than the state anyway, it gets all of them, which is when idle ones are freed.
+        """
+        table = self.tables[name]
+        is_whole = table.is_snapshot_due(self.id) or self.size >= table.stored_rows(self.id).count()
+        rows = table.read(self.id, None if is_whole else accounts.select("uid").distinct())
+        return AccountState(rows, table, self.id, is_whole)
 
 
 class StatefulJob(ABC):
-    """A streaming job whose state is some tables, given by name and schema, and a few marks."""
+    """A streaming job whose state is a few marks and some tables, given by name and schema."""
 
     def __init__(self, spark: SparkSession, **state_schemas: str) -> None:
         self._spark, self._state_schemas = spark, state_schemas
@@ -100,34 +90,53 @@ class StatefulJob(ABC):
         """Whole numbers per row whose maxima over the stream say how far it has come."""
 
     @abstractmethod
-    def process(self, batch: MicroBatch) -> Mapping[str, DataFrame]:
-        """Write a micro-batch's outputs and return the state tables for the next one."""
+    def process(self, batch: MicroBatch) -> None:
+        """Write a micro-batch's outputs and update each state table."""
 
-    def saved_state(self, checkpointing: Checkpointing) -> SavedState:
-        """The state in a checkpoint, which can be queried while the job is stopped."""
-        return SavedState(self._spark, checkpointing.folder, self._state_schemas)
+    def state_tables(self, checkpointing: Checkpointing) -> dict[str, UpsertTable]:
+        """The state in a checkpoint, which can be queried like any other table."""
+        return {
+            name: UpsertTable(self._spark, f"{checkpointing.folder}/tables/{name}", schema, ["uid"])
+            for name, schema in self._state_schemas.items()
+        }
 
     def start(self, stream: DataFrame, checkpointing: Checkpointing) -> StreamingQuery:
         """Start the job, or resume it if the checkpoint has been used before."""
-        state = self.saved_state(checkpointing)
+        tables, finished = self.state_tables(checkpointing), self._finished(checkpointing)
         return checkpointing.for_each_batch(
-            self.prepare(stream), lambda rows, batch_id: self._run_batch(rows, batch_id, state)
+            self.prepare(stream),
+            lambda rows, batch_id: self._run_batch(rows, batch_id, tables, finished),
         )
 
-    def _run_batch(self, rows: DataFrame, batch_id: int, state: SavedState) -> None:
-        if batch_id <= state.last_batch_id():
+    def _finished(self, checkpointing: Checkpointing) -> NumberedFolders:
+        """The marks after each micro-batch, which are the last thing that it writes."""
+        return NumberedFolders(Folder(self._spark, checkpointing.folder) / "marks", "batch=")
+
+    def _run_batch(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        tables: Mapping[str, UpsertTable],
+        finished: NumberedFolders,
+    ) -> None:
+        if finished[batch_id].exists():
             return
-        values, saved_marks = self.marks(), state.marks(batch_id - 1)
-        before = {name: _literal(saved_marks.get(name)) for name in values}
+        values = self.marks()
+        saved = finished[batch_id - 1].read_json("marks.json") if batch_id else {}
+        before = {name: _literal(saved.get(name)) for name in values}
+        maxima = (F.greatest(F.max(value), before[name]) for name, value in values.items())
         with ExitStack() as caches:
-            caches.enter_context(cached(rows))
-            maxima = (F.greatest(F.max(value), before[name]) for name, value in values.items())
-            size, *reached = rows.agg(F.count("*"), *maxima).collect()[0]
+
+            def cache(frame: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(frame))
+
+            size, *reached = cache(rows).agg(F.count("*"), *maxima).collect()[0]
             marks = dict(zip(values, reached, strict=True))
             after = {name: _literal(mark) for name, mark in marks.items()}
-            tables = state.tables(batch_id - 1)
-            batch = MicroBatch(batch_id, rows, size, tables, before, after, caches)
-            state.save(batch_id, self.process(batch), marks)
+            self.process(MicroBatch(batch_id, rows, size, tables, before, after, cache))
+        with finished.create(batch_id) as draft:
+            draft.write_json("marks.json", marks)
+        finished.discard_before(batch_id - 1)
 
 
 def _literal(mark: int | None) -> Column:

@@ -45,5 +45,5 @@ def assert_matches_sql(result, sql, data_dir):
     for field in actual.schema:
         wanted = expected[field.name].to_pylist()
         if field.type == "double":
-            wanted = pytest.approx(wanted, rel=1e-9, nan_ok=True)
+            wanted = [None if x is None else pytest.approx(x, 1e-9, nan_ok=True) for x in wanted]
         assert actual[field.name].to_pylist() == wanted, field.name

@@ -35,6 +35,16 @@ class Feed:
         query.awaitTermination()
         return query
 
+    def run_live(self, job, parts):
+        """Start the job once, and give it each part as a micro-batch of its own."""
+        query = job.start(self.stream(), Checkpointing(self.once.folder, interval_ms=10))
+        try:
+            for rows in parts:
+                self.deliver(rows)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
     def lose_commit(self, batch_id):
         """Leave the checkpoint as if the job had died just before Spark committed the batch."""
         for name in (f"{batch_id}", f".{batch_id}.crc"):

@@ -43,7 +43,7 @@ def test_a_session_closes_just_when_no_late_event_can_reach_it(spark, feed):
     feed.run(job, [too_late, event(4, expiry + DAY + 1, uid="other")])
     assert values(job.closed.read()) == [("u", f"u_{T0}", T0, T0, expiry, 1, True)]
     assert job.rows_left_out() == 1
-    assert values(job.saved_state(feed.once).tables()["pending"], "uid") == ["other"]
+    assert values(job.state_tables(feed.once)["pending"].read(), "uid") == ["other"]
 
 
 def test_closed_sessions_do_not_depend_on_batch_boundaries(spark, feed, tmp_path):

@@ -10,9 +10,8 @@ from gapwise.schemas import TOPIC_RECORDS
 from gapwise.storage.outputs import BatchSink
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.expected_sql import TOPIC_SESSION_STREAM
-from gapwise.streaming.live import PUBLISHED_RECORDS, EventSessions, TopicSessions
-from tests import brute_force, made_up
-from tests.brute_force import BY_ARRIVAL, ENRICHED
+from gapwise.streaming.live import PUBLISHED_RECORDS, TopicSessions
+from tests import made_up
 from tests.compare import assert_matches_sql, values
 from tests.feeding import Feed, in_parts
 from tests.made_up import HOUR, MINUTE, T0, event, record
@@ -84,7 +83,7 @@ def test_timers_and_the_lifetime_free_state(spark, topic, published):
         event(4, T0, uid="behind the watermark", arrived_ms=now + HOUR),
     ]
     topic.run(job, [record(row["event_id"], row) for row in events])
-    kept = job.saved_state(topic.once).tables()["sessions"]
+    kept = job.state_tables(topic.once)["sessions"].read()
     assert values(kept, "uid") == ["behind the watermark", "checked in", "latest"]
 
 
@@ -96,20 +95,5 @@ def test_the_wall_clock_ages_state_by_when_records_are_processed(spark, topic, p
     assert sequence_numbers(published) == [1, 2, 1]
 
 
-def test_a_running_job_keeps_only_its_last_two_states(spark, tmp_path):
-    feed, rows = Feed(spark, tmp_path), made_up.events(400)
-    job = EventSessions(spark, feed.output)
-    query = job.start(feed.stream(), Checkpointing(feed.once.folder, interval_ms=10))
-    try:
-        for part in in_parts(rows, 90, 91, 250):
-            feed.deliver(part)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    expected = brute_force.sessions(rows, BY_ARRIVAL, lifetime=True)
-    assert values(job.enriched.read(), *ENRICHED) == brute_force.enriched(expected)
-    assert len(list((feed.checkpoint / "tables").glob("batch=*"))) == 2
-
-
 def test_jobs_checkpoint_every_thirty_seconds_by_default():
     assert Checkpointing("anywhere").interval_ms == 30_000

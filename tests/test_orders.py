@@ -34,9 +34,9 @@ def test_the_generator_ends_and_a_restart_adds_nothing(spark, tmp_path):
 def test_the_watermark_is_declared_and_drops_no_order(spark, tmp_path):
     feed = Feed(spark, tmp_path, ORDERS)
     table = OrderTable(spark, feed.output)
-    query = feed.run(table, [(1, 2.0, instant(T0))])
-    assert query.lastProgress.eventTime["watermark"] == "2025-03-04T14:59:55.000Z"
+    feed.run(table, [(1, 2.0, instant(T0))])
     query = feed.run(table, [(2, None, instant(T0 - HOUR)), (3, 4.0, None)])
+    assert query.lastProgress.eventTime["watermark"] == "2025-03-04T14:59:55.000Z"
     feed.lose_commit(query.lastProgress.batchId)
     feed.run(table)
     assert values(table.read(), "order_id", "price") == [(1, 2.0), (2, None), (3, 4.0)]

@@ -5,8 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from gapwise.storage import upserts
 from gapwise.storage.folders import SHARED_FOLDER_SETTING, Folder, cut_lineage, shared_folder
-from gapwise.storage.outputs import BatchSink, NumberedFolders, UpsertSink, VersionedOutput
+from gapwise.storage.outputs import BatchSink, NumberedFolders, VersionedOutput
 from tests.compare import values
 from tests.made_up import frame
 
@@ -50,10 +51,11 @@ def test_an_existing_folder_is_neither_replaced_nor_discarded(spark, tmp_path):
 
 def test_numbered_folders_expire_only_their_own(spark, tmp_path):
     (tmp_path / "n=2").mkdir()
-    folders = NumberedFolders(Folder(spark, str(tmp_path)), "n=", keep=2)
+    folders = NumberedFolders(Folder(spark, str(tmp_path)), "n=")
     for number in (8, 9, 10):
         with folders.create(number) as draft:
             draft.write_json("note.json", number)
+    folders.discard_before(9)
     assert folders.numbers() == [2, 9, 10]
     assert folders[10].read_json("note.json") == 10
 
@@ -66,8 +68,9 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     assert values(sink.read(), "id") == [0, 1]
 
 
-def test_upserts_and_deletions_survive_snapshots(spark, tmp_path):
-    sink = UpsertSink(spark, str(tmp_path), "name string, size int", ["name"], snapshot_every=2)
+def test_upserts_and_deletions_survive_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 2)
+    sink = upserts.UpsertTable(spark, str(tmp_path), "name string, size int", ["name"])
     batches = [{"a": 1, "b": 1}, {"a": None, "c": 2}, {"b": 3}, {}, {"a": 5, "c": None}]
     table = {}
     for batch_id, changes in enumerate(batches):
@@ -78,3 +81,4 @@ def test_upserts_and_deletions_survive_snapshots(spark, tmp_path):
     assert dict(values(sink.read())) == table
     read_from = {Path(file).parent.name for file in sink.read().inputFiles()}
     assert read_from == {"batch=3", "batch=4"}
+    assert (sink.snapshots.batch_ids(), sink.changes.batch_ids()) == ([1, 3], [2, 3, 4])

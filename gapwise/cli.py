@@ -36,12 +36,15 @@ from gapwise.streaming.session_table import SessionTable
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
-# The jobs that run from one folder into another, with the schema of their input.
-FOLDER_STREAMS = {
-    "sessions": (EventSessions, schemas.APP_EVENTS),
-    "ordered-sessions": (OrderedSessions, schemas.APP_EVENTS),
-    "closed-sessions": (ClosedSessions, schemas.APP_EVENTS),
-    "session-table": (SessionTable, schemas.APP_EVENTS),
+# The jobs that run from one folder into another: those that apply the session rule to parsed
+# events, and the others with the schema of their input.
+SESSION_STREAMS = {
+    "sessions": EventSessions,
+    "ordered-sessions": OrderedSessions,
+    "closed-sessions": ClosedSessions,
+    "session-table": SessionTable,
+}
+OTHER_STREAMS = {
     "deduplicate": (Deduplication, schemas.APP_EVENTS),
     "quality": (QualityMonitor, schemas.TOPIC_RECORDS),
     "session-totals": (SessionTotals, schemas.KEYED_RECORDS),
@@ -55,7 +58,7 @@ _TOPIC_HELP = "kafka://SERVERS/TOPIC?OPTION=VALUE, or a folder"
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand, in ``spark`` or in a session with the recommended settings."""
     args = _parser().parse_args(argv)
-    args.handler(spark or build_session(f"gapwise {args.command}"), args)
+    args.handler(spark or build_session(f"gapwise {args.command}", dict(args.conf)), args)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,9 +73,17 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job, schema = FOLDER_STREAMS[args.job]
-    rows = stream_folder(spark, args.input, schema)
-    job(spark, args.output).start(rows, _checkpointing(args)).awaitTermination()
+    if args.job in SESSION_STREAMS:
+        job, schema = SESSION_STREAMS[args.job](spark, args.output, _rule(args)), schemas.APP_EVENTS
+    else:
+        job_type, schema = OTHER_STREAMS[args.job]
+        job = job_type(spark, args.output)
+    job.start(stream_folder(spark, args.input, schema), _checkpointing(args)).awaitTermination()
+
+
+def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """End a stopped ordered-sessions stream for good, releasing the events that it holds back."""
+    OrderedSessions(spark, args.output, _rule(args)).drain(Checkpointing(args.checkpoint))
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,9 +157,14 @@ def _checkpointing(args: argparse.Namespace) -> Checkpointing:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gapwise", description="Sessions with timeouts by event type.")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, handler: Handler, *shared: argparse.ArgumentParser):
+    def command(
+        name: str, handler: Handler, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         summary = inspect.getdoc(handler)
         added = commands.add_parser(name, help=summary, description=summary, parents=shared)
         added.set_defaults(handler=handler)
@@ -162,8 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--clock", choices=["wall", "arrival"], default="wall", help="ages state")
     serve.add_argument("--unit", choices=["ms", "s"], default="ms", help="how ts_str reads ts")
 
-    stream = command("stream", _stream, folders, checkpoint)
-    stream.add_argument("--job", choices=FOLDER_STREAMS, required=True)
+    stream = command("stream", _stream, folders, rule, checkpoint)
+    stream.add_argument("--job", choices=[*SESSION_STREAMS, *OTHER_STREAMS], required=True)
+
+    drain = command("drain", _drain, rule)
+    drain.add_argument("output")
+    drain.add_argument("--checkpoint", required=True)
 
     generate = command("generate", _generate)
     generate.add_argument("--checkpoint", required=True)
@@ -193,6 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _ends(kind: str) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("input", help=kind)

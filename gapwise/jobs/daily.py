@@ -68,7 +68,7 @@ class DailySessions:
             saved=self.state_before(first),
         ).keeping("event_id", "log_name", "ip", "ts", "opens_session", "run_date")
 
-        with cached(sessions.steps.frame), self._output.replace() as version:
+        with cached(sessions.frame), self._output.replace() as version:
             accounts = sessions.states(
                 "run_date",
                 events=F.count("*"),

@@ -87,10 +87,11 @@ class SessionRollup:
     ) -> DataFrame:
         """Recompute ``sessions`` with further bursts, which may extend, join or split them.
 
-        The sessions given and those returned carry their ``bursts`` in a column.
+        The rows given and those returned carry their ``bursts`` in a column, at most one for each
+        stretch of time that they span.
 
         Args:
-            settled_ms: a time before which no event can come any more. A session's bursts from
+            settled_ms: a time before which no event can come any more. A row's bursts from
                 back then become one, so that even an endless session keeps only a few.
         """
         key, burst = self._layout.key, F.col("burst")

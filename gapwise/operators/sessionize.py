@@ -39,11 +39,16 @@ _STATE_FIELDS = {
 
 @dataclass(frozen=True)
 class Sessionized:
-    """The outcome of :func:`sessionize`. Cache ``steps.frame`` before using several views of it."""
+    """The outcome of :func:`sessionize`, to be viewed by event or by key."""
 
     steps: Timeline
     state_fields: dict[str, str]
 
+    @property
+    def frame(self) -> DataFrame:
+        """What all the views are made from; cache it before using more than one."""
+        return self.steps.frame
+
     @property
     def events(self) -> DataFrame:
         """One row per input event, with all its columns and those of its session.
@@ -70,7 +75,7 @@ class Sessionized:
         """
         groups = (*per, *self.steps.key)
         return (
-            self.steps.frame.groupBy(*groups)
+            self.frame.groupBy(*groups)
             .agg(
                 F.max_by(_state(self.state_fields), "seq_in_key").alias("_state"),
                 *(aggregate.alias(name) for name, aggregate in extra.items()),
@@ -79,9 +84,12 @@ class Sessionized:
         )
 
     def keeping(self, *names: str) -> Sessionized:
-        """Keep only the named columns and those of :meth:`states`, to cache less. Ends scans."""
+        """Keep only the named columns and those of :meth:`states`, so that less is cached.
+
+        The result no longer has what further scans of its :attr:`timeline` would need.
+        """
         needed = (*self.steps.key, *names, *self.state_fields.values(), "seq_in_key", "_run")
-        frame = self.steps.frame.select(*dict.fromkeys(needed))
+        frame = self.frame.select(*dict.fromkeys(needed))
         return replace(self, steps=replace(self.steps, frame=frame))
 
 
@@ -170,6 +178,7 @@ class _Assigner:
             .withField("resets", F.count_if("is_reset") > 1),
         ).select(SLICE, *steps.key, "_entry.*", "_run")
 
+        # The summaries get the events' columns, all null, so that the same expressions apply.
         slices = steps.frame.limit(0).unionByName(summaries, allowMissingColumns=True)
         heir = F.lead(SLICE).over(steps.across_slices)
         return (
@@ -189,6 +198,7 @@ class _Assigner:
 
 @lru_cache
 def _session_columns(assigner: _Assigner, window: WindowSpec, has_runs: bool) -> Stages:
+    """The session columns, whose inputs come from a step's ``_run`` or else from its event."""
     layout, rule = assigner.layout, assigner.rule
     time, kind = F.col(layout.time), F.col(layout.kind)
 
@@ -232,7 +242,10 @@ def _state(fields: dict[str, str]) -> Column:
 
 
 def _run(state: Column, events: Column, long_expiry: Column, resumed: Column) -> Column:
-    """The ``_run`` of a step that stands for ``events`` events, after which ``state`` holds."""
+    """The ``_run`` of a step that stands for ``events`` events, after which ``state`` holds.
+
+    For ``long_expiry``, ``breaks`` and ``resets`` see :class:`gapwise.operators.boundaries.Step`.
+    """
     return F.struct(
         state.alias("state"),
         events.alias("events"),

@@ -117,7 +117,7 @@ class TopicSessions(StatefulJob):
             sample_from=usable(readable),
             row_count=batch.size,
         ).keeping(*_POSITION, "log_name", "ip", "ts")
-        batch.cache(sessions.steps.frame)
+        batch.cache(sessions.frame)
 
         enriched = with_time_text(sessions.events, self._unit)
         self._sink.append(to_records(enriched, *_POSITION), batch.id)
@@ -155,7 +155,7 @@ class EventSessions(StatefulJob):
             eviction=self._eviction,
             row_count=batch.size,
         ).keeping("event_id", "ts")
-        batch.cache(sessions.steps.frame)
+        batch.cache(sessions.frame)
         self.enriched.append(sessions.events.select(*columns_of(SESSION_EVENTS)), batch.id)
         state.update(sessions.states(), forget=_is_evicted(self._eviction, batch))
 

@@ -74,7 +74,7 @@ class OrderedSessions(StatefulJob):
         released = waiting.where(ts <= watermark)
         state = batch.state_of("sessions", released)
         sessions = sessionize(released, rule=self._rule, saved=state.rows).keeping("event_id", "ts")
-        batch.cache(sessions.steps.frame)
+        batch.cache(sessions.frame)
         self._emit(sessions, batch.id)
         state.update(sessions.states(), forget=F.col("expire_at") <= watermark)
 

@@ -52,6 +52,13 @@ def test_serve(spark, run, tmp_path):
     assert [json.loads(value)["ts_str"][:6] for value in published] == ["+57143"] * 2
 
 
+def test_a_stream_takes_the_rule_and_can_be_drained(spark, run, tmp_path):
+    run("stream ~/events ~/out --job ordered-sessions --short-minutes 5 --checkpoint ~/c --once")
+    run("drain ~/out --short-minutes 5 --checkpoint ~/c")
+    enriched = spark.read.parquet(str(tmp_path / "out/enriched"))
+    assert values(enriched, "session_expire_at") == [T0 + 5 * MINUTE, T0 + 15 * MINUTE]
+
+
 def test_generated_orders_can_go_to_the_console(run, tmp_path):
     run("generate --count 7 --checkpoint ~/c")
     assert (tmp_path / "c/commits/1").exists()

@@ -96,7 +96,7 @@ def test_a_check_in_carries_through_many_slices(spark, sliced):
     kinds = {100: "CIN", 400: "COUT"}
     rows = [event(n, T0 + n * HOUR, kinds.get(n, "CLICK")) for n in range(500)]
     sessions = sessionize(frame(spark, rows))
-    assert sessions.steps.frame.select(SLICE).distinct().count() > 20
+    assert sessions.frame.select(SLICE).distinct().count() > 20
     found = [seq for _, seq in values(sessions.events, "event_id", "seq_in_session")]
     assert found == [1] * 100 + list(range(1, 302)) + [1] * 99
 
@@ -105,7 +105,7 @@ def test_a_flood_of_copies_is_split_too(spark, sliced):
     rows = [event(1, T0, "CIN"), *[event(2, T0 + HOUR)] * 600, event(3, T0 + 3 * HOUR)]
     sessions = sessionize(frame(spark, rows))
     assert values(sessions.events, *ENRICHED) == brute_force.enriched([rows])
-    assert max(values(sessions.steps.frame.groupBy(SLICE).count(), "count")) <= 40
+    assert max(values(sessions.frame.groupBy(SLICE).count(), "count")) <= 40
 
 
 def test_a_run_in_two_halves_equals_one_run(spark, whole_and_sliced):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gapwise.functions.records import session_id
@@ -68,8 +68,7 @@ class SessionRollup:
 
     def bursts(self, events: DataFrame) -> DataFrame:
         """One row per key and stretch of time that has events."""
-        stretch = self._stretch(F.col(self._layout.time))
-        return events.groupBy(*self._layout.key, stretch.alias("burst")).agg(
+        return self._by_burst(events).agg(
             *(m.merge(m.value).alias(name) for name, m in self._measures.items())
         )
 
@@ -82,6 +81,20 @@ class SessionRollup:
         """
         return self._chain(self.bursts(events), self._layout.key, *self._timeouts())
 
+    def sessions_with_members(self, events: DataFrame, *members: str) -> DataFrame:
+        """:meth:`sessions`, repeated for the values of ``members`` in each of their bursts.
+
+        This is for figures that bursts cannot carry, such as distinct counts. ``member_events``
+        says how many events a row stands for. Both sides are aggregated before they are joined,
+        and the burst in the join key spreads a hot key; should a single burst still have too many
+        members, adaptive execution splits it.
+        """
+        key, numbers = self._layout.key, F.collect_list("burst").alias("burst")
+        sessions = self._chain(self.bursts(events), key, *self._timeouts(), numbers)
+        seen = self._by_burst(events, *members).agg(F.count("*").alias("member_events"))
+        spans = sessions.withColumn("burst", F.explode("burst"))
+        return seen.join(spans, [*key, "burst"]).drop("burst")
+
     def extend(
         self, sessions: DataFrame, new_bursts: DataFrame, settled_ms: Column | None = None
     ) -> DataFrame:
@@ -122,6 +135,10 @@ class SessionRollup:
             F.col("long_minutes"),
         )
 
+    def _by_burst(self, events: DataFrame, *also: str) -> GroupedData:
+        burst = self._stretch(F.col(self._layout.time)).alias("burst")
+        return events.groupBy(*self._layout.key, burst, *also)
+
     def _stretch(self, time: Column) -> Column:
         return floor_div(time, self._rule.short_minutes * MINUTE_MS)
 
@@ -173,6 +190,11 @@ def of_first_event(value: Column, layout: LogLayout = BY_EVENT_TIME) -> Measure:
     return Measure(F.struct(*layout.order, value.alias("value")), F.min)
 
 
+def of_last_event(value: Column, layout: LogLayout = BY_EVENT_TIME) -> Measure:
+    """A measure whose field ``value`` is taken from the session's last event."""
+    return Measure(F.struct(*layout.order, value.alias("value")), F.max)
+
+
 def count_of(condition: Column) -> Measure:
     """A measure that counts the session's events that meet a condition."""
     return Measure(condition.cast("int"), F.sum)

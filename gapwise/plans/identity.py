@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.functions.clients import device_identity, present
-from gapwise.operators.bursts import SessionRollup
+from gapwise.operators.bursts import SessionRollup, count_of
 from gapwise.operators.components import component_roots
 from gapwise.operators.decode import usable
-from gapwise.operators.sessionize import sessionize
 from gapwise.operators.skew import lookup
 from gapwise.operators.timeline import Timeline, sum_overall
 from gapwise.rule import DEFAULT_RULE, LogLayout, SessionRule
@@ -108,14 +107,10 @@ def person_sessions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Data
         present("uuid").alias("device"),
     )
     return (
-        sessionize(materialize(personal, "person-events"), layout, rule)
-        .events.groupBy("person_id", F.col("session_start_ts").alias("start_ts"))
-        .agg(
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("events"),
-            F.count_if("anonymous").alias("anonymous_events"),
-            F.count_distinct("device").alias("devices"),
-        )
+        SessionRollup(layout, rule, anonymous_events=count_of(F.col("anonymous")))
+        .sessions_with_members(materialize(personal, "person-events"), "device")
+        .groupBy("person_id", "start_ts", "last_ts", "events", "anonymous_events")
+        .agg(F.count_distinct("device").alias("devices"))
     )
 
 
@@ -142,30 +137,24 @@ def mixed_address_sessions(events: DataFrame, rule: SessionRule = DEFAULT_RULE)
     layout = LogLayout(key=("ip",))
     is_account, member = F.col("is_account"), F.col("member")
     # Each event is counted once under its account and once under its device.
+    both = F.stack(F.lit(2), F.lit(True), "uid", F.lit(False), "uuid").alias("is_account", "member")
+    session = ("ip", "start_ts", "last_ts", "events")
     members = (
-        sessionize(usable(events, layout.key), layout, rule)
-        .events.select(
-            "ip",
-            F.col("session_start_ts").alias("start_ts"),
-            "ts",
-            F.stack(F.lit(2), F.lit(True), "uid", F.lit(False), "uuid").alias(
-                "is_account", "member"
-            ),
-        )
-        .groupBy("ip", "start_ts", "is_account", "member")
-        .agg(F.count("*").alias("events"), F.max("ts").alias("last_ts"))
+        SessionRollup(layout, rule)
+        .sessions_with_members(usable(events, layout.key), "uid", "uuid")
+        .select(*session, "member_events", both)
+        .groupBy(*session, "is_account", "member")
+        .agg(F.sum("member_events").alias("sent"))
     )
     named_account = is_account & member.isNotNull()
-    busiest = F.min(F.when(named_account, F.struct(-F.col("events"), member, "events")))
+    busiest = F.min(F.when(named_account, F.struct(-F.col("sent"), member, "sent")))
     return (
-        members.groupBy("ip", "start_ts")
+        members.groupBy(*session)
         .agg(
-            F.max("last_ts").alias("last_ts"),
-            F.sum(F.when(is_account, F.col("events"))).alias("events"),
             F.count_if(named_account).alias("users"),
             F.count_if(~is_account & member.isNotNull()).alias("devices"),
             busiest["member"].alias("top_uid"),
-            busiest["events"].alias("top_uid_events"),
+            busiest["sent"].alias("top_uid_events"),
         )
         .where(F.col("users") > 1)
     )

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from gapwise.functions.clients import is_pc
 from gapwise.functions.times import DAY_MS, MINUTE_MS, ceil_div, floor_div, local_date
-from gapwise.operators.bursts import SessionRollup, each_setting, of_first_event
+from gapwise.operators.bursts import (
+    SessionRollup,
+    count_of,
+    each_setting,
+    of_first_event,
+    of_last_event,
+)
 from gapwise.operators.decode import usable
 from gapwise.operators.quantiles import quantile_rows
-from gapwise.operators.sessionize import sessionize
 from gapwise.rule import DEFAULT_RULE, LISTED_TYPES, SessionRule
 from gapwise.sources.tables import app_events
 
@@ -36,21 +41,25 @@ _DAY_MINUTES = DAY_MS // MINUTE_MS
 def summarize(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """One row per session: its span, last expiry, size, counts by type and distinct addresses."""
     kind = F.col("log_name")
+    counts = {f"{name.lower()}_events": count_of(kind == name) for name in LISTED_TYPES}
+    counts["other_events"] = count_of(~kind.isin(*LISTED_TYPES))
+    ends = {"first": of_first_event(kind), "last": of_last_event(kind)}
     return (
-        sessionize(usable(events), rule=rule)
-        .events.groupBy("uid", "session_id")
-        .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("last_ts"),
-            (F.max("ts") - F.min("ts")).alias("duration_ms"),
-            F.max_by("session_expire_at", "seq_in_session").alias("expire_at"),
-            F.min_by(kind, "seq_in_session").alias("first_log_name"),
-            F.max_by(kind, "seq_in_session").alias("last_log_name"),
-            F.count("*").alias("events"),
-            *(F.count_if(kind == name).alias(f"{name.lower()}_events") for name in LISTED_TYPES),
-            F.count_if(~kind.isin(*LISTED_TYPES)).alias("other_events"),
-            F.count_distinct("ip").alias("ips"),
+        SessionRollup(rule=rule, **ends, **counts)
+        .sessions_with_members(usable(events), "ip")
+        .groupBy(
+            "uid",
+            "session_id",
+            "start_ts",
+            "last_ts",
+            "duration_ms",
+            "expire_at",
+            F.col("first.value").alias("first_log_name"),
+            F.col("last.value").alias("last_log_name"),
+            "events",
+            *counts,
         )
+        .agg(F.count_distinct("ip").alias("ips"))
     )
 
 
@@ -143,7 +152,7 @@ def compare_timeouts(
         usable(events), settings
     )
     # One blank row per setting keeps it in the report when there are no sessions at all.
-    blanks = events.sparkSession.range(1).select(each_setting(settings))
+    blanks = events.sparkSession.range(1, numPartitions=1).select(each_setting(settings))
     return (
         sessions.unionByName(blanks, allowMissingColumns=True)
         .groupBy("short_minutes", "long_minutes")

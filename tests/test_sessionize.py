@@ -1,17 +1,29 @@
 """The session rule: worked examples, its boundaries, a brute-force check and the plan."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from gapwise import BY_ARRIVAL, BY_EVENT_TIME, PerEventGap, SessionRule, sessionize, usable
+from gapwise import (
+    BY_ARRIVAL,
+    BY_EVENT_TIME,
+    Eviction,
+    PerEventGap,
+    SessionRule,
+    sessionize,
+    usable,
+)
 from gapwise.operators.slicing import SLICE
+from gapwise.operators.watermark import with_high_water
 from gapwise.plans.enrichment import enrich, session_enrich
 from gapwise.plans.lateness import explain_starts, live_sessions
 from gapwise.schemas import SAVED_SESSIONS
+from gapwise.storage.folders import cut_lineage
 from tests import brute_force, made_up
 from tests.brute_force import ENRICHED
 from tests.compare import plan_of, values
-from tests.made_up import HOUR, MINUTE, T0, event, frame
+from tests.made_up import HOUR, MINUTE, T0, event, frame, instant
 
 SHORT, LONG = 30 * MINUTE, 180 * MINUTE
 
@@ -101,6 +113,35 @@ def test_a_check_in_carries_through_many_slices(spark, sliced):
     assert found == [1] * 100 + list(range(1, 302)) + [1] * 99
 
 
+def lingering_events(uid, pick):
+    """Events between which little happens, so that what a slice inherits decides its sessions."""
+    rare, clock = pick.choice([1, 3, 9]), T0
+    for _ in range(1_000):
+        clock += pick.choices([MINUTE, SHORT + 1, LONG, LONG + 1], [150, 3 * rare, 1, 1])[0]
+        kind = pick.choices(["CLICK", "CIN", "COUT"], [150, rare, 3 * rare])[0]
+        lag = pick.choices([0, HOUR], [150, rare])[0]
+        yield event(pick.getrandbits(60), clock - lag, kind, uid, arrived_ms=clock)
+
+
+def test_slicing_changes_no_column_and_no_state(spark, sliced):
+    pick, uids = random.Random(0), "abcdefgh"
+    rows = frame(spark, [row for uid in uids for row in lingering_events(uid, pick)])
+    timed = with_high_water(rows, F.col("ts"), BY_ARRIVAL.order)
+    events = cut_lineage(timed.withColumn("seen_at", F.col("arrived_at")))
+    saved = frame(
+        spark,
+        [(uid, "old", 5, T0, T0 + HOUR, 7, uid < "e", instant(T0), T0) for uid in uids[1:]],
+        f"{SAVED_SESSIONS}, seen_at timestamp, high_water_ms bigint",
+    )
+    whole, cut = (
+        sessionize(events, BY_ARRIVAL, saved=saved, eviction=Eviction(), row_count=claimed_rows)
+        for claimed_rows in (1, None)
+    )
+    assert SLICE in cut.frame.columns and SLICE not in whole.frame.columns
+    assert values(cut.events) == values(whole.events)
+    assert values(cut.states()) == values(whole.states())
+
+
 def test_a_flood_of_copies_is_split_too(spark, sliced):
     rows = [event(1, T0, "CIN"), *[event(2, T0 + HOUR)] * 600, event(3, T0 + 3 * HOUR)]
     sessions = sessionize(frame(spark, rows))

@@ -34,6 +34,12 @@ def test_ordered_sessions_wait_out_disorder_and_set_later_events_aside(spark, fe
         feed.run(job)
 
 
+def test_an_ordered_session_is_kept_while_an_on_time_event_can_reach_it(spark, feed):
+    job, expiry = OrderedSessions(spark, feed.output), T0 + 30 * MINUTE
+    feed.run(job, [event(1, T0 - 1, uid="over"), event(2, T0), event(3, expiry + 5_000, uid="new")])
+    assert values(job.state_tables(feed.once)["sessions"].read(), "uid") == ["u"]
+
+
 def test_a_session_closes_just_when_no_late_event_can_reach_it(spark, feed):
     job, expiry = ClosedSessions(spark, feed.output), T0 + 3 * HOUR
     feed.run(job, [event(1, T0, "CIN"), event(2, expiry + DAY, uid="other")])

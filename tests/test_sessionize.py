@@ -89,7 +89,7 @@ def test_each_cause_of_a_new_session(spark):
         event(1, T0),
         event(2, T0 + SHORT + 5_000, uid=None, arrived_ms=T0),
         event(3, T0 - 1, arrived_ms=T0),
-        event(4, T0 - 1, arrived_ms=T0),
+        event(4, T0, arrived_ms=T0),
         event(5, T0 + SHORT + 5_001, uid=None, arrived_ms=T0),
         event(6, T0, arrived_ms=T0),
         event(7, T0, arrived_ms=T0 + 3 * HOUR - 1),

@@ -32,6 +32,9 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Otherwise a small cached result keeps every shuffle partition, and each becomes a file.
+_COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     app_name: str = "gapwise", settings: Mapping[str, str] | None = None
@@ -83,7 +86,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are computed from them."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _COALESCED_CACHES):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,4 +1,4 @@
-"""One row per session, without sorting the events.
+"""One row per session, without bringing a key's events together.
 
 In event-time order no session can end inside a stretch of time as long as the short timeout. So
 a key's events in each such stretch, a *burst*, are first aggregated to one row, mostly before

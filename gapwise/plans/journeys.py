@@ -14,7 +14,6 @@ from gapwise.operators.timeline import (
     following,
     latest_before,
     max_before,
-    min_before,
     sum_before,
     sum_overall,
 )

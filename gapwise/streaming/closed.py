@@ -60,13 +60,15 @@ class ClosedSessions(StatefulJob):
         return {"arrived_ms": F.when(self._in_time(), F.unix_millis("arrived_at"))}
 
     def process(self, batch: MicroBatch) -> None:
-        self.too_late.append(batch.rows.where(~self._in_time()), batch.id)
-        events = batch.rows.where(self._in_time())
+        # A source that delivers out of order must not reopen what has been settled.
+        settled_ms = batch.marks_before["arrived_ms"] - self._lateness_ms
+        counts = self._in_time() & (settled_ms.isNull() | (F.col("ts") >= settled_ms))
+        self.too_late.append(batch.rows.where(~counts), batch.id)
+
+        events = batch.rows.where(counts)
         is_over = F.col("expire_at") < batch.marks["arrived_ms"] - self._lateness_ms
         due = batch.tables["pending"].stored_rows(before=batch.id).where(is_over)
         state = batch.state_of("pending", events.select("uid").union(due.select("uid")))
-
-        settled_ms = batch.marks_before["arrived_ms"] - self._lateness_ms
         sessions = self._rollup.extend(state.rows, self._rollup.bursts(events), settled_ms)
         batch.cache(sessions)
         self.closed.append(sessions.where(is_over).select(*columns_of(CLOSED_SESSIONS)), batch.id)

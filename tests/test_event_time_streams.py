@@ -51,6 +51,10 @@ def test_a_session_closes_just_when_no_late_event_can_reach_it(spark, feed):
     assert job.rows_left_out() == 1
     assert values(job.state_tables(feed.once)["pending"].read(), "uid") == ["other"]
 
+    delivered_out_of_order = event(5, T0)
+    feed.run(job, [delivered_out_of_order])
+    assert (job.closed.read().count(), job.rows_left_out()) == (1, 2)
+
 
 def test_closed_sessions_do_not_depend_on_batch_boundaries(spark, feed, tmp_path):
     job, rows = ClosedSessions(spark, feed.output), made_up.events(800, seed=5)

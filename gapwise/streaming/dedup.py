@@ -2,77 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from gapwise.functions.times import MINUTE_MS
 from gapwise.operators.decode import usable
-from gapwise.rule import STATE_LIFETIME_MS
-from gapwise.schemas import APP_EVENTS
+from gapwise.operators.timeline import Timeline, max_before
+from gapwise.rule import BY_ARRIVAL, STATE_LIFETIME_MS
+from gapwise.schemas import APP_EVENTS, columns_of
 from gapwise.sources.tables import app_events
 from gapwise.storage.folders import work_folder
 from gapwise.storage.outputs import BatchSink
-from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.replay import replay
+from gapwise.streaming.stateful import MicroBatch, StatefulJob
 
 # Events that agree in all of these are copies, whatever number the collector gave them.
-COPY_FIELDS = ("uid", "uuid", "system_type", "ip", "log_name", "ts")
+_CONTENT = "ts bigint, uid string, uuid string, system_type string, ip string, log_name string"
 
-# How far a source may deviate from the order of arrival between micro-batches.
-DELIVERY_SLACK_MS = 10 * MINUTE_MS
 
+class Deduplication(StatefulJob):
+    """Appends each usable event to ``kept``, unless a copy arrived less than ``memory_ms`` before.
 
-def without_copies(events: DataFrame, memory_ms: int = STATE_LIFETIME_MS) -> DataFrame:
-    """A stream, for update mode, of the events with no copy in the ``memory_ms`` before them.
-
-    Dropped copies renew the memory too, which ``dropDuplicatesWithinWatermark`` cannot express.
-    So time is cut into periods as long as the memory. Only an event's first copy in a period can
-    be new, and it is unless the last copy of the period before is too close. A window over two
-    periods sees both. Being an aggregation, it shrinks a flood of copies before the shuffle, and
-    the watermark frees its state.
+    Dropped copies renew the memory too, and its length does not depend on where micro-batches
+    end. ``dropDuplicatesWithinWatermark`` offers neither.
     """
-    arrived_at, arrived_us = F.col("arrived_at"), F.unix_micros("arrived_at")
-    periods = F.window(arrived_at, f"{2 * memory_ms} milliseconds", f"{memory_ms} milliseconds")
-    in_later_period = F.unix_millis(arrived_at) >= F.unix_millis("periods.start") + memory_ms
-    arrival = F.struct(arrived_us.alias("us"), "event_id")
-    copies = (
-        events.withWatermark("arrived_at", f"{DELIVERY_SLACK_MS} milliseconds")
-        .withColumns({"periods": periods, "batch_at": F.current_timestamp()})
-        .groupBy("periods", *COPY_FIELDS)
-        .agg(
-            F.min(F.when(in_later_period, arrival)).alias("first"),
-            F.max(F.when(~in_later_period, arrived_us)).alias("last_before_us"),
-            F.min(F.when(in_later_period, F.col("batch_at"))).alias("first_batch_at"),
-            F.max("batch_at").alias("batch_at"),
-        )
-    )
-    # Further copies make Spark emit the group again; it counts in the batch of its first only.
-    is_news = F.col("first_batch_at") == F.col("batch_at")
-    quiet_us = F.col("first.us") - F.col("last_before_us")
-    return copies.where(is_news & (quiet_us.isNull() | (quiet_us >= memory_ms * 1_000))).select(
-        "first.event_id", F.timestamp_micros("first.us").alias("arrived_at"), *COPY_FIELDS
-    )
 
-
-class Deduplication:
-    """Appends each usable event to ``kept`` as soon as it arrives, unless it is a recent copy."""
+    state_key = tuple(columns_of(_CONTENT))
 
     def __init__(
         self, spark: SparkSession, output: str, memory_ms: int = STATE_LIFETIME_MS
     ) -> None:
-        self._memory_ms = memory_ms
+        super().__init__(spark, seen=f"{_CONTENT}, arrived_at timestamp")
+        self._memory_us = memory_ms * 1_000
         self.kept = BatchSink(spark, output, APP_EVENTS)
 
-    def start(self, events: DataFrame, checkpointing: Checkpointing) -> StreamingQuery:
-        """Start the job, or resume it if the checkpoint has been used before."""
-        fresh = without_copies(usable(events), self._memory_ms)
-        return checkpointing.for_each_batch(fresh, self.kept.append)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable(stream).select(*columns_of(APP_EVENTS))
+
+    def marks(self) -> dict[str, Column]:
+        return {"now_us": F.unix_micros("arrived_at")}
+
+    def process(self, batch: MicroBatch) -> None:
+        arrived_us, before_us = F.unix_micros("arrived_at"), F.col("before_us")
+        state = batch.state_of("seen", batch.rows.select("ts", "uid"))
+        # Remembered copies have no event id, which puts them first and keeps them out of the sink.
+        copies = batch.rows.unionByName(state.rows, allowMissingColumns=True)
+        fresh = (
+            Timeline.of(copies, self.state_key, BY_ARRIVAL.order, batch.rows, batch.size)
+            .scan(before_us=max_before(arrived_us))
+            .rows.where(before_us.isNull() | (arrived_us - before_us >= self._memory_us))
+            .where(F.col("event_id").isNotNull())
+        )
+        self.kept.append(fresh.drop("before_us"), batch.id)
+
+        recent = copies.where(batch.marks["now_us"] - arrived_us < self._memory_us)
+        state.update(recent.groupBy(*self.state_key).agg(F.max("arrived_at").alias("arrived_at")))
 
 
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``app_events`` without the copies that followed another within three hours."""
     job = Deduplication(spark, work_folder(spark, "deduplicated"))
     replay(app_events(spark, data_dir), "arrived_at", job.start)
-    arrived_ms = F.unix_millis("arrived_at").alias("arrived_ms")
-    return job.kept.read().select("event_id", arrived_ms, *COPY_FIELDS)
+    in_ms = job.kept.read().withColumn("arrived_at", F.unix_millis("arrived_at"))
+    return in_ms.withColumnRenamed("arrived_at", "arrived_ms")

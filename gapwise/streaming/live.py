@@ -107,7 +107,7 @@ class TopicSessions(StatefulJob):
         timed = with_high_water(
             readable, event_time_ms(), _BY_TOPIC_ARRIVAL.order, batch.marks_before["high_water_ms"]
         )
-        state = batch.state_of("sessions", usable(readable))
+        state = batch.state_of("sessions", usable(readable).select("uid"))
         sessions = sessionize(
             usable(timed),
             _BY_TOPIC_ARRIVAL,
@@ -146,7 +146,7 @@ class EventSessions(StatefulJob):
         return {"now_us": F.unix_micros("arrived_at")}
 
     def process(self, batch: MicroBatch) -> None:
-        state = batch.state_of("sessions", batch.rows)
+        state = batch.state_of("sessions", batch.rows.select("uid"))
         sessions = sessionize(
             batch.rows.withColumn("seen_at", F.col("arrived_at")),
             BY_ARRIVAL,

@@ -72,7 +72,7 @@ class OrderedSessions(StatefulJob):
         batch.tables["waiting"].replace(waiting.where(ts > watermark), batch.id)
 
         released = waiting.where(ts <= watermark)
-        state = batch.state_of("sessions", released)
+        state = batch.state_of("sessions", released.select("uid"))
         sessions = sessionize(released, rule=self._rule, saved=state.rows).keeping("event_id", "ts")
         batch.cache(sessions.frame)
         self._emit(sessions, batch.id)

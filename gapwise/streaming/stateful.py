@@ -28,20 +28,24 @@ from gapwise.streaming.checkpointing import Checkpointing
 
 
 @dataclass(frozen=True)
-class AccountState:
-    """The rows that a state table holds for the accounts at hand, and perhaps for all others."""
+class StateAtHand:
+    """The rows that a state table holds for a micro-batch's keys, and perhaps for all others."""
 
     rows: DataFrame
     _table: UpsertTable
     _batch_id: int
     _is_whole: bool
 
-    def update(self, rows: DataFrame, forget: Column) -> None:
-        """Store one row for each new account and each account in :attr:`rows`, or forget it."""
+    def update(self, rows: DataFrame, forget: Column | bool = False) -> None:
+        """Store ``rows``, one per key, but delete the keys for which ``forget`` holds.
+
+        A key of :attr:`rows` that is left out is deleted too, by the next snapshot at the latest.
+        """
+        marked = rows.withColumn(DELETED, F.lit(forget))
         if self._is_whole:
-            self._table.replace(rows.where(~forget), self._batch_id)
+            self._table.replace(marked.where(~F.col(DELETED)), self._batch_id)
         else:
-            self._table.merge(rows.withColumn(DELETED, forget), self._batch_id)
+            self._table.merge(marked, self._batch_id)
 
 
 @dataclass(frozen=True)
@@ -63,21 +67,23 @@ class MicroBatch:
     marks: Mapping[str, Column]
     cache: Callable[[DataFrame], DataFrame]
 
-    def state_of(self, name: str, accounts: DataFrame) -> AccountState:
-        """The state of every ``uid`` in ``accounts``, which must then be updated.
+    def state_of(self, name: str, keys: DataFrame) -> StateAtHand:
+        """The rows of a state table that match ``keys``. They must then be updated.
 
-        A small batch sorts and writes only its own accounts. When a snapshot is due, or the batch
+        A small batch sorts and writes only its own keys. When a snapshot is due, or the batch
         is larger than the state anyway, it gets all of them, which is when idle ones are freed.
         """
         table = self.tables[name]
         is_whole = table.is_snapshot_due(self.id) or self.size >= table.stored_rows(self.id).count()
-        rows = table.read(self.id, None if is_whole else accounts.select("uid").distinct())
-        return AccountState(rows, table, self.id, is_whole)
+        rows = table.read(self.id, None if is_whole else keys.distinct())
+        return StateAtHand(rows, table, self.id, is_whole)
 
 
 class StatefulJob(ABC):
     """A streaming job whose state is a few marks and some tables, given by name and schema."""
 
+    state_key: tuple[str, ...] = ("uid",)
+
     def __init__(self, spark: SparkSession, **state_schemas: str) -> None:
         self._spark, self._state_schemas = spark, state_schemas
 
@@ -95,8 +101,9 @@ class StatefulJob(ABC):
 
     def state_tables(self, checkpointing: Checkpointing) -> dict[str, UpsertTable]:
         """The state in a checkpoint, which can be queried like any other table."""
+        folder = f"{checkpointing.folder}/tables"
         return {
-            name: UpsertTable(self._spark, f"{checkpointing.folder}/tables/{name}", schema, ["uid"])
+            name: UpsertTable(self._spark, f"{folder}/{name}", schema, self.state_key)
             for name, schema in self._state_schemas.items()
         }
 

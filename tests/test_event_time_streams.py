@@ -94,9 +94,13 @@ def test_copies_are_dropped_for_three_hours_after_the_latest_one(spark, feed):
 
     feed.lose_commit(0)
     feed.run(job, [copy(4, 2 * HOUR), copy(5, 5 * HOUR - 1), copy(6, 8 * HOUR - 1)])
-    query = feed.run(job, [copy(7, 8 * HOUR)])
+    feed.run(job, [copy(7, 8 * HOUR)])
     assert values(job.kept.read(), "event_id") == [1, 3, 6]
+    assert values(job.state_tables(feed.once)["seen"].read(), "ip") == ["192.0.2.1"]
 
-    state = query.lastProgress.stateOperators[0]
-    assert state.numRowsRemoved > 0
-    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+def test_a_flood_of_copies_leaves_one(spark, feed, sliced):
+    resent = [event(number, T0, uuid=None, arrived_ms=T0 + number * HOUR) for number in range(300)]
+    job = Deduplication(spark, feed.output)
+    feed.run(job, [*resent, *[resent[0]] * 300])
+    assert values(job.kept.read(), "event_id") == [0]

@@ -8,6 +8,7 @@ from gapwise.storage import upserts
 from gapwise.storage.outputs import BatchSink
 from gapwise.streaming import expected_sql
 from gapwise.streaming.closed import ClosedSessions
+from gapwise.streaming.dedup import Deduplication
 from gapwise.streaming.live import PUBLISHED_RECORDS, EventSessions, TopicSessions
 from gapwise.streaming.ordered import OrderedSessions
 from tests import made_up
@@ -67,6 +68,14 @@ def test_closed_sessions(spark, feed, tables):
     assert_took_both_ways(job.state_tables(feed.once)["pending"])
 
 
+def test_deduplication(spark, feed, tables):
+    job = Deduplication(spark, feed.output)
+    feed.run_live(job, in_parts(EVENTS, *CUTS))
+    kept = job.kept.read().select("event_id")
+    assert_matches_sql(kept, f"SELECT event_id FROM ({expected_sql.EVENT_DEDUP_STREAM})", tables)
+    assert_took_both_ways(job.state_tables(feed.once)["seen"])
+
+
 def test_sessions_close_on_time_without_events_of_their_own(spark, feed):
     job = ClosedSessions(spark, feed.output)
     feed.run_live(job, [CROWD, [event(1, T0 + 2 * DAY)]])

@@ -110,7 +110,10 @@ def test_an_hour_of_quality_counts_is_updated_in_place(spark, tmp_path):
     job = QualityMonitor(spark, feed.output)
     feed.run(job, [record(0, event(0, T0, "PLAY")), record(1, event(1, T0, ip=None))])
     assert values(job.hours.read()) == [(T0, 2, 0, 1, 0, 1, 1)]
-    feed.run(job, [record(2, event(2, T0 + HOUR - 1, uid=None))])
+    query = feed.run(job, [record(2, event(2, T0 + HOUR - 1, uid=None))])
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    feed.lose_commit(1)
+    feed.run(job)
     assert values(job.hours.read()) == [(T0, 3, 0, 1, 1, 1, 1)]
 
 

@@ -31,8 +31,12 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Otherwise a small cached result keeps every shuffle partition, and each becomes a file.
-_COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Caches are read a few times and dropped, which does not repay compressing them. Unless they may
+# be coalesced, a small one keeps every shuffle partition, and each of those becomes a file.
+_SHORT_LIVED_CACHES = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def build_session(
@@ -85,7 +89,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are computed from them."""
-    with default_settings(rows.sparkSession, _COALESCED_CACHES):
+    with default_settings(rows.sparkSession, _SHORT_LIVED_CACHES):
         rows.persist()
     try:
         yield rows

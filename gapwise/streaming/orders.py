@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,10 +103,9 @@ def order_source_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "order_feed")
     earliest_ms = F.zeroifnull(F.unix_millis(F.min("order_time")))
     generator = OrderGenerator(*feed.agg(F.count("*"), earliest_ms).collect()[0])
-    orders = generator.stream(spark, per_batch=math.ceil(generator.count / 2))
     table = OrderTable(spark, work_folder(spark, "generated-orders"))
-    unpaced = Checkpointing(work_folder(spark, "checkpoint"), interval_ms=0)
-    generator.await_last_order(table.start(orders, unpaced))
+    until_done = Checkpointing(work_folder(spark, "checkpoint"), interval_ms=None)
+    table.start(generator.stream(spark, per_batch=generator.count), until_done).awaitTermination()
     return _with_time_in_ms(table.read())
 
 

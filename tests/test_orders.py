@@ -24,8 +24,9 @@ def test_generated_orders_stand_in_for_the_feed(spark, sample_tables):
 
 def test_the_generator_ends_and_a_restart_adds_nothing(spark, tmp_path):
     generator, table = OrderGenerator(count=12), OrderTable(spark, str(tmp_path / "orders"))
+    each_second = Checkpointing(str(tmp_path / "checkpoint"), 1_000)
     for _ in range(2):
-        query = table.start(generator.stream(spark), Checkpointing(str(tmp_path / "checkpoint"), 0))
+        query = table.start(generator.stream(spark), each_second)
         generator.await_last_order(query)
         assert not query.isActive
         assert values(table.read(), "order_id") == list(range(1, 13))

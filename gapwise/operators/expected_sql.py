@@ -75,15 +75,18 @@ def object_fields(table: str, text: str) -> str:
 
 
 def with_clocks(source: str, order: str) -> str:
-    """A query for the usable rows of a stream with what ``OUTLIVED`` and ``TIMER_FIRED`` need."""
+    """A query for the usable rows of a stream with what ``OUTLIVED`` and ``TIMER_FIRED`` need.
+
+    Copies get different clocks, so the rows have to be walked in the order of their ``place``.
+    """
     return f"""
         SELECT *, lag(arrived_at) OVER account AS arrived_before,
             lag(greatest(high_now, ts)) OVER account AS high_then
         FROM (
-            SELECT *, max({EVENT_TIME}) OVER (ORDER BY {order} {EARLIER_ROWS}) AS high_now
-            FROM ({source}))
+            SELECT *, max({EVENT_TIME}) OVER (ORDER BY place {EARLIER_ROWS}) AS high_now
+            FROM (SELECT *, row_number() OVER (ORDER BY {order}) AS place FROM ({source})))
         WHERE {USABLE}
-        WINDOW account AS (PARTITION BY uid ORDER BY {order})"""
+        WINDOW account AS (PARTITION BY uid ORDER BY place)"""
 
 
 def walked(

@@ -166,7 +166,7 @@ WATERMARK_CULPRITS = f"""
 
 _LIVE_EVENTS = walked(
     with_clocks("FROM app_events", BY_ARRIVAL),
-    order=BY_ARRIVAL,
+    order="place",
     also_ends=f"{TIMER_FIRED} {OUTLIVED}",
 )
 SESSION_ENRICH_ARRIVAL = f"""
@@ -182,7 +182,8 @@ SESSION_START_CAUSES = f"""
 SESSION_LATE_CORRECTIONS = f"""
     SELECT DISTINCT event_id, uid, ts, live.session_id AS live_session_id,
         replayed.session_id AS replay_session_id
-    FROM ({walked(order=BY_ARRIVAL)}) live JOIN ({_EVENTS}) replayed USING (event_id, uid, ts)
+    FROM (SELECT DISTINCT event_id, session_id FROM ({walked(order=BY_ARRIVAL)})) live
+    JOIN ({_EVENTS}) replayed USING (event_id)
     WHERE live.session_id <> replayed.session_id"""
 
 # Sessions

@@ -20,7 +20,7 @@ from gapwise.operators.expected_sql import (
 _BY_TOPIC_ARRIVAL = "arrived_at, topic_partition, topic_offset"
 _LIVE_RECORDS = walked(
     with_clocks(READABLE_RECORDS, _BY_TOPIC_ARRIVAL),
-    order=_BY_TOPIC_ARRIVAL,
+    order="place",
     also_ends=f"{TIMER_FIRED} {OUTLIVED}",
 )
 TOPIC_SESSION_STREAM = f"""
@@ -28,7 +28,7 @@ TOPIC_SESSION_STREAM = f"""
 
 SESSION_STREAM_RESTART = f"""
     SELECT event_id, uid, ts, {SESSION_COLUMNS}
-    FROM ({walked(with_clocks(USABLE_EVENTS, BY_ARRIVAL), order=BY_ARRIVAL, also_ends=OUTLIVED)})"""
+    FROM ({walked(with_clocks(USABLE_EVENTS, BY_ARRIVAL), order="place", also_ends=OUTLIVED)})"""
 
 _ON_TIME = f"{USABLE_EVENTS} QUALIFY max(ts) OVER (ORDER BY {BY_ARRIVAL}) <= ts + 5000"
 SESSION_ORDERED_STREAM = f"""

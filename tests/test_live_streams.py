@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gapwise.functions.records import from_records
+from gapwise.operators.expected_sql import OUTLIVED
 from gapwise.schemas import TOPIC_RECORDS
 from gapwise.storage.outputs import BatchSink
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.expected_sql import TOPIC_SESSION_STREAM
-from gapwise.streaming.live import PUBLISHED_RECORDS, TopicSessions
+from gapwise.streaming.live import PUBLISHED_RECORDS, TopicSessions, broker_session_service
 from tests import made_up
 from tests.compare import assert_matches_sql, values
 from tests.feeding import Feed, in_parts
@@ -95,5 +96,11 @@ def test_the_wall_clock_ages_state_by_when_records_are_processed(spark, topic, p
     assert sequence_numbers(published) == [1, 2, 1]
 
 
+def test_no_state_outlives_a_quick_run_of_the_service(spark, hostile_tables):
+    gaps_and_timers_only = TOPIC_SESSION_STREAM.replace(OUTLIVED, "")
+    result = broker_session_service(spark, hostile_tables)
+    assert_matches_sql(result, gaps_and_timers_only, hostile_tables)
+
+
 def test_jobs_checkpoint_every_thirty_seconds_by_default():
     assert Checkpointing("anywhere").interval_ms == 30_000

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.spark import shuffle_partitions
+from gapwise.storage.folders import cut_lineage
 
 # Session setting: so many rows are fine for one task, however small the other tasks are.
 TASK_ROWS_SETTING = "spark.gapwise.taskRows"
@@ -19,6 +20,12 @@ DEFAULT_TASK_ROWS = 50_000
 MAX_HOT_KEYS = 4_096
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# As a ``row_count``, this says that no key needs splitting, which saves looking for one.
+NO_HOT_KEYS = 0
+
+# The 64-bit words of a bitmap of keys. With their numbers they fill MAX_BROADCAST_BYTES.
+_BITMAP_WORDS = MAX_BROADCAST_BYTES // 16
+
 SAMPLE_SEED = 7
 _SAMPLES_PER_TASK = 100
 
@@ -66,6 +73,44 @@ def hot_keys_in(sample: DataFrame, key: Sequence[str]) -> HotKeys | None:
     return HotKeys(key_hash.isin(*hot), sum(hot.values()), per_task) if hot else None
 
 
+def hot_keys_apart(
+    rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame, int | None], DataFrame]
+) -> DataFrame:
+    """Apply ``compute``, which must treat each key on its own, with three reads of ``rows`` at most.
+
+    Splitting a hot key takes a pass over its rows for every scan. So these rows, which should be
+    narrow, are stored once and computed apart. All others get the plain plan: with them
+    ``compute`` is handed ``NO_HOT_KEYS`` as their ``row_count``, and with the hot ones None.
+    """
+    hot = hot_keys_in(thin_sample(rows, key), key)
+    if hot is None:
+        return compute(rows, NO_HOT_KEYS)
+    stored = cut_lineage(rows.where(hot.condition))
+    return compute(rows.where(~hot.condition), NO_HOT_KEYS).unionByName(compute(stored, None))
+
+
+def split_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``keys``, and those that cannot, without shuffling either.
+
+    The keys are broadcast as a bitmap of their hashes, which has a fixed greatest size. The fuller
+    it is, the more rows get into the first part for nothing.
+    """
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(bitmap, is_set, "semi"), table.join(bitmap, is_set, "anti")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is measured to fit.
+
+    A larger one is shuffled. Give a stored table, so that Spark can split that join's hot keys.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the measured size of ``table`` is within ``MAX_BROADCAST_BYTES``."""
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
@@ -76,12 +121,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with one row per ``key``, however skewed ``rows`` are.
 
     A table that is measured to be small is broadcast. Otherwise only its entries for the hot
-    keys are, at most ``MAX_HOT_KEYS``, and all other rows meet theirs in a shuffle.
+    keys are, if they fit, and all other rows meet theirs in a shuffle.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     hot = hot_keys_in(thin_sample(rows, [key]), [key])
     if hot is None:
         return rows.join(table, key, "left")
-    in_place = rows.where(hot.condition).join(F.broadcast(table.where(hot.condition)), key, "left")
+    entries = broadcast_if_small(table.where(hot.condition))
+    in_place = rows.where(hot.condition).join(entries, key, "left")
     return rows.where(~hot.condition).join(table, key, "left").unionByName(in_place)

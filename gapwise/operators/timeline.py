@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwise.functions.stages import with_stages
-from gapwise.operators.skew import task_rows
+from gapwise.operators.skew import broadcast_if_small, task_rows
 from gapwise.operators.slicing import SLICE, choose_slices
 from gapwise.storage.folders import cut_lineage
 
@@ -127,13 +127,13 @@ class Timeline:
         """Sample the rows, which runs a small job, and slice the keys that are hot.
 
         Args:
-            key: empty for one order over all rows, which is always sliced.
+            key: empty for one order over all rows, which is sliced unless they are few.
             sample_from: a cheaper DataFrame with the same key and order values, for when
                 ``rows`` are costly to compute.
-            row_count: the number of rows or an upper bound, if known. It can save the job.
+            row_count: a bound on the rows of any one key, if known. It can save the job.
         """
         key, order = tuple(key), tuple(order)
-        if key and row_count is not None and row_count <= task_rows(rows):
+        if row_count is not None and row_count <= task_rows(rows):
             return cls(rows, key, order)
         slicing = choose_slices(rows if sample_from is None else sample_from, key, order)
         if slicing and slicing.blocked_by_copies:
@@ -192,7 +192,7 @@ class Timeline:
         inherited = F.col("_inherited")
         same_slice = F.struct(SLICE, *self.key) == F.col("_heir")
         frame = (
-            alone.frame.join(F.broadcast(self._inheritance(scans)), same_slice, "left")
+            alone.frame.join(broadcast_if_small(self._inheritance(scans)), same_slice, "left")
             .withColumns({name: s.merge(F.col(name), inherited[name]) for name, s in scans.items()})
             .drop("_heir", "_inherited")
         )

@@ -23,14 +23,20 @@ def watermark_ms(high_water: Column) -> Column:
 
 
 def with_high_water(
-    rows: DataFrame, time_ms: Column, order: Sequence[str], so_far: Column | None = None
+    rows: DataFrame,
+    time_ms: Column,
+    order: Sequence[str],
+    so_far: Column | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the greatest event time of the whole stream before and after each row, and its verdict.
 
     The columns are ``high_water_before_ms`` (null for the very first row), ``high_water_ms`` and
-    ``is_late``. ``so_far`` is the greatest event time of earlier batches.
+    ``is_late``. ``so_far`` is the greatest event time of earlier batches, and ``row_count`` a
+    bound on the number of rows, which saves a small batch the work of being sliced.
     """
-    timeline = Timeline.of(rows, (), order).scan(high_water_before_ms=max_before(time_ms))
+    in_order = Timeline.of(rows, (), order, row_count=row_count)
+    timeline = in_order.scan(high_water_before_ms=max_before(time_ms))
     before = F.greatest("high_water_before_ms", F.lit(so_far).cast("bigint"))
     return timeline.with_columns(
         high_water_before_ms=before,

@@ -90,6 +90,12 @@ class LogLayout:
     kind: str = "log_name"
     id_base: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """All the columns that play a part."""
+        names = (*self.key, *self.order, self.time, self.kind, self.id_base)
+        return list(dict.fromkeys(filter(None, names)))
+
 
 DEFAULT_RULE = SessionRule()
 BY_EVENT_TIME = LogLayout()

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,21 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(rows, (folder / "rows").path)
 
 
+@contextmanager
+def loop_table(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stores each pass of a loop as a :func:`scratch_table`, in place of the last.
+
+    A checkpoint would keep Spark's size estimate, which each pass that joins raises to a power.
+    """
+    with ExitStack() as current:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(scratch_table(rows, purpose))
+
+        yield store
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import Protocol
@@ -65,6 +66,13 @@ class VersionedOutput:
         """Every finished version, oldest first."""
         return [self._versions[number] for number in self._versions.numbers()]
 
+    def current(self) -> Folder:
+        """The version that counts."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"no finished run has written to {self._versions.root.path}")
+        return versions[-1]
+
     def replace(self) -> AbstractContextManager[Folder]:
         """A folder to fill, which becomes the current version when the block ends."""
         return self._versions.create(max(self._versions.numbers(), default=0) + 1)
@@ -77,10 +85,8 @@ class VersionedOutput:
 
     def read(self, table: str, schema: str, form: str = "parquet") -> DataFrame:
         """One table of the current version."""
-        root, versions = self._versions.root, self.versions()
-        if not versions:
-            raise FileNotFoundError(f"no finished run has written to {root.path}")
-        return read_folders(root.spark, schema, [versions[-1] / table], form)
+        current = self.current()
+        return read_folders(current.spark, schema, [current / table], form)
 
 
 class Sink(Protocol):
@@ -124,3 +130,38 @@ class BatchSink:
     def discard_before(self, batch_id: int) -> None:
         """Delete the earlier micro-batches that this very object appended."""
         self._batches.discard_before(batch_id)
+
+
+class CurrentTable:
+    """A table that each micro-batch writes anew, and that holds nothing but what is current.
+
+    The version before the latest stays, because a batch that is repeated starts from it again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.versions = BatchSink(spark, path, schema)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a micro-batch."""
+        written = [n for n in self.versions.batch_ids() if before is None or n < before]
+        return self.versions.read(written[-1:])
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the table, unless this micro-batch has done so before."""
+        self.versions.append(rows, batch_id)
+        self.versions.discard_before(batch_id - 1)
+
+
+class ConsoleSink:
+    """Standard output. A micro-batch that is repeated after a crash is printed again."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Print the one column of every row."""
+        print_lines(rows)
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print every row of one text column in full, holding one partition at a time."""
+    for (line,) in lines.toLocalIterator():
+        print(line)
+    sys.stdout.flush()

@@ -7,14 +7,17 @@ a steady beat is required and the other signs only strengthen it.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.functions.times import DAY_MS, HOUR_MS, SECOND_MS, whole_div
 from gapwise.operators.decode import usable
 from gapwise.operators.sessionize import sessionize
+from gapwise.operators.skew import hot_keys_apart
 from gapwise.operators.timeline import latest_before, previous
-from gapwise.rule import DEFAULT_RULE, SessionRule
+from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, SessionRule
 from gapwise.sources.tables import app_events
 
 # A pause is on the beat if it is within this share of the pause before it.
@@ -35,10 +38,15 @@ def score_automation(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Dat
     Pauses are measured within sessions. Those under a second are resends and double clicks, and
     are skipped.
     """
+    narrow = usable(events).select(*BY_EVENT_TIME.columns)
+    return hot_keys_apart(narrow, ["uid"], partial(_score_accounts, rule))
+
+
+def _score_accounts(rule: SessionRule, events: DataFrame, row_count: int | None) -> DataFrame:
     ts, pause = F.col("ts"), F.col("pause_ms")
     gap = F.when(~F.col("opens_session"), ts - F.col("ts_before"))
     paced = (
-        sessionize(usable(events), rule=rule)
+        sessionize(events, rule=rule, row_count=row_count)
         .timeline.scan(ts_before=previous(ts))
         .with_columns(pause_ms=F.when(gap >= SECOND_MS, gap))
         .scan(pause_before=latest_before(pause))

@@ -152,7 +152,7 @@ WATERMARK_ALLOWANCE_SWEEP = f"""
     FROM (
         SELECT ts, max({EVENT_TIME}) OVER (ORDER BY {BY_ARRIVAL}) - ts AS behind_ms,
             unnest([0, 5000, 60000, 600000, 3600000, 21600000, 86400000])::BIGINT AS allowance_ms
-        FROM app_events)
+        FROM (SELECT DISTINCT * FROM app_events))
     GROUP BY 1 HAVING events > 0"""
 
 WATERMARK_CULPRITS = f"""

@@ -9,6 +9,7 @@ from gapwise.functions.times import local_date
 from gapwise.operators.decode import usable
 from gapwise.operators.markov import CORE_STATES, expected_rewards
 from gapwise.operators.sessionize import sessionize
+from gapwise.operators.skew import hot_keys_apart
 from gapwise.operators.timeline import (
     Timeline,
     following,
@@ -17,7 +18,7 @@ from gapwise.operators.timeline import (
     sum_before,
     sum_overall,
 )
-from gapwise.rule import CLICK, DEFAULT_RULE, VISIT, SessionRule
+from gapwise.rule import BY_EVENT_TIME, CLICK, DEFAULT_RULE, VISIT, SessionRule
 from gapwise.sources.tables import app_events
 from gapwise.storage.folders import cut_lineage
 
@@ -30,21 +31,25 @@ def stays(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     marker = F.when(checks_in | checks_out, F.struct(checks_in.alias("checks_in"), "ts"))
     inside = F.col("marker.checks_in") & (F.col("marker.ts") >= F.col("session_start_ts"))
     begins = (checks_in & ~inside.eqNullSafe(True)).cast("int")
-    stay_events = (
-        sessionize(usable(events), rule=rule)
-        .timeline.scan(marker=latest_before(marker))
-        .where(checks_in | inside)
-        .within("session_start_ts", "seq_in_session")
-        .scan(stays_before=sum_before(begins))
-        .rows.withColumn("stay_no", F.col("stays_before") + begins)
-    )
     cin_ts, cout_ts = F.min("ts"), F.max(F.when(checks_out, F.col("ts")))
-    return stay_events.groupBy("session_id", "stay_no", "uid").agg(
-        cin_ts.alias("cin_ts"),
-        cout_ts.alias("cout_ts"),
-        (cout_ts - cin_ts).alias("stay_ms"),
-        F.count("*").alias("events"),
-    )
+
+    def of_accounts(rows: DataFrame, row_count: int | None) -> DataFrame:
+        return (
+            sessionize(rows, rule=rule, row_count=row_count)
+            .timeline.scan(marker=latest_before(marker))
+            .where(checks_in | inside)
+            .within("session_start_ts", "seq_in_session")
+            .scan(stays_before=sum_before(begins))
+            .rows.groupBy("session_id", (F.col("stays_before") + begins).alias("stay_no"), "uid")
+            .agg(
+                cin_ts.alias("cin_ts"),
+                cout_ts.alias("cout_ts"),
+                (cout_ts - cin_ts).alias("stay_ms"),
+                F.count("*").alias("events"),
+            )
+        )
+
+    return hot_keys_apart(usable(events).select(*BY_EVENT_TIME.columns), ["uid"], of_accounts)
 
 
 def funnel(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:

@@ -22,7 +22,8 @@ from gapwise.operators.decode import usable
 from gapwise.operators.eviction import Eviction
 from gapwise.operators.quantiles import quantile_rows
 from gapwise.operators.sessionize import sessionize
-from gapwise.operators.timeline import Timeline, max_before
+from gapwise.operators.skew import hot_keys_apart
+from gapwise.operators.timeline import Timeline, max_before, previous
 from gapwise.operators.watermark import watermark_ms, with_high_water
 from gapwise.rule import (
     BY_ARRIVAL,
@@ -76,12 +77,14 @@ def behind_watermark(events: DataFrame) -> DataFrame:
 def compare_allowances(
     events: DataFrame, allowances_ms: Sequence[int] = SWEEP_ALLOWANCES_MS
 ) -> DataFrame:
-    """How many of the events with a time would be late under each tolerance for disorder."""
+    """How many distinct events with a time would be late under each tolerance for disorder."""
     behind_ms = minus(F.col("high_water_before_ms"), F.col("ts"))
     late = F.array(*(F.count_if(behind_ms > allowance) for allowance in allowances_ms))
     by_allowance = F.map_from_arrays(F.lit(list(allowances_ms)).cast("array<bigint>"), "late")
     return (
-        with_high_water(events, event_time_ms(), BY_ARRIVAL.order)
+        Timeline.of(events, (), BY_ARRIVAL.order)
+        .scan(high_water_before_ms=max_before(event_time_ms()), before=previous(F.col("event_id")))
+        .rows.where(~F.col("event_id").eqNullSafe(F.col("before")))
         .agg(F.count("ts").alias("events"), late.alias("late"))
         .select(F.explode(by_allowance).alias("allowance_ms", "late_events"), "events")
         .where(F.col("events") > 0)
@@ -110,13 +113,11 @@ def blame_fast_clocks(events: DataFrame) -> DataFrame:
 def live_sessions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Each usable event with the session that a live job gives it, timers and lifetime included."""
     stream = with_high_water(events, event_time_ms(), BY_ARRIVAL.order)
-    return sessionize(
-        usable(stream).withColumn("seen_at", F.col("arrived_at")),
-        BY_ARRIVAL,
-        rule,
-        eviction=Eviction(),
-        sample_from=usable(events),
-    ).events
+    marks = ("high_water_before_ms", "high_water_ms", "is_late")
+    # Stored, or every pass that a hot key takes would sort the whole stream again.
+    timed = cut_lineage(usable(stream).select(*BY_ARRIVAL.columns, *marks))
+    seen = timed.withColumn("seen_at", F.col("arrived_at"))
+    return sessionize(seen, BY_ARRIVAL, rule, eviction=Eviction()).events
 
 
 def explain_starts(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -137,22 +138,25 @@ def explain_starts(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
 
 def late_corrections(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """The distinct events whose session in arrival order is not the one in event-time order."""
-    used = usable(events)
-    live = sessionize(used, BY_ARRIVAL, rule).events.select(
-        "event_id", "uid", "ts", "log_name", F.col("session_start_ts").alias("live_start_ts")
-    )
-    return (
-        sessionize(live, BY_EVENT_TIME, rule, sample_from=used)
-        .events.where(F.col("live_start_ts") != F.col("session_start_ts"))
-        .select(
-            "event_id",
-            "uid",
-            "ts",
-            session_id(F.col("uid"), F.col("live_start_ts")).alias("live_session_id"),
-            F.col("session_id").alias("replay_session_id"),
+
+    def of_accounts(used: DataFrame, row_count: int | None) -> DataFrame:
+        live = sessionize(used, BY_ARRIVAL, rule, row_count=row_count).events.select(
+            *BY_EVENT_TIME.columns, F.col("session_start_ts").alias("live_start_ts")
         )
-        .distinct()
-    )
+        return (
+            sessionize(live, BY_EVENT_TIME, rule, sample_from=used, row_count=row_count)
+            .events.where(F.col("live_start_ts") != F.col("session_start_ts"))
+            .select(
+                "event_id",
+                "uid",
+                "ts",
+                session_id(F.col("uid"), F.col("live_start_ts")).alias("live_session_id"),
+                F.col("session_id").alias("replay_session_id"),
+            )
+            .distinct()
+        )
+
+    return hot_keys_apart(usable(events).select(*BY_ARRIVAL.columns), ["uid"], of_accounts)
 
 
 def delay_quantiles(events: DataFrame) -> DataFrame:

@@ -7,9 +7,13 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
+from gapwise.models.automation import score_automation
 from gapwise.operators import skew, timeline
 from gapwise.operators.slicing import SLICE
 from gapwise.operators.timeline import Timeline, mark_lower_median
+from gapwise.plans.journeys import stays
+from gapwise.plans.lateness import explain_starts, late_corrections
+from gapwise.sources.tables import app_events
 from tests.compare import plan_of, values
 from tests.made_up import frame
 
@@ -86,3 +90,16 @@ def test_lookup_keeps_every_row(spark, rows, sliced, monkeypatch, capsys, broadc
     joined = skew.lookup(frame(spark, many, SCHEMA), table, "key")
     assert values(joined, "place", "name") == sorted((p, names.get(key)) for key, p, _ in many)
     assert ("Union" in plan_of(joined, capsys)[0]) == (broadcast_bytes == 0)
+
+
+@pytest.mark.parametrize("report", [stays, score_automation, explain_starts, late_corrections])
+def test_chained_scans_read_their_input_three_times_at_most(spark, hostile_tables, sliced, report):
+    events, rows_read = app_events(spark, hostile_tables), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert report(events.mapInArrow(counting, events.schema)).collect()
+    assert rows_read.value == 3 * events.count()

@@ -16,7 +16,7 @@ from gapwise.operators.sessionize import sessionize
 from gapwise.operators.timeline import following, latest_before, previous, sum_before
 from gapwise.rule import DEFAULT_RULE, LISTED_TYPES, SessionRule
 from gapwise.sources.tables import app_events
-from gapwise.storage.folders import cut_lineage, materialize
+from gapwise.storage.folders import cut_lineage, scratch_table
 
 FIRST_SCORED_DATE = date(2025, 3, 13)
 
@@ -109,11 +109,12 @@ def score_continuation(
     Training leaves out events whose expiry reaches ``from_ms``, because their outcome depends on
     the events that are being scored.
     """
-    described = materialize(describe_events(events, rule), "continuation-features")
-    model = train(described.where(F.col("session_expire_at") < from_ms))
-    return described.where(F.col("ts") >= from_ms).select(
-        "session_id", "seq_in_session", "event_id", model.probability().alias("p_continue")
-    )
+    with scratch_table(describe_events(events, rule), "continuation-features") as described:
+        model = train(described.where(F.col("session_expire_at") < from_ms))
+        scores = described.where(F.col("ts") >= from_ms).select(
+            "session_id", "seq_in_session", "event_id", model.probability().alias("p_continue")
+        )
+        return cut_lineage(scores)
 
 
 def session_continuation_model(spark: SparkSession, data_dir: str) -> DataFrame:

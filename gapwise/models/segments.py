@@ -11,7 +11,7 @@ from gapwise.operators.bursts import SessionRollup, count_of
 from gapwise.operators.decode import usable
 from gapwise.rule import CLICK, DEFAULT_RULE, SessionRule
 from gapwise.sources.tables import app_events
-from gapwise.storage.folders import materialize
+from gapwise.storage.folders import cut_lineage, scratch_table
 
 FEATURES = ("log_events", "log_seconds", "click_share", "checked_in")
 
@@ -42,7 +42,11 @@ def segment_sessions(
     events: DataFrame, segments: int = 5, rule: SessionRule = DEFAULT_RULE
 ) -> DataFrame:
     """Each session with its ``segment``, numbered from 0 by rising session size."""
-    sessions = materialize(session_features(events, rule), "session-features")
+    with scratch_table(session_features(events, rule), "session-features") as sessions:
+        return cut_lineage(_with_segments(sessions, segments))
+
+
+def _with_segments(sessions: DataFrame, segments: int) -> DataFrame:
     point = _standardized(sessions)
     cells = (
         sessions.groupBy(F.array(*map(_cell, point)).alias("cell"))

@@ -15,7 +15,7 @@ from gapwise.operators.skew import lookup
 from gapwise.operators.timeline import Timeline, sum_overall
 from gapwise.rule import DEFAULT_RULE, LogLayout, SessionRule
 from gapwise.sources.tables import app_events
-from gapwise.storage.folders import cut_lineage, materialize
+from gapwise.storage.folders import cut_lineage, scratch_table
 
 
 @dataclass(frozen=True)
@@ -106,12 +106,13 @@ def person_sessions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Data
         present("uid").isNull().alias("anonymous"),
         present("uuid").alias("device"),
     )
-    return (
-        SessionRollup(layout, rule, anonymous_events=count_of(F.col("anonymous")))
-        .sessions_with_members(materialize(personal, "person-events"), "device")
-        .groupBy("person_id", "start_ts", "last_ts", "events", "anonymous_events")
-        .agg(F.count_distinct("device").alias("devices"))
-    )
+    rollup = SessionRollup(layout, rule, anonymous_events=count_of(F.col("anonymous")))
+    with scratch_table(personal, "person-events") as stored:
+        return cut_lineage(
+            rollup.sessions_with_members(stored, "device")
+            .groupBy("person_id", "start_ts", "last_ts", "events", "anonymous_events")
+            .agg(F.count_distinct("device").alias("devices"))
+        )
 
 
 def id_collisions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:

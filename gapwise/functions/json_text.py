@@ -18,6 +18,7 @@ NUMBER_TAG = "n"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NEXT_STRING = rf'\G([^"]*+")({_STRING_BODY}")'
+_NUMBER = r"(-?)(\d+)\.?(\d*)[eE](.*)"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)'
 
 
@@ -53,8 +54,10 @@ def json_type(value: Column) -> Column:
 def whole_part(number: Column) -> Column:
     """The text of a JSON number with its fraction cut off; null beyond 64 bits."""
     size = F.abs(number.try_cast("double"))
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in (1, 2, 3, 4))
+    digits = F.rpad(F.concat(whole, fraction), F.length(whole) + exponent.try_cast("int"), "0")
     return (
         F.when(~number.rlike("[eE]"), F.substring_index(number, ".", 1).try_cast("bigint"))
         .when(size < 1, 0)
-        .when(size < 1e19, number.try_cast("decimal(38,18)").try_cast("bigint"))
+        .when(size < 1e19, F.concat(sign, F.lit("0"), digits).try_cast("bigint"))
     )

@@ -25,6 +25,10 @@ READABLE = {
     '{"ts":-0.5}': (0, None),
     '{"ts":1.741e12}': (1_741_000_000_000, None),
     '{"ts":1e-400}': (0, None),
+    '{"ts":1.9999999999999999999999e0}': (1, None),
+    '{"ts":-0.99999999999999999999999e0}': (0, None),
+    '{"ts":-0.0012399999999999999999999E+5}': (-123, None),
+    '{"ts":12345e-2}': (123, None),
     '{"ts":1741000000000.99999999}': (1_741_000_000_000, None),
     '{"ts":9223372036854775807}': (2**63 - 1, None),
     '{"ts":-9223372036854775808}': (-(2**63), None),

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.operators.skew import lookup
 from gapwise.spark import literal_table
-from gapwise.storage.folders import cut_lineage
+from gapwise.storage.folders import cut_lineage, loop_table
 
 CORE_STATES = 1_000
-MAX_SWEEPS = 2_000
 
+# A state is eliminated only if that makes at most so many new steps.
+_MAX_FILL = 64
 _TOLERANCE = 1e-11
+_ROUNDING = 1e-14
 _SWEEPS_BLENDED = 12
 _RIDGE = 1e-15
 
@@ -24,20 +28,106 @@ def expected_rewards(
     """Add ``value`` to ``states``: the solution of ``value = reward + steps * value``.
 
     Nearly all traffic runs between a few states, whose equations are solved directly. Rare
-    states, such as error messages used as event types, can be any number. They stay in Spark,
-    where sweeps over all steps correct the values until they no longer change.
+    states, such as error messages used as event types, can be any number and stay in Spark. Those
+    with few neighbours are eliminated, a third of a chain in each pass. Any that remain are so well
+    connected that sweeps over all steps soon settle their values.
 
     Args:
         states: ``state``, ``visits`` (how busy it is) and ``reward``.
         steps: ``source``, ``target`` and ``share``, the chance of that step.
     """
+    if states.limit(core_states + 1).count() <= core_states:
+        return _solve(states, steps, core_states).select(*states.columns, "value")
+    left, steps, eliminated = states, steps.select("source", "target", "share"), []
+    with loop_table("states") as store_states, loop_table("steps") as store_steps:
+        while left.count() > core_states:
+            exits = cut_lineage(_cheap_states(left, steps, seed=len(eliminated)))
+            if exits.isEmpty():
+                break
+            left, steps = _bypass(exits, left, steps)
+            left, steps = store_states(left), store_steps(steps)
+            eliminated.append(exits)
+        values = cut_lineage(_solve(left, steps, core_states).select("state", "value"))
+        for exits in reversed(eliminated):
+            values = cut_lineage(values.union(_substitute(exits, values)))
+    return states.join(values, "state")
+
+
+def _cheap_states(states: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
+    """States with little fill, no two of them neighbours, solved for their own value.
+
+    Each has the ``reward`` and the steps ``onward`` of a walk that has stopped looping on it.
+    """
+    moves = steps.where(F.col("source") != F.col("target"))
+    ends = moves.select(
+        F.stack(F.lit(2), "source", "target", F.lit(True), "target", "source", F.lit(False)).alias(
+            "state", "neighbour", "leaves"
+        )
+    )
+    outs, ins = (F.greatest(F.count_if(F.col("leaves") == way), F.lit(1)) for way in (True, False))
+    costly = ends.groupBy("state").agg((outs * ins).alias("fill")).where(F.col("fill") > _MAX_FILL)
+    cheap = cut_lineage(states.select("state", "reward").join(costly, "state", "anti"))
+
+    def lot(state: str) -> Column:
+        return F.struct(F.xxhash64(state, F.lit(seed)).alias("draw"), F.col(state).alias("name"))
+
+    rivals = ends.join(cheap.select(F.col("state").alias("neighbour")), "neighbour", "semi")
+    chosen = cheap.join(rivals.where(lot("neighbour") < lot("state")), "state", "anti")
+    loops = F.col("target") == F.col("state")
+    leaving = 1 - F.zeroifnull(F.sum(F.when(loops, F.col("share"))))
+    onward = F.collect_list(F.when(~loops, F.struct("target", "share")))
+    return (
+        chosen.join(steps, F.col("state") == F.col("source"), "left")
+        .groupBy("state", "reward")
+        .agg(leaving.alias("leaving"), onward.alias("onward"))
+        .select(
+            "state",
+            (F.col("reward") / F.col("leaving")).alias("reward"),
+            _scaled(1 / F.col("leaving")).alias("onward"),
+        )
+    )
+
+
+def _scaled(factor: Column) -> Column:
+    return F.transform("onward", lambda step: step.withField("share", step["share"] * factor))
+
+
+def _bypass(exits: DataFrame, states: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The states and steps of an equal walk that skips the states of ``exits``."""
+    others = steps.join(exits.select(F.col("state").alias("source")), "source", "anti")
+    met = cut_lineage(others.join(exits.withColumnRenamed("state", "target"), "target", "left"))
+    gains = met.groupBy(F.col("source").alias("state")).agg(
+        F.sum(F.col("share") * F.col("reward")).alias("gain")
+    )
+    left = states.join(exits, "state", "anti").join(gains, "state", "left")
+    rerouted = F.coalesce(_scaled(F.col("share")), F.array(F.struct("target", "share")))
+    merged = met.select("source", F.inline(rerouted)).groupBy("source", "target")
+    return (
+        left.select("state", "visits", (F.col("reward") + F.zeroifnull("gain")).alias("reward")),
+        merged.agg(F.sum("share").alias("share")),
+    )
+
+
+def _substitute(exits: DataFrame, values: DataFrame) -> DataFrame:
+    """The values of eliminated states, given those of the states that they lead to."""
+    ahead = F.zeroifnull(F.sum(F.col("share") * F.col("value")))
+    return (
+        exits.select("state", "reward", F.inline_outer("onward"))
+        .join(values.withColumnRenamed("state", "target"), "target", "left")
+        .groupBy("state")
+        .agg((F.first("reward") + ahead).alias("value"))
+    )
+
+
+def _solve(states: DataFrame, steps: DataFrame, core_states: int) -> DataFrame:
     busiest = states.orderBy(F.desc("visits"), "state").limit(core_states + 1).collect()
     core = _Core([row.state for row in busiest[:core_states]], steps)
     values = core.with_place(states)
     values = values.withColumn("value", core.solve(values, "reward"))
-    if len(busiest) > core_states:
-        values = _settle(values, steps, core)
-    return values.select(*states.columns, "value")
+    if len(busiest) <= core_states:
+        return values
+    with loop_table("values") as store:
+        return cut_lineage(_settle(values, steps, core, store))
 
 
 class _Core:
@@ -52,7 +142,7 @@ class _Core:
         system = np.eye(len(names))
         for row, column, share in inner.select("row", "column", "share").collect():
             system[row, column] -= share
-        self._inverse = np.linalg.inv(system)
+        self._inverse = _inverted(system)
 
     def with_place(self, states: DataFrame) -> DataFrame:
         """Add each state's ``place`` in the core, which is null for a rare one."""
@@ -65,7 +155,23 @@ class _Core:
         return F.coalesce(F.get(F.lit(solved), F.col("place")), F.col(amount))
 
 
-def _settle(values: DataFrame, steps: DataFrame, core: _Core) -> DataFrame:
+def _inverted(system: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination, which needs no pivoting for a walk that ends.
+
+    The threaded LU of some OpenBLAS releases hangs in a process that has forked, as PySpark's has.
+    """
+    size = len(system)
+    both = np.hstack([system, np.eye(size)])
+    for pivot in range(size):
+        both[pivot] /= both[pivot, pivot]
+        others = np.setdiff1d(np.flatnonzero(both[:, pivot]), pivot)
+        both[others] -= np.outer(both[others, pivot], both[pivot])
+    return both[:, size:]
+
+
+def _settle(
+    values: DataFrame, steps: DataFrame, core: _Core, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Correct the values by their residuals until nothing is left to correct.
 
     Each sweep starts from the blend of the last few results whose changes cancel best (Anderson
@@ -75,8 +181,9 @@ def _settle(values: DataFrame, steps: DataFrame, core: _Core) -> DataFrame:
     no_history, products = F.array().cast("array<double>"), np.zeros((0, 0))
     values = values.withColumns({"changes": no_history, "results": no_history})
     changes, results = F.col("changes"), F.col("results")
-    for _ in range(MAX_SWEEPS):
-        checked = cut_lineage(_with_residual(values, steps))
+    scale = F.greatest(F.abs("value"), F.lit(1.0))
+    while True:
+        checked = store(_with_residual(values, steps))
         change = core.solve(checked, "residual")
         kept = min(len(products) + 1, _SWEEPS_BLENDED)
         swept = checked.withColumns(
@@ -84,19 +191,19 @@ def _settle(values: DataFrame, steps: DataFrame, core: _Core) -> DataFrame:
                 "changes": F.slice(F.array_prepend(changes, change), 1, kept),
                 "results": F.slice(F.array_prepend(results, F.col("value") + change), 1, kept),
             }
-        ).drop("residual")
-        error, *newest = swept.agg(
-            F.max(F.abs(changes[0]) / F.greatest(F.abs("value"), F.lit(1.0))),
+        )
+        error, residual, *newest = swept.agg(
+            F.max(F.abs(changes[0]) / scale),
+            F.max(F.abs("residual") / scale),
             *(F.sum(F.col("visits") * changes[0] * changes[age]) for age in range(kept)),
         ).collect()[0]
-        if error <= _TOLERANCE:
+        if error <= _TOLERANCE or residual <= _ROUNDING:
             return swept.withColumn("value", results[0])
 
         products = np.pad(products, (1, 0))[:kept, :kept]
         products[0] = products[:, 0] = newest
         blend = sum(weight * results[age] for age, weight in enumerate(_cancelling(products)))
         values = swept.withColumn("value", blend)
-    raise RuntimeError(f"the walk's values have not settled after {MAX_SWEEPS} sweeps")
 
 
 def _with_residual(values: DataFrame, steps: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """The most common routes through a session.
 
 A shared account's session may never end, and its route may be longer than a task can hold. So
-routes are first written in pieces. Oversized ones are put together only if enough of them have
-the same length to make the list, since routes of different lengths cannot be equal.
+routes are first written in pieces. Oversized ones are cut into blocks of a fixed size, counted by
+the digests of their blocks and ranked block by block. Only those that make the list are put
+together.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +20,13 @@ from gapwise.operators.skew import lookup
 from gapwise.operators.timeline import previous
 from gapwise.rule import DEFAULT_RULE, SessionRule
 from gapwise.sources.tables import app_events
-from gapwise.storage.folders import cut_lineage, materialize
+from gapwise.storage.folders import cut_lineage, scratch_table
 
 SEPARATOR = ">"
 PIECE_EVENTS = 4_096
-OVERSIZED_BYTES = 2**20
+OVERSIZED_BYTES = 2**16
+
+_FIGURES = ("sessions", "users", "events")
 
 
 def top_paths(
@@ -36,22 +41,80 @@ def top_paths(
 
     The result is exact for any ``piece_events`` and ``oversized_bytes``.
     """
-    pieces = materialize(_pieces(events, rule, piece_events), "path-pieces")
-    oversized = cut_lineage(
-        pieces.groupBy("session_id")
-        .agg(F.sum(F.octet_length("text")).alias("bytes"))
-        .where(F.col("bytes") > oversized_bytes)
-        .select("session_id", F.count("*").over(Window.partitionBy("bytes")).alias("same_length"))
+    with scratch_table(_pieces(events, rule, piece_events), "path-pieces") as pieces:
+        oversized = cut_lineage(
+            pieces.groupBy("session_id")
+            .agg(F.sum(F.octet_length("text")).alias("bytes"))
+            .where(F.col("bytes") > oversized_bytes)
+        )
+        if oversized.isEmpty():
+            leaders = _leaders(pieces, top)
+        else:
+            marked, is_long = lookup(pieces, oversized, "session_id"), F.col("bytes").isNotNull()
+            ordinary = cut_lineage(_leaders(marked.where(~is_long), top))
+            leaders = _with_long_routes(ordinary, marked.where(is_long), top, oversized_bytes)
+        rank = F.row_number().over(Window.orderBy(*_ranking()))
+        return cut_lineage(leaders.select(rank.alias("path_rank"), "*"))
+
+
+def _with_long_routes(ordinary: DataFrame, pieces: DataFrame, top: int, size: int) -> DataFrame:
+    """The leaders among ordinary routes, which are one block each, and the routes of ``pieces``."""
+    of_sessions = cut_lineage(_blocks(pieces, size))
+    digests = of_sessions.groupBy("route").agg(
+        F.sha2(_joined(F.sha2("bytes", 256), F.col("block")), 256).alias("digest")
+    )
+    sessions = pieces.groupBy("uid", F.col("session_id").alias("route")).agg(
+        F.sum("events").alias("events")
     )
-    if oversized.isEmpty():
-        leaders = _leaders(pieces, top)
-    else:
-        pieces = lookup(pieces, oversized, "session_id")
-        ordinary = cut_lineage(_leaders(pieces.where(F.col("same_length").isNull()), top))
-        listed, fewest = ordinary.agg(F.count("*"), F.min("sessions")).collect()[0]
-        contenders = pieces.where(F.col("same_length") >= (fewest if listed == top else 1))
-        leaders = ordinary.unionByName(_leaders(contenders, top)).orderBy(*_ranking()).limit(top)
-    return leaders.select(F.row_number().over(Window.orderBy(*_ranking())).alias("path_rank"), "*")
+    # One of its sessions stands for a long route. Session ids have an underscore, digests none.
+    long = sessions.join(digests, "route").groupBy("digest").agg(F.min("route"), *_figures())
+    named = ordinary.withColumn("route", F.sha2("path", 256))
+    routes = cut_lineage(named.select("route", *_FIGURES).union(long.drop("digest")))
+    blocks = of_sessions.union(named.select("route", F.lit(0), F.col("path").cast("binary")))
+    winners = blocks.where(F.col("route").isin(_winners(routes, blocks, top)))
+    return _assembled(winners).join(routes, "route").select("path", *_FIGURES)
+
+
+def _blocks(pieces: DataFrame, size: int) -> DataFrame:
+    """Each session's ``route`` as the ``bytes`` of each ``block``, wherever its pieces ended."""
+    earlier = Window.partitionBy("session_id").orderBy("piece")
+    start, end, block = F.col("start"), F.col("end"), F.col("block")
+    spans = (
+        pieces.select("session_id", "piece", F.octet_length("text").alias("length"))
+        .withColumn("end", F.sum("length").over(earlier))
+        .withColumn("start", end - F.col("length"))
+        .where(start < end)
+    )
+    first, stop = F.greatest(block * size, start), F.least((block + 1) * size, end)
+    part = F.substr(F.col("text").cast("binary"), first - start + 1, stop - first)
+    return (
+        pieces.join(spans, ["session_id", "piece"])
+        .withColumn("block", F.explode(F.sequence(whole_div(start, size), whole_div(end - 1, size))))
+        .groupBy(F.col("session_id").alias("route"), "block")
+        .agg(_joined_bytes(part, F.col("piece")).alias("bytes"))
+    )
+
+
+def _winners(routes: DataFrame, blocks: DataFrame, top: int) -> list[str]:
+    """The routes that make the list. A further block is read only to break a tie at its end."""
+    winners: list[str] = []
+    for number in count():
+        seats = top - len(winners)
+        current = routes.join(blocks.where(F.col("block") == number), "route", "left")
+        best = current.orderBy(F.desc("sessions"), "bytes").limit(seats + 1).collect()
+        if len(best) <= seats:
+            return winners + [row.route for row in best]
+        tie = best[-1].sessions, best[-1].bytes
+        winners += [row.route for row in best if (row.sessions, row.bytes) != tie]
+        if len(winners) == top:
+            return winners
+        is_tied = (F.col("sessions") == tie[0]) & F.col("bytes").eqNullSafe(F.lit(tie[1]))
+        routes = cut_lineage(current.where(is_tied).select("route", "sessions"))
+
+
+def _assembled(blocks: DataFrame) -> DataFrame:
+    path = _joined_bytes(F.col("bytes"), F.col("block")).cast("string")
+    return blocks.groupBy("route").agg(path.alias("path"))
 
 
 def _pieces(events: DataFrame, rule: SessionRule, piece_events: int) -> DataFrame:
@@ -72,11 +135,7 @@ def _leaders(pieces: DataFrame, top: int) -> DataFrame:
         pieces.groupBy("uid", "session_id")
         .agg(_joined(F.col("text"), F.col("piece")).alias("path"), F.sum("events").alias("events"))
         .groupBy("path")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count_distinct("uid").alias("users"),
-            F.sum("events").alias("events"),
-        )
+        .agg(*_figures())
         .orderBy(*_ranking())
         .limit(top)
     )
@@ -87,6 +146,16 @@ def _joined(text: Column, place: Column) -> Column:
     return F.array_join(F.sort_array(parts)["text"], "")
 
 
+def _joined_bytes(part: Column, place: Column) -> Column:
+    """A block can end inside a character, so parts are joined in a form that is valid text."""
+    return F.unhex(_joined(F.hex(part), place))
+
+
+def _figures() -> list[Column]:
+    aggregates = F.count("*"), F.count_distinct("uid"), F.sum("events")
+    return [aggregate.alias(name) for aggregate, name in zip(aggregates, _FIGURES)]
+
+
 def _ranking() -> tuple[Column, Column]:
     return F.desc("sessions"), F.asc("path")
 

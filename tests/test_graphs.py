@@ -1,16 +1,18 @@
 """Connected accounts, random walks between event types, and routes of any length."""
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from gapwise.operators.components import component_roots
-from gapwise.plans import expected_sql
+from gapwise.plans import expected_sql, paths
 from gapwise.plans.identity import clusters, with_person
 from gapwise.plans.journeys import checkout_odds, odds
 from gapwise.plans.paths import top_paths
+from gapwise.plans.sequences import frequent_sequences
 from gapwise.sources.tables import app_events
 from tests import brute_force
 from tests.compare import assert_matches_sql, values
@@ -69,8 +71,50 @@ def test_checkout_odds_with_more_types_than_are_solved_directly(spark):
     assert_matches_long_walks(odds(frame(spark, rows), core_states=1), brute_force.sessions(rows))
 
 
+def test_checkout_odds_when_rare_types_are_too_well_connected_to_eliminate(spark):
+    kinds = random.Random(0).choices([*"abcdefghijk", "COUT"], k=600) + ["once", "a"]
+    rows = [event(number, T0 + number, kind, f"u{number // 5}") for number, kind in enumerate(kinds)]
+    assert_matches_long_walks(odds(frame(spark, rows), core_states=10), brute_force.sessions(rows))
+
+
+def test_checkout_odds_of_a_session_through_thousands_of_one_off_types(spark):
+    kinds = [f"error {number:04}" for number in range(5_000)]
+    kinds[3_000] = "COUT"
+    rows = frame(spark, [event(number, T0 + number, kind) for number, kind in enumerate(kinds)])
+    expected = [(kind, 1, float(n <= 3_000), 4_999.0 - n) for n, kind in enumerate(kinds)]
+    assert values(odds(rows)) == sorted(expected)
+
+
+def test_an_oversized_route_that_loses_a_tie_is_never_put_together(spark, monkeypatch):
+    routes = {"early": "ababab공a", "late": "ababab공b", "short": "b", "x": "z" * 9, "y": "z"}
+    rows = [event(n, T0 + n, kind, uid) for uid in routes for n, kind in enumerate(routes[uid])]
+    assemble, assembled = paths._assembled, set()
+
+    def spy(blocks):
+        assembled.update(values(blocks, "route"))
+        return assemble(blocks)
+
+    monkeypatch.setattr(paths, "_assembled", spy)
+    found = top_paths(frame(spark, rows), 2, piece_events=3, oversized_bytes=7)
+    assert values(found, "path_rank", "path") == [(1, "z"), (2, ">".join(routes["early"]))]
+    assert f"early_{T0}" in assembled and f"late_{T0}" not in assembled
+
+
 @pytest.mark.parametrize("top", [3, 100])
 def test_top_paths_are_exact_when_routes_come_in_pieces(spark, hostile_tables, top):
     found = top_paths(app_events(spark, hostile_tables), top, piece_events=3, oversized_bytes=6)
     sql = f"FROM ({expected_sql.SESSION_TOP_PATHS}) WHERE path_rank <= {top}"
     assert_matches_sql(found, sql, hostile_tables)
+
+
+@pytest.mark.parametrize("piece_events", [2, 100])
+def test_frequent_sequences_equal_counting_every_subsequence(spark, piece_events):
+    pick = random.Random(2)
+    routes = [pick.choices(["a", "a", "b", "", "a>b"], k=pick.randint(1, 9)) for _ in range(40)]
+    rows = [event(n, T0, kind, str(u)) for u, route in enumerate(routes) for n, kind in enumerate(route)]
+    counts = Counter()
+    for route in routes:
+        counts.update({steps for size in range(1, 10) for steps in combinations(route, size)})
+    expected = [(">".join(steps), len(steps), n, n / 40) for steps, n in counts.items() if n >= 8]
+    found = frequent_sequences(frame(spark, rows), 20, piece_events=piece_events)
+    assert values(found) == sorted(expected)

@@ -19,6 +19,8 @@ ACCOUNT_LINE = (
 DEVICE_LINE = "EnrichedEvent{{session={session_id}, seq={seq}, start={start_ts}, last={last_ts}}}"
 UNREADABLE_LINE = "Invalid JSON: {raw_line}"
 
+ORDER_LINE = "Order{{order_id={order_id}, price={price}, order_time_ms={order_time_ms}}}"
+
 
 def as_text(value: Column) -> Column:
     """A value as it appears inside ids and lines, where a null is written ``null``."""
@@ -30,6 +32,11 @@ def session_id(base: Column, start_ts: Column) -> Column:
     return F.concat(as_text(base), F.lit("_"), start_ts.cast("string"))
 
 
+def account_of(session: Column | str) -> Column:
+    """The account that a session is named after."""
+    return F.regexp_replace(session, r"_[^_]*+\z", "")
+
+
 def render(template: str) -> Column:
     """Fill each ``{name}`` of a template with that column, neither escaped nor shortened."""
     parts = []

@@ -14,12 +14,13 @@ from gapwise.operators.decode import (
 )
 from gapwise.operators.sessionize import sessionize, with_time_text
 from gapwise.rule import DEFAULT_RULE, LogLayout, SessionRule
-from gapwise.schemas import ENRICHED_EVENT, TOPIC_POSITION, columns_of
+from gapwise.schemas import ENRICHED_EVENT, REJECTED_RECORDS, TOPIC_POSITION, columns_of
 from gapwise.sources.tables import read_table
-from gapwise.storage.folders import scratch_table, work_folder
+from gapwise.storage.folders import Folder, scratch_table, work_folder
 from gapwise.storage.outputs import VersionedOutput
 
 BACKFILLED_EVENTS = f"{TOPIC_POSITION}, {ENRICHED_EVENT}, event_date date"
+QUARANTINE = f"{REJECTED_RECORDS}, arrived_at timestamp"
 
 _BY_TOPIC_EVENT_TIME = LogLayout(order=("ts", "topic_partition", "topic_offset"))
 
@@ -30,21 +31,27 @@ def backfill(archive: DataFrame, output: str, rule: SessionRule = DEFAULT_RULE)
     decoded = without_accepted_payloads(decode_events(archive))
     # Parsing is the costliest step, so it is done once and the later passes read columns.
     with (
-        scratch_table(decoded.drop("arrived_at", "uuid", "system_type"), "decoded") as records,
+        scratch_table(decoded.drop("uuid", "system_type"), "decoded") as records,
         result.replace() as version,
     ):
-        rejected_records(records).write.parquet((version / "rejected").path)
-        sessions = sessionize(usable(records.where("readable")), _BY_TOPIC_EVENT_TIME, rule)
-        (
-            with_time_text(sessions.events)
-            .withColumn("event_date", local_date(F.col("ts")))
-            .select(*columns_of(BACKFILLED_EVENTS))
-            .write.partitionBy("event_date")
-            .parquet((version / "enriched").path)
-        )
+        rejected_records(records, "arrived_at").write.parquet((version / "rejected").path)
+        write_by_date(enrich_records(usable(records.where("readable")), rule), version / "enriched")
     return result.read("enriched", BACKFILLED_EVENTS)
 
 
+def enrich_records(accepted: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """Give decoded topic records their sessions in event-time order, and their ``event_date``."""
+    events = with_time_text(sessionize(accepted, _BY_TOPIC_EVENT_TIME, rule).events)
+    dated = events.withColumn("event_date", local_date(F.col("ts")))
+    return dated.select(*dict.fromkeys([*columns_of(BACKFILLED_EVENTS), *accepted.columns]))
+
+
+def write_by_date(enriched: DataFrame, table: Folder) -> None:
+    """Write ``BACKFILLED_EVENTS`` with as many files for each date as its size calls for."""
+    balanced = enriched.select(*columns_of(BACKFILLED_EVENTS)).hint("rebalance", "event_date")
+    balanced.write.partitionBy("event_date").parquet(table.path)
+
+
 def topic_session_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched event table of ``raw_log`` in event-time order."""
     return backfill(read_table(spark, data_dir, "raw_log"), work_folder(spark, "backfill"))

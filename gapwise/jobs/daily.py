@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gapwise.functions.times import local_date, midnight_ms
 from gapwise.operators.decode import usable
 from gapwise.operators.sessionize import sessionize, with_time_text
+from gapwise.operators.skew import split_by_keys
 from gapwise.rule import BY_ARRIVAL, DEFAULT_RULE, SessionRule
 from gapwise.schemas import ENRICHED_EVENT, SAVED_SESSIONS, columns_of
 from gapwise.sources.tables import app_events
@@ -61,12 +62,11 @@ class DailySessions:
             raise ValueError(f"the last date, {last}, is before the first, {first}")
         begin, end = (F.timestamp_millis(F.lit(midnight_ms(d))) for d in (first, last + _ONE_DAY))
         arrivals = events.where((F.col("arrived_at") >= begin) & (F.col("arrived_at") < end))
-        sessions = sessionize(
-            usable(arrivals).withColumn("run_date", local_date(F.unix_millis("arrived_at"))),
-            BY_ARRIVAL,
-            self._rule,
-            saved=self.state_before(first),
-        ).keeping("event_id", "log_name", "ip", "ts", "opens_session", "run_date")
+        used = usable(arrivals).withColumn("run_date", local_date(F.unix_millis("arrived_at")))
+        active, idle = split_by_keys(self.state_before(first), used.select("uid"))
+        sessions = sessionize(used, BY_ARRIVAL, self._rule, saved=active).keeping(
+            "event_id", "log_name", "ip", "ts", "opens_session", "run_date"
+        )
 
         with cached(sessions.frame), self._output.replace() as version:
             accounts = sessions.states(
@@ -77,9 +77,9 @@ class DailySessions:
             ).where(F.col("run_date").isNotNull())
             by_date = {"events": with_time_text(sessions.events), "accounts": accounts}
             for name, rows in by_date.items():
-                writer = rows.select(*columns_of(_TABLES[name])).write.partitionBy("run_date")
-                writer.parquet((version / name).path)
-            sessions.states().write.parquet((version / "state").path)
+                balanced = rows.select(*columns_of(_TABLES[name])).hint("rebalance", "run_date")
+                balanced.write.partitionBy("run_date").parquet((version / name).path)
+            sessions.states().unionByName(idle).write.parquet((version / "state").path)
             version.write_json(_DATES, [first.isoformat(), last.isoformat()])
 
     def state_before(self, day: date) -> DataFrame:
@@ -111,14 +111,17 @@ class DailySessions:
         ]
 
     def _in_force(self, table: str) -> DataFrame:
-        rows, runs = no_rows(self._spark, _TABLES[table]), self._runs()
-        for number, run in enumerate(runs):
-            kept = run.read(table)
-            for later in runs[number + 1 :]:
-                if later.first <= run.last and run.first <= later.last:
-                    kept = kept.where(~F.col("run_date").between(later.first, later.last))
-            rows = rows.unionByName(kept)
-        return rows
+        """One scan of each date's folder in the latest run that covers it."""
+        folders: dict[date, Folder] = {}
+        for run in self._runs():
+            folders = {day: kept for day, kept in folders.items() if not run.first <= day <= run.last}
+            for name in (run.folder / table).names():
+                folders[date.fromisoformat(name.partition("=")[2])] = run.folder / table / name
+        if not folders:
+            return no_rows(self._spark, _TABLES[table])
+        run_date = F.regexp_extract("_metadata.file_path", "run_date=([^/]+)/[^/]+$", 1)
+        rows = read_folders(self._spark, _TABLES[table], list(folders.values()))
+        return rows.withColumn("run_date", run_date.cast("date"))
 
     def _state_before(self, day: date, runs: Sequence[_Run]) -> DataFrame:
         eve = day - _ONE_DAY

@@ -22,6 +22,7 @@ from gapwise.schemas import ACCOUNT_EVENT_FIELDS, REQUIRED_FIELDS
 
 REJECTION_REASONS = ("unreadable", "missing_field", "null_key")
 
+_REPAIRED_NAMES = ("ts", *ACCOUNT_EVENT_FIELDS)
 _WHOLE_OR_EMPTY = r"\A(?:[+-]?\d+)?\z"
 # What ``from_json`` makes of an object, an array or a number that it did not copy verbatim.
 _MAYBE_REWRITTEN = r'\A(?:[{\["]|(?:0|-?\d+\.\d+(?:E-?\d+)?)\z)'
@@ -46,6 +47,39 @@ def decode_events(
     return parsed.select(*records.columns, F.inline(F.array("_event")))
 
 
+def decode_repaired(records: DataFrame) -> DataFrame:
+    """Like :func:`decode_events` for topic records, but slower and with three repairs.
+
+    An array of one element stands for that element, names match in any ASCII case, and a ``ts``
+    that is missing or cannot be read becomes the time of arrival.
+    """
+
+    def as_object(text: Column) -> Column:
+        # Asked for an array, Spark would accept a bare object only if its elements were structs.
+        listed = F.from_json(text, "array<map<string, string>>", STRICT_JSON)
+        only = F.when(F.array_size(listed) == 1, listed[0])
+        return F.coalesce(only, F.from_json(text, "map<string, string>", STRICT_JSON))
+
+    def last_named(name: str) -> Column:
+        named = F.filter("_fields", lambda field: field["key"].rlike(rf"\A{STRING_TAG}(?i){name}\z"))
+        return F.try_element_at(named, F.lit(-1))["value"].alias(STRING_TAG + name)
+
+    payload, values = F.col("payload"), F.col("_values")
+    event = _exact_event(values, ACCOUNT_EVENT_FIELDS)
+    timeless = values.withField(f"{STRING_TAG}ts", F.lit(None).cast("string"))
+    has_flat_fields = _exact_event(timeless, ACCOUNT_EVENT_FIELDS)["readable"]
+    return (
+        records.withColumn("_fields", F.map_entries(as_object(tag_numbers(tag_strings(payload)))))
+        .withColumn("_values", F.explode(F.array(F.struct(*map(last_named, _REPAIRED_NAMES)))))
+        .select(
+            *records.columns,
+            (as_object(payload).isNotNull() & has_flat_fields).alias("readable"),
+            F.coalesce(event["ts"], F.unix_millis("arrived_at")).alias("ts"),
+            *(event[name].alias(name) for name in ACCOUNT_EVENT_FIELDS),
+        )
+    )
+
+
 @cache
 def _decoding(text: str, fields: tuple[str, ...]) -> tuple[Column, Column]:
     """The first parse, ``_quick``, and the event that is read from it or from a second one."""
@@ -115,7 +149,7 @@ def rejection_reason() -> Column:
     )
 
 
-def rejected_records(decoded: DataFrame) -> DataFrame:
+def rejected_records(decoded: DataFrame, *keep: str) -> DataFrame:
     """The decoded topic records that are turned away, with the reason and their original text."""
     null_fields = F.concat_ws(
         ",", *(F.when(F.col(name).isNull(), name) for name in (*REQUIRED_FIELDS, "uid"))
@@ -126,6 +160,7 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
         rejection_reason().alias("reason"),
         F.when(F.col("readable"), null_fields).alias("null_fields"),
         "payload",
+        *keep,
     ).where(F.col("reason").isNotNull())
 
 

@@ -2,7 +2,9 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
+from gapwise import sessionize
 from gapwise.jobs import expected_sql
 from gapwise.jobs.backfill import backfill
 from gapwise.jobs.daily import DailySessions
@@ -40,6 +42,26 @@ def test_backfill_splits_by_date_and_a_rerun_replaces_it(spark, tmp_path):
     assert not list(Path(shared_folder(spark)).glob("decoded-*"))
 
 
+def test_files_per_date_do_not_follow_the_shuffle_partitions(spark, tmp_path, sliced):
+    rows = [event(number, T0 + number % 2 * DAY, uid=f"u{number}") for number in range(200)]
+    records = frame(spark, [record(*pair) for pair in enumerate(rows)], TOPIC_RECORDS)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        backfill(records, str(tmp_path / "backfill"))
+        daily = DailySessions(spark, str(tmp_path / "daily"))
+        daily.run(frame(spark, rows), date(2025, 3, 5), date(2025, 3, 6))
+    assert [len(list(day.glob("*.parquet"))) for day in tmp_path.rglob("*_date=*")] == [1] * 6
+
+
+def test_idle_accounts_pass_the_daily_window_by(spark, tmp_path, monkeypatch):
+    events = frame(spark, [event(1, T0), event(2, T0, uid="idle"), event(3, T0 + DAY)])
+    job, spy = DailySessions(spark, str(tmp_path)), Mock(wraps=sessionize)
+    monkeypatch.setattr("gapwise.jobs.daily.sessionize", spy)
+    for day in (5, 6):
+        job.run(events, date(2025, 3, day))
+    assert values(spy.call_args.kwargs["saved"], "uid") == ["u"]
+    assert values(job.state_before(date(2025, 3, 7)), "uid") == ["idle", "u"]
+
+
 def test_device_job_prints_its_lines_and_reports_unreadable_ones(spark, tmp_path):
     line = '{"ip":"192.0.2.1","uuid":"u1","ts":%d,"ctype":"PC","log_name":"%s"}'
     # The second line is cut off on purpose.

@@ -20,12 +20,13 @@ from gapwise.functions.times import MINUTE_MS, floor_div, plus
 from gapwise.operators.boundaries import Step, boundaries, of_opener
 from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, LogLayout, SessionRule
 
-# The ``bursts`` column of sessions built with the default layout and no further measures.
-BURSTS_TYPE = (
-    "array<struct<burst: bigint, start_ts: bigint, events: bigint, first_cin_ts: bigint, "
-    "last_event: struct<ts: bigint, event_id: bigint, closes: boolean>, "
-    "last_marker: struct<ts: bigint, event_id: bigint, closes: boolean>>>"
+# A burst, and the ``bursts`` column of a session, with the default layout and no further measures.
+BURST_FIELDS = (
+    "burst bigint, start_ts bigint, events bigint, first_cin_ts bigint, "
+    "last_event struct<ts bigint, event_id bigint, closes boolean>, "
+    "last_marker struct<ts bigint, event_id bigint, closes boolean>"
 )
+BURSTS_TYPE = f"array<struct<{BURST_FIELDS}>>"
 
 
 @dataclass(frozen=True)
@@ -110,17 +111,27 @@ class SessionRollup:
         key, burst = self._layout.key, F.col("burst")
         if settled_ms is not None:
             burst = F.when(burst < self._stretch(settled_ms), F.col("_first")).otherwise(burst)
-        bursts = (
+        bursts = self.merge(
             sessions.select(*key, F.col("bursts")[0]["burst"].alias("_first"), F.inline("bursts"))
             .select(*key, burst.alias("burst"), *self._measures)
             .unionByName(new_bursts)
-            .repartition(*key)
-            .groupBy(*key, "burst")
-            .agg(*self._merged())
         )
         kept = F.sort_array(F.collect_list(F.struct("burst", *self._measures))).alias("bursts")
         return self._chain(bursts, key, *self._timeouts(), kept)
 
+    def merge(self, bursts: DataFrame, *extra: Column) -> DataFrame:
+        """Make one of the bursts that share a key and a stretch, with ``extra`` aggregates."""
+        key = self._layout.key
+        return bursts.repartition(*key).groupBy(*key, "burst").agg(*self._merged(), *extra)
+
+    def assign(self, bursts: DataFrame) -> DataFrame:
+        """Add to each burst the state of its session after it.
+
+        The columns are ``session_start_ts``, ``session_expire_at``, ``cin_opened`` and
+        ``opens_session``.
+        """
+        return self._assign(bursts, self._layout.key, *self._timeouts())
+
     def sessions_per_setting(
         self, events: DataFrame, settings: Sequence[tuple[int, int]]
     ) -> DataFrame:
@@ -148,40 +159,45 @@ class SessionRollup:
     def _merged(self) -> list[Column]:
         return [m.merge(F.col(name)).alias(name) for name, m in self._measures.items()]
 
-    def _chain(
-        self,
-        bursts: DataFrame,
-        key: tuple[str, ...],
-        short_minutes: Column,
-        long_minutes: Column,
-        *extra: Column,
+    def _assign(
+        self, bursts: DataFrame, key: tuple[str, ...], short_minutes: Column, long_minutes: Column
     ) -> DataFrame:
         start_ts, last_ts = F.col("start_ts"), F.col("last_event")[self._layout.time]
-        checks_in = F.col("first_cin_ts").isNotNull()
         long_minutes = F.when(F.col("last_event.closes"), short_minutes).otherwise(long_minutes)
         burst = Step(
             comes_after=lambda expiry: start_ts > expiry,
-            checks_in=checks_in,
+            checks_in=F.col("first_cin_ts").isNotNull(),
             short_expiry=plus(last_ts, short_minutes.cast("bigint") * MINUTE_MS),
             long_expiry=plus(last_ts, long_minutes.cast("bigint") * MINUTE_MS),
         )
         window = Window.partitionBy(*key).orderBy("burst")
+        bounded = with_stages(bursts, boundaries(window, burst))
+        return bounded.withColumn("session_start_ts", of_opener(start_ts, window))
+
+    def _chain(
+        self,
+        bursts: DataFrame,
+        key: tuple[str, ...],
+        short_minutes: Column,
+        long_minutes: Column,
+        *extra: Column,
+    ) -> DataFrame:
+        start_ts, last_ts = F.col("start_ts"), F.col("last_event")[self._layout.time]
         base = F.col("id_base.value" if self._layout.id_base else self._layout.key[-1])
         return (
-            with_stages(bursts, boundaries(window, burst))
-            .withColumn("_session", of_opener(start_ts, window))
-            .groupBy(*key, "_session")
+            self._assign(bursts, key, short_minutes, long_minutes)
+            .groupBy(*key, "session_start_ts")
             .agg(*self._merged(), F.max_by("session_expire_at", "burst").alias("expire_at"), *extra)
             .withColumns(
                 {
                     "session_id": session_id(base, start_ts),
                     "last_ts": last_ts,
                     "duration_ms": last_ts - start_ts,
-                    "cin_opened": checks_in,
+                    "cin_opened": F.col("first_cin_ts").isNotNull(),
                     "left_checked_in": F.col("last_marker.closes").eqNullSafe(False),
                 }
             )
-            .drop("_session", "last_event", "last_marker", "id_base")
+            .drop("session_start_ts", "last_event", "last_marker", "id_base")
         )
 
 

@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.operators.timeline import Timeline, sum_before
-from gapwise.storage.folders import materialize
+from gapwise.spark import shuffle_partitions
+from gapwise.storage.folders import cut_lineage
 
+# The size of a micro-batch follows the cluster; a longer backlog just takes more of them.
+BATCH_BYTES_PER_PARTITION = 32 * 2**20
 
-def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stream of the rows in the Parquet files that appear anywhere under ``path``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+def stream_folder(spark: SparkSession, path: str, schema: str, bounded: bool = True) -> DataFrame:
+    """A stream of the rows in the Parquet files that appear anywhere under ``path``.
+
+    Args:
+        bounded: take a backlog in micro-batches of bounded size, oldest files first. Without it,
+            all waiting files make one batch, for a writer that does the bounding itself.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if bounded:
+        reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
+    return reader.parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +36,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("raw_line"),
     )
     return (
-        Timeline.of(materialize(lines, "lines"), (), ("file_path", "file_block_start", "place"))
+        Timeline.of(cut_lineage(lines), (), ("file_path", "file_block_start", "place"))
         .scan(lines_before=sum_before(F.lit(1)))
         .rows.select((F.col("lines_before") + 1).alias("line_id"), "raw_line")
     )

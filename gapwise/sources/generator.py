@@ -17,7 +17,7 @@ _POLL_SECONDS = 0.05
 
 @dataclass(frozen=True)
 class OrderGenerator:
-    """Orders numbered from 1 to ``count``, ``per_second`` of them from ``start_ms`` on.
+    """``count`` orders numbered from ``first_id``, ``per_second`` of them from ``start_ms`` on.
 
     Prices are uniform in ``price_range``. They are a hash of the id and ``seed``, so a retried
     task or a restarted stream makes the very same orders.
@@ -28,6 +28,7 @@ class OrderGenerator:
     per_second: int = 5
     price_range: tuple[float, float] = (1.0, 1000.0)
     seed: int = 0
+    first_id: int = 1
 
     def stream(self, spark: SparkSession, per_batch: int | None = None) -> DataFrame:
         """The orders, by default a second's worth per micro-batch."""
@@ -39,7 +40,7 @@ class OrderGenerator:
         low, high = self.price_range
         elapsed_ms = whole_div(index * SECOND_MS, self.per_second)
         return ticks.where(index < self.count).select(
-            (index + 1).alias("order_id"),
+            (index + self.first_id).alias("order_id"),
             (low + (high - low) * bits / 2**_MANTISSA_BITS).alias("price"),
             F.timestamp_millis(self.start_ms + elapsed_ms).alias("order_time"),
         )

@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.schemas import TOPIC_RECORDS
 from gapwise.sources.files import stream_folder
+from gapwise.spark import shuffle_partitions
 from gapwise.storage.folders import Folder
 
 StartPosition = Literal["earliest", "latest"]
 
+BATCH_RECORDS_PER_PARTITION = 500_000
+
 
 class Topic(Protocol):
-    """Partitions of records, each numbered by offset."""
+    """Partitions of records, each numbered by offset.
+
+    Attributes:
+        has_broker_times: whether ``arrived_at`` is known to be the time at which the broker took
+            a record, and so tells the order of arrival.
+    """
+
+    has_broker_times: ClassVar[bool]
 
     def subscribe(self, start: StartPosition, checkpoint: str) -> DataFrame:
         """A stream of ``TOPIC_RECORDS``; ``start`` counts only while ``checkpoint`` is new."""
@@ -28,8 +38,8 @@ class KafkaTopic:
     """A topic to read from or publish to. It needs Spark's Kafka connector on the class path.
 
     Attributes:
-        options: further connector options, such as ``kafka.group.id``, ``minPartitions`` or
-            ``maxOffsetsPerTrigger``.
+        options: further connector options, such as ``kafka.group.id`` or ``minPartitions``.
+            Unless ``maxOffsetsPerTrigger`` is among them, it follows the size of the cluster.
         connector: the name under which the connector is known to Spark.
     """
 
@@ -39,9 +49,14 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
+    # Unless the topic is configured otherwise, a record's timestamp is its producer's.
+    has_broker_times: ClassVar[bool] = False
+
     def subscribe(self, start: StartPosition, checkpoint: str) -> DataFrame:
         """The records' values as text. The connector saves its positions by itself."""
-        reader = self.spark.readStream.format(self.connector).options(**self._options())
+        batch_records = BATCH_RECORDS_PER_PARTITION * shuffle_partitions(self.spark)
+        options = {"maxOffsetsPerTrigger": batch_records, **self._options()}
+        reader = self.spark.readStream.format(self.connector).options(**options)
         return reader.load(subscribe=self.name, startingOffsets=start).select(
             F.col("partition").alias("topic_partition"),
             F.col("offset").alias("topic_offset"),
@@ -60,10 +75,16 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic whose records land in a folder as Parquet files of ``TOPIC_RECORDS``."""
+    """A topic whose records land in a folder as Parquet files of ``TOPIC_RECORDS``.
+
+    For ``bounded`` see :func:`gapwise.sources.files.stream_folder`.
+    """
 
     spark: SparkSession
     path: str
+    bounded: bool = True
+
+    has_broker_times: ClassVar[bool] = True
 
     def subscribe(self, start: StartPosition, checkpoint: str) -> DataFrame:
         """The records from each partition's first position on, which is saved once and for all."""
@@ -74,7 +95,7 @@ class FolderTopic:
             with saved.create() as draft:
                 draft.write_json("skipped.json", self._last_offsets() if start == "latest" else [])
 
-        records = stream_folder(self.spark, self.path, TOPIC_RECORDS)
+        records = stream_folder(self.spark, self.path, TOPIC_RECORDS, self.bounded)
         skipped = dict(saved.read_json("skipped.json"))
         if not skipped:
             return records

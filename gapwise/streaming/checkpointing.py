@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gapwise.rule import CHECKPOINT_INTERVAL_MS
 from gapwise.spark import STREAMING, default_settings
 
+# As an interval: begin each micro-batch as soon as there is input and the one before has ended.
+AT_ONCE = 0
+
 
 @dataclass(frozen=True)
 class Checkpointing:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapwise.functions.times import DAY_MS, arrival_delay_ms
 from gapwise.operators.bursts import BURSTS_TYPE, SessionRollup
 from gapwise.operators.decode import usable
+from gapwise.operators.skew import split_by_keys
 from gapwise.rule import DEFAULT_RULE, SessionRule
 from gapwise.schemas import columns_of
 from gapwise.sources.tables import app_events
@@ -67,9 +68,10 @@ class ClosedSessions(StatefulJob):
 
         events = batch.rows.where(counts)
         is_over = F.col("expire_at") < batch.marks["arrived_ms"] - self._lateness_ms
-        due = batch.tables["pending"].stored_rows(before=batch.id).where(is_over)
-        state = batch.state_of("pending", events.select("uid").union(due.select("uid")))
-        sessions = self._rollup.extend(state.rows, self._rollup.bursts(events), settled_ms)
+        state = batch.state("pending")
+        touched, idle = split_by_keys(state.where(~is_over), events.select("uid"))
+        at_hand = touched.unionByName(state.where(is_over))
+        sessions = self._rollup.extend(at_hand, self._rollup.bursts(events), settled_ms)
         batch.cache(sessions)
         self.closed.append(sessions.where(is_over).select(*columns_of(CLOSED_SESSIONS)), batch.id)
 
@@ -78,7 +80,7 @@ class ClosedSessions(StatefulJob):
             F.min(F.when(~is_over, F.col("expire_at"))).alias("expire_at"),
             F.sort_array(bursts).alias("bursts"),
         )
-        state.update(pending, forget=F.col("expire_at").isNull())
+        batch.save("pending", pending.where(F.col("expire_at").isNotNull()).unionByName(idle))
 
     def _in_time(self) -> Column:
         return arrival_delay_ms() <= self._lateness_ms

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.operators.decode import usable
+from gapwise.operators.skew import split_by_keys
 from gapwise.operators.timeline import Timeline, max_before
 from gapwise.rule import BY_ARRIVAL, STATE_LIFETIME_MS
 from gapwise.schemas import APP_EVENTS, columns_of
@@ -17,6 +18,7 @@ from gapwise.streaming.stateful import MicroBatch, StatefulJob
 
 # Events that agree in all of these are copies, whatever number the collector gave them.
 _CONTENT = "ts bigint, uid string, uuid string, system_type string, ip string, log_name string"
+_KEY = tuple(columns_of(_CONTENT))
 
 
 class Deduplication(StatefulJob):
@@ -24,38 +26,52 @@ class Deduplication(StatefulJob):
 
     Dropped copies renew the memory too, and its length does not depend on where micro-batches
     end. ``dropDuplicatesWithinWatermark`` offers neither.
-    """
 
-    state_key = tuple(columns_of(_CONTENT))
+    What each micro-batch has ``seen`` is written once and deleted when its time is up.
+    """
 
     def __init__(
         self, spark: SparkSession, output: str, memory_ms: int = STATE_LIFETIME_MS
     ) -> None:
-        super().__init__(spark, seen=f"{_CONTENT}, arrived_at timestamp")
+        super().__init__(spark)
         self._memory_us = memory_ms * 1_000
         self.kept = BatchSink(spark, output, APP_EVENTS)
+        self.seen = BatchSink(spark, f"{output}/_seen", f"{_CONTENT}, arrived_us bigint")
+        self._clock_after: dict[int, int] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable(stream).select(*columns_of(APP_EVENTS))
+        arrived_us = F.unix_micros("arrived_at").alias("arrived_us")
+        return usable(stream).select(*columns_of(APP_EVENTS), arrived_us)
 
     def marks(self) -> dict[str, Column]:
-        return {"now_us": F.unix_micros("arrived_at")}
+        return {"now_us": F.col("arrived_us")}
 
     def process(self, batch: MicroBatch) -> None:
-        arrived_us, before_us = F.unix_micros("arrived_at"), F.col("before_us")
-        state = batch.state_of("seen", batch.rows.select("ts", "uid"))
-        # Remembered copies have no event id, which puts them first and keeps them out of the sink.
-        copies = batch.rows.unionByName(state.rows, allowMissingColumns=True)
+        arrived_us, before_us = F.col("arrived_us"), F.col("before_us")
+        earlier = self.seen.read([n for n in self.seen.batch_ids() if n < batch.id])
+        remembered = earlier.where(arrived_us > batch.marks_before["now_us"] - self._memory_us)
+        matching, _ = split_by_keys(remembered, batch.rows.select(*_KEY))
+        # Remembered copies have no arrival time and no id: they sort first and are not emitted.
+        copies = batch.rows.unionByName(matching, allowMissingColumns=True)
         fresh = (
-            Timeline.of(copies, self.state_key, BY_ARRIVAL.order, batch.rows, batch.size)
+            Timeline.of(copies, _KEY, BY_ARRIVAL.order, batch.rows, batch.size)
             .scan(before_us=max_before(arrived_us))
             .rows.where(before_us.isNull() | (arrived_us - before_us >= self._memory_us))
             .where(F.col("event_id").isNotNull())
         )
-        self.kept.append(fresh.drop("before_us"), batch.id)
+        self.kept.append(fresh.select(*columns_of(APP_EVENTS)), batch.id)
+        latest = batch.rows.groupBy(*_KEY).agg(F.max(arrived_us).alias("arrived_us"))
+        self.seen.append(latest, batch.id)
+        self._forget(batch)
 
-        recent = copies.where(batch.marks["now_us"] - arrived_us < self._memory_us)
-        state.update(recent.groupBy(*self.state_key).agg(F.max("arrived_at").alias("arrived_at")))
+    def _forget(self, batch: MicroBatch) -> None:
+        """Delete the batches of which nothing is remembered, even if this one is repeated."""
+        clock_before = self._clock_after.get(batch.id - 1)
+        self._clock_after[batch.id] = batch.reached["now_us"] or 0
+        if clock_before is not None:
+            horizon = clock_before - self._memory_us
+            self._clock_after = {n: at for n, at in self._clock_after.items() if at >= horizon}
+            self.seen.discard_before(min(self._clock_after))
 
 
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,7 @@ from gapwise.schemas import TOPIC_RECORDS
 from gapwise.sources.tables import read_table
 from gapwise.sources.topics import FolderTopic, StartPosition, Topic
 from gapwise.storage.folders import work_folder
-from gapwise.storage.outputs import BatchSink
-from gapwise.storage.upserts import UpsertTable
+from gapwise.storage.outputs import BatchSink, CurrentTable
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.replay import even_cuts, replay, replay_into_folder
 
@@ -25,9 +24,6 @@ HOURLY_QUALITY = (
     "accepted bigint, unlisted_type bigint"
 )
 
-# An hour's counts stay open for this long, for partitions that are read with a backlog.
-BACKLOG_ALLOWANCE = "7 days"
-
 JOINING_DATE = date(2025, 3, 10)
 
 
@@ -46,12 +42,14 @@ class TopicCopy:
 
 
 def hourly_quality(records: DataFrame) -> DataFrame:
-    """Per hour of arrival, the records accepted and those lost to each fault; batch or stream."""
+    """Per hour of arrival, the records accepted and those lost to each fault; batch or stream.
+
+    There is no watermark, so a partition may lag by any time. The state is one row per hour.
+    """
     reason, is_listed = F.col("reason"), F.col("log_name").isin(*LISTED_TYPES)
     return (
         decode_events(records)
         .withColumn("reason", rejection_reason())
-        .withWatermark("arrived_at", BACKLOG_ALLOWANCE)
         .groupBy(F.window("arrived_at", "1 hour"))
         .agg(
             F.unix_millis("window.start").alias("hour_ms"),
@@ -68,11 +66,17 @@ class QualityMonitor:
     """Keeps :func:`hourly_quality` current in the table ``hours``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.hours = UpsertTable(spark, output, HOURLY_QUALITY, ["hour_ms"])
+        self.hours = CurrentTable(spark, output, HOURLY_QUALITY)
 
     def start(self, records: DataFrame, checkpointing: Checkpointing) -> StreamingQuery:
         """Start the job, or resume it if the checkpoint has been used before."""
-        return checkpointing.for_each_batch(hourly_quality(records), self.hours.merge)
+        return checkpointing.for_each_batch(hourly_quality(records), self._update)
+
+    def _update(self, changed: DataFrame, batch_id: int) -> None:
+        # Counts only grow, so of an hour's two rows the greater is the newer.
+        both = changed.unionByName(self.hours.read(before=batch_id))
+        counts = (F.max(name).alias(name) for name in changed.columns if name != "hour_ms")
+        self.hours.replace(both.groupBy("hour_ms").agg(*counts), batch_id)
 
 
 def join_topic_at(archive: DataFrame, joining_ms: int) -> DataFrame:
@@ -84,7 +88,7 @@ def join_topic_at(archive: DataFrame, joining_ms: int) -> DataFrame:
         archive,
         "arrived_at",
         [joining_ms, *even_cuts(later, "arrived_at")],
-        lambda inbox, checkpointing: job.serve(FolderTopic(spark, inbox), "latest", checkpointing),
+        lambda inbox, once: job.serve(FolderTopic(spark, inbox, bounded=False), "latest", once),
     )
     return job.records.read()
 

@@ -6,6 +6,7 @@ and otherwise opens a new one at its own time.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,9 @@ from gapwise.operators.decode import (
     without_accepted_payloads,
 )
 from gapwise.operators.eviction import Eviction
+from gapwise.operators.offsets import TURN_ORDER, with_turns
 from gapwise.operators.sessionize import sessionize, with_time_text
+from gapwise.operators.skew import split_by_keys
 from gapwise.operators.watermark import with_high_water
 from gapwise.rule import BY_ARRIVAL, DEFAULT_RULE, STATE_LIFETIME_MS, LogLayout, SessionRule
 from gapwise.schemas import (
@@ -36,7 +39,7 @@ from gapwise.sources.tables import app_events, read_table
 from gapwise.sources.topics import FolderTopic, StartPosition, Topic
 from gapwise.storage.folders import work_folder
 from gapwise.storage.outputs import BatchSink, Sink
-from gapwise.streaming.checkpointing import Checkpointing
+from gapwise.streaming.checkpointing import AT_ONCE, Checkpointing
 from gapwise.streaming.replay import even_cuts, replay, replay_into_folder
 from gapwise.streaming.stateful import MicroBatch, StatefulJob
 
@@ -48,13 +51,20 @@ SESSION_EVENTS = (
     "session_expire_at bigint, seq_in_session bigint"
 )
 
+PUBLISHING_DELAYS = (
+    "batch_id bigint, events bigint, read_ms bigint, published_ms bigint, delay_ms bigint"
+)
+
 _POSITION = columns_of(TOPIC_POSITION)
-_BY_TOPIC_ARRIVAL = LogLayout(order=("arrived_at", *_POSITION))
+_BY_TURN = LogLayout(order=TURN_ORDER)
 
 
 class TopicSessions(StatefulJob):
     """The main job: JSON records in, and the same events with their sessions out as keyed JSON.
 
+    Records are taken in the order of the broker's times. Where those are not known, each partition
+    keeps the order of its offsets and the records' times only interleave the partitions.
+
     Args:
         sink: takes ``PUBLISHED_RECORDS``; a Kafka topic, say, or a :class:`BatchSink`.
         side_output: the folder for the ``rejected`` records and the ``debug`` lines.
@@ -62,6 +72,7 @@ class TopicSessions(StatefulJob):
             times, a replay gives the same sessions as the live run. ``wall`` is the time at
             which a record is processed.
         time_text_unit: the unit in which ``ts_str`` reads ``ts``.
+        report_delays: also log in ``delays`` how long each micro-batch took to be published.
     """
 
     def __init__(
@@ -74,45 +85,52 @@ class TopicSessions(StatefulJob):
         lifetime_ms: int = STATE_LIFETIME_MS,
         clock: Clock = "arrival",
         time_text_unit: TimeUnit = "ms",
+        report_delays: bool = False,
     ) -> None:
         self._eviction = Eviction(lifetime_ms)
-        super().__init__(spark, sessions=_state_schema(self._eviction))
+        super().__init__(spark, sessions=state_schema(self._eviction))
         self._sink, self._rule, self._clock, self._unit = sink, rule, clock, time_text_unit
         self.rejected = BatchSink(spark, f"{side_output}/rejected", REJECTED_RECORDS)
         self.debug = BatchSink(spark, f"{side_output}/debug", TEXT_LINES, "text")
+        self.delays = BatchSink(spark, f"{side_output}/delays", PUBLISHING_DELAYS)
+        self._report_delays = report_delays
 
     def serve(
         self, source: Topic, start: StartPosition, checkpointing: Checkpointing
     ) -> StreamingQuery:
         """Subscribe to ``source`` and start; saved positions take precedence over ``start``."""
-        return self.start(source.subscribe(start, checkpointing.folder), checkpointing)
+        records = source.subscribe(start, checkpointing.folder)
+        if source.has_broker_times:
+            records = records.withColumn("turn", F.col("arrived_at"))
+        return self.start(records, checkpointing)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream the current time is that of the micro-batch, and survives its repetition.
-        seen_at = {"arrival": F.col("arrived_at"), "wall": F.current_timestamp()}[self._clock]
-        decoded = without_accepted_payloads(decode_events(stream))
-        return decoded.drop("uuid", "system_type").withColumn("seen_at", seen_at)
+        now = F.current_timestamp()
+        seen_at = {"arrival": F.col("arrived_at"), "wall": now}[self._clock]
+        decoded = without_accepted_payloads(decode_events(stream)).drop("uuid", "system_type")
+        return decoded.withColumns({"seen_at": seen_at, "read_ms": F.unix_millis(now)})
 
     def marks(self) -> dict[str, Column]:
         return {
+            "read_ms": F.col("read_ms"),
             "now_us": F.unix_micros("seen_at"),
             "high_water_ms": F.when(F.col("readable"), event_time_ms()),
         }
 
     def process(self, batch: MicroBatch) -> None:
-        self.rejected.append(rejected_records(batch.rows), batch.id)
-
         # Every readable record moves the watermark, even one that cannot join a session.
         readable = batch.rows.where("readable")
-        timed = with_high_water(
-            readable, event_time_ms(), _BY_TOPIC_ARRIVAL.order, batch.marks_before["high_water_ms"]
-        )
-        state = batch.state_of("sessions", usable(readable).select("uid"))
+        if "turn" not in readable.columns:
+            readable = batch.cache(with_turns(readable, batch.size))
+        so_far = batch.marks_before["high_water_ms"]
+        timed = with_high_water(readable, event_time_ms(), TURN_ORDER, so_far, batch.size)
+        touched, idle = split_by_keys(batch.state("sessions"), readable.select("uid"))
         sessions = sessionize(
             usable(timed),
-            _BY_TOPIC_ARRIVAL,
+            _BY_TURN,
             self._rule,
-            saved=state.rows,
+            saved=touched,
             eviction=self._eviction,
             sample_from=usable(readable),
             row_count=batch.size,
@@ -121,8 +139,12 @@ class TopicSessions(StatefulJob):
 
         enriched = with_time_text(sessions.events, self._unit)
         self._sink.append(to_records(enriched, *_POSITION), batch.id)
+        if self._report_delays:
+            self.delays.append(_delay(enriched, batch), batch.id)
+        self.rejected.append(rejected_records(batch.rows), batch.id)
         self.debug.append(enriched.select(render(ACCOUNT_LINE)), batch.id)
-        state.update(sessions.states(), forget=_is_evicted(self._eviction, batch))
+        states = sessions.states().unionByName(idle)
+        batch.save("sessions", states.where(~is_evicted(self._eviction, batch)))
 
 
 class EventSessions(StatefulJob):
@@ -136,7 +158,7 @@ class EventSessions(StatefulJob):
         lifetime_ms: int = STATE_LIFETIME_MS,
     ) -> None:
         self._rule, self._eviction = rule, Eviction(lifetime_ms, timers=False)
-        super().__init__(spark, sessions=_state_schema(self._eviction))
+        super().__init__(spark, sessions=state_schema(self._eviction))
         self.enriched = BatchSink(spark, output, SESSION_EVENTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -146,25 +168,33 @@ class EventSessions(StatefulJob):
         return {"now_us": F.unix_micros("arrived_at")}
 
     def process(self, batch: MicroBatch) -> None:
-        state = batch.state_of("sessions", batch.rows.select("uid"))
+        touched, idle = split_by_keys(batch.state("sessions"), batch.rows.select("uid"))
         sessions = sessionize(
             batch.rows.withColumn("seen_at", F.col("arrived_at")),
             BY_ARRIVAL,
             self._rule,
-            saved=state.rows,
+            saved=touched,
             eviction=self._eviction,
             row_count=batch.size,
         ).keeping("event_id", "ts")
         batch.cache(sessions.frame)
         self.enriched.append(sessions.events.select(*columns_of(SESSION_EVENTS)), batch.id)
-        state.update(sessions.states(), forget=_is_evicted(self._eviction, batch))
+        states = sessions.states().unionByName(idle)
+        batch.save("sessions", states.where(~is_evicted(self._eviction, batch)))
 
 
-def _state_schema(eviction: Eviction) -> str:
+def _delay(published: DataFrame, batch: MicroBatch) -> DataFrame:
+    read_ms, now_ms = batch.marks["read_ms"], F.unix_millis(F.current_timestamp())
+    figures = F.lit(batch.id).cast("bigint"), F.count("*"), read_ms, now_ms, now_ms - read_ms
+    return published.agg(*figures).toDF(*columns_of(PUBLISHING_DELAYS)).where(F.col("events") > 0)
+
+
+def state_schema(eviction: Eviction) -> str:
+    """A saved session, with what it takes to tell when it is forgotten."""
     return ", ".join([SAVED_SESSIONS, *map(" ".join, eviction.remembered.items())])
 
 
-def _is_evicted(eviction: Eviction, batch: MicroBatch) -> Column:
+def is_evicted(eviction: Eviction, batch: MicroBatch) -> Column:
     """Whether no later event could join a saved session, given that the clocks never go back."""
     return eviction.cause(
         F.col("expire_at"),
@@ -184,7 +214,7 @@ def replay_topic(archive: DataFrame, clock: Clock = "arrival") -> DataFrame:
         archive,
         "arrived_at",
         even_cuts(archive, "arrived_at"),
-        lambda inbox, checkpoint: job.serve(FolderTopic(spark, inbox), "earliest", checkpoint),
+        lambda inbox, once: job.serve(FolderTopic(spark, inbox, bounded=False), "earliest", once),
     )
     return from_records(published.read(), *_POSITION)
 
@@ -203,6 +233,25 @@ def broker_session_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_topic(read_table(spark, data_dir, "raw_log"), clock="wall")
 
 
+def session_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch of ``raw_log``, the time from reading to publishing when nothing waits."""
+    archive, output = read_table(spark, data_dir, "raw_log"), work_folder(spark, "prompt-sessions")
+    published = BatchSink(spark, f"{output}/records", PUBLISHED_RECORDS)
+    job = TopicSessions(spark, published, output, report_delays=True)
+
+    def catch_up(inbox: str, checkpointing: Checkpointing) -> StreamingQuery:
+        topic = FolderTopic(spark, inbox, bounded=False)
+        query = job.serve(topic, "earliest", replace(checkpointing, interval_ms=AT_ONCE))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
+
+    replay_into_folder(archive, "arrived_at", even_cuts(archive, "arrived_at", 3), catch_up)
+    return job.delays.read()
+
+
 def session_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sessions of ``app_events``, across a stop in the middle of open sessions."""
     job = EventSessions(spark, work_folder(spark, "event-sessions"))

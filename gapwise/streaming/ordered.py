@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapwise.operators.decode import usable
 from gapwise.operators.sessionize import Sessionized, sessionize
+from gapwise.operators.skew import split_by_keys
 from gapwise.operators.watermark import watermark_ms, with_high_water
 from gapwise.rule import BY_ARRIVAL, DEFAULT_RULE, SessionRule
 from gapwise.schemas import APP_EVENTS, SAVED_SESSIONS, columns_of
@@ -46,7 +47,7 @@ class OrderedSessions(StatefulJob):
 
     def drain(self, checkpointing: Checkpointing) -> None:
         """Release the events that are still waiting, once the input has ended for good."""
-        final_id = max(self._finished(checkpointing).numbers(), default=-1) + 1
+        final_id = self.batches_done(checkpointing)
         checkpoint = Folder(self._spark, checkpointing.folder)
         if not (checkpoint / _DRAINED).exists():
             if final_id in self.late.batch_ids():
@@ -63,20 +64,21 @@ class OrderedSessions(StatefulJob):
 
     def process(self, batch: MicroBatch) -> None:
         ts, so_far = F.col("ts"), batch.marks_before["high_water_ms"]
-        judged = batch.cache(with_high_water(batch.rows, ts, BY_ARRIVAL.order, so_far))
+        judged = batch.cache(with_high_water(batch.rows, ts, BY_ARRIVAL.order, so_far, batch.size))
         self.late.append(judged.where("is_late").select(*batch.rows.columns), batch.id)
 
         on_time = judged.where(~F.col("is_late")).select(*columns_of(_WAITING))
-        waiting = on_time.unionByName(batch.tables["waiting"].read(before=batch.id))
+        waiting = on_time.unionByName(batch.state("waiting"))
         watermark = watermark_ms(batch.marks["high_water_ms"])
-        batch.tables["waiting"].replace(waiting.where(ts > watermark), batch.id)
+        batch.save("waiting", waiting.where(ts > watermark))
 
         released = waiting.where(ts <= watermark)
-        state = batch.state_of("sessions", released.select("uid"))
-        sessions = sessionize(released, rule=self._rule, saved=state.rows).keeping("event_id", "ts")
+        touched, idle = split_by_keys(batch.state("sessions"), released.select("uid"))
+        sessions = sessionize(released, rule=self._rule, saved=touched).keeping("event_id", "ts")
         batch.cache(sessions.frame)
         self._emit(sessions, batch.id)
-        state.update(sessions.states(), forget=F.col("expire_at") <= watermark)
+        states = sessions.states().unionByName(idle)
+        batch.save("sessions", states.where(F.col("expire_at") > watermark))
 
     def _emit(self, sessions: Sessionized, batch_id: int) -> None:
         self.enriched.append(sessions.events.select(*columns_of(ORDERED_EVENTS)), batch_id)

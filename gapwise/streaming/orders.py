@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gapwise.functions.records import ORDER_LINE, render
 from gapwise.functions.times import HOUR_MS, slot_start
 from gapwise.operators.watermark import with_high_water
 from gapwise.rule import DISORDER_MS
-from gapwise.schemas import ORDERS, columns_of
+from gapwise.schemas import ORDERS, TEXT_LINES, columns_of
 from gapwise.sources.generator import OrderGenerator
 from gapwise.sources.tables import read_table
 from gapwise.storage.folders import work_folder
-from gapwise.storage.upserts import UpsertTable
+from gapwise.storage.outputs import BatchSink, ConsoleSink, CurrentTable, Sink
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.replay import replay
 from gapwise.streaming.stateful import MicroBatch, StatefulJob
@@ -31,11 +34,11 @@ def declare_orders(stream: DataFrame) -> DataFrame:
 
 
 def print_orders(
-    orders: DataFrame, checkpointing: Checkpointing, rows_shown: int = 1_000
+    orders: DataFrame, checkpointing: Checkpointing, sink: Sink = ConsoleSink()
 ) -> StreamingQuery:
-    """Start printing a stream of orders, up to ``rows_shown`` of each micro-batch."""
-    writer = checkpointing.writer(declare_orders(orders))
-    return writer.format("console").start(numRows=rows_shown, truncate=False)
+    """Start printing one ``ORDER_LINE`` for every order of a stream."""
+    lines = _with_time_in_ms(declare_orders(orders)).select(render(ORDER_LINE))
+    return checkpointing.for_each_batch(lines, sink.append)
 
 
 class OrderTable:
@@ -62,7 +65,7 @@ class HourlyTotals(StatefulJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark)
-        self.totals = UpsertTable(spark, output, HOURLY_TOTALS, ["hour_ms"])
+        self.totals = CurrentTable(spark, output, HOURLY_TOTALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*columns_of(ORDERS)).where(F.col("order_time").isNotNull())
@@ -71,15 +74,15 @@ class HourlyTotals(StatefulJob):
         return {"high_water_ms": F.unix_millis("order_time")}
 
     def process(self, batch: MicroBatch) -> None:
-        so_far = batch.marks_before["high_water_ms"]
-        judged = with_high_water(batch.rows, F.unix_millis("order_time"), ["order_id"], so_far)
+        time_ms, so_far = F.unix_millis("order_time"), batch.marks_before["high_water_ms"]
+        judged = with_high_water(batch.rows, time_ms, ["order_id"], so_far, batch.size)
         hour = slot_start("order_time", HOUR_MS).alias("hour_ms")
         amounts = judged.select(
             hour, *_amounts("on_time", ~F.col("is_late")), *_amounts("late", F.col("is_late"))
         )
-        earlier = self.totals.read(before=batch.id, matching=batch.rows.select(hour).distinct())
+        earlier = self.totals.read(before=batch.id)
         sums = (F.sum(name).alias(name) for name in amounts.columns if name != "hour_ms")
-        self.totals.merge(amounts.unionByName(earlier).groupBy("hour_ms").agg(*sums), batch.id)
+        self.totals.replace(amounts.unionByName(earlier).groupBy("hour_ms").agg(*sums), batch.id)
 
 
 def _amounts(kind: str, applies: Column) -> tuple[Column, Column]:
@@ -98,6 +101,18 @@ def order_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_time_in_ms(table.read())
 
 
+def order_print_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``line`` that is printed for ``order_feed``, and the order as it is read back from it."""
+
+    def shown(name: str, kind: str) -> Column:
+        return F.regexp_extract("value", rf"{name}=([^,}}]*)", 1).try_cast(kind).alias(name)
+
+    printed = BatchSink(spark, work_folder(spark, "printed-orders"), TEXT_LINES, "text")
+    replay(read_table(spark, data_dir, "order_feed"), "order_id", partial(print_orders, sink=printed))
+    order = shown("order_id", "bigint"), shown("price", "double"), shown("order_time_ms", "bigint")
+    return printed.read().select(*order, F.col("value").alias("line"))
+
+
 def order_source_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-ins for ``order_feed``, as many and starting when it does, made at full speed."""
     feed = read_table(spark, data_dir, "order_feed")

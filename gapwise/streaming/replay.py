@@ -39,7 +39,7 @@ def replay(
         archive,
         position,
         even_cuts(archive, position, min_batches),
-        lambda inbox, checkpointing: start(stream_folder(spark, inbox, schema), checkpointing),
+        lambda inbox, once: start(stream_folder(spark, inbox, schema, bounded=False), once),
     )
 
 

@@ -1,40 +1,56 @@
-"""A table of sessions that is repaired as late events come in."""
+"""A table of sessions that is repaired as late events come in.
+
+It is stored as bursts, in a folder for each day of event time. Each burst carries the figures of
+its session so far, so the last burst of a session is that session's row, and even a session that
+never ends is extended without a look at its past. A micro-batch reads and replaces only the days
+within reach of its events.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterable
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gapwise.operators.bursts import BURSTS_TYPE, SessionRollup
+from gapwise.functions.records import session_id
+from gapwise.functions.times import DAY_MS, MINUTE_MS, floor_div, plus
+from gapwise.operators.boundaries import of_opener
+from gapwise.operators.bursts import BURST_FIELDS, SessionRollup
 from gapwise.operators.decode import usable
+from gapwise.operators.skew import split_by_keys
 from gapwise.rule import DEFAULT_RULE, SessionRule
-from gapwise.schemas import columns_of
 from gapwise.sources.tables import app_events
 from gapwise.spark import cached
-from gapwise.storage.folders import work_folder
-from gapwise.storage.upserts import DELETED, UpsertTable
+from gapwise.storage.folders import Folder, work_folder
+from gapwise.storage.outputs import NumberedFolders, read_folders
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.replay import replay
 
-SESSIONS = (
-    "uid string, session_id string, start_ts bigint, last_ts bigint, expire_at bigint, "
-    "events bigint, cin_opened boolean"
+_STORED = (
+    f"uid string, {BURST_FIELDS}, ends_session boolean, "
+    "session struct<start_ts bigint, expire_at bigint, events bigint, cin_opened boolean>"
 )
 
-_KEY = ["uid", "session_id"]
+# Wrong clocks can name any day. All before 1970, and all after 2106, share a folder.
+_FIRST_DAY, _LAST_DAY = -1, 50_000
 
 
 class SessionTable:
     """After each micro-batch, the table is what a batch job over all events so far would give.
 
-    A late event can extend a session, join two or, being a check-out, split one. Sessions keep
-    their bursts beside them, so the ones affected are rebuilt without reading old events.
+    A late event can extend a session, join two or, being a check-out, split one. Its account is
+    rebuilt from there up to the next pause that is longer than the long timeout, and no further.
     """
 
     def __init__(self, spark: SparkSession, output: str, rule: SessionRule = DEFAULT_RULE) -> None:
-        self._rollup = SessionRollup(rule=rule)
-        self.table = UpsertTable(spark, output, f"{SESSIONS}, bursts {BURSTS_TYPE}", _KEY)
+        self._spark, self._rule, self._rollup = spark, rule, SessionRollup(rule=rule)
+        self._days = NumberedFolders(Folder(spark, output), "day=")
+        self._finished = NumberedFolders(Folder(spark, output) / "_finished", "batch=")
+        self._versions = cache(lambda day: NumberedFolders(self._days[day], "batch="))
 
     def start(self, events: DataFrame, checkpointing: Checkpointing) -> StreamingQuery:
         """Start the job, or resume it if the checkpoint has been used before."""
@@ -43,29 +59,116 @@ class SessionTable:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Work one micro-batch of usable events into the table; doing so twice changes nothing."""
+        if self._finished[batch_id].exists():
+            return
+        stored = set(self._days.numbers())
         with cached(self._rollup.bursts(events)) as bursts:
-            # A session that expired before its account's earliest new event stays as it is.
-            touched = bursts.groupBy("uid").agg(F.min("start_ts").alias("earliest_ts"))
-            in_reach = (
-                self.table.read(before=batch_id, matching=touched.select("uid"))
-                .join(touched, "uid")
-                .where(F.col("expire_at") >= F.col("earliest_ts"))
-                .select(*_KEY, "bursts")
-            )
-            with cached(in_reach) as before:
-                self.table.merge(_changes(before, self._rollup.extend(before, bursts)), batch_id)
+            days = stored and stored & self._days_near(bursts, behind=True)
+            while True:
+                touched, idle = split_by_keys(self._load(days, batch_id), bursts.select("uid"))
+                with cached(self._mark_affected(touched, bursts)) as marked:
+                    affected = marked.where("affected")
+                    further = stored - days and (stored - days) & self._days_near(affected)
+                    if not further:
+                        self._replace(marked, idle, batch_id)
+                        return
+                days = days | further
 
     def read(self) -> DataFrame:
-        """The sessions as they stand."""
-        return self.table.read().drop("bursts")
-
-
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    return (
-        after.join(before.withColumnRenamed("bursts", "bursts_before"), _KEY, "full")
-        .where(~F.col("bursts").eqNullSafe(F.col("bursts_before")))
-        .select(*columns_of(SESSIONS), "bursts", F.col("bursts").isNull().alias(DELETED))
-    )
+        """The sessions as they stand after the last finished micro-batch."""
+        bursts = self._load(self._days.numbers(), max(self._finished.numbers(), default=-1) + 1)
+        return bursts.where("ends_session").select(
+            "uid",
+            session_id(F.col("uid"), F.col("session.start_ts")).alias("session_id"),
+            "session.start_ts",
+            F.col("last_event.ts").alias("last_ts"),
+            "session.expire_at",
+            "session.events",
+            "session.cin_opened",
+        )
+
+    def _day(self, burst: Column) -> Column:
+        per_day = max(1, DAY_MS // (self._rule.short_minutes * MINUTE_MS))
+        return F.least(F.greatest(floor_div(burst, per_day), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
+
+    def _days_near(self, bursts: DataFrame, behind: bool = False) -> set[int]:
+        """The days within the long timeout after the bursts and, if asked, before them."""
+        reach = math.ceil(self._rule.long_minutes / self._rule.short_minutes)
+        ends = (self._day(F.col("burst") + step) for step in (-reach * behind, reach))
+        return _distinct(bursts, F.explode(F.sequence(*ends)))
+
+    def _load(self, days: Iterable[int], before: int) -> DataFrame:
+        folders = [
+            versions[number] / "bursts"
+            for versions in map(self._versions, days)
+            for number in [n for n in versions.numbers() if n < before][-1:]
+        ]
+        return read_folders(self._spark, _STORED, folders)
+
+    def _mark_affected(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Merge the bursts, and say which are ``affected`` and which ``leads_in`` to one that is."""
+        window = Window.partitionBy("uid").orderBy("burst")
+        merged = self._rollup.merge(
+            old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True),
+            *(F.max(name).alias(name) for name in ("is_new", "ends_session", "session")),
+        )
+        reached_ms = plus(F.lag("last_event.ts").over(window), self._rule.long_minutes * MINUTE_MS)
+        switch = F.when(F.col("is_new"), True).when(~F.col("follows"), False)
+        affected = F.last(switch, ignorenulls=True).over(window).eqNullSafe(True)
+        goes_on = F.lead(F.col("affected") & F.col("follows"), default=False).over(window)
+        return (
+            merged.withColumn("follows", F.col("start_ts") <= reached_ms)
+            .withColumn("affected", affected)
+            .withColumn("leads_in", ~F.col("affected") & goes_on)
+        )
+
+    def _rebuild(self, bursts: DataFrame) -> DataFrame:
+        """Give the bursts new sessions. One that leads in stands for its whole session so far."""
+        window = Window.partitionBy("uid").orderBy("burst")
+        so_far = {
+            "start_ts": F.col("session.start_ts"),
+            "events": F.col("session.events"),
+            "first_cin_ts": F.when(F.col("session.cin_opened"), F.col("session.start_ts")),
+        }
+        steps = bursts.withColumn("own", F.struct(*so_far)).withColumns(
+            {n: F.when(F.col("leads_in"), value).otherwise(F.col(n)) for n, value in so_far.items()}
+        )
+        counted = F.col("counted")
+        session = F.struct(
+            F.col("session_start_ts").alias("start_ts"),
+            F.col("session_expire_at").alias("expire_at"),
+            (counted - of_opener(counted - F.col("events"), window)).alias("events"),
+            "cin_opened",
+        )
+        ends_session = F.lead("opens_session", default=True).over(window)
+        return (
+            self._rollup.assign(steps.withColumn("counted", F.sum("events").over(window)))
+            .withColumns({"session": session, "ends_session": ends_session})
+            .withColumns({name: F.col("own")[name] for name in so_far})
+        )
+
+    def _replace(self, marked: DataFrame, idle: DataFrame, batch_id: int) -> None:
+        """Write a new version of each day that has changed; they count once all are there."""
+        changes, day = F.col("affected") | F.col("leads_in"), self._day(F.col("burst"))
+        days = _distinct(marked.where(changes), day)
+        rows = idle
+        for part in (marked.where(~changes), self._rebuild(marked.where(changes))):
+            rows = rows.union(part.select(*idle.columns))
+        by_day = rows.withColumn("day", day).where(F.col("day").isin(*days)).hint("rebalance", "day")
+        with self._finished.create(batch_id) as staged:
+            by_day.write.mode("append").partitionBy("day").parquet(staged.path)
+            for number in days:
+                if not self._versions(number)[batch_id].exists():
+                    with self._versions(number).create(batch_id) as version:
+                        (staged / f"day={number}").publish_as(version / "bursts")
+        # The version before stays for queries that are still reading it.
+        for versions in map(self._versions, days):
+            versions.discard_before(versions.numbers()[-2:][0])
+        self._finished.discard_before(batch_id)
+
+
+def _distinct(rows: DataFrame, day: Column) -> set[int]:
+    return {number for (number,) in rows.select(day).distinct().collect()}
 
 
 def session_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ micro-batch. Sessions need more: a shared account can send a third of the stream
 follows the stream's greatest event time record by record. So these jobs run the batch operators
 on each micro-batch, with the state that the batches before left in the checkpoint folder.
 
+State is kept in plain Parquet tables. A batch sorts only the keys that it has events for. It copies
+the others without a shuffle and leaves out those that have expired, so the stored state is at all
+times just the live one.
+
 Everything is written under the batch's id. A micro-batch that is cut short is repeated from the
 same state, and its sinks keep what they already have.
 """
@@ -15,6 +19,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,70 +28,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapwise.spark import cached
 from gapwise.storage.folders import Folder
-from gapwise.storage.outputs import NumberedFolders
-from gapwise.storage.upserts import DELETED, UpsertTable
+from gapwise.storage.outputs import CurrentTable, NumberedFolders
 from gapwise.streaming.checkpointing import Checkpointing
 
 
-@dataclass(frozen=True)
-class StateAtHand:
-    """The rows that a state table holds for a micro-batch's keys, and perhaps for all others."""
-
-    rows: DataFrame
-    _table: UpsertTable
-    _batch_id: int
-    _is_whole: bool
-
-    def update(self, rows: DataFrame, forget: Column | bool = False) -> None:
-        """Store ``rows``, one per key, but delete the keys for which ``forget`` holds.
-
-        A key of :attr:`rows` that is left out is deleted too, by the next snapshot at the latest.
-        """
-        marked = rows.withColumn(DELETED, F.lit(forget))
-        if self._is_whole:
-            self._table.replace(marked.where(~F.col(DELETED)), self._batch_id)
-        else:
-            self._table.merge(marked, self._batch_id)
-
-
 @dataclass(frozen=True)
 class MicroBatch:
     """One micro-batch with all that went before it.
 
     Attributes:
         rows: the new rows, cached; there are ``size`` of them.
-        tables: the job's state tables.
         marks_before, marks: each mark as a literal, without and with the new rows.
+        reached: the values of ``marks``.
         cache: keeps a DataFrame cached until the micro-batch is finished.
     """
 
     id: int
     rows: DataFrame
     size: int
-    tables: Mapping[str, UpsertTable]
     marks_before: Mapping[str, Column]
     marks: Mapping[str, Column]
+    reached: Mapping[str, int | None]
     cache: Callable[[DataFrame], DataFrame]
+    _tables: Mapping[str, CurrentTable]
+
+    def state(self, name: str) -> DataFrame:
+        """A state table as the batch before left it."""
+        return self._tables[name].read(before=self.id)
+
+    def save(self, name: str, rows: DataFrame) -> None:
+        """Leave ``rows`` as a state table to the next batch."""
+        self._tables[name].replace(rows, self.id)
 
-    def state_of(self, name: str, keys: DataFrame) -> StateAtHand:
-        """The rows of a state table that match ``keys``. They must then be updated.
 
-        A small batch sorts and writes only its own keys. When a snapshot is due, or the batch
-        is larger than the state anyway, it gets all of them, which is when idle ones are freed.
-        """
-        table = self.tables[name]
-        is_whole = table.is_snapshot_due(self.id) or self.size >= table.stored_rows(self.id).count()
-        rows = table.read(self.id, None if is_whole else keys.distinct())
-        return StateAtHand(rows, table, self.id, is_whole)
+class _Saved(NamedTuple):
+    """The tables in a checkpoint, and the marks that a batch writes last of all."""
+
+    tables: dict[str, CurrentTable]
+    finished: NumberedFolders
 
 
 class StatefulJob(ABC):
     """A streaming job whose state is a few marks and some tables, given by name and schema."""
 
-    state_key: tuple[str, ...] = ("uid",)
-
     def __init__(self, spark: SparkSession, **state_schemas: str) -> None:
         self._spark, self._state_schemas = spark, state_schemas
+        # Only the object that wrote a version may delete it, so these outlast a restart.
+        self._saved = cache(self._open)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -97,35 +86,30 @@ class StatefulJob(ABC):
 
     @abstractmethod
     def process(self, batch: MicroBatch) -> None:
-        """Write a micro-batch's outputs and update each state table."""
+        """Write a micro-batch's outputs and save each state table."""
 
-    def state_tables(self, checkpointing: Checkpointing) -> dict[str, UpsertTable]:
+    def state_tables(self, checkpointing: Checkpointing) -> dict[str, CurrentTable]:
         """The state in a checkpoint, which can be queried like any other table."""
-        folder = f"{checkpointing.folder}/tables"
-        return {
-            name: UpsertTable(self._spark, f"{folder}/{name}", schema, self.state_key)
-            for name, schema in self._state_schemas.items()
-        }
+        return self._saved(checkpointing.folder).tables
+
+    def batches_done(self, checkpointing: Checkpointing) -> int:
+        """How many micro-batches have been finished, which is the id of the next."""
+        return max(self._saved(checkpointing.folder).finished.numbers(), default=-1) + 1
 
     def start(self, stream: DataFrame, checkpointing: Checkpointing) -> StreamingQuery:
         """Start the job, or resume it if the checkpoint has been used before."""
-        tables, finished = self.state_tables(checkpointing), self._finished(checkpointing)
-        return checkpointing.for_each_batch(
-            self.prepare(stream),
-            lambda rows, batch_id: self._run_batch(rows, batch_id, tables, finished),
-        )
-
-    def _finished(self, checkpointing: Checkpointing) -> NumberedFolders:
-        """The marks after each micro-batch, which are the last thing that it writes."""
-        return NumberedFolders(Folder(self._spark, checkpointing.folder) / "marks", "batch=")
-
-    def _run_batch(
-        self,
-        rows: DataFrame,
-        batch_id: int,
-        tables: Mapping[str, UpsertTable],
-        finished: NumberedFolders,
-    ) -> None:
+        run_batch = partial(self._run_batch, self._saved(checkpointing.folder))
+        return checkpointing.for_each_batch(self.prepare(stream), run_batch)
+
+    def _open(self, folder: str) -> _Saved:
+        tables = {
+            name: CurrentTable(self._spark, f"{folder}/tables/{name}", schema)
+            for name, schema in self._state_schemas.items()
+        }
+        return _Saved(tables, NumberedFolders(Folder(self._spark, folder) / "marks", "batch="))
+
+    def _run_batch(self, checkpoint: _Saved, rows: DataFrame, batch_id: int) -> None:
+        tables, finished = checkpoint
         if finished[batch_id].exists():
             return
         values = self.marks()
@@ -140,7 +124,7 @@ class StatefulJob(ABC):
             size, *reached = cache(rows).agg(F.count("*"), *maxima).collect()[0]
             marks = dict(zip(values, reached, strict=True))
             after = {name: _literal(mark) for name, mark in marks.items()}
-            self.process(MicroBatch(batch_id, rows, size, tables, before, after, cache))
+            self.process(MicroBatch(batch_id, rows, size, before, after, marks, cache, tables))
         with finished.create(batch_id) as draft:
             draft.write_json("marks.json", marks)
         finished.discard_before(batch_id - 1)

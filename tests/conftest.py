@@ -67,6 +67,8 @@ def whole_and_sliced(request):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

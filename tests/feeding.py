@@ -14,7 +14,7 @@ class Feed:
     def __init__(self, spark, folder, schema=APP_EVENTS):
         self._spark, self._schema, self._numbers = spark, schema, count()
         self.inbox = folder / "inbox"
-        self.inbox.mkdir()
+        self.inbox.mkdir(parents=True)
         self.output = str(folder / "output")
         self.checkpoint = folder / "checkpoint"
         self.once = Checkpointing(str(self.checkpoint), interval_ms=None)

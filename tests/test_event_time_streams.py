@@ -1,8 +1,13 @@
 """The streams that wait for late events, repair after them, or remove copies."""
 
+import random
+import re
+
 import pytest
 
-from gapwise.streaming import expected_sql
+from gapwise import SessionRule, usable
+from gapwise.storage.outputs import read_folders
+from gapwise.streaming import expected_sql, session_table
 from gapwise.streaming.closed import ClosedSessions
 from gapwise.streaming.dedup import Deduplication
 from gapwise.streaming.ordered import OrderedSessions
@@ -11,7 +16,7 @@ from tests import brute_force, made_up
 from tests.brute_force import SUMMARY
 from tests.compare import assert_matches_sql, values
 from tests.feeding import Feed, in_parts
-from tests.made_up import DAY, HOUR, MINUTE, T0, event
+from tests.made_up import DAY, HOUR, MINUTE, T0, event, frame
 
 
 @pytest.fixture
@@ -74,16 +79,48 @@ def test_late_events_join_split_and_rename_sessions_in_the_table(spark, feed):
         so_far += rows
         assert values(job.read(), *SUMMARY) == brute_force.summaries(brute_force.sessions(so_far))
 
-    assert values(job.table.changes.read([1]), "session_id", "deleted") == [
-        (f"u_{T0}", False),
-        (f"u_{T0 + 2 * HOUR}", True),
-    ]
     before = values(job.read())
     feed.lose_commit(2)
     feed.run(job)
     assert values(job.read()) == before
 
 
+@pytest.mark.parametrize("rule", [SessionRule(), SessionRule(7, 2_000)])
+def test_the_table_takes_events_in_any_order(spark, tmp_path, rule):
+    rows, job = made_up.events(900, seed=6), SessionTable(spark, str(tmp_path), rule)
+    random.Random(0).shuffle(rows)
+    for batch_id, part in enumerate(in_parts(rows, 700, 700, 703, 708)):
+        job.apply(usable(frame(spark, part)), batch_id)
+    expected = brute_force.summaries(brute_force.sessions(rows, rule=rule), rule)
+    assert values(job.read(), *SUMMARY) == expected
+
+
+def test_a_batch_reads_and_writes_only_the_days_in_reach(spark, tmp_path, monkeypatch):
+    midnight, job, read = T0 // DAY * DAY, SessionTable(spark, str(tmp_path)), []
+    rows = [event(n, midnight + n * HOUR, "CLICK" if n else "CIN") for n in range(30 * 24)]
+    job.apply(frame(spark, rows), 0)
+
+    def spy(session, schema, folders):
+        read.extend(folder.path for folder in folders)
+        return read_folders(session, schema, folders)
+
+    def days(paths):
+        return {int(re.search(r"day=(-?\d+)", str(path))[1]) - T0 // DAY for path in paths}
+
+    def read_and_written(batch_id, ts, kind="CLICK"):
+        read.clear()
+        rows.append(event(-batch_id, ts, kind))
+        job.apply(frame(spark, rows[-1:]), batch_id)
+        return days(read), days(tmp_path.glob(f"day=*/batch={batch_id}"))
+
+    monkeypatch.setattr(session_table, "read_folders", spy)
+    assert read_and_written(1, midnight + 30 * DAY + HOUR) == ({29}, {29, 30})
+    assert values(job.read(), "events") == [30 * 24 + 1]
+    assert read_and_written(2, 0) == (set(), {-(T0 // DAY)})
+    assert read_and_written(3, midnight + 28 * DAY + 9 * HOUR + 1, "COUT") == ({28, 29, 30},) * 2
+    assert values(job.read(), *SUMMARY) == brute_force.summaries(brute_force.sessions(rows))
+
+
 def test_copies_are_dropped_for_three_hours_after_the_latest_one(spark, feed):
     def copy(event_id, after_ms, **others):
         return event(event_id, 5, arrived_ms=T0 + after_ms, uuid=None, **others)
@@ -96,7 +133,7 @@ def test_copies_are_dropped_for_three_hours_after_the_latest_one(spark, feed):
     feed.run(job, [copy(4, 2 * HOUR), copy(5, 5 * HOUR - 1), copy(6, 8 * HOUR - 1)])
     feed.run(job, [copy(7, 8 * HOUR)])
     assert values(job.kept.read(), "event_id") == [1, 3, 6]
-    assert values(job.state_tables(feed.once)["seen"].read(), "ip") == ["192.0.2.1"]
+    assert values(job.seen.read(), "ip") == ["192.0.2.1"] * 2
 
 
 def test_a_flood_of_copies_leaves_one(spark, feed, sliced):

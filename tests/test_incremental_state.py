@@ -1,31 +1,30 @@
-"""A trickle of events on top of a large state: the same results, with few state rows written."""
+"""A trickle of events on top of a large state: the same results, and state freed on time."""
+
+from pathlib import Path
 
 import pytest
 
 from gapwise.functions.records import from_records
+from gapwise.operators.skew import split_by_keys
 from gapwise.schemas import TOPIC_RECORDS
-from gapwise.storage import upserts
+from gapwise.sources import files
 from gapwise.storage.outputs import BatchSink
 from gapwise.streaming import expected_sql
 from gapwise.streaming.closed import ClosedSessions
 from gapwise.streaming.dedup import Deduplication
 from gapwise.streaming.live import PUBLISHED_RECORDS, EventSessions, TopicSessions
 from gapwise.streaming.ordered import OrderedSessions
+from gapwise.streaming.replay import replay
 from tests import made_up
-from tests.compare import assert_matches_sql, values
+from tests.compare import assert_matches_sql, plan_of, values
 from tests.feeding import Feed, in_parts
-from tests.made_up import DAY, HOUR, MINUTE, T0, event, record
+from tests.made_up import DAY, HOUR, T0, event, frame, record
 
 CROWD = [event(-n, T0 - HOUR, "CIN", f"crowd {n}") for n in range(400, 0, -1)]
 EVENTS = CROWD + made_up.events(260, seed=9)
 CUTS = (403, 450, 520, 600)
 
 
-@pytest.fixture(autouse=True)
-def frequent_snapshots(monkeypatch):
-    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 4)
-
-
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
@@ -38,8 +37,7 @@ def tables(tmp_path_factory):
     return made_up.write_tables(folder, {"app_events": EVENTS, "raw_log": records})
 
 
-def assert_took_both_ways(table):
-    assert (table.snapshots.batch_ids(), table.changes.batch_ids()) == ([0, 4], [1, 2, 3])
+def assert_forgot_the_crowd(table):
     assert not [uid for uid in values(table.read(), "uid") if uid.startswith("crowd")]
 
 
@@ -50,7 +48,7 @@ def test_topic_sessions(spark, tmp_path, tables):
     feed.run_live(job, in_parts([record(*pair) for pair in enumerate(EVENTS)], *CUTS))
     result = from_records(published.read(), "topic_partition", "topic_offset")
     assert_matches_sql(result, expected_sql.TOPIC_SESSION_STREAM, tables)
-    assert_took_both_ways(job.state_tables(feed.once)["sessions"])
+    assert_forgot_the_crowd(job.state_tables(feed.once)["sessions"])
 
 
 def test_ordered_sessions(spark, feed, tables):
@@ -58,14 +56,14 @@ def test_ordered_sessions(spark, feed, tables):
     feed.run_live(job, in_parts(EVENTS, *CUTS))
     job.drain(feed.once)
     assert_matches_sql(job.enriched.read(), expected_sql.SESSION_ORDERED_STREAM, tables)
-    assert_took_both_ways(job.state_tables(feed.once)["sessions"])
+    assert_forgot_the_crowd(job.state_tables(feed.once)["sessions"])
 
 
 def test_closed_sessions(spark, feed, tables):
     job = ClosedSessions(spark, feed.output)
     feed.run_live(job, in_parts(EVENTS, *CUTS))
     assert_matches_sql(job.closed.read(), expected_sql.CLOSED_SESSIONS_STREAM, tables)
-    assert_took_both_ways(job.state_tables(feed.once)["pending"])
+    assert_forgot_the_crowd(job.state_tables(feed.once)["pending"])
 
 
 def test_deduplication(spark, feed, tables):
@@ -73,7 +71,7 @@ def test_deduplication(spark, feed, tables):
     feed.run_live(job, in_parts(EVENTS, *CUTS))
     kept = job.kept.read().select("event_id")
     assert_matches_sql(kept, f"SELECT event_id FROM ({expected_sql.EVENT_DEDUP_STREAM})", tables)
-    assert_took_both_ways(job.state_tables(feed.once)["seen"])
+    assert_forgot_the_crowd(job.seen)
 
 
 def test_sessions_close_on_time_without_events_of_their_own(spark, feed):
@@ -82,10 +80,39 @@ def test_sessions_close_on_time_without_events_of_their_own(spark, feed):
     assert job.closed.read().count() == len(CROWD)
 
 
-def test_only_the_accounts_of_a_batch_are_written(spark, feed):
+def test_the_state_is_not_shuffled_to_find_the_accounts_of_a_batch(spark, capsys):
+    touched, idle = split_by_keys(spark.range(1_000), spark.range(5, 8).union(spark.range(7, 9)))
+    assert (values(touched, "id"), idle.count()) == ([5, 6, 7, 8], 996)
+    for part in split_by_keys(spark.range(1_000), spark.range(5)):
+        operators = plan_of(part, capsys)[0]
+        assert "BroadcastHashJoin" in operators and operators.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("traffic", [1, 20])
+def test_unrelated_traffic_does_not_decide_what_a_lagging_event_meets(spark, tmp_path, traffic):
+    check_ins = [event(n, T0, "CIN", f"u{n}") for n in range(10)]
+    others = [event(100 + n, T0 + 4 * HOUR + n, uid="other") for n in range(traffic)]
+    lagging = [event(200, T0, "CIN", "u7", arrived_ms=T0 + HOUR)]
+    feeds = [Feed(spark, tmp_path / name) for name in ("sessions", "copies")]
+    sessions, copies = EventSessions(spark, feeds[0].output), Deduplication(spark, feeds[1].output)
+    for each, job in zip(feeds, (sessions, copies)):
+        each.run_live(job, [check_ins, others, lagging])
+    assert values(sessions.enriched.read().where("event_id = 200"), "seq_in_session") == [1]
+    assert 200 in values(copies.kept.read(), "event_id")
+
+
+def test_ten_restarts_leave_two_versions_of_the_state(spark, tmp_path):
+    job = EventSessions(spark, str(tmp_path))
+    checkpointing = replay(frame(spark, made_up.events(200)), "arrived_at", job.start, 10)
+    kept = sorted(path.name for path in Path(checkpointing.folder).glob("*/**/batch=*"))
+    assert kept == ["batch=8", "batch=8", "batch=9", "batch=9"]
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, feed, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_PARTITION", 1)
+    for number in range(3):
+        feed.deliver([event(number, T0)])
     job = EventSessions(spark, feed.output)
-    for rows in (CROWD, [event(1, T0, uid="crowd 7")], [event(2, T0 + MINUTE, uid="crowd 7")]):
-        feed.run(job, rows)
-    state = job.state_tables(feed.once)["sessions"]
-    assert values(state.changes.read(), "uid", "seq") == [("crowd 7", 2), ("crowd 7", 3)]
-    assert state.read().count() == len(CROWD)
+    feed.run(job)
+    assert job.enriched.batch_ids() == [0, 1, 2]
+    assert values(job.enriched.read(), "seq_in_session") == [1, 2, 3]

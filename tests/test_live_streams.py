@@ -102,5 +102,10 @@ def test_no_state_outlives_a_quick_run_of_the_service(spark, hostile_tables):
     assert_matches_sql(result, gaps_and_timers_only, hostile_tables)
 
 
-def test_jobs_checkpoint_every_thirty_seconds_by_default():
-    assert Checkpointing("anywhere").interval_ms == 30_000
+def test_a_running_job_checkpoints_every_thirty_seconds_by_default(spark, topic, published):
+    job = TopicSessions(spark, published, topic.output)
+    query = job.start(topic.stream(), Checkpointing(topic.once.folder))
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 30_000
+    finally:
+        query.stop()

@@ -5,10 +5,15 @@ from statistics import mean
 from gapwise.schemas import ORDERS
 from gapwise.sources.generator import OrderGenerator
 from gapwise.streaming.checkpointing import Checkpointing
-from gapwise.streaming.orders import HourlyTotals, OrderTable, order_source_generate
+from gapwise.streaming.orders import (
+    HourlyTotals,
+    OrderTable,
+    order_print_stream,
+    order_source_generate,
+)
 from tests.compare import database, values
 from tests.feeding import Feed
-from tests.made_up import HOUR, T0, instant
+from tests.made_up import HOUR, T0, instant, write_tables
 
 
 def test_generated_orders_stand_in_for_the_feed(spark, sample_tables):
@@ -52,3 +57,12 @@ def test_lateness_carries_over_a_restart_and_totals_stay_current(spark, tmp_path
     times = [instant(T0 + 1_000), instant(T0 + 999), instant(T0 - 1), None]
     feed.run(job, list(zip(range(2, 6), [2.0, 4.0, float("nan"), 8.0], times)))
     assert values(job.totals.read()) == [(T0 - HOUR, 0, 0.0, 1, 0.0), (T0, 2, 3.0, 1, 4.0)]
+
+
+def test_printed_orders_can_be_read_back_exactly(spark, tmp_path):
+    prices = [0.1 + 0.2, None, float("nan"), float("-inf"), 1e-320]
+    orders = [(n, price, [T0, None, -1][n % 3]) for n, price in enumerate(prices)]
+    feed = [(n, price, time_ms and instant(time_ms + 0.5)) for n, price, time_ms in orders]
+    printed = order_print_stream(spark, write_tables(tmp_path, {"order_feed": feed}))
+    assert repr(values(printed.drop("line"))) == repr(orders)
+    assert values(printed, "line")[1] == "Order{order_id=1, price=null, order_time_ms=null}"

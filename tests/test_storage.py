@@ -5,11 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from gapwise.storage import upserts
+from gapwise.catalog import QUERIES
 from gapwise.storage.folders import SHARED_FOLDER_SETTING, Folder, cut_lineage, shared_folder
-from gapwise.storage.outputs import BatchSink, NumberedFolders, VersionedOutput
+from gapwise.storage.outputs import BatchSink, CurrentTable, NumberedFolders, VersionedOutput
 from tests.compare import values
-from tests.made_up import frame
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):
@@ -68,17 +67,19 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     assert values(sink.read(), "id") == [0, 1]
 
 
-def test_upserts_and_deletions_survive_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 2)
-    sink = upserts.UpsertTable(spark, str(tmp_path), "name string, size int", ["name"])
-    batches = [{"a": 1, "b": 1}, {"a": None, "c": 2}, {"b": 3}, {}, {"a": 5, "c": None}]
-    table = {}
-    for batch_id, changes in enumerate(batches):
-        rows = [(name, size, size is None) for name, size in changes.items()]
-        sink.merge(frame(spark, rows, "name string, size int, deleted boolean"), batch_id)
-        assert dict(values(sink.read(before=batch_id))) == table
-        table = {name: size for name, size in (table | changes).items() if size is not None}
-    assert dict(values(sink.read())) == table
-    read_from = {Path(file).parent.name for file in sink.read().inputFiles()}
-    assert read_from == {"batch=3", "batch=4"}
-    assert (sink.snapshots.batch_ids(), sink.changes.batch_ids()) == ([1, 3], [2, 3, 4])
+def test_a_current_table_keeps_the_version_that_a_repeated_batch_needs(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (0, 1, 2, 2):
+        table.replace(table.read(before=batch_id).union(spark.range(1)), batch_id)
+    assert (table.read().count(), table.versions.batch_ids()) == (3, [1, 2])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["cross_device_sessions", "session_top_paths", "session_continuation_model", "session_segments"],
+)
+def test_no_intermediate_table_is_left(spark, hostile_tables, name):
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    assert QUERIES[name](spark, hostile_tables).count()
+    assert set(folder.iterdir()) == before

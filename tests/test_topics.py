@@ -25,7 +25,7 @@ from tests import brute_force, made_up
 from tests.brute_force import SUMMARY
 from tests.compare import values
 from tests.feeding import Feed, in_parts
-from tests.made_up import HOUR, T0, event, frame, instant, payload, record
+from tests.made_up import DAY, HOUR, T0, event, frame, instant, payload, record
 
 
 def stand_in_connector(messages, folder):
@@ -64,7 +64,8 @@ def stand_in_connector(messages, folder):
 
 def test_the_main_job_between_two_broker_topics(spark, tmp_path):
     texts = [payload(event(0, T0, "CIN", "회원")), "cut {", payload(event(2, T0 + HOUR, uid="회원"))]
-    messages = [(text.encode(), 3, offset, instant(T0)) for offset, text in enumerate(texts)]
+    # The producers' clocks run backwards, which must not change the order of a partition.
+    messages = [(text.encode(), 3, n, instant(T0 - n)) for n, text in enumerate(texts)]
     spark.dataSource.register(stand_in_connector(messages, tmp_path))
     source = KafkaTopic(spark, "broker:9092", "raw", {"kafka.group.id": "sessions"}, "StandIn")
     sink = KafkaTopic(spark, "broker:9092", "enriched", connector="StandIn")
@@ -83,6 +84,7 @@ def test_the_main_job_between_two_broker_topics(spark, tmp_path):
     assert json.loads((tmp_path / "read options").read_text()) == {
         "kafka.bootstrap.servers": "broker:9092",
         "kafka.group.id": "sessions",
+        "maxoffsetspertrigger": "2000000",
         "subscribe": "raw",
         "startingoffsets": "latest",
     }
@@ -117,6 +119,15 @@ def test_an_hour_of_quality_counts_is_updated_in_place(spark, tmp_path):
     assert values(job.hours.read()) == [(T0, 3, 0, 1, 1, 1, 1)]
 
 
+@pytest.mark.parametrize("cuts", [(), (1, 2)])
+def test_a_partition_nine_days_behind_is_counted_under_any_batching(spark, tmp_path, cuts):
+    feed = Feed(spark, tmp_path, TOPIC_RECORDS)
+    times = [T0, T0 + HOUR, T0 - 9 * DAY]
+    job = QualityMonitor(spark, feed.output)
+    feed.run_live(job, in_parts([record(0, event(n, ts), n) for n, ts in enumerate(times)], *cuts))
+    assert values(job.hours.read(), "hour_ms", "records") == [(ts, 1) for ts in sorted(times)]
+
+
 def test_the_consumer_takes_records_in_any_order_and_any_number_of_times(spark, tmp_path):
     rows = made_up.events(300) + [event(-n, T0 + n, uid="long") for n in range(1, 200)]
     records, pick = values(to_records(enrich(frame(spark, rows)))), random.Random(0)

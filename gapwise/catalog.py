@@ -1,6 +1,6 @@
 """Every named query. Each takes a session and a folder of tables, and returns a DataFrame."""
 
-from gapwise.jobs import backfill, daily, devices, exports, handover
+from gapwise.jobs import backfill, daily, devices, exports, handover, recovery
 from gapwise.models import automation, continuation, segments, timeouts
 from gapwise.plans import (
     capacity,
@@ -10,10 +10,21 @@ from gapwise.plans import (
     journeys,
     lateness,
     paths,
+    sequences,
     sessions,
     users,
 )
-from gapwise.streaming import closed, dedup, intake, live, ordered, orders, session_table
+from gapwise.streaming import (
+    closed,
+    dedup,
+    intake,
+    live,
+    merge,
+    ordered,
+    orders,
+    releases,
+    session_table,
+)
 
 _QUERIES = (
     closed.closed_sessions_stream,
@@ -23,8 +34,12 @@ _QUERIES = (
     live.topic_session_stream,
     live.broker_session_service,
     live.session_stream_restart,
+    live.session_publish_latency,
+    releases.session_release_stream,
+    merge.partition_merge_stream,
     ordered.session_ordered_stream,
     orders.order_feed_stream,
+    orders.order_print_stream,
     orders.order_source_generate,
     orders.order_hourly_totals_stream,
     session_table.session_table_upsert_stream,
@@ -32,6 +47,7 @@ _QUERIES = (
     daily.session_daily_increment,
     devices.device_session_job,
     exports.dead_letters,
+    recovery.dead_letter_replay,
     exports.session_records,
     handover.session_state_snapshot,
     handover.session_resume_from_state,
@@ -66,6 +82,7 @@ _QUERIES = (
     lateness.session_late_corrections,
     lateness.arrival_delay_quantiles,
     paths.session_top_paths,
+    sequences.session_frequent_sequences,
     sessions.session_summary,
     sessions.session_daily_kpis,
     sessions.longest_sessions,

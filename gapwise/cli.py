@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from urllib.parse import parse_qsl, urlsplit
@@ -18,20 +19,24 @@ from gapwise.jobs.daily import DailySessions
 from gapwise.jobs.devices import sessionize_lines
 from gapwise.jobs.exports import quarantine
 from gapwise.jobs.handover import save_open_sessions
+from gapwise.jobs.reconciliation import reconcile
+from gapwise.jobs.recovery import replay_quarantine
 from gapwise.rule import CHECKPOINT_INTERVAL_MS, DEFAULT_RULE, SessionRule
 from gapwise.sources.files import read_lines, stream_folder
 from gapwise.sources.generator import OrderGenerator
 from gapwise.sources.topics import FolderTopic, KafkaTopic
 from gapwise.spark import build_session
-from gapwise.storage.outputs import BatchSink
-from gapwise.streaming.checkpointing import Checkpointing
+from gapwise.storage.outputs import BatchSink, VersionedOutput, print_lines
+from gapwise.streaming.checkpointing import AT_ONCE, Checkpointing
 from gapwise.streaming.closed import ClosedSessions
 from gapwise.streaming.consumer import SessionTotals
 from gapwise.streaming.dedup import Deduplication
 from gapwise.streaming.intake import QualityMonitor
 from gapwise.streaming.live import PUBLISHED_RECORDS, EventSessions, TopicSessions
+from gapwise.streaming.merge import PartitionMerge
 from gapwise.streaming.ordered import OrderedSessions
 from gapwise.streaming.orders import HourlyTotals, OrderTable, print_orders
+from gapwise.streaming.releases import SessionReleases, with_wall_clock
 from gapwise.streaming.session_table import SessionTable
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
@@ -43,6 +48,7 @@ SESSION_STREAMS = {
     "ordered-sessions": OrderedSessions,
     "closed-sessions": ClosedSessions,
     "session-table": SessionTable,
+    "session-releases": SessionReleases,
 }
 OTHER_STREAMS = {
     "deduplicate": (Deduplication, schemas.APP_EVENTS),
@@ -66,7 +72,13 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     source = kafka_topic(spark, args.input) or FolderTopic(spark, args.input)
     sink = kafka_topic(spark, args.output) or BatchSink(spark, args.output, PUBLISHED_RECORDS)
     job = TopicSessions(
-        spark, sink, args.side_output, rule=_rule(args), clock=args.clock, time_text_unit=args.unit
+        spark,
+        sink,
+        args.side_output,
+        rule=_rule(args),
+        clock=args.clock,
+        time_text_unit=args.unit,
+        report_delays=args.report_delays,
     )
     job.serve(source, args.start, _checkpointing(args)).awaitTermination()
 
@@ -78,7 +90,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job_type, schema = OTHER_STREAMS[args.job]
         job = job_type(spark, args.output)
-    job.start(stream_folder(spark, args.input, schema), _checkpointing(args)).awaitTermination()
+    stream = stream_folder(spark, args.input, schema)
+    if args.ticks:
+        if not isinstance(job, SessionReleases):
+            raise SystemExit("--ticks applies to the session-releases job only")
+        stream = with_wall_clock(stream)
+    job.start(stream, _checkpointing(args)).awaitTermination()
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a topic's partitions, and judge each record by the watermark of the slowest."""
+    source = kafka_topic(spark, args.input) or FolderTopic(spark, args.input)
+    job = PartitionMerge(spark, args.output, args.partitions)
+    job.start(source.subscribe("earliest", args.checkpoint), _checkpointing(args)).awaitTermination()
 
 
 def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,7 +112,9 @@ def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make a paced stream of stand-in orders, and print it or insert it into a table."""
-    generator = OrderGenerator(args.count, args.start_ms, args.per_second)
+    generator = OrderGenerator(
+        args.count, args.start_ms, args.per_second, tuple(args.prices), first_id=args.first_id
+    )
     start = OrderTable(spark, args.output).start if args.output else print_orders
     each_second = Checkpointing(args.checkpoint, SECOND_MS)
     generator.await_last_order(start(generator.stream(spark), each_second))
@@ -97,17 +123,33 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the enriched events, split by day, from an archived topic."""
     backfill(_read(spark, args.input, schemas.TOPIC_RECORDS), args.output, _rule(args))
+    _tell_version(spark, args.output)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the records of an archived topic that cannot join a session."""
     quarantine(_read(spark, args.input, schemas.TOPIC_RECORDS), args.output)
+    _tell_version(spark, args.output)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the records that a backfill rejected, and replay them into its enriched table."""
+    replay_quarantine(spark, args.tables, _rule(args))
+    _tell_version(spark, args.tables)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the events that an archived output topic has less or more often than its input."""
+    received = _read(spark, args.received, schemas.TOPIC_RECORDS)
+    reconcile(received, _read(spark, args.published, schemas.KEYED_RECORDS), args.report)
+    _tell_version(spark, args.report)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sessionise the arrivals of a date, or of a range, from the state of the run before."""
     events = _read(spark, args.input, schemas.APP_EVENTS)
     DailySessions(spark, args.output, _rule(args)).run(events, args.date, args.until)
+    _tell_version(spark, args.output)
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,15 +157,19 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     events = _read(spark, args.input, schemas.APP_EVENTS)
     saved = _read(spark, args.saved, schemas.SAVED_SESSIONS) if args.saved else None
     save_open_sessions(events, args.output, saved, _rule(args))
+    _tell_version(spark, args.output)
 
 
 def _devices(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build sessions per address from JSON lines without accounts."""
+    """Build sessions per address from JSON lines without accounts, and print them."""
     if args.format == "text":
         lines = read_lines(spark, args.input)
     else:
         lines = _read(spark, args.input, schemas.DEVICE_LINES)
-    sessionize_lines(lines, args.output, _rule(args)).select("printed").show(truncate=False)
+    sessions = sessionize_lines(lines, args.output, _rule(args))
+    if not args.quiet:
+        print_lines(sessions.select("printed"))
+    _tell_version(spark, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,6 +189,10 @@ def kafka_topic(spark: SparkSession, address: str) -> KafkaTopic | None:
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
+def _tell_version(spark: SparkSession, output: str) -> None:
+    print(f"Written to {VersionedOutput(spark, output).current().path}", file=sys.stderr)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -172,14 +222,21 @@ def _parser() -> argparse.ArgumentParser:
 
     folders, rule, checkpoint = _ends("a folder"), _rule_options(), _checkpoint_options()
 
-    serve = command("serve", _serve, _ends(_TOPIC_HELP), rule, checkpoint)
+    serve = command("serve", _serve, _ends(_TOPIC_HELP), rule, _checkpoint_options(AT_ONCE))
     serve.add_argument("--side-output", required=True, help="folder for rejects and debug lines")
     serve.add_argument("--start", choices=["latest", "earliest"], default="latest")
     serve.add_argument("--clock", choices=["wall", "arrival"], default="wall", help="ages state")
     serve.add_argument("--unit", choices=["ms", "s"], default="ms", help="how ts_str reads ts")
+    serve.add_argument("--report-delays", action="store_true", help="log the time to publish")
 
     stream = command("stream", _stream, folders, rule, checkpoint)
     stream.add_argument("--job", choices=[*SESSION_STREAMS, *OTHER_STREAMS], required=True)
+    stream.add_argument("--ticks", action="store_true", help="let the wall clock release sessions")
+
+    merge = command("merge", _merge, checkpoint)
+    merge.add_argument("input", help=_TOPIC_HELP)
+    merge.add_argument("output", help="a folder")
+    merge.add_argument("--partitions", type=int, required=True, help="how many the topic has")
 
     drain = command("drain", _drain, rule)
     drain.add_argument("output")
@@ -191,9 +248,18 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--count", type=int, default=OrderGenerator.count)
     generate.add_argument("--per-second", type=int, default=OrderGenerator.per_second)
     generate.add_argument("--start-ms", type=int, default=OrderGenerator.start_ms)
+    generate.add_argument("--first-id", type=int, default=OrderGenerator.first_id)
+    generate.add_argument(
+        "--prices", type=float, nargs=2, default=OrderGenerator.price_range, metavar=("LOW", "HIGH")
+    )
 
     command("backfill", _backfill, folders, rule)
     command("quarantine", _quarantine, folders)
+    command("recover", _recover, rule).add_argument("tables", help="the output of a backfill")
+
+    reconciliation = command("reconcile", _reconcile)
+    for folder in ("received", "published", "report"):
+        reconciliation.add_argument(folder, help="a folder")
 
     daily = command("daily", _daily, folders, rule)
     daily.add_argument("--date", type=date.fromisoformat, required=True)
@@ -204,12 +270,13 @@ def _parser() -> argparse.ArgumentParser:
 
     devices = command("devices", _devices, folders, rule)
     devices.add_argument("--format", choices=["text", "parquet"], default="text")
+    devices.add_argument("--quiet", action="store_true", help="only write the lines to files")
 
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
         query = names.add_parser(name, help=inspect.getdoc(function).splitlines()[0])
         query.add_argument("data_dir")
-        query.add_argument("--output", help="new folder for the result, in place of showing it")
+        query.add_argument("--output", help="new folder for the result; else 20 rows are previewed")
     return parser
 
 
@@ -234,9 +301,9 @@ def _rule_options() -> argparse.ArgumentParser:
     return options
 
 
-def _checkpoint_options() -> argparse.ArgumentParser:
+def _checkpoint_options(interval_ms: int = CHECKPOINT_INTERVAL_MS) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
-    options.add_argument("--interval-ms", type=int, default=CHECKPOINT_INTERVAL_MS)
+    options.add_argument("--interval-ms", type=int, default=interval_ms, help="between batches")
     options.add_argument("--once", action="store_true", help="stop when the input is used up")
     return options

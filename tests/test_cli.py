@@ -1,6 +1,7 @@
 """The subcommands reach their jobs with the options given."""
 
 import json
+import re
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.made_up import MINUTE, T0, event, instant, payload, record, write_fil
 
 EVENTS = [event(0, T0), event(1, T0 + 10 * MINUTE), event(2, T0, ip=None)]
 RECORDS = [record(offset, row) for offset, row in enumerate(EVENTS)]
+LATE = [False, False, True]
 
 
 @pytest.fixture
@@ -38,6 +40,7 @@ def run(spark, tmp_path):
         ("snapshot ~/events ~/out", "version-1/saved_sessions", "seq", [2]),
         ("devices ~/lines.log ~/out", "version-1/sessions", "seq", [1, 2]),
         ("stream ~/orders ~/out --job orders --checkpoint ~/c --once", "", "order_id", [7]),
+        ("merge ~/topic ~/out --partitions 1 --checkpoint ~/c --once", "merged", "is_late", LATE),
         ("generate --count 3 --checkpoint ~/c --output ~/out", "", "order_id", [1, 2, 3]),
     ],
 )
@@ -50,6 +53,14 @@ def test_serve(spark, run, tmp_path):
     run("serve ~/topic ~/out --side-output ~/s --checkpoint ~/c --start earliest --unit s --once")
     published = values(spark.read.parquet(str(tmp_path / "out")), "value")
     assert [json.loads(value)["ts_str"][:6] for value in published] == ["+57143"] * 2
+    run("reconcile ~/topic ~/out ~/report")
+    assert spark.read.parquet(str(tmp_path / "report/version-1/differences")).isEmpty()
+
+
+def test_a_backfill_can_be_recovered(spark, run, tmp_path):
+    run("backfill ~/topic ~/out")
+    run("recover ~/out")
+    assert spark.read.parquet(str(tmp_path / "out/version-2/enriched")).count() == 2
 
 
 def test_a_stream_takes_the_rule_and_can_be_drained(spark, run, tmp_path):
@@ -59,9 +70,21 @@ def test_a_stream_takes_the_rule_and_can_be_drained(spark, run, tmp_path):
     assert values(enriched, "session_expire_at") == [T0 + 5 * MINUTE, T0 + 15 * MINUTE]
 
 
-def test_generated_orders_can_go_to_the_console(run, tmp_path):
-    run("generate --count 7 --checkpoint ~/c")
-    assert (tmp_path / "c/commits/1").exists()
+def test_every_generated_order_of_a_large_batch_is_printed(run, capsys):
+    run("generate --count 1500 --per-second 1500 --first-id 11 --prices 2 3 --checkpoint ~/c")
+    printed = re.findall(r"Order\{order_id=(\d+), price=(.*),", capsys.readouterr().out)
+    assert sorted(int(order_id) for order_id, _ in printed) == list(range(11, 1_511))
+    assert all(2 <= float(price) <= 3 for _, price in printed)
+
+
+def test_every_device_line_is_printed_and_the_version_named(run, tmp_path, capsys):
+    lines = (payload(event(number, T0 + number), "ctype") for number in range(50))
+    (tmp_path / "lines.log").write_text("\n".join(lines))
+    run("devices ~/lines.log ~/out --quiet")
+    run("devices ~/lines.log ~/out")
+    out, err = capsys.readouterr()
+    assert sorted(map(int, re.findall(r"seq=(\d+), .*\}\n", out))) == list(range(1, 51))
+    assert err.endswith(f"Written to {tmp_path}/out/version-2\n")
 
 
 def test_queries_are_listed_and_shown(run, sample_tables, capsys):

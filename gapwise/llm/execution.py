@@ -1,4 +1,4 @@
-"""Running array code over bounded chunks of rows, and keeping joins and shuffles lean."""
+"""Running array code over bounded chunks of rows, and freeing shuffle files early."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapwise.operators.skew import fits_broadcast
 from gapwise.spark import default_settings
 
 # Working arrays are some tens of times as large as the text they stand for.
@@ -78,14 +77,6 @@ class Occurrences(NamedTuple):
         return np.bincount(self.row, values[self.code], rows)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it is measured to fit.
-
-    A larger one is shuffled. Give a stored table, so that Spark can split that join's hot keys.
-    """
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees a job's shuffle files as soon as its result is stored."""
     return default_settings(

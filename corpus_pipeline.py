@@ -10,7 +10,6 @@ the running stage.
 from __future__ import annotations
 
 import argparse
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from gapwise.llm.line_dedup import dedup_lines
 from gapwise.llm.mixing import cyclic_weights, mix
 from gapwise.llm.simhash import drop_near_duplicates
 from gapwise.llm.toxicity import score_toxicity
-from gapwise.storage.folders import materialize, scratch_table
+from gapwise.storage.folders import loop_table, materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,10 +66,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the folder's documents through all stages. Only the last one's table is left behind."""
     docs = corpus.documents(spark, data_dir)
     *earlier, (last_name, last_stage) = STAGES
-    with ExitStack() as tables:
-        for name, stage in earlier:
-            with tables.pop_all():
-                docs = tables.enter_context(scratch_table(stage(spark, docs, data_dir), name))
+    with loop_table("corpus") as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, data_dir))
         return materialize(last_stage(spark, docs, data_dir), last_name)
 
 

@@ -92,7 +92,7 @@ class _Meter:
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabularies.piece_model)
         self._is_byte = np.array(self._pieces.is_byte(list(range(len(self._pieces)))))
         self._bytes = tiktoken.Encoding(
-            "fertility", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabularies.ranks, special_tokens={}
+            "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabularies.ranks, special_tokens={}
         )
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
@@ -153,7 +153,8 @@ def _main_script(found: Occurrences, chars: np.ndarray, rows: int) -> pa.Array:
     lettered = np.asarray(pc.match_substring_regex(found.distinct, r"\pL"))
     undecided = np.flatnonzero(lettered)
     for number, name in enumerate(SCRIPTS, 1):
-        fits = np.asarray(pc.match_substring_regex(found.distinct.take(undecided), rf"\p{{{name}}}"))
+        open_words = found.distinct.take(undecided)
+        fits = np.asarray(pc.match_substring_regex(open_words, rf"\p{{{name}}}"))
         script[undecided[fits]] = number
         undecided = undecided[~fits]
     cells = found.row * len(names) + script[found.code]

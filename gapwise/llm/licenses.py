@@ -1,8 +1,9 @@
 """Finding the licence of every file, in built-in functions only.
 
 Licence files, and the headers and notices in other files, are compared with templates by the cosine
-of their TF-IDF vectors. The vectors are sparse: a passage meets only the templates that share a term
-with it. A file that states no licence inherits that of the nearest directory with a licence file.
+of their TF-IDF vectors. The vectors are sparse: a passage meets only the templates that share a
+term with it. A file that states no licence inherits that of the nearest directory with a licence
+file.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
 
 
 def _passages() -> Column:
-    """A licence file as a whole, and the blocks, paragraphs and sentences with a cue of any file."""
+    """A licence file as a whole, and any file's blocks, paragraphs and sentences with a cue."""
 
     def has_cue(text: Column) -> Column:
         return F.exists(F.lit(list(_CUES)), lambda cue: text.contains(cue))

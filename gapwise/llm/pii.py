@@ -2,8 +2,8 @@
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on them. Spark
 counts how often each combination of votes and features occurs in the whole corpus. From that small
-table, expectation-maximisation estimates how reliable each labeler is, and the resulting soft labels
-train a logistic span classifier. Spark then applies the classifier as a column expression.
+table, expectation-maximisation estimates how reliable each labeler is, and the resulting soft
+labels train a logistic span classifier. Spark then applies the classifier as a column expression.
 
 No text is shuffled, and no personal data is written anywhere on the way.
 """
@@ -24,6 +24,12 @@ from gapwise.llm.pii_labelers import KINDS, LABELERS, Kind
 _CONTEXT_CHARS = 48
 _LENGTH_CLASSES = 8
 
+# Where each group of indicator features begins. Each labeler's three votes come first.
+_SILENT = 3 * len(LABELERS)
+_GLUED = _SILENT + 2
+_LENGTH = _GLUED + 2
+_FIRST_KIND = _LENGTH + _LENGTH_CLASSES
+
 # Before any evidence a labeler is taken to be this reliable, as firmly as so many votes would show.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 20.0
 _RELIABILITY_RANGE = (0.7, 0.99)
@@ -115,7 +121,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6
     return _with_hints(docs.drop("spans"), model.kinds).select("row.*", spans.alias("spans"))
 
 
-def estimate_reliabilities(votes: np.ndarray, certain: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, certain: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
     Args:
@@ -157,13 +165,6 @@ def _fit_logistic(
     return weights
 
 
-# Where each group of indicator features begins. The three possible votes of each labeler come first.
-_SILENT = 3 * len(LABELERS)
-_GLUED = _SILENT + 2
-_LENGTH = _GLUED + 2
-_FIRST_KIND = _LENGTH + _LENGTH_CLASSES
-
-
 def _hints(kinds: Sequence[Kind]) -> list[str]:
     return sorted({kind.hint for kind in kinds})
 

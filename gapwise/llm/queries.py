@@ -96,7 +96,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of personal data in every document, with counts and a digest of the certain ones."""
+    """The spans of personal data in every document; the certain ones are counted and digested."""
 
     def listed(spans: Column | str) -> Column:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

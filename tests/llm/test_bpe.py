@@ -43,7 +43,7 @@ def test_ids_equal_the_library(codec, expected_ids, texts):
 def test_pieces_around_the_widest_matrix(codec, expected_ids):
     rng, widest = random.Random(6), bpe.MAX_MATRIX_WIDTH
     lengths = (widest - 1, widest, widest + 1, 5 * widest)
-    texts = ["".join(rng.choices(letters, k=n)) for n in lengths for letters in ("a", "aehnrt", "=-")]
+    texts = ["".join(rng.choices(signs, k=n)) for n in lengths for signs in ("a", "aehnrt", "=-")]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 

@@ -56,7 +56,7 @@ def test_edits_are_located_and_leave_other_branches_alone(spark):
 
 @pytest.mark.parametrize(
     "old, new, expected",
-    [("a\nb", "a\nb", 1), (None, "", 1), ("a", "", 0), ("a\nb", "a\nc", 0.5), ("a\nb", "b\na", 7 / 8)],
+    [("a", "a", 1), (None, "", 1), ("a", "", 0), ("a\nb", "a\nc", 0.5), ("a\nb", "b\na", 7 / 8)],
 )
 def test_likeness(spark, old, new, expected):
     assert compare(spark, old, new)[0][-1] == expected

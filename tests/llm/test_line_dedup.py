@@ -53,7 +53,8 @@ def brute_force(texts, join):
 def mutated(rng, line, edits):
     for _ in range(edits):
         place = rng.randint(0, len(line))
-        line = line[:place] + rng.choice(["", "a", "b", "é", "😀"]) + line[place + rng.randint(0, 1) :]
+        inserted = rng.choice(["", "a", "b", "é", "😀"])
+        line = line[:place] + inserted + line[place + rng.randint(0, 1) :]
     return line
 
 

@@ -29,7 +29,7 @@ def rows():
 
 
 @pytest.mark.parametrize("budget, max_epochs", [(1.5, 2), (0.4, 1.25), (9, 2)])
-def test_targets_equal_brute_force_and_are_met_within_half_a_document(spark, rows, budget, max_epochs):
+def test_targets_equal_brute_force_and_are_nearly_met(spark, rows, budget, max_epochs):
     sizes = Counter()
     for row in rows:
         sizes[row.source] += len(words(row.text))
@@ -37,7 +37,8 @@ def test_targets_equal_brute_force_and_are_met_within_half_a_document(spark, row
     targets = water_fill(sizes, weights, budget, max_epochs)
     docs, taken, repetitions = table(spark, rows), Counter(), defaultdict(set)
     for row in plan_mix(docs, cyclic_weights(docs, (3, 1, 2)), budget, max_epochs).collect():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.repetitions * len(words(row.text))
         taken[row.source] += row.taken
         repetitions[row.source] |= {row.repetitions} if row.size else set()

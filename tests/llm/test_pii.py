@@ -73,7 +73,8 @@ def test_the_labelers_add_spans_and_leave_look_alikes_alone(spark):
 def test_reliabilities_are_recovered_without_labels():
     rng, truth = np.random.default_rng(9), np.array([0.95, 0.9, 0.8, 0.72])
     labels = rng.choice([-1, 1], (40_000, 1))
-    votes = np.where(rng.random((40_000, 4)) < truth, labels, -labels) * (rng.random((40_000, 4)) < 0.7)
+    votes = np.where(rng.random((40_000, 4)) < truth, labels, -labels)
+    votes *= rng.random(votes.shape) < 0.7
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimate = estimate_reliabilities(patterns, np.zeros(len(patterns), bool), counts)
     assert estimate == pytest.approx(truth, abs=0.015)

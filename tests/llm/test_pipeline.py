@@ -13,7 +13,8 @@ FOOTER = "Subscribe to our newsletter for more stories"
 
 def write(spark, folder, docs, labels):
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -29,7 +29,8 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = list(zip(found, found[1:], found[2:]))
     counts = Counter(triples)
-    covered = {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    repeated = [at for at, triple in enumerate(triples) if counts[triple] > 1]
+    covered = {at + step for at in repeated for step in range(3)}
     symbols = re.findall("[#*$%&|<>]", text or "")
     return len(found), len("".join(found)), len(symbols), len(lines) - len(set(lines)), len(covered)
 
@@ -74,7 +75,8 @@ def test_each_measure_rejects_its_kind_of_junk_however_many_copies_it_has(spark,
     }
     korean = " ".join("".join(rng.choices("가나다라마바사아자하고노도로모보소오조", k=3)) for _ in range(80))
     texts = [*junk.values(), korean, *map(prose, range(150)), *[junk["chars_per_token"]] * 400]
-    judged = {row.doc_id: row for row in judge_quality(numbered(spark, texts), vocabularies).collect()}
+    rows = judge_quality(numbered(spark, texts), vocabularies).collect()
+    judged = {row.doc_id: row for row in rows}
     for number, measure in enumerate(junk):
         assert measure in judged[number].outside and not judged[number].base_failed
     assert judged[3].script == "Hangul"
@@ -91,7 +93,8 @@ def test_base_rules_at_their_boundaries(spark, vocabularies):
 
 
 def test_agrees_with_the_annotators(spark, sample_tables):
-    judged = quality_verdicts(spark, sample_tables).join(corpus.labels(spark, sample_tables), "doc_id")
+    labels = corpus.labels(spark, sample_tables)
+    judged = quality_verdicts(spark, sample_tables).join(labels, "doc_id")
     long_enough = judged.where("n_words >= 50").groupBy("quality")
     kept = dict(long_enough.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.25

@@ -63,7 +63,8 @@ def test_odd_urls_and_ties(spark, capsys):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    tokens = spark.range(1).select(F.explode(F.lit(["", "", "", "com", "com", "shop", "shop", "/ads"])))
+    seen = ["", "", "", "com", "com", "shop", "shop", "/ads"]
+    tokens = spark.range(1).select(F.explode(F.lit(seen)))
     rules = rule_table(spark, [("block", "shop.com/ads/ban"), ("block", "*/x*")])
     index = index_rules(rules, tokens.toDF("token"))
     assert values(index, "precedence.rule", "token") == [("*/x*", ""), ("shop.com/ads/ban", "/ads")]

@@ -102,7 +102,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a topic's partitions, and judge each record by the watermark of the slowest."""
     source = kafka_topic(spark, args.input) or FolderTopic(spark, args.input)
     job = PartitionMerge(spark, args.output, args.partitions)
-    job.start(source.subscribe("earliest", args.checkpoint), _checkpointing(args)).awaitTermination()
+    records = source.subscribe("earliest", args.checkpoint)
+    job.start(records, _checkpointing(args)).awaitTermination()
 
 
 def _drain(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -114,7 +114,7 @@ class DailySessions:
         """One scan of each date's folder in the latest run that covers it."""
         folders: dict[date, Folder] = {}
         for run in self._runs():
-            folders = {day: kept for day, kept in folders.items() if not run.first <= day <= run.last}
+            folders = {day: folders[day] for day in folders if not run.first <= day <= run.last}
             for name in (run.folder / table).names():
                 folders[date.fromisoformat(name.partition("=")[2])] = run.folder / table / name
         if not folders:

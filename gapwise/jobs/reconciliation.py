@@ -1,4 +1,4 @@
-"""Checking the output topic against the input topic, since publishing can lose or double records."""
+"""Checking the output topic against the input, since publishing can lose or double records."""
 
 from __future__ import annotations
 

@@ -36,12 +36,13 @@ def replay_quarantine(
     """Write a new version of a backfill's ``tables`` with the records that can be repaired.
 
     Only accounts that regain a record get their sessions anew. The rows that this adds or alters
-    are written to ``changes`` and returned. Records beyond repair stay in ``rejected`` as they were,
-    so a second replay changes nothing.
+    are written to ``changes`` and returned. Records beyond repair stay in ``rejected`` as they
+    were, so a second replay changes nothing.
     """
     output = VersionedOutput(spark, tables)
     rejected = output.read("rejected", QUARANTINE)
-    enriched = output.read("enriched", BACKFILLED_EVENTS).withColumn("uid", account_of("session_id"))
+    enriched = output.read("enriched", BACKFILLED_EVENTS)
+    enriched = enriched.withColumn("uid", account_of("session_id"))
     repaired = usable(decode_repaired(rejected).where("readable")).select(*_EVENT)
     outcome = F.struct("session_id", "session_expire_at", "seq_in_session")
     with scratch_table(repaired, "recovered") as recovered:

@@ -55,13 +55,13 @@ def decode_repaired(records: DataFrame) -> DataFrame:
     """
 
     def as_object(text: Column) -> Column:
-        # Asked for an array, Spark would accept a bare object only if its elements were structs.
         listed = F.from_json(text, "array<map<string, string>>", STRICT_JSON)
         only = F.when(F.array_size(listed) == 1, listed[0])
         return F.coalesce(only, F.from_json(text, "map<string, string>", STRICT_JSON))
 
     def last_named(name: str) -> Column:
-        named = F.filter("_fields", lambda field: field["key"].rlike(rf"\A{STRING_TAG}(?i){name}\z"))
+        any_case = rf"\A{STRING_TAG}(?i){name}\z"
+        named = F.filter("_fields", lambda field: field["key"].rlike(any_case))
         return F.try_element_at(named, F.lit(-1))["value"].alias(STRING_TAG + name)
 
     payload, values = F.col("payload"), F.col("_values")

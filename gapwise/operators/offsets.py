@@ -1,4 +1,4 @@
-"""One order for the records of all partitions of a topic, in which each keeps that of its offsets."""
+"""One order for all of a topic's records, in which each partition keeps that of its offsets."""
 
 from __future__ import annotations
 

@@ -76,7 +76,7 @@ def hot_keys_in(sample: DataFrame, key: Sequence[str]) -> HotKeys | None:
 def hot_keys_apart(
     rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame, int | None], DataFrame]
 ) -> DataFrame:
-    """Apply ``compute``, which must treat each key on its own, with three reads of ``rows`` at most.
+    """Apply ``compute``, which treats each key on its own, with three reads of ``rows`` at most.
 
     Splitting a hot key takes a pass over its rows for every scan. So these rows, which should be
     narrow, are stored once and computed apart. All others get the plain plan: with them

@@ -85,11 +85,12 @@ def _blocks(pieces: DataFrame, size: int) -> DataFrame:
         .withColumn("start", end - F.col("length"))
         .where(start < end)
     )
+    overlapped = F.sequence(whole_div(start, size), whole_div(end - 1, size))
     first, stop = F.greatest(block * size, start), F.least((block + 1) * size, end)
     part = F.substr(F.col("text").cast("binary"), first - start + 1, stop - first)
     return (
         pieces.join(spans, ["session_id", "piece"])
-        .withColumn("block", F.explode(F.sequence(whole_div(start, size), whole_div(end - 1, size))))
+        .withColumn("block", F.explode(overlapped))
         .groupBy(F.col("session_id").alias("route"), "block")
         .agg(_joined_bytes(part, F.col("piece")).alias("bytes"))
     )

@@ -39,11 +39,12 @@ def frequent_sequences(
         loop_table("projections") as store,
     ):
         sessions = pieces.where(F.col("piece") == 0).count()
+        is_frequent = 100 * F.col("sessions") >= min_percent * sessions
         projections = _whole_sessions(pieces, onward)
         while not levels or not levels[-1].isEmpty():
             longer = _extensions(store(projections), onward)
             counts = longer.groupBy("steps").agg(F.sum("sessions").alias("sessions"))
-            levels.append(cut_lineage(counts.where(100 * F.col("sessions") >= min_percent * sessions)))
+            levels.append(cut_lineage(counts.where(is_frequent)))
             projections = _merged(longer.join(broadcast_if_small(levels[-1]), "steps", "semi"))
     return reduce(DataFrame.union, levels).select(
         F.array_join("steps", SEPARATOR).alias("pattern"),
@@ -78,7 +79,7 @@ def _onward(pieces: DataFrame) -> DataFrame:
 
 
 def _whole_sessions(pieces: DataFrame, onward: DataFrame) -> DataFrame:
-    """The projections of the empty pattern. Only those that go on say which piece they are ``at``."""
+    """The projections of the empty pattern. Only those that go on are ``at`` a piece."""
     firsts = pieces.where(F.col("piece") == 0).select(_at("piece").alias("first"), "rest")
     placed = firsts.join(onward.select("at").distinct(), F.col("first") == F.col("at"), "left")
     no_steps = F.array().cast("array<string>")

@@ -53,7 +53,7 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 @contextmanager
 def loop_table(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that stores each pass of a loop as a :func:`scratch_table`, in place of the last.
+    """Yield a function that stores each pass of a loop as a table, in place of the one before.
 
     A checkpoint would keep Spark's size estimate, which each pass that joins raises to a power.
     """

@@ -58,8 +58,10 @@ class PartitionMerge(StatefulJob):
 
         new = batch.rows.drop("payload").withColumn("is_new", F.lit(True))
         steps = new.unionByName(batch.state("progress"), allowMissingColumns=True)
-        latest = (F.max(name).alias(name) for name in ("topic_offset", "arrived_at", "event_time_ms"))
-        progress = steps.groupBy("topic_partition").agg(*latest, F.sum("readables").alias("readables"))
+        progress = steps.groupBy("topic_partition").agg(
+            *(F.max(name).alias(name) for name in ("topic_offset", "arrived_at", "event_time_ms")),
+            F.sum("readables").alias("readables"),
+        )
         batch.save("progress", batch.cache(progress))
         timed, least = progress.agg(F.count("event_time_ms"), F.min("event_time_ms")).first()
         at_end = F.lit(least if timed >= self._partitions else None).cast("bigint")

@@ -102,13 +102,14 @@ def order_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_print_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ``line`` that is printed for ``order_feed``, and the order as it is read back from it."""
+    """Each ``line`` that is printed for ``order_feed``, and the order read back from it."""
 
     def shown(name: str, kind: str) -> Column:
         return F.regexp_extract("value", rf"{name}=([^,}}]*)", 1).try_cast(kind).alias(name)
 
     printed = BatchSink(spark, work_folder(spark, "printed-orders"), TEXT_LINES, "text")
-    replay(read_table(spark, data_dir, "order_feed"), "order_id", partial(print_orders, sink=printed))
+    feed = read_table(spark, data_dir, "order_feed")
+    replay(feed, "order_id", partial(print_orders, sink=printed))
     order = shown("order_id", "bigint"), shown("price", "double"), shown("order_time_ms", "bigint")
     return printed.read().select(*order, F.col("value").alias("line"))
 

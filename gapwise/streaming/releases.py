@@ -87,7 +87,7 @@ def _with_successors(sessions: Sessionized) -> DataFrame:
     opens = F.col("opens_session") & F.col("event_id").isNotNull()
     opener = F.max(F.when(opens, F.struct(_place().alias("place"), "ts")))
     states = replace(sessions, steps=steps).states("before", opener=opener)
-    successors = states.select("uid", F.col("before").alias("end"), F.col("opener").alias("successor"))
+    successors = states.select("uid", "before", "opener").toDF("uid", "end", "successor")
     ended = states.withColumn("end", F.col("before") + F.col("seq"))
     return ended.join(successors, ["uid", "end"], "left")
 
@@ -125,7 +125,7 @@ def _releases(over: DataFrame, timed: DataFrame) -> DataFrame:
 
 
 def session_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and why each live session of ``app_events`` is freed; the clock runs on after the end."""
+    """When and why each live session of ``app_events`` is freed, with the clock running on."""
     events = app_events(spark, data_dir).drop("uuid", "system_type")
     end_us = F.max(F.unix_micros("arrived_at")) + STATE_LIFETIME_MS * 1_000
     last_tick = events.agg(F.timestamp_micros(end_us).alias("arrived_at")).dropna()

@@ -106,7 +106,7 @@ class SessionTable:
         return read_folders(self._spark, _STORED, folders)
 
     def _mark_affected(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """Merge the bursts, and say which are ``affected`` and which ``leads_in`` to one that is."""
+        """Merge the bursts, and mark the ``affected`` ones and each that ``leads_in`` to one."""
         window = Window.partitionBy("uid").orderBy("burst")
         merged = self._rollup.merge(
             old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True),
@@ -154,9 +154,10 @@ class SessionTable:
         rows = idle
         for part in (marked.where(~changes), self._rebuild(marked.where(changes))):
             rows = rows.union(part.select(*idle.columns))
-        by_day = rows.withColumn("day", day).where(F.col("day").isin(*days)).hint("rebalance", "day")
+        by_day = rows.withColumn("day", day).where(F.col("day").isin(*days))
+        writer = by_day.hint("rebalance", "day").write.mode("append").partitionBy("day")
         with self._finished.create(batch_id) as staged:
-            by_day.write.mode("append").partitionBy("day").parquet(staged.path)
+            writer.parquet(staged.path)
             for number in days:
                 if not self._versions(number)[batch_id].exists():
                     with self._versions(number).create(batch_id) as version:

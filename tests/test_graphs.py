@@ -73,7 +73,7 @@ def test_checkout_odds_with_more_types_than_are_solved_directly(spark):
 
 def test_checkout_odds_when_rare_types_are_too_well_connected_to_eliminate(spark):
     kinds = random.Random(0).choices([*"abcdefghijk", "COUT"], k=600) + ["once", "a"]
-    rows = [event(number, T0 + number, kind, f"u{number // 5}") for number, kind in enumerate(kinds)]
+    rows = [event(n, T0 + n, kind, f"u{n // 5}") for n, kind in enumerate(kinds)]
     assert_matches_long_walks(odds(frame(spark, rows), core_states=10), brute_force.sessions(rows))
 
 
@@ -111,7 +111,7 @@ def test_top_paths_are_exact_when_routes_come_in_pieces(spark, hostile_tables, t
 def test_frequent_sequences_equal_counting_every_subsequence(spark, piece_events):
     pick = random.Random(2)
     routes = [pick.choices(["a", "a", "b", "", "a>b"], k=pick.randint(1, 9)) for _ in range(40)]
-    rows = [event(n, T0, kind, str(u)) for u, route in enumerate(routes) for n, kind in enumerate(route)]
+    rows = [event(n, T0, kind, str(u)) for u in range(40) for n, kind in enumerate(routes[u])]
     counts = Counter()
     for route in routes:
         counts.update({steps for size in range(1, 10) for steps in combinations(route, size)})

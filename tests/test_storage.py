@@ -76,7 +76,7 @@ def test_a_current_table_keeps_the_version_that_a_repeated_batch_needs(spark, tm
 
 @pytest.mark.parametrize(
     "name",
-    ["cross_device_sessions", "session_top_paths", "session_continuation_model", "session_segments"],
+    "cross_device_sessions session_top_paths session_continuation_model session_segments".split(),
 )
 def test_no_intermediate_table_is_left(spark, hostile_tables, name):
     folder = Path(shared_folder(spark))

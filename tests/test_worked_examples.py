@@ -40,7 +40,8 @@ def test_a_stay_ignores_extra_markers_and_ends_with_its_session(run):
 
 def test_funnel_steps_count_only_in_order(run):
     rows = visit("VISIT PLAY CLICK CIN COUT", start=T0 - 1)
-    rows += visit("CLICK VISIT CIN COUT", "a") + visit("VISIT CLICK COUT CIN", "b") + visit("CIN", "c")
+    rows += visit("CLICK VISIT CIN COUT", "a") + visit("VISIT CLICK COUT CIN", "b")
+    rows += visit("CIN", "c")
     assert run("session_funnel", rows) == [(EVE, 1, 1, 1, 1, 1), (TODAY, 3, 2, 1, 1, 0)]
 
 
@@ -140,7 +141,8 @@ def test_the_watermark_stalls_after_a_fast_clock(run):
 def test_a_late_check_in_corrects_the_events_that_it_would_have_held(run):
     rows = [*arriving(T0, T0 + HOUR), event(2, T0 + 1, "CIN", arrived_ms=T0 + 2)]
     ids = f"u_{T0 + HOUR}", f"u_{T0}"
-    assert run("session_late_corrections", rows) == [(1, "u", T0 + HOUR, *ids), (2, "u", T0 + 1, *ids)]
+    found = run("session_late_corrections", rows)
+    assert found == [(1, "u", T0 + HOUR, *ids), (2, "u", T0 + 1, *ids)]
 
 
 def test_an_anonymous_event_bridges_two_accounts_on_an_address(run):

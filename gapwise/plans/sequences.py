@@ -112,5 +112,5 @@ def _at(piece: str) -> Column:
 
 
 def session_frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequences of types in at least 5% of the sessions of ``app_events``: unnamed funnels."""
+    """The sequences of types in a twentieth or more of the sessions of ``app_events``."""
     return frequent_sequences(app_events(spark, data_dir))

@@ -22,6 +22,7 @@ from gapwise.jobs.handover import save_open_sessions
 from gapwise.jobs.reconciliation import reconcile
 from gapwise.jobs.recovery import replay_quarantine
 from gapwise.rule import CHECKPOINT_INTERVAL_MS, DEFAULT_RULE, SessionRule
+from gapwise.sources.clock import with_ticks
 from gapwise.sources.files import read_lines, stream_folder
 from gapwise.sources.generator import OrderGenerator
 from gapwise.sources.topics import FolderTopic, KafkaTopic
@@ -36,7 +37,7 @@ from gapwise.streaming.live import PUBLISHED_RECORDS, EventSessions, TopicSessio
 from gapwise.streaming.merge import PartitionMerge
 from gapwise.streaming.ordered import OrderedSessions
 from gapwise.streaming.orders import HourlyTotals, OrderTable, print_orders
-from gapwise.streaming.releases import SessionReleases, with_wall_clock
+from gapwise.streaming.releases import SessionReleases
 from gapwise.streaming.session_table import SessionTable
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
@@ -59,6 +60,7 @@ OTHER_STREAMS = {
 }
 
 _TOPIC_HELP = "kafka://SERVERS/TOPIC?OPTION=VALUE, or a folder"
+_TICK_HELP = "free idle sessions this often by the wall clock, even while nothing arrives"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -78,9 +80,10 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         rule=_rule(args),
         clock=args.clock,
         time_text_unit=args.unit,
+        console=args.console,
         report_delays=args.report_delays,
     )
-    job.serve(source, args.start, _checkpointing(args)).awaitTermination()
+    job.serve(source, args.start, _checkpointing(args), args.tick_seconds).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,10 +94,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job_type, schema = OTHER_STREAMS[args.job]
         job = job_type(spark, args.output)
     stream = stream_folder(spark, args.input, schema)
-    if args.ticks:
+    if args.tick_seconds:
         if not isinstance(job, SessionReleases):
-            raise SystemExit("--ticks applies to the session-releases job only")
-        stream = with_wall_clock(stream)
+            raise SystemExit("--tick-seconds applies to the session-releases job only")
+        stream = with_ticks(stream, args.tick_seconds)
     job.start(stream, _checkpointing(args)).awaitTermination()
 
 
@@ -228,11 +231,13 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--start", choices=["latest", "earliest"], default="latest")
     serve.add_argument("--clock", choices=["wall", "arrival"], default="wall", help="ages state")
     serve.add_argument("--unit", choices=["ms", "s"], default="ms", help="how ts_str reads ts")
+    serve.add_argument("--tick-seconds", type=int, help=_TICK_HELP)
+    serve.add_argument("--console", action="store_true", help="also print every enriched event")
     serve.add_argument("--report-delays", action="store_true", help="log the time to publish")
 
     stream = command("stream", _stream, folders, rule, checkpoint)
     stream.add_argument("--job", choices=[*SESSION_STREAMS, *OTHER_STREAMS], required=True)
-    stream.add_argument("--ticks", action="store_true", help="let the wall clock release sessions")
+    stream.add_argument("--tick-seconds", type=int, help=_TICK_HELP)
 
     merge = command("merge", _merge, checkpoint)
     merge.add_argument("input", help=_TOPIC_HELP)

@@ -149,7 +149,7 @@ class CurrentTable:
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the table, unless this micro-batch has done so before."""
         self.versions.append(rows, batch_id)
-        self.versions.discard_before(batch_id - 1)
+        self.versions.discard_before(self.versions.batch_ids()[-2:][0])
 
 
 class ConsoleSink:

@@ -66,11 +66,12 @@ class Deduplication(StatefulJob):
 
     def _forget(self, batch: MicroBatch) -> None:
         """Delete the batches of which nothing is remembered, even if this one is repeated."""
-        clock_before = self._clock_after.get(batch.id - 1)
-        self._clock_after[batch.id] = batch.reached["now_us"] or 0
+        clocks = self._clock_after
+        clock_before = max((at for n, at in clocks.items() if n < batch.id), default=None)
+        clocks[batch.id] = batch.reached["now_us"]
         if clock_before is not None:
             horizon = clock_before - self._memory_us
-            self._clock_after = {n: at for n, at in self._clock_after.items() if at >= horizon}
+            self._clock_after = {n: at for n, at in clocks.items() if at >= horizon}
             self.seen.discard_before(min(self._clock_after))
 
 

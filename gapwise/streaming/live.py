@@ -35,10 +35,11 @@ from gapwise.schemas import (
     TOPIC_POSITION,
     columns_of,
 )
+from gapwise.sources.clock import with_ticks
 from gapwise.sources.tables import app_events, read_table
 from gapwise.sources.topics import FolderTopic, StartPosition, Topic
 from gapwise.storage.folders import work_folder
-from gapwise.storage.outputs import BatchSink, Sink
+from gapwise.storage.outputs import BatchSink, Sink, print_lines
 from gapwise.streaming.checkpointing import AT_ONCE, Checkpointing
 from gapwise.streaming.replay import even_cuts, replay, replay_into_folder
 from gapwise.streaming.stateful import MicroBatch, StatefulJob
@@ -72,6 +73,7 @@ class TopicSessions(StatefulJob):
             times, a replay gives the same sessions as the live run. ``wall`` is the time at
             which a record is processed.
         time_text_unit: the unit in which ``ts_str`` reads ``ts``.
+        console: also print the debug lines to standard output.
         report_delays: also log in ``delays`` how long each micro-batch took to be published.
     """
 
@@ -85,6 +87,7 @@ class TopicSessions(StatefulJob):
         lifetime_ms: int = STATE_LIFETIME_MS,
         clock: Clock = "arrival",
         time_text_unit: TimeUnit = "ms",
+        console: bool = False,
         report_delays: bool = False,
     ) -> None:
         self._eviction = Eviction(lifetime_ms)
@@ -93,13 +96,25 @@ class TopicSessions(StatefulJob):
         self.rejected = BatchSink(spark, f"{side_output}/rejected", REJECTED_RECORDS)
         self.debug = BatchSink(spark, f"{side_output}/debug", TEXT_LINES, "text")
         self.delays = BatchSink(spark, f"{side_output}/delays", PUBLISHING_DELAYS)
-        self._report_delays = report_delays
+        self._console, self._report_delays = console, report_delays
 
     def serve(
-        self, source: Topic, start: StartPosition, checkpointing: Checkpointing
+        self,
+        source: Topic,
+        start: StartPosition,
+        checkpointing: Checkpointing,
+        tick_seconds: int | None = None,
     ) -> StreamingQuery:
-        """Subscribe to ``source`` and start; saved positions take precedence over ``start``."""
+        """Subscribe to ``source`` and start; saved positions take precedence over ``start``.
+
+        Args:
+            tick_seconds: how often to free idle state even while the topic is quiet.
+        """
+        if tick_seconds and self._clock != "wall":
+            raise ValueError("only state that ages by the wall clock can be freed by its ticks")
         records = source.subscribe(start, checkpointing.folder)
+        if tick_seconds:
+            records = with_ticks(records, tick_seconds)
         if source.has_broker_times:
             records = records.withColumn("turn", F.col("arrived_at"))
         return self.start(records, checkpointing)
@@ -141,8 +156,10 @@ class TopicSessions(StatefulJob):
         self._sink.append(to_records(enriched, *_POSITION), batch.id)
         if self._report_delays:
             self.delays.append(_delay(enriched, batch), batch.id)
-        self.rejected.append(rejected_records(batch.rows), batch.id)
+        self.rejected.append(rejected_records(batch.rows.dropna(subset=_POSITION)), batch.id)
         self.debug.append(enriched.select(render(ACCOUNT_LINE)), batch.id)
+        if self._console:
+            print_lines(self.debug.read([batch.id]))
         states = sessions.states().unionByName(idle)
         batch.save("sessions", states.where(~is_evicted(self._eviction, batch)))
 

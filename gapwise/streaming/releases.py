@@ -35,7 +35,8 @@ class SessionReleases(StatefulJob):
     """Appends each session to ``released`` once: at its ``ttl``, at a ``gap`` or by its ``timer``.
 
     The clock is ``arrived_at``. A row without an ``event_id`` is a tick, which only moves the
-    clock, so that sessions are released while no events come; see :func:`with_wall_clock`.
+    clock, so that sessions are released while no events come. Use
+    :func:`gapwise.sources.clock.with_ticks` on a stream that does not lag behind the wall clock.
     """
 
     def __init__(self, spark: SparkSession, output: str, rule: SessionRule = DEFAULT_RULE) -> None:
@@ -70,13 +71,6 @@ class SessionReleases(StatefulJob):
         batch.save("sessions", every.where(~is_over).select(*idle.columns))
 
 
-def with_wall_clock(events: DataFrame) -> DataFrame:
-    """A stream of events with a tick for every second. Its producer must not lag behind."""
-    ticks = events.sparkSession.readStream.format("rate").load()
-    now = ticks.select(F.col("timestamp").alias("arrived_at"))
-    return events.unionByName(now, allowMissingColumns=True)
-
-
 def _place() -> Column:
     return F.struct(F.unix_micros("arrived_at").alias("clock_us"), "event_id")
 

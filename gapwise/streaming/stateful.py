@@ -86,7 +86,7 @@ class StatefulJob(ABC):
 
     @abstractmethod
     def process(self, batch: MicroBatch) -> None:
-        """Write a micro-batch's outputs and save each state table."""
+        """Write a micro-batch's outputs and save each state table; not called without rows."""
 
     def state_tables(self, checkpointing: Checkpointing) -> dict[str, CurrentTable]:
         """The state in a checkpoint, which can be queried like any other table."""
@@ -124,7 +124,8 @@ class StatefulJob(ABC):
             size, *reached = cache(rows).agg(F.count("*"), *maxima).collect()[0]
             marks = dict(zip(values, reached, strict=True))
             after = {name: _literal(mark) for name, mark in marks.items()}
-            self.process(MicroBatch(batch_id, rows, size, before, after, marks, cache, tables))
+            if size:
+                self.process(MicroBatch(batch_id, rows, size, before, after, marks, cache, tables))
         with finished.create(batch_id) as draft:
             draft.write_json("marks.json", marks)
         finished.discard_before(batch_id - 1)

@@ -1,5 +1,6 @@
 """Driving a streaming job by hand, one delivery and one restart at a time."""
 
+import time
 from itertools import count, pairwise
 
 from gapwise.schemas import APP_EVENTS
@@ -53,3 +54,13 @@ class Feed:
 
 def in_parts(rows, *cuts):
     return [rows[begin:end] for begin, end in pairwise([0, *cuts, len(rows)])]
+
+
+def run_until(query, is_done, seconds=90):
+    """Let a stream that never runs dry go on until a condition holds."""
+    deadline = time.monotonic() + seconds
+    try:
+        while not query.awaitTermination(1) and not is_done():
+            assert time.monotonic() < deadline
+    finally:
+        query.stop()

@@ -49,8 +49,10 @@ def test_jobs(spark, run, tmp_path, line, table, column, expected):
     assert values(spark.read.parquet(str(tmp_path / "out" / table)), column) == expected
 
 
-def test_serve(spark, run, tmp_path):
-    run("serve ~/topic ~/out --side-output ~/s --checkpoint ~/c --start earliest --unit s --once")
+def test_serve(spark, run, tmp_path, capsys):
+    options = "--start earliest --unit s --console --once"
+    run(f"serve ~/topic ~/out --side-output ~/s --checkpoint ~/c {options}")
+    assert capsys.readouterr().out.count("EnrichedEvent{") == 2
     published = values(spark.read.parquet(str(tmp_path / "out")), "value")
     assert [json.loads(value)["ts_str"][:6] for value in published] == ["+57143"] * 2
     run("reconcile ~/topic ~/out ~/report")

@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from gapwise.functions.records import from_records
 from gapwise.operators.expected_sql import OUTLIVED
 from gapwise.schemas import TOPIC_RECORDS
+from gapwise.sources.topics import FolderTopic
 from gapwise.storage.outputs import BatchSink
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.expected_sql import TOPIC_SESSION_STREAM
 from gapwise.streaming.live import PUBLISHED_RECORDS, TopicSessions, broker_session_service
 from tests import made_up
 from tests.compare import assert_matches_sql, values
-from tests.feeding import Feed, in_parts
+from tests.feeding import Feed, in_parts, run_until
 from tests.made_up import HOUR, MINUTE, T0, event, record
 
 
@@ -96,6 +97,16 @@ def test_the_wall_clock_ages_state_by_when_records_are_processed(spark, topic, p
     assert sequence_numbers(published) == [1, 2, 1]
 
 
+def test_ticks_free_state_while_the_topic_is_quiet(spark, topic, published):
+    job = TopicSessions(spark, published, topic.output, clock="wall", lifetime_ms=1)
+    state = job.state_tables(topic.once)["sessions"]
+    topic.deliver([record(0, event(0, T0))])
+    source, often = FolderTopic(spark, str(topic.inbox)), Checkpointing(topic.once.folder, 100)
+    run_until(job.serve(source, "earliest", often, 2), lambda: state.versions.batch_ids()[1:])
+    assert sequence_numbers(published) == [1]
+    assert state.read().isEmpty() and job.rejected.read().isEmpty()
+
+
 def test_no_state_outlives_a_quick_run_of_the_service(spark, hostile_tables):
     gaps_and_timers_only = TOPIC_SESSION_STREAM.replace(OUTLIVED, "")
     result = broker_session_service(spark, hostile_tables)

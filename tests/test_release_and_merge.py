@@ -4,14 +4,15 @@ import time
 from itertools import accumulate
 
 from gapwise.schemas import TOPIC_RECORDS
+from gapwise.sources.clock import with_ticks
 from gapwise.streaming.checkpointing import Checkpointing
 from gapwise.streaming.expected_sql import TOPIC_SESSION_STREAM
 from gapwise.streaming.live import session_publish_latency
 from gapwise.streaming.merge import PartitionMerge, partition_merge_stream
-from gapwise.streaming.releases import SessionReleases, session_release_stream, with_wall_clock
+from gapwise.streaming.releases import SessionReleases, session_release_stream
 from tests import brute_force, made_up
 from tests.compare import database, values
-from tests.feeding import Feed
+from tests.feeding import Feed, run_until
 from tests.made_up import HOUR, T0, event, instant, millis, record
 
 
@@ -49,20 +50,18 @@ def test_releases_equal_a_simulation(spark, log, request):
     assert values(session_release_stream(spark, log.folder)) == expected
 
 
+def finished_batches(job, feed):
+    return [n for n in job.released.batch_ids() if n < job.batches_done(feed.once)]
+
+
 def test_the_wall_clock_frees_state_while_no_events_come(spark, tmp_path):
     feed, arrived_ms = Feed(spark, tmp_path), int(time.time()) * 1_000 - 3 * HOUR + 2_000
     feed.deliver([event(1, T0, arrived_ms=arrived_ms)])
     job = SessionReleases(spark, feed.output)
-    state, deadline = job.state_tables(feed.once)["sessions"], time.monotonic() + 90
-    query = job.start(with_wall_clock(feed.stream()), Checkpointing(feed.once.folder, 500))
-    try:
-        while time.monotonic() < deadline and not query.awaitTermination(1):
-            if not job.released.read(range(job.batches_done(feed.once))).isEmpty():
-                break
-    finally:
-        query.stop()
+    query = job.start(with_ticks(feed.stream(), 1), Checkpointing(feed.once.folder, 500))
+    run_until(query, lambda: job.released.read(finished_batches(job, feed)).count())
     assert values(job.released.read()) == [(1, "u", T0, 1, "ttl", arrived_ms + 3 * HOUR)]
-    assert state.read().isEmpty()
+    assert job.state_tables(feed.once)["sessions"].read().isEmpty()
 
 
 def test_merged_partitions_equal_a_simulation(spark, tmp_path, whole_and_sliced):

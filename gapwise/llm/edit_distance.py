@@ -1,4 +1,4 @@
-"""Telling which of a few candidate lines are within a small edit distance of an earlier one."""
+"""Telling which of some candidate lines are within a small edit distance of an earlier one."""
 
 from __future__ import annotations
 
@@ -6,80 +6,98 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_NO_CHARACTER = 0x110000
+# Bounds the pairs, or the characters, that are compared in one step.
+_STEP_CELLS = 2**18
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _PAIRS_CHANGED_BY_AN_EDIT = 4
 
 
-def code_points(text: str) -> np.ndarray:
-    """The text as numbers."""
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def within_edits(first: np.ndarray, second: np.ndarray, max_edits: int) -> bool:
-    """Whether two arrays of code points have a Levenshtein distance of ``max_edits`` at most.
-
-    One machine word holds the differences between the cells of a column on the ``2 * max_edits +
-    1`` diagonals that matter. See Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and
-    Damerau Edit Distances" (2003).
-    """
-    longer, shorter = (first, second) if len(first) >= len(second) else (second, first)
-    distance = len(longer) - len(shorter)
-    if distance > max_edits:
-        return False
-    for _ in ("prefix", "suffix"):
-        differing = np.flatnonzero(longer[: len(shorter)] != shorter)
-        if not len(differing):
-            return True
-        longer, shorter = longer[differing[0] :][::-1], shorter[differing[0] :][::-1]
-
-    width = 2 * max_edits + 1
-    margin = np.full(max_edits, _NO_CHARACTER, np.uint32)
-    padded = np.concatenate([margin, longer, margin])
-    matches = sum((padded[bit : bit + len(shorter)] == shorter) << bit for bit in range(width))
-    band, final_diagonal = (1 << width) - 1, 1 << max_edits + distance
-    rises, falls = band >> max_edits << max_edits, 0
-    for match in matches.tolist():
-        level = (((match & rises) + rises ^ rises) | match | falls) & band
-        distance += not level & final_diagonal
-        if distance > max_edits:
-            return False
-        rises_across, falls_across = falls | ~(level | rises), level & rises
-        falls = level >> 1 & rises_across
-        rises = (falls_across | ~(level >> 1 | rises_across)) & band
-    return True
-
-
-def has_earlier_neighbour(groups: np.ndarray, lines: Sequence[str], max_edits: int) -> np.ndarray:
-    """For each line, whether a different one before it in its group is within ``max_edits``.
-
-    The lines of a group stand together. A line leaves the search at its first match, so a group of
-    near copies takes linear time, and pairs whose sketches differ too much are never verified.
-    """
-    points = code_points("\n" + "\n".join(lines) + "\n")
-    sizes = np.array([len(line) + 1 for line in lines])
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    sketches = _sketches(points, starts)
-
-    def close(one: int, other: int) -> bool:
-        pair = (points[starts[line] + 1 : ends[line]] for line in (one, other))
-        return lines[one] != lines[other] and within_edits(*pair, max_edits)
-
-    found = np.zeros(len(lines), bool)
-    searching = np.arange(len(lines))
-    opens_group = np.append(True, groups[1:] != groups[:-1])
-    partner = np.maximum.accumulate(np.where(opens_group, searching, 0))
-    while (going_on := (partner < searching) & ~found[searching]).any():
-        searching, partner = searching[going_on], partner[going_on]
-        changed = np.bitwise_count(sketches[searching] ^ sketches[partner])
-        likely = changed <= _PAIRS_CHANGED_BY_AN_EDIT * max_edits
-        found[searching[likely]] = list(map(close, searching[likely], partner[likely]))
-        partner = partner + 1
-    return found
-
-
-def _sketches(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """64 bits per line, of which every pair of adjacent characters flips one."""
-    bits = (points[:-1] * _SCRAMBLE ^ points[1:]) * _SCRAMBLE >> np.uint32(26)
-    return np.bitwise_xor.reduceat(np.uint64(1) << bits, starts)
+class Lines:
+    """Some lines as one array of code points, in which they are addressed by their number."""
+
+    def __init__(self, lines: Sequence[str]) -> None:
+        joined = "\n" + "\n".join(lines) + "\n"
+        self._points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        self._lengths = np.array([len(line) for line in lines])
+        self._starts = np.cumsum(self._lengths + 1) - self._lengths
+
+    def with_earlier_neighbour(
+        self, groups: np.ndarray, searching: np.ndarray, max_edits: int
+    ) -> np.ndarray:
+        """Those of ``searching`` that have a different line within ``max_edits`` before them.
+
+        Only lines of the same group, which stand together, are compared. A line looks at ever
+        longer runs of partners and stops after the first with a match, so near copies take linear
+        time. Pairs whose sketches differ too much are never verified.
+        """
+        sketches, found = self._sketches(), np.zeros(len(groups), bool)
+        opens_group = np.append(True, groups[1:] != groups[:-1])
+        group_start = np.maximum.accumulate(np.where(opens_group, np.arange(len(groups)), 0))
+        seen = 0
+        while (going_on := (group_start[searching] + seen < searching) & ~found[searching]).any():
+            searching = searching[going_on]
+            run = max(1, min(seen, _STEP_CELLS // len(searching)))
+            partners = group_start[searching, None] + seen + np.arange(run)
+            row, column = np.nonzero(partners < searching[:, None])
+            one, other = searching[row], partners[row, column]
+            changed = np.bitwise_count(sketches[one] ^ sketches[other])
+            likely = changed <= _PAIRS_CHANGED_BY_AN_EDIT * max_edits
+            distances = self.distances(one[likely], other[likely], max_edits)
+            found[one[likely][(distances > 0) & (distances <= max_edits)]] = True
+            seen += run
+        return np.flatnonzero(found)
+
+    def distances(self, one: np.ndarray, other: np.ndarray, max_edits: int) -> np.ndarray:
+        """The Levenshtein distance of each pair, or ``max_edits + 1`` for any greater one.
+
+        For each pair, one machine word holds the differences between the cells of a column on the
+        ``2 * max_edits + 1`` diagonals that matter. See Hyyrö, "A Bit-Vector Algorithm for
+        Computing Levenshtein and Damerau Edit Distances" (2003).
+        """
+        swap = self._lengths[one] < self._lengths[other]
+        longer, shorter = np.where(swap, other, one), np.where(swap, one, other)
+        down, across, columns = self._starts[longer], self._starts[shorter], self._lengths[shorter]
+        surplus = self._lengths[longer] - columns
+        alike = self._agreement(down, across, columns, 1)
+        down, across, columns = down + alike, across + alike, columns - alike
+        columns -= self._agreement(down + surplus + columns - 1, across + columns - 1, columns, -1)
+
+        bits = np.arange(2 * max_edits + 1)
+        band = (1 << len(bits)) - 1
+        distance = np.minimum(surplus, max_edits + 1)
+        pair = np.flatnonzero((columns > 0) & (surplus <= max_edits))
+        rises, falls = np.full(len(pair), band >> max_edits << max_edits), np.zeros_like(pair)
+        column = 0
+        while len(pair):
+            rows = column - max_edits + bits
+            facing = self._points.take(down[pair, None] + rows, mode="clip")
+            match = (facing == self._points[across[pair, None] + column]) @ ((rows >= 0) << bits)
+            level = (((match & rises) + rises ^ rises) | match | falls) & band
+            distance[pair] += ~level >> max_edits + surplus[pair] & 1
+            rises_across, falls_across = falls | ~(level | rises), level & rises
+            falls = level >> 1 & rises_across
+            rises = (falls_across | ~(level >> 1 | rises_across)) & band
+            column += 1
+            going_on = (column < columns[pair]) & (distance[pair] <= max_edits)
+            pair, rises, falls = pair[going_on], rises[going_on], falls[going_on]
+        return distance
+
+    def _agreement(
+        self, here: np.ndarray, there: np.ndarray, most: np.ndarray, direction: int
+    ) -> np.ndarray:
+        """For how many characters, up to ``most``, the text agrees from two places on."""
+        agreed, pair, done = np.zeros_like(most), np.flatnonzero(most), 0
+        while len(pair):
+            width = max(1, min(done + 16, _STEP_CELLS // len(pair)))
+            steps = direction * (done + np.arange(width))
+            one = self._points.take(here[pair, None] + steps, mode="clip")
+            other = self._points.take(there[pair, None] + steps, mode="clip")
+            agreed[pair] += np.logical_and.accumulate(one == other, axis=1).sum(axis=1)
+            done += width
+            pair = pair[(agreed[pair] == done) & (done < most[pair])]
+        return np.minimum(agreed, most)
+
+    def _sketches(self) -> np.ndarray:
+        """64 bits per line, of which every pair of adjacent characters flips one."""
+        bits = (self._points[:-1] * _SCRAMBLE ^ self._points[1:]) * _SCRAMBLE >> np.uint32(26)
+        return np.bitwise_xor.reduceat(np.uint64(1) << bits, self._starts - 1)

@@ -5,14 +5,17 @@ them unchanged, at one of a few places that follow from the two lengths. See Li
 A Partition-based Method for Similarity Joins" (VLDB 2012).
 
 Segments and probes first meet as bare hashes. Only the lines that collide there need their text.
-A bucket of too many lines, such as templated text makes, is refined: without the segment that they
-share, two close lines are still close, so what is left is cut again. Whatever stays crowded is
-dealt into tiles of bounded size. No candidate is ever given up.
+Templated text makes crowded buckets, which two steps take turns to thin out. A line needs only one
+earlier neighbour, so where lines are alike, a bucket's earliest ones settle nearly all the others.
+Where they are not, cutting helps: without the segment, the beginning and the end that they all
+share, two close lines are still close. Whatever stays crowded is dealt into tiles of bounded size.
+No candidate is ever given up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -23,13 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.llm.arrays import constant_array
-from gapwise.llm.edit_distance import has_earlier_neighbour
+from gapwise.llm.edit_distance import Lines
 from gapwise.llm.execution import chunks
 from gapwise.storage.folders import cut_lineage, scratch_table
 
 # The band of the verification must fit a machine word.
-MAX_EDITS = 31
-_CHARS_PER_LINE_OF_LOAD = 2_048
+MAX_EDITS = 30
+_BYTES_PER_LINE_OF_LOAD = 2_048
 
 
 class _Cut(NamedTuple):
@@ -47,8 +50,8 @@ class EditJoin:
     Attributes:
         max_edits: the greatest Levenshtein distance, in code points.
         min_chars: a shorter line is close to no other, since a few edits change its meaning.
-        tile_lines: a bucket with more lines is crowded. A long line counts as several.
-        refinements: how often a crowded bucket is cut again before it is tiled.
+        tile_lines: a bucket in which more lines search is crowded. Long ones count as several.
+        refinements: how often a crowded bucket is settled and cut again before it is tiled.
 
     The last two steer the work and never change a result.
     """
@@ -56,7 +59,7 @@ class EditJoin:
     max_edits: int = 2
     min_chars: int = 20
     tile_lines: int = 1_024
-    refinements: int = 6
+    refinements: int = 5
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= MAX_EDITS or self.tile_lines < 1 or self.refinements < 0:
@@ -94,37 +97,55 @@ class EditJoin:
                 "rest": F.col("line"),
                 "surplus": F.lit(None).cast("int"),
                 "indexed": F.lit(True),
+                "searches": F.lit(True),
             }
         )
         members = self._cut_again(whole).where(F.array_contains("keys", F.col("key"))).drop("keys")
-        tiled = reduce(DataFrame.union, map(_tiles, self._buckets(members)))
-        ordered = tiled.repartition("tile").sortWithinPartitions("tile", "place")
-        verify = partial(_verify_tiles, self.max_edits)
-        found = ordered.select("tile", "line_id", "line").mapInArrow(verify, "line_id bigint")
-        return found.distinct()
-
-    def _buckets(self, members: DataFrame) -> Iterator[DataFrame]:
-        """For each depth, the members of the buckets that end there, with their ``blocks``."""
-        load = 1 + F.floor(F.octet_length("line") / _CHARS_PER_LINE_OF_LOAD)
-        crowded = F.col("blocks") > 1
-        for depth in range(self.refinements + 1):
-            sizes = members.groupBy("key").agg(
+        with ExitStack() as tables:
+            return cut_lineage(reduce(DataFrame.union, self._search(members, tables)).distinct())
+
+    def _search(self, members: DataFrame, tables: ExitStack) -> Iterator[DataFrame]:
+        """The lines found in each step. One that is found no longer ``searches``, but is met."""
+        crowded, last_step = F.col("search_blocks") > 1, 2 * self.refinements
+        for step in range(last_step + 1):
+            sizes = cut_lineage(self._sizes(members))
+            sized = members.join(sizes, "key")
+            if step == last_step or sizes.where(crowded).isEmpty():
+                yield self._verify(_tiles(sized))
+                return
+            sized = tables.enter_context(scratch_table(sized, "buckets"))
+            yield self._verify(_tiles(sized.where(~crowded)))
+            members = sized.where(crowded).select(*members.columns)
+            if step % 2:
+                members = self._cut_again(_without_common_ends(members))
+            else:
+                found = self._verify(_tiles_with_earliest(sized.where(crowded)))
+                yield (settled := cut_lineage(found.distinct()))
+                marked = members.join(settled.withColumn("settled", F.lit(True)), "line_id", "left")
+                searches = F.col("searches") & F.isnull("settled")
+                members = marked.withColumn("searches", searches).drop("settled")
+
+    def _sizes(self, members: DataFrame) -> DataFrame:
+        """For each bucket worth a look, the blocks needed for all its lines and for searchers."""
+        weight = 1 + F.floor(F.octet_length("line") / _BYTES_PER_LINE_OF_LOAD)
+        load = F.least(weight, F.lit(self.tile_lines))
+        search_load = F.sum(F.when(F.col("searches"), load))
+        return (
+            members.groupBy("key")
+            .agg(
                 F.ceil(F.sum(load) / self.tile_lines).alias("blocks"),
+                F.ceil(search_load / self.tile_lines).alias("search_blocks"),
                 F.count("*").alias("lines"),
                 F.bool_or("indexed").alias("has_segment"),
             )
-            sizes = cut_lineage(
-                sizes.where(F.col("has_segment") & (F.col("lines") > 1)).select(
-                    "key", F.least("blocks", F.ceil(F.col("lines") / 2)).alias("blocks")
-                )
-            )
-            members = members.join(sizes, "key")
-            if depth == self.refinements or sizes.where(crowded).isEmpty():
-                yield members
-                return
-            members = cut_lineage(members)
-            yield members.where(~crowded)
-            members = self._cut_again(members.where(crowded).drop("blocks"))
+            .where(F.col("has_segment") & (F.col("lines") > 1) & (F.col("search_blocks") > 0))
+            .drop("has_segment")
+        )
+
+    def _verify(self, tiled: DataFrame) -> DataFrame:
+        ordered = tiled.repartition("tile").sortWithinPartitions("tile", "place")
+        narrow = ordered.select("tile", "line_id", "searches", "line")
+        return narrow.mapInArrow(partial(_verify_tiles, self.max_edits), "line_id bigint")
 
     def _cut_again(self, members: DataFrame) -> DataFrame:
         """One row for each cut of ``rest``, under a finer ``key`` and without the piece cut out."""
@@ -173,18 +194,61 @@ class EditJoin:
         return F.xxhash64(parent, chars - cut.surplus, F.lit(cut.segment), piece)
 
 
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Strip from each ``rest`` the beginning and the end that its whole bucket has."""
+
+    def common_beginning(text: Column) -> Column:
+        """What the least and the greatest text share, all those between them share as well."""
+        least, greatest = (F.split(end(text), "") for end in (F.min, F.max))
+        same = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return F.least(F.array_position(F.array_append(same, False), False) - 1, shortest)
+
+    rest = F.col("rest")
+    shortest = F.min(F.length(rest))
+    head = common_beginning(rest)
+    tail = F.least(common_beginning(F.reverse(rest)), shortest - head)
+    ends = cut_lineage(members.groupBy("key").agg(head.alias("head"), tail.alias("tail")))
+    middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    return members.join(ends, "key").withColumn("rest", middle).drop("head", "tail")
+
+
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal a bucket's lines into its blocks; any two blocks meet in one ``tile``."""
-    own = F.pmod(F.xxhash64("line_id"), F.col("blocks"))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(tile.alias("tile"), "place", "line_id", "line")
+    """Each block of a bucket's lines meets each block of its searchers in one ``tile``."""
+    own, own_search = _block(F.col("blocks")), _block(F.col("search_blocks"))
+
+    def across(count: str, tile: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
+
+    waiting_in = across("search_blocks", lambda block: F.xxhash64("key", own, block))
+    visiting = across("blocks", lambda block: F.xxhash64("key", block, own_search))
+    tiles = F.array_union(F.when(F.col("searches"), visiting).otherwise(F.array()), waiting_in)
+    placed = members.select("*", F.posexplode(tiles).alias("number", "tile"))
+    return placed.withColumn("searches", F.col("searches") & (F.col("number") < F.col("blocks")))
+
+
+def _tiles_with_earliest(members: DataFrame) -> DataFrame:
+    """Each block of searchers meets a block's worth of early lines: the first of so many lots."""
+    lot = _block(F.ceil(F.col("lines") / F.col("blocks")))
+    block = F.explode(F.sequence(F.lit(0), F.col("search_blocks") - 1)).alias("block")
+    earliest = (
+        members.groupBy("key", "search_blocks", lot)
+        .agg(F.min(F.struct("place", "line_id", "line")).alias("first"))
+        .select("key", block, "first.*", F.lit(False).alias("searches"))
+    )
+    searchers = members.where("searches").withColumn("block", _block(F.col("search_blocks")))
+    both = earliest.union(searchers.select(*earliest.columns))
+    return both.withColumn("tile", F.xxhash64("key", "block"))
+
+
+def _block(count: Column) -> Column:
+    return F.pmod(F.xxhash64("line_id"), count)
 
 
 def _verify_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
-        found = has_earlier_neighbour(rows["tile"].to_numpy(), rows["line"].to_pylist(), max_edits)
-        yield rows.select(["line_id"]).filter(found)
+        lines, searching = Lines(rows["line"].to_pylist()), np.flatnonzero(rows["searches"])
+        found = lines.with_earlier_neighbour(rows["tile"].to_numpy(), searching, max_edits)
+        yield rows.select(["line_id"]).take(found)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

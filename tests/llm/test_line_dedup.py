@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gapwise.llm.edit_distance import code_points, has_earlier_neighbour, within_edits
+from gapwise.llm.edit_distance import Lines
 from gapwise.llm.edit_join import EditJoin
 from gapwise.llm.line_dedup import COUNTS, dedup_lines
 from tests.compare import values
@@ -62,10 +62,10 @@ def mutated(rng, line, edits):
 @given(st.text("ab😀", max_size=14), st.integers(0, 6), st.integers(0, 4), st.integers())
 def test_banded_distance_and_sketch_equal_the_full_table(line, edits, bound, seed):
     other = mutated(random.Random(seed), line, edits)
-    close = levenshtein(line, other) <= bound
-    assert within_edits(code_points(line), code_points(other), bound) == close
-    found = has_earlier_neighbour(np.zeros(2), [line, other], bound)
-    assert found.tolist() == [False, close and line != other]
+    distance, lines = levenshtein(line, other), Lines([line, other])
+    assert lines.distances(np.array([0]), np.array([1]), bound) == min(distance, bound + 1)
+    found = lines.with_earlier_neighbour(np.zeros(2), np.arange(2), bound)
+    assert found.tolist() == ([1] if 0 < distance <= bound else [])
 
 
 @pytest.mark.parametrize(
@@ -90,6 +90,22 @@ def test_equals_brute_force(spark, join):
     assert values(dedup_lines(numbered(spark, texts), join), "doc_id", "text", *COUNTS) == expected
 
 
+def test_templated_lines_do_not_multiply_whether_alike_or_not(spark, monkeypatch):
+    rng, verify, dealt = random.Random(3), EditJoin._verify, []
+    tokens = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(1_000)]
+    texts = [f"This page was made for {token}, and may not be copied." for token in tokens]
+    texts += [f"Posted by admin as item {number:03} of the news." for number in range(1_000)]
+
+    def spy(join, tiled):
+        dealt.append(tiled.count())
+        return verify(join, tiled)
+
+    monkeypatch.setattr(EditJoin, "_verify", spy)
+    result = dedup_lines(numbered(spark, texts), EditJoin(tile_lines=20))
+    assert values(result.where("n_near_repeats > 0"), "doc_id") == list(range(1_001, 2_000))
+    assert sum(dealt) < 15 * len(texts)
+
+
 def test_long_lines_are_compared_to_their_ends(spark):
     line = "".join(random.Random(2).choices("abcdef ", k=50_000))
     texts = [line, f"X{line[1:-1]}X", f"Y{line[1:25_000]}Y{line[25_001:-1]}Y"]

@@ -55,6 +55,14 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(batch.slice, starts, counts)
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of each run of characters between ASCII white space, and those runs."""
+    pieces = pc.ascii_split_whitespace(texts)
+    flat = pieces.flatten()
+    filled = pc.not_equal(flat, "")
+    return pc.list_parent_indices(pieces).filter(filled).to_numpy(), flat.filter(filled)
+
+
 class Occurrences(NamedTuple):
     """The items of several rows: the i-th is ``distinct[code[i]]`` and stands in ``row[i]``."""
 
@@ -64,12 +72,9 @@ class Occurrences(NamedTuple):
 
     @classmethod
     def of_words(cls, texts: pa.Array) -> Occurrences:
-        """The runs of characters between ASCII white space, in order."""
-        pieces = pc.ascii_split_whitespace(texts)
-        flat = pieces.flatten()
-        filled = pc.not_equal(flat, "")
-        coded = flat.filter(filled).dictionary_encode()
-        row = pc.list_parent_indices(pieces).filter(filled).to_numpy()
+        """The words of some texts, in order."""
+        row, found = split_words(texts)
+        coded = found.dictionary_encode()
         return cls(row, coded.indices.to_numpy().astype(np.int64), coded.dictionary)
 
     def per_row(self, values: np.ndarray, rows: int) -> np.ndarray:

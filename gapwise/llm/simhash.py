@@ -18,12 +18,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.llm.arrays import constant_array, let
-from gapwise.llm.corpus import ascii_lower, document_key, words
-from gapwise.llm.execution import map_chunks, short_lived_shuffles
+from gapwise.llm.arrays import constant_array
+from gapwise.llm.corpus import document_key, or_empty
+from gapwise.llm.execution import map_chunks, short_lived_shuffles, split_words
 from gapwise.operators.components import component_roots
 from gapwise.spark import shuffle_partitions
 from gapwise.storage.folders import cut_lineage
@@ -32,6 +33,9 @@ BITS = 64
 # At this radius a fingerprint has about 7,000 variants, and at the next 44,000.
 MAX_RADIUS = 5
 
+# The seed of Spark's own ``xxhash64``.
+_SEED = 42
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, radius: int = 3, passes: int = 4
@@ -72,10 +76,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Shingles are runs of words with A to Z in lower case, or all the words if there are fewer. A
     bit of the fingerprint is set if it is set in the XXH64 of more than half of them.
     """
+
+    def kernel(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(_majority_bits(*_shingle_hashes(texts, shingle_words)))]
+
     keyed = docs.select("doc_id", document_key().alias("document"), "text")
-    hashes = let(words(ascii_lower("text")), lambda found: _shingle_hashes(found, shingle_words))
     keep = ("doc_id", "document")
-    return map_chunks(keyed, hashes, keep, "fingerprint bigint", lambda: _majority_bits)
+    return map_chunks(keyed, or_empty("text"), keep, "fingerprint bigint", lambda: kernel)
 
 
 def links(distinct: DataFrame, radius: int = 3, passes: int = 4) -> DataFrame:
@@ -138,24 +145,29 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, passes: int) -> D
     return prints.join(named, "fingerprint")
 
 
-def _shingle_hashes(found: Column, shingle_words: int) -> Column:
-    count = F.greatest(F.size(found) - (shingle_words - 1), F.least(F.size(found), F.lit(1)))
-
-    def shingle(_: Column, index: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", F.slice(found, index + 1, shingle_words)))
-
-    return F.transform(F.slice(found, 1, count), shingle)
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles in order, and how many each text has."""
+    row, found = split_words(pc.ascii_lower(texts))
+    spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(found)], found), " ")
+    data = spaced[0].as_buffer().to_pybytes()
+    offsets = np.append(0, np.cumsum(pc.binary_length(found).to_numpy() + 1))
+    bounds = np.searchsorted(row, np.arange(len(texts) + 1))
+    word = np.arange(len(row))
+    first = word[(word + shingle_words <= bounds[row + 1]) | (word == bounds[row])]
+    after = np.minimum(first + shingle_words, bounds[row[first] + 1])
+    spans = zip(offsets[first].tolist(), (offsets[after] - 1).tolist())
+    hashes = np.array([xxhash.xxh64_intdigest(data[a:b], _SEED) for a, b in spans], np.uint64)
+    return hashes.view(np.int64), np.bincount(row[first], minlength=len(texts))
 
 
-def _majority_bits(hashes: pa.Array) -> list[pa.Array]:
-    flat, counts = hashes.flatten().to_numpy(), pc.list_value_length(hashes).to_numpy()
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     filled = counts > 0
     starts = (np.cumsum(counts) - counts)[filled]
-    result = np.zeros(len(hashes), np.int64)
+    result = np.zeros(len(counts), np.int64)
     for bit in range(BITS):
-        ones = np.add.reduceat(flat >> bit & 1, starts)
+        ones = np.add.reduceat(hashes >> bit & 1, starts)
         result[filled] |= (2 * ones > counts[filled]).astype(np.int64) << bit
-    return [pa.array(result)]
+    return result
 
 
 def _masks(flips: int) -> list[int]:

@@ -6,12 +6,13 @@ edges never grows, and the number of passes grows with the logarithm of a chain'
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.operators.skew import task_rows
-from gapwise.operators.timeline import Timeline, min_before, previous
-from gapwise.storage.folders import cut_lineage
+from gapwise.storage.folders import cut_lineage, scratch_table
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,50 +22,44 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = cut_lineage(edges.where(F.col("high") != F.col("low")))
-    count = moved = edges.count()
-    while moved:
-        edges = _large_star(edges, count)
-        if count > task_rows(edges):
-            edges = cut_lineage(edges)
-        edges = cut_lineage(_small_star(edges, count))
-        count, moved = edges.agg(F.count("*"), F.count_if("moved")).collect()[0]
+    edges = unsettled = cut_lineage(edges.where(F.col("high") != F.col("low")))
+    while not unsettled.isEmpty():
+        edges = _small_star(_large_star(edges))
+        unsettled = edges.where("moved")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _large_star(edges: DataFrame, count: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
     both_ways = edges.select(
         F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour")
     )
-    return (
-        _with_least_neighbour(both_ways, 2 * count)
-        .where(F.col("neighbour") > F.col("node"))
-        .select(
-            F.col("neighbour").alias("high"),
-            F.least("node", "least").alias("low"),
-            (F.col("least") < F.col("node")).alias("moved"),
+    with _with_least_neighbour(both_ways) as links:
+        return cut_lineage(
+            links.where(F.col("neighbour") > F.col("node")).select(
+                F.col("neighbour").alias("high"),
+                F.least("node", "least").alias("low"),
+                (F.col("least") < F.col("node")).alias("moved"),
+            )
         )
-    )
 
 
-def _small_star(edges: DataFrame, count: int) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    downwards = edges.withColumnsRenamed({"high": "node", "low": "neighbour"})
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them, and drop repeated edges."""
     stays = F.col("neighbour") == F.col("least")
-    return _with_least_neighbour(downwards, count).select(
-        F.when(stays, F.col("node")).otherwise(F.col("neighbour")).alias("high"),
-        F.col("least").alias("low"),
-        (F.col("moved") | ~stays).alias("moved"),
-    )
+    high = F.when(stays, F.col("node")).otherwise(F.col("neighbour"))
+    with _with_least_neighbour(edges.toDF("node", "neighbour", "moved")) as links:
+        distinct = links.groupBy(high.alias("high"), F.col("least").alias("low"))
+        return cut_lineage(distinct.agg(F.bool_or(F.col("moved") | ~stays).alias("moved")))
 
 
-def _with_least_neighbour(links: DataFrame, count: int) -> DataFrame:
-    """The distinct links, each with its node's ``least`` neighbour. Hubs span many tasks."""
-    neighbour = F.col("neighbour")
-    return (
-        Timeline.of(links, ["node"], ["neighbour"], row_count=count)
-        .scan(least=min_before(neighbour), before=previous(neighbour))
-        .rows.where(~neighbour.eqNullSafe(F.col("before")))
-        .withColumn("least", F.coalesce("least", neighbour))
-    )
+@contextmanager
+def _with_least_neighbour(links: DataFrame) -> Iterator[DataFrame]:
+    """The links, each with its node's ``least`` neighbour.
+
+    A hub's links are aggregated before the shuffle. With the minima stored first, adaptive
+    execution is free to spread them over many tasks in the join.
+    """
+    minima = links.groupBy("node").agg(F.min("neighbour").alias("least"))
+    with scratch_table(minima, "least-neighbours") as stored:
+        yield links.join(stored, "node")

@@ -2,7 +2,7 @@
 
 Prose needs a typical number of tokens, seldom falls back to raw bytes and uses its tokens with a
 typical variety. Symbol soup, shouting, menus, broken encodings and loops do not. What is typical
-depends on the language, so the bands are fitted to the corpus.
+depends on the language and somewhat on the length, so the bands are fitted to the corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ _OTHER_BANDS = ((0.25, 4.0), (0.0, 1.0), (0.35, 1.5))
 
 # Quartiles are exact on a grid of so many steps per unit, which bounds every window.
 _GRID = 200
+_LAST_LENGTH_CLASS = 10
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 3.0
-    tolerances: tuple[tuple[float, float], ...] = ((0.35, 1.0), (1.0, 0.05), (0.08, 0.5))
-    prior_texts: int = 20
+    tolerances: tuple[tuple[float, float], ...] = ((0.35, 1.0), (1.0, 0.05), (0.055, 0.5))
+    prior_texts: int = 5
 
 
 def judge_quality(
@@ -61,7 +62,7 @@ def judge_quality(
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
     measured = cut_lineage(measure_texts(docs, vocabularies)).withColumns(
-        {"base_failed": base_failed, "variety": F.struct("lang", "script")}
+        {"base_failed": base_failed, "variety": F.struct("lang", "script", _length_class())}
     )
     bands = cut_lineage(fit_bands(measured.where(~F.col("base_failed")), rules))
     values = F.array(*MEASURES)
@@ -110,5 +111,11 @@ def fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _length_class() -> Column:
+    """Short texts repeat fewer tokens, so each doubling of the length has bands of its own."""
+    doublings = F.floor(F.log2(F.try_divide("word_chars", "chars_per_token")))
+    return F.least(doublings, F.lit(_LAST_LENGTH_CLASS)).alias("length_class")
+
+
 def _by_measure(pairs: tuple[tuple[float, float], ...]) -> Column:
     return F.array(*(F.lit(list(pair)) for pair in pairs))[F.col("measure")]

@@ -44,6 +44,9 @@ _NOT_A_LETTER = r"[^\pL\pM\pN]+"
 _SENTENCE_BREAK = r"\n|[.!?]\s"
 # Counts are divided by the root of a text's length in units of this many words, and by 1 at least.
 _UNIT_WORDS = 100
+# A feature is evidence only if it is more than so many times as common in toxic texts.
+_MIN_LIFT = 1.5
+_VECTOR = "columns array<bigint>, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -212,7 +215,7 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) ->
         .mapInArrow(tally, "feature string, hits bigint, misses bigint")
         .groupBy("feature")
         .agg(F.sum(hits).alias("hits"), F.sum(misses).alias("misses"))
-        .where(hits * clean > misses * toxic)
+        .where(hits * clean > _MIN_LIFT * misses * toxic)
         .select("feature", F.greatest(evidence, F.lit(1e-9)).alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
@@ -220,9 +223,6 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) ->
     )
 
 
-_VECTOR = "columns array<bigint>, values array<double>"
-
-
 def _vectors(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
     def kernel(texts: pa.Array) -> list[pa.Array]:
         return _rows(_Features.of(texts, vocabulary).scaled())

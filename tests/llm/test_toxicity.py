@@ -70,6 +70,12 @@ def test_odd_rows_and_odd_labels(spark, odd_docs):
     assert all(0 <= dict(scores)[2] <= score <= 1 for _, score in scores)
 
 
+def test_labels_that_no_word_explains(spark):
+    docs = numbered(spark, ["", "plain words"])
+    model = train_toxicity(docs, spark.createDataFrame([(0, 1), (1, 0)], LABELS))
+    assert values(score_toxicity(docs, model), "score") == [0.5, 0.5]
+
+
 def test_nothing_to_learn_from(spark, odd_docs, no_docs):
     model = train_toxicity(no_docs, spark.createDataFrame([(1, 1)], LABELS))
     assert model == ToxicityModel({}, 0.0)

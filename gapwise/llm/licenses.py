@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.llm.arrays import let, runs
@@ -134,10 +134,16 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     rarity = broadcast_if_small(rarity)
 
     def unit_vectors(rows: DataFrame, key: str, name: str) -> DataFrame:
-        """A term that no template has weighs as much as the rarest ones."""
+        """A term that no template has only adds to the length, as much as the rarest ones."""
         weight = F.col("frequency") * F.coalesce("idf", idf(F.lit(1)))
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-        return rows.join(rarity, "term", "left").select(key, "term", (weight / length).alias(name))
+        known = F.when(F.col("idf").isNotNull(), F.struct("term", weight.alias("weight")))
+        return (
+            rows.join(rarity, "term", "left")
+            .groupBy(key)
+            .agg(F.sum(weight * weight).alias("squares"), F.collect_list(known).alias("known"))
+            .select(key, "squares", F.inline("known"))
+            .select(key, "term", (F.col("weight") / F.sqrt("squares")).alias(name))
+        )
 
     postings = broadcast_if_small(cut_lineage(unit_vectors(terms, "template", "expected")))
     cosines = (

@@ -6,12 +6,14 @@ edges never grows, and the number of passes grows with the logarithm of a chain'
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapwise.operators.skew import task_rows
 from gapwise.storage.folders import cut_lineage, scratch_table
 
 
@@ -22,19 +24,22 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = unsettled = cut_lineage(edges.where(F.col("high") != F.col("low")))
-    while not unsettled.isEmpty():
-        edges = _small_star(_large_star(edges))
-        unsettled = edges.where("moved")
+    edges = cut_lineage(edges.where(F.col("high") != F.col("low")))
+    count = moved = edges.count()
+    while moved:
+        # A graph is often far smaller than the data that the session is set up for.
+        tasks = math.ceil(count / task_rows(edges))
+        edges = _small_star(_large_star(edges.coalesce(tasks), tasks), tasks)
+        count, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
     both_ways = edges.select(
         F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour")
     )
-    with _with_least_neighbour(both_ways) as links:
+    with _with_least_neighbour(both_ways, tasks) as links:
         return cut_lineage(
             links.where(F.col("neighbour") > F.col("node")).select(
                 F.col("neighbour").alias("high"),
@@ -44,22 +49,23 @@ def _large_star(edges: DataFrame) -> DataFrame:
         )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them, and drop repeated edges."""
     stays = F.col("neighbour") == F.col("least")
     high = F.when(stays, F.col("node")).otherwise(F.col("neighbour"))
-    with _with_least_neighbour(edges.toDF("node", "neighbour", "moved")) as links:
+    with _with_least_neighbour(edges.toDF("node", "neighbour", "moved"), tasks) as links:
         distinct = links.groupBy(high.alias("high"), F.col("least").alias("low"))
-        return cut_lineage(distinct.agg(F.bool_or(F.col("moved") | ~stays).alias("moved")))
+        moved = F.bool_or(F.col("moved") | ~stays).alias("moved")
+        return cut_lineage(distinct.agg(moved).coalesce(tasks))
 
 
 @contextmanager
-def _with_least_neighbour(links: DataFrame) -> Iterator[DataFrame]:
+def _with_least_neighbour(links: DataFrame, tasks: int) -> Iterator[DataFrame]:
     """The links, each with its node's ``least`` neighbour.
 
     A hub's links are aggregated before the shuffle. With the minima stored first, adaptive
     execution is free to spread them over many tasks in the join.
     """
     minima = links.groupBy("node").agg(F.min("neighbour").alias("least"))
-    with scratch_table(minima, "least-neighbours") as stored:
-        yield links.join(stored, "node")
+    with scratch_table(minima.coalesce(tasks), "least-neighbours") as stored:
+        yield links.join(stored, "node").coalesce(tasks)

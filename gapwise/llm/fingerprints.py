@@ -5,6 +5,7 @@ a ``#`` heading, and after one paragraph in eight, chosen by its hash. Since the
 depend on content and not on position, an insertion changes only the branch that it falls in.
 
 Equal roots mean equal texts. Where roots differ, the differing branches lead to the edits.
+A paragraph also carries short hashes of its clauses, which tell how much of it an edit has left.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ OLD, NEW = "old", "new"
 
 # A hash in hexadecimal sorts before this with a chance of two in sixteen.
 _CLOSES_SECTION_BELOW = "2"
+# Ends after 64 characters or at punctuation, where the cuts fall in step again after an insertion.
+_CLAUSE = r"\P{P}{1,64}+\p{P}*+|\p{P}++"
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -30,8 +33,8 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """``root``, ``n_chars`` and the ``sections``, each with its ``hash`` and ``paragraphs``.
 
-    A paragraph has a ``hash`` and lies from ``start`` up to ``end``, in code points. The empty
-    text, and null, has one empty paragraph.
+    A paragraph has a ``hash``, lies from ``start`` up to ``end`` in code points, and consists of
+    ``clauses`` (``hash``, ``n_chars``). The empty text, and null, has one empty paragraph.
     """
 
     def tree(sections: Column) -> Column:
@@ -51,25 +54,42 @@ def locate_edits(old: Column, new: Column) -> Column:
     ``side`` is ``OLD`` or ``NEW``. Sections that both trees have are not looked into. Text that
     was only moved or repeated changes the root, but need not show here.
     """
+    places = F.transform(_edited(old, new), lambda leaf: leaf.dropFields("hash", "clauses"))
+    return F.sort_array(places)
+
+
+def likeness(old: Column, new: Column) -> Column:
+    """The share of two texts that no edit has touched: 1 only if they are equal.
+
+    Of an edited paragraph, the line feed counts as touched, and each clause that the other tree's
+    edited paragraphs lack.
+    """
+
+    def clauses(leaf: Column) -> Column:
+        return F.transform(leaf["clauses"], lambda node: _sided(node, leaf["side"], "n_chars"))
+
+    def touched_chars(leaves: Column) -> Column:
+        changed = _unmatched(F.flatten(F.transform(leaves, clauses)))
+        return total(changed["n_chars"]) + F.size(leaves)
+
+    differ = (old["root"] != new["root"]).cast("bigint")
+    touched = F.greatest(let(_edited(old, new), touched_chars), differ)
+    return 1 - touched / (old["n_chars"].cast("bigint") + new["n_chars"] + 2)
+
+
+def _edited(old: Column, new: Column) -> Column:
+    """The paragraphs on one ``side`` only, found by descending into the branches that differ."""
 
     def sections(tree: Column, side: str) -> Column:
         return F.transform(tree["sections"], lambda node: _sided(node, F.lit(side), "paragraphs"))
 
     def paragraphs(section: Column) -> Column:
-        side = section["side"]
-        return F.transform(section["paragraphs"], lambda node: _sided(node, side, "start", "end"))
+        side, fields = section["side"], ("start", "end", "clauses")
+        return F.transform(section["paragraphs"], lambda node: _sided(node, side, *fields))
 
     branches = _unmatched(F.concat(sections(old, OLD), sections(new, NEW)))
     leaves = _unmatched(F.flatten(F.transform(branches, paragraphs)))
-    edits = F.sort_array(F.transform(leaves, lambda leaf: leaf.dropFields("hash")))
-    return F.when(old["root"] == new["root"], F.array()).otherwise(edits)
-
-
-def likeness(old: Column, new: Column) -> Column:
-    """The share of two texts that lies outside edited paragraphs: 1 only if they are equal."""
-    with_line_feeds = F.transform(locate_edits(old, new), lambda e: e["end"] - e["start"] + 1)
-    edited = F.greatest(total(with_line_feeds), (old["root"] != new["root"]).cast("bigint"))
-    return 1 - edited / (old["n_chars"].cast("bigint") + new["n_chars"] + 2)
+    return F.when(old["root"] == new["root"], F.array()).otherwise(leaves)
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -96,9 +116,14 @@ def _leaf(paragraph: Column, stop: Column) -> Column:
         _hash("paragraph", paragraph).alias("hash"),
         (stop - 1 - F.length(paragraph)).alias("start"),
         (stop - 1).alias("end"),
+        F.transform(F.regexp_extract_all(paragraph, F.lit(_CLAUSE), 0), _clause).alias("clauses"),
     )
 
 
+def _clause(clause: Column) -> Column:
+    return F.struct(F.xxhash64(clause).alias("hash"), F.length(clause).alias("n_chars"))
+
+
 def _section(leaves: Column) -> Column:
     return F.struct(_parent_hash("section", leaves).alias("hash"), leaves.alias("paragraphs"))
 

@@ -62,6 +62,20 @@ def test_likeness(spark, old, new, expected):
     assert compare(spark, old, new)[0][-1] == expected
 
 
+def test_likeness_follows_the_size_of_an_edit_within_one_paragraph(spark):
+    text, other = " ".join(PARAGRAPHS[:100]), " ".join(PARAGRAPHS[100:])
+    half = len(text) // 2
+    assert compare(spark, text, f"😀 inserted {text}")[0][-1] == pytest.approx(0.99, abs=0.01)
+    assert compare(spark, text, text[:half] + other[:half])[0][-1] == pytest.approx(0.5, abs=0.05)
+    assert compare(spark, text, other)[0][-1] < 0.05
+
+
+def test_clauses_cover_their_paragraph(odd_docs):
+    leaves = fingerprint(odd_docs).select(F.inline(F.flatten("tree.sections.paragraphs")))
+    for leaf in leaves.collect():
+        assert sum(clause.n_chars for clause in leaf.clauses) == leaf.end - leaf.start
+
+
 def test_no_python_no_shuffle_and_no_rows(odd_docs, no_docs, capsys):
     _, plan = plan_of(fingerprint(odd_docs), capsys)
     assert "Python" not in plan and "Exchange" not in plan

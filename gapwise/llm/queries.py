@@ -13,7 +13,7 @@ from gapwise.llm.pii import find_personal_data, fit_span_model
 from gapwise.llm.quality import MEASURES, judge_quality
 from gapwise.llm.simhash import near_duplicate_groups
 from gapwise.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from gapwise.llm.url_filter import ALLOW, ANY_HOST, BLOCK, judge_urls, rule_table
+from gapwise.llm.url_filter import ALLOW, BLOCK, HOST_WITH, judge_urls, names_host, rule_table
 
 SITE_RULES = (
     (BLOCK, "net/"),
@@ -21,8 +21,11 @@ SITE_RULES = (
     (BLOCK, "example.com/de/"),
     (ALLOW, "org/fr/"),
 )
-# Parts of any site that hold no prose. They decide where no site rule does.
+# Words by which gambling, drug, loan and adult spam names its hosts.
+SPAM_WORDS = "bets betting casino cialis jackpot payday pills poker porn viagra warez xxx".split()
+# Such hosts, and the parts of any site that hold no prose. These decide where no site rule does.
 PATTERN_RULES = (
+    *((BLOCK, HOST_WITH + word) for word in SPAM_WORDS),
     (BLOCK, "*/wp-admin/"),
     (BLOCK, "*/wp-login.php"),
     (BLOCK, "*/cgi-bin/"),
@@ -46,14 +49,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL, and name the site rule or pattern that decided."""
     rules = rule_table(spark, SITE_RULES + PATTERN_RULES)
     judged = judge_urls(corpus.pages(spark, data_dir).select("page_id", "url"), rules)
-    generic = F.col("rule").startswith(ANY_HOST)
+    for_site = names_host(F.col("rule"))
     return judged.select(
         "page_id",
         "host",
         "path",
-        F.when(~generic, F.col("rule")).alias("rule"),
+        F.when(for_site, F.col("rule")).alias("rule"),
         "verdict",
-        F.when(generic, F.col("rule")).alias("pattern"),
+        F.when(~for_site, F.col("rule")).alias("pattern"),
     )
 
 

@@ -19,6 +19,7 @@ from gapwise.storage.folders import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
 ANY_HOST = "*"
+HOST_WITH = "~"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = "[A-Za-z0-9]+"
@@ -41,9 +42,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     A rule fits its host and all subdomains if the URL's path starts with its own, in which ``*``
-    stands for any text. Rules for a host come before those for ``ANY_HOST``; then the longest
-    wins, and in a tie the one that blocks. Where none fits, ``rule`` is null and the verdict is
-    ``default``. A URL that is null or has no ``://`` has an empty host and path.
+    stands for any text. In place of a host it can have ``*`` for all of them, or ``~word`` for
+    those that contain this whole word. Rules that name a host come before the others; then the
+    longest wins, and in a tie the one that blocks. Where none fits, ``rule`` is null and the
+    verdict is ``default``. A URL that is null or has no ``://`` has an empty host and path.
 
     Args:
         pages: has ``page_id`` and ``url``.
@@ -87,7 +89,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     rarity = F.struct(F.zeroifnull("count"), -F.length("token"), "token")
     rule = F.concat("host", "path")
     precedence = F.struct(
-        (F.col("host") != ANY_HOST).alias("names_host"),
+        names_host(rule).alias("names_host"),
         F.length(rule).alias("length"),
         "action",
         rule.alias("rule"),
@@ -100,6 +102,11 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
 
 
+def names_host(rule: Column) -> Column:
+    """Whether a rule is for one domain, and not a pattern for the hosts of any."""
+    return (F.substring_index(rule, "/", 1) != ANY_HOST) & ~rule.startswith(HOST_WITH)
+
+
 def _tokens(path_token: str) -> Column:
     """The distinct tokens of ``host`` and ``path``; a slash marks those of the path."""
     in_host = F.regexp_extract_all("host", F.lit(_TOKEN), 0)
@@ -110,12 +117,14 @@ def _tokens(path_token: str) -> Column:
 
 def _expression() -> Column:
     """Matches a host followed by a path. Atomic groups keep wildcards from backtracking."""
-    host = F.regexp_replace("host", r"\p{Punct}", r"\\$0")
+    host = F.col("host")
+    name = F.regexp_replace(F.ltrim(host, F.lit(HOST_WITH)), r"\p{Punct}", r"\\$0")
     path = F.regexp_replace("path", r"[\p{Punct}&&[^*]]", r"\\$0")
-    domain = F.concat(F.lit(r"(?:[^/]*\.)?"), host, F.lit("(?![^/])"))
+    domain = F.concat(F.lit(r"(?:[^/]*\.)?"), name, F.lit("(?![^/])"))
+    word = F.concat(F.lit("(?>[^/]*?(?<![a-z0-9])"), name, F.lit("(?![a-z0-9]))[^/]*+"))
     return F.concat(
         F.lit(r"(?s)\A"),
-        F.when(F.col("host") == ANY_HOST, "[^/]*+").otherwise(domain),
+        F.when(host == ANY_HOST, "[^/]*+").when(host.startswith(HOST_WITH), word).otherwise(domain),
         F.lit("(?>"),
         F.replace(path, F.lit("*"), F.lit(")(?>.*?")),
         F.lit(")"),

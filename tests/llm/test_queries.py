@@ -19,6 +19,9 @@ def test_url_verdicts(spark, tmp_path):
         "http://example.org/fr/ads/": ("example.org", "/fr/ads/", "org/fr/", "allow", None),
         "http://example.org/es/ads/": ("example.org", "/es/ads/", None, "block", "*/*/ads/"),
         "http://example.com#/de/": ("example.com", "", None, "allow", None),
+        "http://top-casino.example": ("top-casino.example", "", None, "block", "~casino"),
+        "http://alphabets.example/bets": ("alphabets.example", "/bets", None, "allow", None),
+        "http://poker.example.org/fr/": ("poker.example.org", "/fr/", "org/fr/", "allow", None),
         None: ("", "", None, "allow", None),
     }
     pages = spark.createDataFrame(enumerate(cases), "page_id bigint, url string")

@@ -18,8 +18,10 @@ def brute_force(url, rules):
     for action, rule in rules:
         domain, slash, rest = rule.partition("/")
         pattern = ".*".join(map(re.escape, (slash + rest).split("*")))
-        if (domain == "*" or f".{host}".endswith(f".{domain}")) and re.match(pattern, path, re.S):
-            fitting.append((domain != "*", len(rule), action, rule))
+        generic = ["*", *(f"~{word}" for word in re.findall("[a-z0-9]+", host))]
+        fits_host = domain in generic or f".{host}".endswith(f".{domain}")
+        if fits_host and re.match(pattern, path, re.S):
+            fitting.append((domain not in generic, len(rule), action, rule))
     _, _, verdict, rule = max(fitting, default=(0, 0, "allow", None))
     return host, path, rule, verdict
 
@@ -34,6 +36,7 @@ def test_equals_trying_every_rule_with_and_without_broadcast(spark, monkeypatch)
     steps = ["en", "e", "/", "/", ".", "(", "+", "\\E"]
     rules = [(rng.choice(["allow", "block"]), location([*steps, "*"])) for _ in range(150)]
     rules += [("block", "*/*en/"), ("allow", "*/e"), ("block", "a.net")]
+    rules += [("block", "~a"), ("allow", "~y/e"), ("block", "~b")]
     urls = [f"http://{location(steps)}{rng.choice(['', '?/en/', '#x'])}" for _ in range(800)]
     pages = spark.createDataFrame(enumerate(urls), PAGES)
     expected = [(number, url, *brute_force(url, rules)) for number, url in enumerate(urls)]

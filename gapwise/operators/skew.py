@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.spark import shuffle_partitions
+from gapwise.spark import cached, input_bytes, shuffle_partitions
 from gapwise.storage.folders import cut_lineage
 
 # Session setting: so many rows are fine for one task, however small the other tasks are.
@@ -28,6 +29,8 @@ _BITMAP_WORDS = MAX_BROADCAST_BYTES // 16
 
 SAMPLE_SEED = 7
 _SAMPLES_PER_TASK = 100
+# More than a stored event takes, so that a sample sized by it is seldom too small.
+_BYTES_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,29 @@ def task_rows(rows: DataFrame) -> int:
 
 def thin_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Enough of some columns to tell hot keys. It steers how work is split, never a result."""
-    return rows.select(*columns).sample(min(1.0, _SAMPLES_PER_TASK / task_rows(rows)), SAMPLE_SEED)
+    return rows.select(*columns).sample(_thin_share(rows), SAMPLE_SEED)
+
+
+@contextmanager
+def cached_sample(rows: DataFrame, columns: Sequence[str], wanted: int) -> Iterator[DataFrame]:
+    """A :func:`thin_sample` that stops growing with the input once it has ``wanted`` rows.
+
+    Its share is guessed from the bytes of the input, and raised if that yields too few.
+    """
+    wanted = max(wanted, _SAMPLES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    narrow, densest = rows.select(*columns), _thin_share(rows)
+    size = input_bytes(narrow)
+    share = wanted * _BYTES_PER_ROW / size if size else densest
+    while True:
+        with cached(narrow.sample(min(share, densest), SAMPLE_SEED)) as sample:
+            if share >= densest or (found := sample.count()) >= wanted:
+                yield sample
+                return
+        share = 2 * share * wanted / found if found else densest
+
+
+def _thin_share(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLES_PER_TASK / task_rows(rows))
 
 
 def hot_keys_in(sample: DataFrame, key: Sequence[str]) -> HotKeys | None:

@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType
 
 from gapwise.functions.stages import Stages
 from gapwise.functions.times import whole_div
-from gapwise.operators.skew import SAMPLE_SEED, hot_keys_in, thin_sample
-from gapwise.spark import cached, shuffle_partitions
+from gapwise.operators.skew import SAMPLE_SEED, cached_sample, hot_keys_in
+from gapwise.spark import shuffle_partitions
 
 SLICE = "slice_number"
 
@@ -50,12 +50,12 @@ def choose_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     Unlike the partition ids of ``repartitionByRange``, the resulting number is a pure function
     of the row: every pass over the data and every retried task sees the same slices.
     """
-    with cached(thin_sample(rows, (*key, *order))) as sample:
+    wanted = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    with cached_sample(rows, (*key, *order), wanted * _SAMPLES_PER_SLICE) as sample:
         hot = hot_keys_in(sample, key)
         if hot is None:
             return None
-        wanted = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        possible = min(MAX_SLICES, max(2, hot.sampled / _SAMPLES_PER_SLICE))
+        possible = max(2, hot.sampled / _SAMPLES_PER_SLICE)
         slices = 2 ** math.ceil(math.log2(min(wanted, possible)))
 
         share = min(1.0, slices * _SAMPLES_PER_SLICE / max(hot.sampled, 1))

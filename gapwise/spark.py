@@ -38,6 +38,9 @@ _SHORT_LIVED_CACHES = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# What Spark gives as the size of a table that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def build_session(
     app_name: str = "gapwise", settings: Mapping[str, str] | None = None
@@ -63,6 +66,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that ``rows`` are computed from, if Spark knows it without a job."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """The rows in no more tasks than the cluster is set up for, without a shuffle.
 

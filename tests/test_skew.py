@@ -72,6 +72,24 @@ def test_only_hot_keys_are_cut_and_no_slice_is_too_large(spark, rows, sliced):
     assert [key for key, _ in sizes if key in ("", "cool")] == ["", "cool"]
 
 
+def test_the_cached_sample_follows_the_need_and_not_the_input(spark):
+    def sampled(rows):
+        with skew.cached_sample(rows, ["id"], 500) as sample:
+            return sample.count()
+
+    large, larger = spark.range(20_000_000), spark.range(200_000_000)
+    assert sampled(larger) == pytest.approx(sampled(large), rel=0.1)
+    assert 500 <= sampled(larger.where("id % 100 = 0")) < 2_000
+    assert sampled(larger.where("id < 0")) == 0
+
+
+def test_a_hot_key_of_a_large_input_is_cut_evenly(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000).alias("key")
+    cut = Timeline.of(spark.range(60_000_000).select(key, "id"), ["key"], ["id"])
+    sizes = values(cut.per_slice(rows=F.count("*")), "rows")
+    assert sum(sizes) == 20_000_000 and max(sizes) < 400_000
+
+
 def test_median_is_exact(spark, rows, whole_and_sliced):
     ordered = Timeline.of(frame(spark, rows, SCHEMA), ["key"], ["value", "place"])
     medians = mark_lower_median(ordered, "median").rows.dropna(subset="median")

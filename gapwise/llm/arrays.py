@@ -23,6 +23,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def borrow(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Like :func:`let`, for a large value that should be freed once ``body`` is computed.
+
+    A lambda's variable holds on to the last element that it saw, so it is shown a null after it.
+    """
+    then_nothing = F.array(value, F.lit(None))
+    return F.transform(then_nothing, lambda bound, index: F.when(index == 0, body(bound)))[0]
+
+
 def runs(items: Column, starts_run: Callable[[Column], Column]) -> Column:
     """Cut an array bound by :func:`let` before each index above 0 where ``starts_run`` holds."""
     indexes = F.transform(items, lambda _, index: index)

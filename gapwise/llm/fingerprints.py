@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.llm.arrays import let, running, runs, total
+from gapwise.llm.arrays import borrow, running, runs, total
 from gapwise.llm.corpus import has_word, lines, or_empty
 
 OLD, NEW = "old", "new"
@@ -45,7 +45,7 @@ def merkle_tree(text: Column) -> Column:
             sections.alias("sections"),
         )
 
-    return let(let(lines(or_empty(text)), _sections), tree)
+    return borrow(borrow(lines(or_empty(text)), _sections), tree)
 
 
 def locate_edits(old: Column, new: Column) -> Column:
@@ -73,7 +73,7 @@ def likeness(old: Column, new: Column) -> Column:
         return total(changed["n_chars"]) + F.size(leaves)
 
     differ = (old["root"] != new["root"]).cast("bigint")
-    touched = F.greatest(let(_edited(old, new), touched_chars), differ)
+    touched = F.greatest(borrow(_edited(old, new), touched_chars), differ)
     return 1 - touched / (old["n_chars"].cast("bigint") + new["n_chars"] + 2)
 
 
@@ -107,8 +107,8 @@ def _sections(paragraphs: Column) -> Column:
         return F.transform(runs(nodes, opens), _section)
 
     widths = F.transform(paragraphs, lambda paragraph: F.length(paragraph) + 1)
-    stops = let(widths, lambda each: running(each, lambda left, right: left + right))
-    return let(leaves(stops), group)
+    stops = borrow(widths, lambda each: running(each, lambda left, right: left + right))
+    return borrow(leaves(stops), group)
 
 
 def _leaf(paragraph: Column, stop: Column) -> Column:
@@ -149,4 +149,4 @@ def _unmatched(nodes: Column) -> Column:
         alike = runs(ordered, lambda index: ordered[index]["hash"] != ordered[index - 1]["hash"])
         return F.filter(alike, lambda run: run[0]["side"] == F.element_at(run, -1)["side"])
 
-    return F.flatten(let(F.sort_array(nodes), one_sided))
+    return F.flatten(borrow(F.sort_array(nodes), one_sided))

@@ -40,6 +40,8 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = range(3, 9)
+# Unrelated words often share a beginning that is shorter than this.
+_DISTINCTIVE_STEM = 5
 _NOT_A_LETTER = r"[^\pL\pM\pN]+"
 _SENTENCE_BREAK = r"\n|[.!?]\s"
 # Counts are divided by the root of a text's length in units of this many words, and by 1 at least.
@@ -210,19 +212,33 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) ->
         (clean - misses, clean * (1 - share)),
     )
     evidence = sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
-    return (
+    return _without_needless_stems(
         examples.select("toxic", "text")
         .mapInArrow(tally, "feature string, hits bigint, misses bigint")
         .groupBy("feature")
         .agg(F.sum(hits).alias("hits"), F.sum(misses).alias("misses"))
         .where(hits * clean > _MIN_LIFT * misses * toxic)
-        .select("feature", F.greatest(evidence, F.lit(1e-9)).alias("evidence"))
+        .select("feature", hits, F.greatest(evidence, F.lit(1e-9)).alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
         .toArrow()
     )
 
 
+def _without_needless_stems(features: pa.Table) -> pa.Table:
+    """Drop each short beginning that has no more ``hits`` than one longer beginning has alone.
+
+    It would share that one's weight, and pass it on to harmless words that no example contains.
+    """
+    counted = list(zip(features["feature"].to_pylist(), features["hits"].to_pylist()))
+    needless = {
+        (f"{feature[:-2]}*", hits)
+        for feature, hits in counted
+        if feature.endswith("*") and len(feature) - 1 <= _DISTINCTIVE_STEM
+    }
+    return features.filter(pa.array([entry not in needless for entry in counted], pa.bool_()))
+
+
 def _vectors(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
     def kernel(texts: pa.Array) -> list[pa.Array]:
         return _rows(_Features.of(texts, vocabulary).scaled())

@@ -37,6 +37,19 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(biased):
     assert paired.scores(neutral).max() < 0.1 and paired.scores(abusive).min() > 0.7
 
 
+def test_harmless_words_that_begin_like_abuse_are_not_blamed(biased):
+    harmless = "More idioms, more verbs: every morning a very moral verse."
+    scores = train_toxicity(*biased).scores(pa.array([harmless, "Verbs, verses, versions, idioms"]))
+    assert scores.max() < 0.1
+
+
+def test_a_short_stem_counts_if_it_unites_several_forms(spark):
+    endings = ["a", "o", "en", "is", "ul"]
+    texts = [prose(n, 20) + (f" zog{endings[n % 5]}" if n % 4 == 0 else "") for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    assert train_toxicity(numbered(spark, texts), labels).scores(pa.array(["the zogy"])) > 0.7
+
+
 def test_a_bounded_sample_gives_the_same_model_under_any_partitioning(biased):
     docs, labels = biased
     bounded = Training(max_examples=60)

@@ -33,6 +33,8 @@ from gapwise.storage.folders import cut_lineage, scratch_table
 # The band of the verification must fit a machine word.
 MAX_EDITS = 30
 _BYTES_PER_LINE_OF_LOAD = 2_048
+# In an encoding of fixed width, a piece is found without walking the line from its start.
+_FIXED_WIDTH, _POINT_BYTES = "UTF-32", 4
 
 
 class _Cut(NamedTuple):
@@ -65,11 +67,13 @@ class EditJoin:
         if not 0 <= self.max_edits <= MAX_EDITS or self.tile_lines < 1 or self.refinements < 0:
             raise ValueError(f"out of range: {self}")
 
-    def keys(self, line: Column, chars: Column) -> Column:
-        """The hashes that a line of ``chars`` characters probes with, its own segments first."""
-        root = F.lit(0).cast("bigint")
-        keys = (self._key(root, line, chars, cut) for cut in self._cuts())
-        return F.when(chars >= self.min_chars, F.array(*keys))
+    def with_keys(self, lines: DataFrame) -> DataFrame:
+        """Add each ``line``'s ``chars`` and the ``keys`` it probes with, its own segments first."""
+        keys = [self._key(F.lit(0).cast("bigint"), cut) for cut in self._cuts()]
+        # Under a condition, the keys would not share their borders, and the generated code would
+        # be too long for the JVM to compile.
+        probing = F.slice(F.array(keys), 1, F.when(F.col("chars") >= self.min_chars, len(keys)))
+        return _measured(lines, "line").withColumn("keys", probing).drop("points")
 
     def collisions(self, lines: DataFrame) -> DataFrame:
         """Of distinct lines (``line_id``, ``keys``), those that meet another, with just these keys.
@@ -153,20 +157,20 @@ class EditJoin:
         cuts = constant_array([cut._asdict() for cut in self._cuts()], fields)
         cut = _Cut(*(F.col(f"cut.{name}") for name in _Cut._fields))
         rest, chars = F.col("rest"), F.col("chars")
-        start, end = self._span(chars, cut)
+        start, end = self._span(cut)
         return (
-            members.withColumn("chars", F.length(rest))
+            _measured(members, "rest")
             .withColumn("cut", F.explode(cuts))
             .where((F.coalesce("surplus", cut.surplus) == cut.surplus) & (chars >= cut.surplus))
             .withColumns(
                 {
-                    "key": self._key(F.col("key"), rest, chars, cut),
+                    "key": self._key(F.col("key"), cut),
                     "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
                     "surplus": cut.surplus,
                     "indexed": F.col("indexed") & (cut.surplus == 0) & (cut.shift == 0),
                 }
             )
-            .drop("cut", "chars")
+            .drop("cut", "chars", "points")
         )
 
     def _cuts(self) -> list[_Cut]:
@@ -181,17 +185,22 @@ class EditJoin:
         ]
         return sorted(cuts, key=lambda cut: (cut.surplus, abs(cut.shift)))
 
-    def _span(self, chars: Column, cut: _Cut) -> tuple[Column, Column]:
+    def _span(self, cut: _Cut) -> tuple[Column, Column]:
         def border(segment: Column | int) -> Column:
-            scaled = (chars - cut.surplus).cast("bigint") * segment
+            scaled = (F.col("chars") - cut.surplus).cast("bigint") * segment
             return F.call_function("div", scaled, F.lit(self.max_edits + 1)).cast("int") + cut.shift
 
         return border(cut.segment), border(cut.segment + 1)
 
-    def _key(self, parent: Column, text: Column, chars: Column, cut: _Cut) -> Column:
-        start, end = self._span(chars, cut)
-        piece = F.substr(text, start + 1, end - start)
-        return F.xxhash64(parent, chars - cut.surplus, F.lit(cut.segment), piece)
+    def _key(self, parent: Column, cut: _Cut) -> Column:
+        start, end = self._span(cut)
+        piece = F.substring("points", start * _POINT_BYTES + 1, (end - start) * _POINT_BYTES)
+        return F.xxhash64(parent, F.col("chars") - cut.surplus, F.lit(cut.segment), piece)
+
+
+def _measured(rows: DataFrame, text: str) -> DataFrame:
+    """Add the number of ``chars`` in a column, and its code ``points``."""
+    return rows.withColumns({"chars": F.length(text), "points": F.encode(text, _FIXED_WIDTH)})
 
 
 def _without_common_ends(members: DataFrame) -> DataFrame:

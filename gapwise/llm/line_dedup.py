@@ -66,15 +66,11 @@ def _first_occurrences(texts: DataFrame, join: EditJoin) -> DataFrame:
     """
     line = F.col("line")
     every = texts.select("document", F.posexplode(lines("text")).alias("number", "line"))
-    hashed = (
-        every.where(has_word(line))
-        .withColumn("chars", F.length(line))
-        .select(
-            F.xxhash64(line).alias("high"),
-            F.xxhash64("chars", line).alias("low"),
-            F.struct("document", "number").alias("place"),
-            join.keys(line, F.col("chars")).alias("keys"),
-        )
+    hashed = join.with_keys(every.where(has_word(line))).select(
+        F.xxhash64(line).alias("high"),
+        F.xxhash64("chars", line).alias("low"),
+        F.struct("document", "number").alias("place"),
+        "keys",
     )
     distinct = hashed.groupBy("high", "low").agg(
         F.min("place").alias("place"), F.first("keys").alias("keys")

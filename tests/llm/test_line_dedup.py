@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from functools import cache
 
@@ -7,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gapwise.llm.corpus import document_key, documents
 from gapwise.llm.edit_distance import Lines
 from gapwise.llm.edit_join import EditJoin
-from gapwise.llm.line_dedup import COUNTS, dedup_lines
+from gapwise.llm.line_dedup import COUNTS, _first_occurrences, dedup_lines
 from tests.compare import values
 from tests.llm.made_up import ODD_ROWS, numbered, words
 
@@ -113,6 +115,16 @@ def test_long_lines_are_compared_to_their_ends(spark):
     assert found == [(0, 0), (1, 1), (2, 0)]
 
 
+def test_the_code_that_hashes_lines_is_short_enough_to_be_compiled(spark, sample_tables, capsys):
+    longest_compiled_method = 8_000
+    texts = documents(spark, sample_tables).select(document_key().alias("document"), "text")
+    firsts = _first_occurrences(texts, EditJoin())
+    firsts.collect()
+    firsts.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 1_000 < max(map(int, sizes)) < longest_compiled_method
+
+
 def test_odd_rows_without_repeats_come_back_unchanged(odd_docs):
     result = dedup_lines(odd_docs)
     assert result.columns == [*odd_docs.columns, *COUNTS]

@@ -1,8 +1,11 @@
 """The queries' own columns, on a few rows worked out by hand. The personal data is made up."""
 
+from collections import Counter
 from hashlib import sha256
 
-from gapwise.llm import queries
+import duckdb
+
+from gapwise.llm import corpus, expected_sql, queries
 from tests.compare import values
 from tests.llm.made_up import Doc, numbered, table
 
@@ -29,6 +32,17 @@ def test_url_verdicts(spark, tmp_path):
     assert [row[1:] for row in values(found)] == list(cases.values())
 
 
+def test_url_verdicts_equal_their_sql(spark, sample_tables, tmp_path):
+    odd = [None, "", "example.net", "x://NET", "x://net/", "x://a.org/fr/ads/", "x://xxx.io/cart/"]
+    extra = spark.createDataFrame([(None, url, None) for url in odd * 2], corpus.PAGES)
+    pages = corpus.pages(spark, sample_tables).union(extra)
+    found = queries.url_verdicts(spark, folder_with(pages, tmp_path, "pages"))
+    with duckdb.connect() as connection:
+        expected = connection.register("pages", pages.toArrow()).sql(expected_sql.URL_VERDICTS)
+        assert found.columns == expected.columns
+        assert Counter(values(found)) == Counter(expected.fetchall())
+
+
 def test_personal_data(spark, tmp_path):
     docs = numbered(spark, ["😀 192.0.2.1 Dr Ada Quell a@b.example", None])
     certain = "email:25:36,ip:2:11"

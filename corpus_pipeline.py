@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, without lines that repeat earlier ones and with ``n_chars`` to match."""
-    cleaned = dedup_lines(docs.select(*COLUMNS))
+    cleaned = dedup_lines(docs.select(*COLUMNS), queries.CLOSE_LINES)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Telling which of some candidate lines are within a small edit distance of an earlier one."""
+"""Telling which of some candidate lines are within some edit distance of an earlier one."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ import numpy as np
 _STEP_CELLS = 2**18
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _PAIRS_CHANGED_BY_AN_EDIT = 4
+_PROFILE_BITS = 8
+# Fewer pairs are verified sooner one by one than in arrays.
+_MANY_PAIRS = 6
 
 
 class Lines:
@@ -54,14 +57,7 @@ class Lines:
         ``2 * max_edits + 1`` diagonals that matter. See Hyyrö, "A Bit-Vector Algorithm for
         Computing Levenshtein and Damerau Edit Distances" (2003).
         """
-        swap = self._lengths[one] < self._lengths[other]
-        longer, shorter = np.where(swap, other, one), np.where(swap, one, other)
-        down, across, columns = self._starts[longer], self._starts[shorter], self._lengths[shorter]
-        surplus = self._lengths[longer] - columns
-        alike = self._agreement(down, across, columns, 1)
-        down, across, columns = down + alike, across + alike, columns - alike
-        columns -= self._agreement(down + surplus + columns - 1, across + columns - 1, columns, -1)
-
+        down, across, columns, surplus = self._differing_parts(one, other)
         bits = np.arange(2 * max_edits + 1)
         band = (1 << len(bits)) - 1
         distance = np.minimum(surplus, max_edits + 1)
@@ -82,13 +78,108 @@ class Lines:
             pair, rises, falls = pair[going_on], rises[going_on], falls[going_on]
         return distance
 
+    def are_within(self, one: np.ndarray, other: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Whether each pair is within its own number of ``edits``, however great that is."""
+        down, across, columns, surplus = parts = self._differing_parts(one, other)
+        within = columns + surplus <= edits
+        unsure = np.flatnonzero(~within & (surplus <= edits))
+        if len(unsure) >= _MANY_PAIRS:
+            at_once = max(1, _STEP_CELLS // (4 * edits.max() + 1))
+            for pairs in np.split(unsure, range(at_once, len(unsure), at_once)):
+                within[pairs] = self._reach_the_end(*(part[pairs] for part in (*parts, edits)))
+            return within
+        for pair in unsure:
+            longer = self._points[down[pair] :][: columns[pair] + surplus[pair]].tolist()
+            shorter = self._points[across[pair] :][: columns[pair]].tolist()
+            # A narrow band is cheaper, and settles pairs that are much closer than they must be.
+            bound = 0
+            while bound < edits[pair] and not within[pair]:
+                bound = int(min(max(8 * bound, surplus[pair], 256), edits[pair]))
+                within[pair] = _within_band(longer, shorter, bound)
+        return within
+
+    def piece_hashes(self, width: int) -> np.ndarray:
+        """A hash of the ``width`` characters from each :meth:`position` on."""
+        hashes, covered = self._points, 1
+        while covered < width:
+            step = min(covered, width - covered)
+            factor = np.uint32(pow(int(_SCRAMBLE), covered, 2**32))
+            hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
+        return hashes * _SCRAMBLE
+
+    def position(self, line: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Where a character of a line stands among all characters."""
+        return self._starts[line] + offset
+
+    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The line and the offset of each position. The break before a line has offset -1."""
+        line = np.searchsorted(self._starts - 1, positions, "right") - 1
+        return line, positions - self._starts[line]
+
+    def profiles(self) -> np.ndarray:
+        """For each line, its pairs of adjacent characters counted by their hash, modulo 256."""
+        line = np.repeat(np.arange(len(self._lengths)) << _PROFILE_BITS, self._lengths + 1)
+        cells = line + (self.piece_hashes(2) >> 32 - _PROFILE_BITS)
+        counts = np.bincount(cells, minlength=len(self._lengths) << _PROFILE_BITS)
+        return counts.astype(np.uint8).reshape(len(self._lengths), -1)
+
+    def _differing_parts(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Without common ends: both starts, the longer's first, the lesser length, the surplus."""
+        swap = self._lengths[one] < self._lengths[other]
+        longer, shorter = np.where(swap, other, one), np.where(swap, one, other)
+        down, across, columns = self._starts[longer], self._starts[shorter], self._lengths[shorter]
+        surplus = self._lengths[longer] - columns
+        alike = self._agreement(down, across, columns, 1)
+        down, across, columns = down + alike, across + alike, columns - alike
+        columns -= self._agreement(down + surplus + columns - 1, across + columns - 1, columns, -1)
+        return down, across, columns, surplus
+
+    def _reach_the_end(
+        self,
+        down: np.ndarray,
+        across: np.ndarray,
+        columns: np.ndarray,
+        surplus: np.ndarray,
+        edits: np.ndarray,
+    ) -> np.ndarray:
+        """Whether each pair's parts are within ``edits``, by how far each edit gets on a diagonal.
+
+        See Ukkonen, "Algorithms for Approximate String Matching" (1985).
+        """
+        within, pair = np.zeros(len(edits), bool), np.arange(len(edits))
+        unreached = np.iinfo(np.int32).min
+        front, lowest, spent = np.zeros((len(pair), 1), np.int64), 0, 0
+        while True:
+            diagonals = lowest + np.arange(front.shape[1])
+            ends = columns[pair, None] + np.minimum(surplus[pair, None] - diagonals, 0)
+            front = np.minimum(front, ends)
+            here, there = down[pair, None] + diagonals + front, across[pair, None] + front
+            same = self._points.take(here, mode="clip") == self._points.take(there, mode="clip")
+            cells = np.flatnonzero(same & (front >= 0) & (front < ends))
+            reached = front.take(cells)
+            most = ends.take(cells) - reached
+            front.put(cells, reached + self._agreement(here.take(cells), there.take(cells), most, 1))
+
+            missing = np.abs(surplus[pair, None] - diagonals)
+            within[pair] = ((missing == 0) & (front == ends)).any(axis=1)
+            going_on = ~within[pair] & (spent < edits[pair])
+            if not going_on.any():
+                return within
+            useful = np.flatnonzero((missing <= edits[pair, None] - spent)[going_on].any(axis=0))
+            pair, before = pair[going_on], front[going_on, useful[0] : useful[-1] + 1]
+            front = np.full((len(pair), before.shape[1] + 2), unreached, np.int64)
+            front[:, 2:] = before
+            for moved in (front[:, 1:-1], front[:, :-2]):
+                np.maximum(moved, before + 1, out=moved)
+            lowest, spent = lowest + useful[0] - 1, spent + 1
+
     def _agreement(
         self, here: np.ndarray, there: np.ndarray, most: np.ndarray, direction: int
     ) -> np.ndarray:
         """For how many characters, up to ``most``, the text agrees from two places on."""
         agreed, pair, done = np.zeros_like(most), np.flatnonzero(most), 0
         while len(pair):
-            width = max(1, min(done + 16, _STEP_CELLS // len(pair)))
+            width = max(1, min(3 * done + 4, _STEP_CELLS // len(pair)))
             steps = direction * (done + np.arange(width))
             one = self._points.take(here[pair, None] + steps, mode="clip")
             other = self._points.take(there[pair, None] + steps, mode="clip")
@@ -101,3 +192,34 @@ class Lines:
         """64 bits per line, of which every pair of adjacent characters flips one."""
         bits = (self._points[:-1] * _SCRAMBLE ^ self._points[1:]) * _SCRAMBLE >> np.uint32(26)
         return np.bitwise_xor.reduceat(np.uint64(1) << bits, self._starts - 1)
+
+
+def may_be_within(one: np.ndarray, other: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """False where two :meth:`Lines.profiles` differ by more than so many edits can cause."""
+    changed = np.minimum(one - other, other - one).sum(axis=1, dtype=np.int32)
+    return changed <= _PAIRS_CHANGED_BY_AN_EDIT * edits
+
+
+def _within_band(longer: list[int], shorter: list[int], edits: int) -> bool:
+    """The steps of :meth:`Lines.distances` for one pair, in integers as wide as its band."""
+    top, distance = 2 * edits, len(longer) - len(shorter)
+    band, entering, goal = (2 << top) - 1, 1 << top, 1 << edits + distance
+    rises, falls = band >> edits << edits, 0
+    # For each character, where it stood in the band at the column in which it last entered.
+    masks: dict[int, tuple[int, int]] = {}
+    absent = 0, -edits
+    for column in range(-edits, len(shorter)):
+        if column + edits < len(longer):
+            mask, since = masks.get(point := longer[column + edits], absent)
+            masks[point] = mask >> column - since | entering, column
+        if column < 0:
+            continue
+        mask, since = masks.get(shorter[column], absent)
+        match = mask >> column - since
+        level = (((match & rises) + rises ^ rises) | match | falls) & band
+        if not level & goal and (distance := distance + 1) > edits:
+            return False
+        rises_across, falls_across = falls | ~(level | rises), level & rises
+        falls = level >> 1 & rises_across
+        rises = (falls_across | ~(level >> 1 | rises_across)) & band
+    return True

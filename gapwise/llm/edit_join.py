@@ -10,10 +10,13 @@ earlier neighbour, so where lines are alike, a bucket's earliest ones settle nea
 Where they are not, cutting helps: without the segment, the beginning and the end that they all
 share, two close lines are still close. Whatever stays crowded is dealt into tiles of bounded size.
 No candidate is ever given up.
+
+Lines that are allowed more edits for their length are left to :mod:`gapwise.llm.long_lines`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -50,30 +53,49 @@ class EditJoin:
     """Which lines count as close, and how the search for them is split up.
 
     Attributes:
-        max_edits: the greatest Levenshtein distance, in code points.
+        max_edits: the Levenshtein distance, in code points, that a line of any length may have.
         min_chars: a shorter line is close to no other, since a few edits change its meaning.
         tile_lines: a bucket in which more lines search is crowded. Long ones count as several.
         refinements: how often a crowded bucket is settled and cut again before it is tiled.
+        edit_percent: a line may be so many edits per 100 of its own characters, rounded down,
+            from an earlier one, if that is more than ``max_edits``.
+        tile_chars: about so much text of such long lines is indexed at a time.
 
-    The last two steer the work and never change a result.
+    The tile sizes and ``refinements`` steer the work and never change a result.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     tile_lines: int = 1_024
     refinements: int = 5
+    edit_percent: int = 0
+    tile_chars: int = 2**26
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= MAX_EDITS or self.tile_lines < 1 or self.refinements < 0:
             raise ValueError(f"out of range: {self}")
+        if not 0 <= self.edit_percent < 100 or self.tile_chars < 1:
+            raise ValueError(f"out of range: {self}")
+
+    @property
+    def long_from(self) -> int | None:
+        """The length from which a line is allowed more than ``max_edits``, if there is one."""
+        if not self.edit_percent:
+            return None
+        return max(self.min_chars, math.ceil(100 * (self.max_edits + 1) / self.edit_percent))
 
     def with_keys(self, lines: DataFrame) -> DataFrame:
         """Add each ``line``'s ``chars`` and the ``keys`` it probes with, its own segments first."""
         keys = [self._key(F.lit(0).cast("bigint"), cut) for cut in self._cuts()]
+        probes, measured = F.col("chars") >= self.min_chars, _measured(lines, "line")
+        if self.long_from:
+            # A long line needs keys only if a short one can be close to it.
+            probes &= F.col("chars") < self.long_from + self.max_edits
+            measured = measured.withColumn("points", F.when(probes, F.col("points")))
         # Under a condition, the keys would not share their borders, and the generated code would
         # be too long for the JVM to compile.
-        probing = F.slice(F.array(keys), 1, F.when(F.col("chars") >= self.min_chars, len(keys)))
-        return _measured(lines, "line").withColumn("keys", probing).drop("points")
+        probing = F.slice(F.array(keys), 1, F.when(probes, len(keys)))
+        return measured.withColumn("keys", probing).drop("points")
 
     def collisions(self, lines: DataFrame) -> DataFrame:
         """Of distinct lines (``line_id``, ``keys``), those that meet another, with just these keys.

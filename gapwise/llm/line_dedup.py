@@ -9,6 +9,7 @@ from gapwise.llm.arrays import let
 from gapwise.llm.corpus import document_key, has_word, lines
 from gapwise.llm.edit_join import EditJoin
 from gapwise.llm.execution import short_lived_shuffles
+from gapwise.llm.long_lines import long_near_repeats
 from gapwise.storage.folders import cut_lineage, scratch_table
 
 COUNTS = ("n_lines", "n_exact_repeats", "n_near_repeats")
@@ -19,9 +20,9 @@ def dedup_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataFrame:
 
     A line goes if an earlier one, kept or not, is equal to it or close in the sense of ``join``.
     Earlier means in a document with a lesser ``doc_id``, null being last, or further up in the
-    same one. So the first wording stays, and no two lines that stay are close. Lines without
-    a word always stay. A null text stays null, a document that loses every line stays as an empty
-    one, and repeated rows count as one document and get the same result.
+    same one. So the first wording stays, and no line that stays is close to an earlier one. Lines
+    without a word always stay. A null text stays null, a document that loses every line stays as an
+    empty one, and repeated rows count as one document and get the same result.
 
     Adds ``n_lines``, the lines with a word that there were, and how many of them went as
     ``n_exact_repeats`` and as ``n_near_repeats``.
@@ -32,7 +33,10 @@ def dedup_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataFrame:
         scratch_table(_first_occurrences(texts, join), "distinct-lines") as firsts,
         scratch_table(_with_text(join.collisions(firsts), firsts, texts), "suspects") as suspects,
     ):
-        near = join.near_repeats(suspects).withColumn("is_near", F.lit(True))
+        near = join.near_repeats(suspects)
+        if join.long_from:
+            near = near.union(_long_near_repeats(firsts, texts, join)).distinct()
+        near = near.withColumn("is_near", F.lit(True))
         verdicts = cut_lineage(
             firsts.join(near, "line_id", "left")
             .groupBy("place.document")
@@ -78,12 +82,24 @@ def _first_occurrences(texts: DataFrame, join: EditJoin) -> DataFrame:
     return distinct.select(F.monotonically_increasing_id().alias("line_id"), "place", "keys")
 
 
+def _long_near_repeats(firsts: DataFrame, texts: DataFrame, join: EditJoin) -> DataFrame:
+    """The ``line_id`` of each long line that is close to an earlier line."""
+    distinct = _lines_at(firsts.drop("keys"), texts).withColumn("chars", F.length("line"))
+    with scratch_table(distinct, "line-texts") as stored:
+        comparable = stored.where(F.col("chars") >= join.min_chars)
+        return long_near_repeats(comparable, join.edit_percent, join.long_from, join.tile_chars)
+
+
 def _with_text(collisions: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``line`` and the ``place`` of each colliding line."""
-    wanted = (
-        collisions.join(firsts.drop("keys"), "line_id")
-        .groupBy("place.document")
-        .agg(F.collect_list(F.struct("line_id", "place", "keys")).alias("wanted"))
+    placed = collisions.join(firsts.drop("keys"), "line_id")
+    return _lines_at(placed.select("line_id", "place", "keys"), texts)
+
+
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``line`` that stands at each ``place``."""
+    wanted = places.groupBy("place.document").agg(
+        F.collect_list(F.struct(*places.columns)).alias("wanted")
     )
 
     def fetch(every: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.llm import bpe, corpus
+from gapwise.llm.edit_join import EditJoin
 from gapwise.llm.fertility import Vocabularies
 from gapwise.llm.line_dedup import dedup_lines
 from gapwise.llm.mixing import cyclic_weights, plan_mix
@@ -35,6 +36,8 @@ PATTERN_RULES = (
     (BLOCK, "*/checkout/"),
 )
 
+CLOSE_LINES = EditJoin(max_edits=2, edit_percent=5)
+
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2.0
@@ -61,8 +64,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line."""
-    return dedup_lines(corpus.documents(spark, data_dir).select("doc_id", "text"))
+    """Every document without the lines within two edits, or 5% of their length, of earlier ones."""
+    return dedup_lines(corpus.documents(spark, data_dir).select("doc_id", "text"), CLOSE_LINES)
 
 
 def quality_verdicts(

@@ -8,9 +8,9 @@ file.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwise.llm.arrays import let, runs
@@ -23,17 +23,10 @@ from gapwise.storage.folders import cut_lineage, scratch_table
 _ADDED = ("license", "similarity", "inherited_from")
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:[-._][^/]*)?\z"
-# A passage that grants or withholds a licence has one of these, in lower case.
-_CUES = (
-    "licens",
-    "licenc",
-    "released under",
-    "rights reserved",
-    "public domain",
-    "permission",
-    "redistribut",
-    "cc by",
-)
+# The openings of some files tell which words are common. That steers the work, never a result.
+_SAMPLE_FILES, _SAMPLE_CHARS = 1_000, 2_000
+# More than rounding can add to a cosine.
+_ROUNDING = 1e-6
 # Blocks end at blank lines, and paragraphs also at lines of bare comment marks.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _BLOCK_BREAK = r"\n\h*+\r?\n"
@@ -63,10 +56,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
         templates: any number of (``license``, ``text``); rows with a null are ignored.
     """
     file = F.struct("repository", "path", F.xxhash64("text").alias("content"))
-    notices = files.select(file.alias("file"), F.explode(_passages()).alias("text"))
+    index = _TemplateIndex(templates)
+    passages = _passages(index.cues(files, min_similarity))
+    notices = files.select(file.alias("file"), F.explode(passages).alias("text"))
     with scratch_table(notices.withColumn("passage", F.md5("text")), "notices") as stored:
         distinct = stored.select("passage", "text").dropDuplicates(["passage"])
-        matches = cut_lineage(_best_templates(distinct, templates, min_similarity))
+        matches = cut_lineage(index.best_matches(distinct, min_similarity))
         stated = cut_lineage(
             stored.join(matches, "passage").groupBy("file").agg(F.min("match").alias("stated"))
         )
@@ -86,11 +81,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     )
 
 
-def _passages() -> Column:
+def _passages(cues: Sequence[str]) -> Column:
     """A licence file as a whole, and any file's blocks, paragraphs and sentences with a cue."""
 
     def has_cue(text: Column) -> Column:
-        return F.exists(F.lit(list(_CUES)), lambda cue: text.contains(cue))
+        return F.exists(_words(text), lambda word: word.isin(*cues))
 
     def passages(text: Column) -> Column:
         whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array(text)).otherwise(F.array())
@@ -100,6 +95,12 @@ def _passages() -> Column:
     return let(F.lower("text"), passages)
 
 
+def _words(text: Column) -> Column:
+    american = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(american, r"\.(?<=[0-9]\.)0\b", "")
+    return F.regexp_extract_all(plain, F.lit(_TERM), 0)
+
+
 def _term_weights(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by a row for each ``term``, a word or two, with its damped ``frequency``."""
 
@@ -113,53 +114,75 @@ def _term_weights(texts: DataFrame) -> DataFrame:
             lambda run: F.struct(run[0].alias("term"), (1 + F.log(F.size(run))).alias("frequency")),
         )
 
-    american = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    plain = F.regexp_replace(american, r"(?<=[0-9])\.0\b", "")
-    found = F.regexp_extract_all(plain, F.lit(_TERM), 0)
+    found = _words(F.col("text"))
     others = (name for name in texts.columns if name != "text")
     return texts.select(*others, F.inline(let(let(found, with_pairs), counted)))
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """For each ``passage`` that resembles a template, the ``match``; lesser matches are better."""
-    wordings = cut_lineage(templates.select("license", "text").dropna().distinct())
-    count = wordings.count()
-
-    def idf(holders: Column) -> Column:
-        return 1 + F.log((1 + count) / (1 + holders))
+class _TemplateIndex:
+    """The templates as TF-IDF vectors of length 1, in a row for each template and term."""
+
+    def __init__(self, templates: DataFrame) -> None:
+        wordings = cut_lineage(templates.select("license", "text").dropna().distinct())
+        self._count = wordings.count()
+        template = F.struct("license", F.md5("text").alias("wording"))
+        terms = _term_weights(wordings.select(template.alias("template"), "text"))
+        rarity = cut_lineage(terms.groupBy("term").agg(self._idf(F.count("*")).alias("idf")))
+        self._rarity = broadcast_if_small(rarity)
+        self._postings = cut_lineage(self._unit_vectors(terms, "template", "expected"))
+
+    def cues(self, files: DataFrame, min_similarity: float) -> list[str]:
+        """Words of which a passage needs one to reach ``min_similarity`` with any template.
+
+        A cosine is at most the length of the part of the template's vector that the passage shares.
+        So each template gives its words, the rarest in ``files`` first, until the terms that are
+        made of its other words fall short.
+        """
+        sample = files.select(F.left("text", F.lit(_SAMPLE_CHARS)).alias("text"))
+        seen = sample.limit(_SAMPLE_FILES).select(F.explode(_words(F.col("text"))).alias("word"))
+        rank = F.struct(F.zeroifnull("count"), -F.length("word"), "word")
+        commonest_first = Window.partitionBy("template").orderBy(F.desc("rarest"))
+        needed = (
+            self._postings.withColumn("word", F.explode(F.split("term", " ")))
+            .join(seen.groupBy("word").count(), "word", "left")
+            .groupBy("template", "term", "expected")
+            .agg(F.min(rank).alias("rarest"))
+            .withColumn("reach", F.sqrt(F.sum(F.col("expected") ** 2).over(commonest_first)))
+            .where(F.col("reach") >= min_similarity - _ROUNDING)
+        )
+        return sorted(word for (word,) in needed.select("rarest.word").distinct().collect())
+
+    def best_matches(self, passages: DataFrame, min_similarity: float) -> DataFrame:
+        """For each ``passage`` that resembles a template, the ``match``; lesser ones are better."""
+        cosines = (
+            self._unit_vectors(_term_weights(passages), "passage", "found")
+            .join(broadcast_if_small(self._postings), "term")
+            .groupBy("passage", "template")
+            .agg(F.round(F.sum(F.col("found") * F.col("expected")), 9).alias("cosine"))
+            .where(F.col("cosine") >= min_similarity)
+        )
+        match = F.struct(
+            (F.col("template.license") == PROPRIETARY).alias("gives_way"),
+            (1 - F.col("cosine")).alias("distance"),
+            F.col("template.license").alias("license"),
+        )
+        return cosines.groupBy("passage").agg(F.min(match).alias("match"))
 
-    template = F.struct("license", F.md5("text").alias("wording"))
-    terms = _term_weights(wordings.select(template.alias("template"), "text"))
-    rarity = cut_lineage(terms.groupBy("term").agg(idf(F.count("*")).alias("idf")))
-    rarity = broadcast_if_small(rarity)
+    def _idf(self, holders: Column) -> Column:
+        return 1 + F.log((1 + self._count) / (1 + holders))
 
-    def unit_vectors(rows: DataFrame, key: str, name: str) -> DataFrame:
+    def _unit_vectors(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """A term that no template has only adds to the length, as much as the rarest ones."""
-        weight = F.col("frequency") * F.coalesce("idf", idf(F.lit(1)))
+        weight = F.col("frequency") * F.coalesce("idf", self._idf(F.lit(1)))
         known = F.when(F.col("idf").isNotNull(), F.struct("term", weight.alias("weight")))
         return (
-            rows.join(rarity, "term", "left")
+            rows.join(self._rarity, "term", "left")
             .groupBy(key)
             .agg(F.sum(weight * weight).alias("squares"), F.collect_list(known).alias("known"))
             .select(key, "squares", F.inline("known"))
             .select(key, "term", (F.col("weight") / F.sqrt("squares")).alias(name))
         )
 
-    postings = broadcast_if_small(cut_lineage(unit_vectors(terms, "template", "expected")))
-    cosines = (
-        unit_vectors(_term_weights(passages), "passage", "found")
-        .join(postings, "term")
-        .groupBy("passage", "template")
-        .agg(F.round(F.sum(F.col("found") * F.col("expected")), 9).alias("cosine"))
-        .where(F.col("cosine") >= min_similarity)
-    )
-    match = F.struct(
-        (F.col("template.license") == PROPRIETARY).alias("gives_way"),
-        (1 - F.col("cosine")).alias("distance"),
-        F.col("template.license").alias("license"),
-    )
-    return cosines.groupBy("passage").agg(F.min(match).alias("match"))
-
 
 def _directory() -> Column:
     """The ``repository`` of a ``file`` and the ``steps`` that lead to its directory."""

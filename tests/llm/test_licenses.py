@@ -1,10 +1,13 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from gapwise.llm import licenses
 from gapwise.llm.license_templates import PROPRIETARY, TEMPLATES
 from gapwise.llm.licenses import scan_licenses, template_table
 from tests.compare import plan_of, values
@@ -50,6 +53,41 @@ def test_notices_are_recognised_and_inherited_from_the_nearest_directory(spark,
     assert not any("Python" in name for name in plan_of(scanned, capsys)[0])
 
 
+def test_notices_that_only_name_a_licence_are_recognised(spark):
+    # The files and the house licence are made up for the test.
+    house = ("House", "Copy freely among friends and neighbours")
+    in_full = "Creative Commons Attribution-NonCommercial 4.0 International"
+    cases = [
+        ("a", "LICENSE", f"Legal Code\n\nCC0 1.0 Universal\n\n{prose(1)}", "CC0-1.0"),
+        ("a", "src/x.py", "x = 1", "CC0-1.0"),
+        ("a", "tag.txt", f"{prose(2)}\nCC-BY-NC-4.0", "CC-BY-NC-4.0"),
+        ("b", "short.txt", "CC-BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("b", "full.txt", in_full, "CC-BY-NC-4.0"),
+        ("b", "own.txt", f"{prose(3)}\n{house[1]}", "House"),
+    ]
+    files = spark.createDataFrame([case[:3] for case in cases], FILES)
+    scanned = scan_licenses(files, template_table(spark, [*TEMPLATES, house]))
+    assert dict(values(scanned, "path", "license")) == {case[1]: case[3] for case in cases}
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.7])
+def test_cues_lose_nothing_that_scoring_every_passage_finds(spark, monkeypatch, min_similarity):
+    # Scraps of the templates, made up for the test.
+    rng, rows = random.Random(5), []
+    for number in range(1_500):
+        found = re.findall(r"\w+(?:\.\d)?", rng.choice(TEMPLATES)[1])
+        scrap = [word for word in found[rng.randrange(len(found)) :] if rng.random() < 0.9]
+        rows.append((None, str(number), " ".join(scrap)))
+    arguments = spark.createDataFrame(rows, FILES), template_table(spark), min_similarity
+
+    def matches():
+        return values(scan_licenses(*arguments).dropna(subset="license"), "path", "license")
+
+    with_cues = matches()
+    monkeypatch.setattr(licenses, "_passages", lambda *_: F.array(F.lower("text")))
+    assert len(with_cues) > 300 and with_cues == matches()
+
+
 def test_similarity_is_the_dense_cosine(spark):
     templates = [("A", "you may copy this under license a"), ("B", "license b lets you copy copy")]
     notice = "you may copy copy this file under license a"

@@ -8,6 +8,7 @@ through inflection. It holds only evidence for toxicity, so no choice of kind wo
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -46,6 +47,10 @@ _NOT_A_LETTER = r"[^\pL\pM\pN]+"
 _SENTENCE_BREAK = r"\n|[.!?]\s"
 # Counts are divided by the root of a text's length in units of this many words, and by 1 at least.
 _UNIT_WORDS = 100
+# Windows are one unit wide, and then wider by this factor each, up to the whole text.
+_WINDOW_GROWTH = 1.25
+# Weights are summed as whole multiples of this, so that no score depends on neighbouring texts.
+_WEIGHT_STEP = 2.0**-30
 # A feature is evidence only if it is more than so many times as common in toxic texts.
 _MIN_LIFT = 1.5
 _VECTOR = "columns array<bigint>, values array<double>"
@@ -81,9 +86,17 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        features = _Features.of(texts, pa.array(list(self.weights), pa.string()))
-        return sigmoid(features.scaled().times(np.array(list(self.weights.values()))) + self.bias)
+        """The probability that each text is toxic: that of its worst window of words.
+
+        A window is scored like a text of its own, so clean text around abuse does not dilute it.
+        """
+        found = Occurrences.of_words(texts)
+        word, feature = _features_of_words(found.distinct)
+        column = pc.index_in(feature, pa.array(list(self.weights), pa.string())).fill_null(-1)
+        weights = np.array([*self.weights.values(), 0])[column.to_numpy()]
+        per_word = np.rint(np.bincount(word, weights, len(found.distinct)) / _WEIGHT_STEP)
+        worst = _worst_windows(found.row, per_word.astype(np.int64)[found.code], len(texts))
+        return sigmoid(worst * _WEIGHT_STEP + self.bias)
 
 
 def train_toxicity(
@@ -157,6 +170,20 @@ class _Features(NamedTuple):
         return self.counts._replace(value=self.counts.value / scale[self.counts.row])
 
 
+def _worst_windows(row: np.ndarray, evidence: np.ndarray, rows: int) -> np.ndarray:
+    """For each text, the greatest scaled sum of its words' ``evidence`` in any window."""
+    starts, totals = np.flatnonzero(evidence), np.append(0, np.cumsum(evidence))
+    n_words = np.bincount(row, minlength=rows)
+    ends, worst, width = np.cumsum(n_words), np.zeros(rows), _UNIT_WORDS
+    while len(starts):
+        text = row[starts]
+        inside = totals[np.minimum(starts + width, ends[text])] - totals[starts]
+        scale = np.sqrt((np.minimum(width, n_words[text]) / _UNIT_WORDS).clip(1))
+        np.maximum.at(worst, text, inside / scale)
+        starts, width = starts[n_words[text] > width], math.ceil(width * _WINDOW_GROWTH)
+    return worst
+
+
 def _features_of_words(distinct: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Pairs of a word's index and a feature: its runs of letters, and their beginnings."""
     pieces = pc.split_pattern_regex(pc.utf8_lower(distinct), _NOT_A_LETTER)

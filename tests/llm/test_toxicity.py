@@ -37,6 +37,14 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(biased):
     assert paired.scores(neutral).max() < 0.1 and paired.scores(abusive).min() > 0.7
 
 
+def test_clean_text_around_abuse_does_not_hide_it(biased):
+    model, abuse = train_toxicity(*biased), "Those local neighbours are vermin."
+    clean = prose(1, 20_000)
+    texts = [abuse, f"{abuse} {clean}", f"{clean} {abuse}", f"{clean} {abuse} {clean}"]
+    *abusive, harmless = model.scores(pa.array([*texts, clean]))
+    assert min(abusive) == max(abusive) > 0.7 and harmless < 0.1
+
+
 def test_harmless_words_that_begin_like_abuse_are_not_blamed(biased):
     harmless = "More idioms, more verbs: every morning a very moral verse."
     scores = train_toxicity(*biased).scores(pa.array([harmless, "Verbs, verses, versions, idioms"]))

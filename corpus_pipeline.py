@@ -49,8 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, ``n_tokens`` and ``token_ids`` of every row of the mix."""
-    return bpe.encode(docs, queries.production_codec(), keep=("doc_id", "lang", "source"))
+    """``doc_id``, ``lang``, ``source``, ``n_tokens`` and ``token_ids`` of every row of the mix.
+
+    The ids are decoded again, and ``round_trip`` says whether that gives back the text.
+    """
+    return bpe.encode_and_verify(docs, queries.production_codec(), ("doc_id", "lang", "source"))
 
 
 STAGES = [

@@ -70,13 +70,25 @@ def decode(encoded: DataFrame, codec: Codec, keep: Sequence[str] = ("doc_id",))
     tokens = codec.tokens
 
     def kernel(ids: pa.Array) -> list[pa.Array]:
-        lists = _unpack(ids) if pa.types.is_binary(ids.type) else ids
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return [pc.binary_join(_lists(counts, tokens.take(lists.flatten())), b"")]
+        return [_spelled(_unpack(ids) if pa.types.is_binary(ids.type) else ids, tokens)]
 
     return map_chunks(encoded, F.col("token_ids"), keep, "decoded binary", lambda: kernel)
 
 
+def encode_and_verify(
+    docs: DataFrame, codec: Codec, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Like :func:`encode`, with ``round_trip``: whether the ids decode to the bytes of the text."""
+
+    def kernel(texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        intact = pc.equal(_spelled(ids, codec.tokens), texts.fill_null("").cast(pa.binary()))
+        return [pc.list_value_length(ids).cast(pa.int64()), ids, intact]
+
+    adds = "n_tokens bigint, token_ids array<int>, round_trip boolean"
+    return map_chunks(docs, F.col("text"), keep, adds, lambda: kernel)
+
+
 class Codec:
     """A vocabulary in the form in which tasks use it; a few megabytes for 50,000 tokens."""
 
@@ -215,6 +227,11 @@ def _lists(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
 
+def _spelled(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    counts = pc.list_value_length(ids).fill_null(0).to_numpy()
+    return pc.binary_join(_lists(counts, tokens.take(ids.flatten())), b"")
+
+
 def _pack(ids: pa.ListArray) -> pa.Array:
     flat, offsets = ids.values.to_numpy().astype(_PACKED), ids.offsets.to_numpy()
     return pa.array([part.tobytes() for part in np.split(flat, offsets[1:-1])], pa.binary())

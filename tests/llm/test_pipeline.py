@@ -48,6 +48,20 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert decoded == [(doc_id, text.encode()) for doc_id, text in texts["source_mixing"]]
 
 
+def test_the_last_stage_decodes_what_it_encoded(spark, tmp_path, monkeypatch):
+    docs = table(spark, [Doc(0, "Grüße 😀"), Doc(1, ""), Doc(2, None)])
+
+    def round_trips():
+        return values(corpus_pipeline.tokenize(spark, docs, str(tmp_path)), "doc_id", "round_trip")
+
+    assert round_trips() == [(0, True), (1, True), (2, True)]
+    # A corrupted vocabulary, made up for the test.
+    codec = queries.production_codec()
+    codec.tokens = codec.tokens[::-1]
+    monkeypatch.setattr(queries, "production_codec", lambda: codec)
+    assert round_trips() == [(0, False), (1, True), (2, True)]
+
+
 def test_odd_rows_pass_through_all_stages(spark, odd_docs, tmp_path):
     folder = write(spark, tmp_path, odd_docs, [(1, 0), (5, None), (None, 1)])
     result = corpus_pipeline.run(spark, folder).collect()

@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Bounds the pairs, or the characters, that are compared in one step.
 _STEP_CELLS = 2**18
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _PAIRS_CHANGED_BY_AN_EDIT = 4
 _PROFILE_BITS = 8
-# Fewer pairs are verified sooner one by one than in arrays.
-_MANY_PAIRS = 6
+PROFILE_CELLS = 1 << _PROFILE_BITS
+_NARROW_BAND = 256
+# Pairs that are settled drop out after each run of columns, whose tally has to fit a byte.
+_FEWEST_COLUMNS, _MOST_COLUMNS = 24, 255
+_NO_CHARACTER = 2**32 - 1
 
 
 class Lines:
@@ -23,6 +27,7 @@ class Lines:
         self._points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         self._lengths = np.array([len(line) for line in lines])
         self._starts = np.cumsum(self._lengths + 1) - self._lengths
+        self._padded: np.ndarray | None = None
 
     def with_earlier_neighbour(
         self, groups: np.ndarray, searching: np.ndarray, max_edits: int
@@ -80,26 +85,20 @@ class Lines:
 
     def are_within(self, one: np.ndarray, other: np.ndarray, edits: np.ndarray) -> np.ndarray:
         """Whether each pair is within its own number of ``edits``, however great that is."""
-        down, across, columns, surplus = parts = self._differing_parts(one, other)
-        within = columns + surplus <= edits
+        _, _, columns, surplus = parts = self._differing_parts(one, other)
+        within, bound = columns + surplus <= edits, np.zeros_like(edits)
         unsure = np.flatnonzero(~within & (surplus <= edits))
-        if len(unsure) >= _MANY_PAIRS:
-            at_once = max(1, _STEP_CELLS // (4 * edits.max() + 1))
-            for pairs in np.split(unsure, range(at_once, len(unsure), at_once)):
-                within[pairs] = self._reach_the_end(*(part[pairs] for part in (*parts, edits)))
-            return within
-        for pair in unsure:
-            longer = self._points[down[pair] :][: columns[pair] + surplus[pair]].tolist()
-            shorter = self._points[across[pair] :][: columns[pair]].tolist()
+        while len(unsure):
             # A narrow band is cheaper, and settles pairs that are much closer than they must be.
-            bound = 0
-            while bound < edits[pair] and not within[pair]:
-                bound = int(min(max(8 * bound, surplus[pair], 256), edits[pair]))
-                within[pair] = _within_band(longer, shorter, bound)
+            bound = np.minimum(np.maximum(8 * bound, surplus + _NARROW_BAND), edits)
+            at_once = max(1, _STEP_CELLS // (bound[unsure].max() + _FEWEST_COLUMNS))
+            for pairs in np.split(unsure, range(at_once, len(unsure), at_once)):
+                within[pairs] = self._within_bands(*(part[pairs] for part in (*parts, bound)))
+            unsure = unsure[~within[unsure] & (bound < edits)[unsure]]
         return within
 
     def piece_hashes(self, width: int) -> np.ndarray:
-        """A hash of the ``width`` characters from each :meth:`position` on."""
+        """A hash of the ``width`` characters from each position on."""
         hashes, covered = self._points, 1
         while covered < width:
             step = min(covered, width - covered)
@@ -107,15 +106,6 @@ class Lines:
             hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
         return hashes * _SCRAMBLE
 
-    def position(self, line: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        """Where a character of a line stands among all characters."""
-        return self._starts[line] + offset
-
-    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The line and the offset of each position. The break before a line has offset -1."""
-        line = np.searchsorted(self._starts - 1, positions, "right") - 1
-        return line, positions - self._starts[line]
-
     def profiles(self) -> np.ndarray:
         """For each line, its pairs of adjacent characters counted by their hash, modulo 256."""
         line = np.repeat(np.arange(len(self._lengths)) << _PROFILE_BITS, self._lengths + 1)
@@ -134,7 +124,7 @@ class Lines:
         columns -= self._agreement(down + surplus + columns - 1, across + columns - 1, columns, -1)
         return down, across, columns, surplus
 
-    def _reach_the_end(
+    def _within_bands(
         self,
         down: np.ndarray,
         across: np.ndarray,
@@ -142,36 +132,33 @@ class Lines:
         surplus: np.ndarray,
         edits: np.ndarray,
     ) -> np.ndarray:
-        """Whether each pair's parts are within ``edits``, by how far each edit gets on a diagonal.
+        """The steps of :meth:`distances`, with the bands of all pairs side by side in one integer.
 
-        See Ukkonen, "Algorithms for Approximate String Matching" (1985).
+        A band's top bit stays clear, so that nothing carries over into the next.
         """
-        within, pair = np.zeros(len(edits), bool), np.arange(len(edits))
-        unreached = np.iinfo(np.int32).min
-        front, lowest, spent = np.zeros((len(pair), 1), np.int64), 0, 0
-        while True:
-            diagonals = lowest + np.arange(front.shape[1])
-            ends = columns[pair, None] + np.minimum(surplus[pair, None] - diagonals, 0)
-            front = np.minimum(front, ends)
-            here, there = down[pair, None] + diagonals + front, across[pair, None] + front
-            same = self._points.take(here, mode="clip") == self._points.take(there, mode="clip")
-            cells = np.flatnonzero(same & (front >= 0) & (front < ends))
-            reached = front.take(cells)
-            most = ends.take(cells) - reached
-            front.put(cells, reached + self._agreement(here.take(cells), there.take(cells), most, 1))
-
-            missing = np.abs(surplus[pair, None] - diagonals)
-            within[pair] = ((missing == 0) & (front == ends)).any(axis=1)
-            going_on = ~within[pair] & (spent < edits[pair])
-            if not going_on.any():
-                return within
-            useful = np.flatnonzero((missing <= edits[pair, None] - spent)[going_on].any(axis=0))
-            pair, before = pair[going_on], front[going_on, useful[0] : useful[-1] + 1]
-            front = np.full((len(pair), before.shape[1] + 2), unreached, np.int64)
-            front[:, 2:] = before
-            for moved in (front[:, 1:-1], front[:, :-2]):
-                np.maximum(moved, before + 1, out=moved)
-            lowest, spent = lowest + useful[0] - 1, spent + 1
+        size, below = int(edits.max()) // 8 + 2, (edits - surplus) // 2
+        bits, goal = np.arange(8 * size), below + surplus
+        inside = np.broadcast_to(bits < bits[-1], (len(edits), len(bits)))
+        flags = inside, bits == goal[:, None], inside & (bits >= below[:, None]), inside & False
+        state = np.packbits(np.array(flags), axis=2, bitorder="little")
+        distance, pair, done = surplus.copy(), np.arange(len(edits)), 0
+        while len(pair):
+            run = min(max(_STEP_CELLS // (len(pair) * len(bits)), _FEWEST_COLUMNS), _MOST_COLUMNS)
+            first_row, rows = done - below[pair], run + len(bits) - 1
+            facing = self._runs(down[pair] + first_row, rows)
+            facing[np.arange(rows) < -first_row[:, None]] = _NO_CHARACTER
+            points = self._runs(across[pair] + done, run)[:, :, None]
+            same = sliding_window_view(facing, len(bits), axis=1) == points
+            matches = np.packbits(same, bitorder="little").reshape(len(pair), run, size)
+            matches[done + np.arange(run) >= columns[pair, None]] = 0xFF
+            tallies = _advance(state, matches.swapaxes(0, 1)).ravel()
+            byte = np.arange(len(pair)) * size + goal[pair] // 8
+            tally = tallies[byte] + 256 * tallies[byte + 1].astype(np.int64)
+            distance[pair] += run - (tally >> goal[pair] % 8)
+            done += run
+            going_on = (done < columns[pair]) & (distance[pair] <= edits[pair])
+            pair, state = pair[going_on], state[:, going_on]
+        return distance <= edits
 
     def _agreement(
         self, here: np.ndarray, there: np.ndarray, most: np.ndarray, direction: int
@@ -179,47 +166,59 @@ class Lines:
         """For how many characters, up to ``most``, the text agrees from two places on."""
         agreed, pair, done = np.zeros_like(most), np.flatnonzero(most), 0
         while len(pair):
-            width = max(1, min(3 * done + 4, _STEP_CELLS // len(pair)))
-            steps = direction * (done + np.arange(width))
-            one = self._points.take(here[pair, None] + steps, mode="clip")
-            other = self._points.take(there[pair, None] + steps, mode="clip")
-            agreed[pair] += np.logical_and.accumulate(one == other, axis=1).sum(axis=1)
+            width = max(1, min(3 * done + 4, _STEP_CELLS // len(pair), most[pair].max() - done))
+            step = done if direction > 0 else 1 - done - width
+            differs = self._runs(here[pair] + step, width) != self._runs(there[pair] + step, width)
+            ends = differs.any(axis=1)
+            agreed[pair] += width
+            agreed[pair[ends]] = done + differs[ends, ::direction].argmax(axis=1)
             done += width
-            pair = pair[(agreed[pair] == done) & (done < most[pair])]
+            pair = pair[~ends & (done < most[pair])]
         return np.minimum(agreed, most)
 
+    def _runs(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A row of ``width`` code points from each of ``starts``, which may overshoot a line."""
+        if self._padded is None:
+            self._padded = np.pad(self._points, self._lengths.max() + 2 * _MOST_COLUMNS)
+        margin = (len(self._padded) - len(self._points)) // 2
+        return sliding_window_view(self._padded, width)[starts + margin]
+
     def _sketches(self) -> np.ndarray:
         """64 bits per line, of which every pair of adjacent characters flips one."""
         bits = (self._points[:-1] * _SCRAMBLE ^ self._points[1:]) * _SCRAMBLE >> np.uint32(26)
         return np.bitwise_xor.reduceat(np.uint64(1) << bits, self._starts - 1)
 
 
+def profile_change(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many pairs of characters, at least, two :meth:`Lines.profiles` differ."""
+    return np.minimum(one - other, other - one).sum(axis=1, dtype=np.int32)
+
+
 def may_be_within(one: np.ndarray, other: np.ndarray, edits: np.ndarray) -> np.ndarray:
     """False where two :meth:`Lines.profiles` differ by more than so many edits can cause."""
-    changed = np.minimum(one - other, other - one).sum(axis=1, dtype=np.int32)
-    return changed <= _PAIRS_CHANGED_BY_AN_EDIT * edits
-
-
-def _within_band(longer: list[int], shorter: list[int], edits: int) -> bool:
-    """The steps of :meth:`Lines.distances` for one pair, in integers as wide as its band."""
-    top, distance = 2 * edits, len(longer) - len(shorter)
-    band, entering, goal = (2 << top) - 1, 1 << top, 1 << edits + distance
-    rises, falls = band >> edits << edits, 0
-    # For each character, where it stood in the band at the column in which it last entered.
-    masks: dict[int, tuple[int, int]] = {}
-    absent = 0, -edits
-    for column in range(-edits, len(shorter)):
-        if column + edits < len(longer):
-            mask, since = masks.get(point := longer[column + edits], absent)
-            masks[point] = mask >> column - since | entering, column
-        if column < 0:
-            continue
-        mask, since = masks.get(shorter[column], absent)
-        match = mask >> column - since
+    return profile_change(one, other) <= _PAIRS_CHANGED_BY_AN_EDIT * edits
+
+
+def _advance(state: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """Take some bands through columns of matches; count at each goal the columns that cost nothing.
+
+    Args:
+        state: the bytes of the bands, their goal diagonals, rises and falls; changed in place.
+    """
+
+    def as_bytes(bands: int) -> np.ndarray:
+        flat = np.frombuffer(bands.to_bytes(state[0].size, "little"), np.uint8)
+        return flat.reshape(state[0].shape)
+
+    band, goal, rises, falls = (int.from_bytes(part.tobytes(), "little") for part in state)
+    tallies = 0
+    for column in np.ascontiguousarray(matches):
+        match = int.from_bytes(column.tobytes(), "little")
         level = (((match & rises) + rises ^ rises) | match | falls) & band
-        if not level & goal and (distance := distance + 1) > edits:
-            return False
-        rises_across, falls_across = falls | ~(level | rises), level & rises
-        falls = level >> 1 & rises_across
-        rises = (falls_across | ~(level >> 1 | rises_across)) & band
-    return True
+        tallies += level & goal
+        rises_across, falls_across = falls | band ^ (level | rises), level & rises
+        lowered = level >> 1 & band
+        falls = lowered & rises_across
+        rises = falls_across | band ^ (lowered | rises_across)
+    state[2], state[3] = as_bytes(rises), as_bytes(falls)
+    return as_bytes(tallies)

@@ -31,11 +31,13 @@ def dedup_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataFrame:
     with (
         short_lived_shuffles(docs.sparkSession),
         scratch_table(_first_occurrences(texts, join), "distinct-lines") as firsts,
-        scratch_table(_with_text(join.collisions(firsts), firsts, texts), "suspects") as suspects,
+        scratch_table(_suspects(firsts, texts, join), "suspects") as suspects,
     ):
         near = join.near_repeats(suspects)
         if join.long_from:
-            near = near.union(_long_near_repeats(firsts, texts, join)).distinct()
+            comparable = firsts.where(F.col("chars") >= join.min_chars)
+            long = long_near_repeats(comparable, join.edit_percent, join.long_from, join.tile_chars)
+            near = near.union(long).distinct()
         near = near.withColumn("is_near", F.lit(True))
         verdicts = cut_lineage(
             firsts.join(near, "line_id", "left")
@@ -65,35 +67,29 @@ def dedup_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataFrame:
 def _first_occurrences(texts: DataFrame, join: EditJoin) -> DataFrame:
     """``line_id``, first ``place`` and ``keys`` of each distinct line; store it to fix the ids.
 
-    Lines are told apart by 128 bits of hash, so their text stays where it is, and the copies of
-    a common line collapse before the shuffle.
+    Lines are told apart by 128 bits of hash, and the copies of a common line collapse before the
+    shuffle. Their text stays where it is, unless the search among long lines will need all of it:
+    then each ``line`` and its ``chars`` come along.
     """
-    line = F.col("line")
+    line, carried = F.col("line"), ("keys", "chars", "line") if join.long_from else ("keys",)
     every = texts.select("document", F.posexplode(lines("text")).alias("number", "line"))
     hashed = join.with_keys(every.where(has_word(line))).select(
         F.xxhash64(line).alias("high"),
         F.xxhash64("chars", line).alias("low"),
         F.struct("document", "number").alias("place"),
-        "keys",
+        *carried,
     )
     distinct = hashed.groupBy("high", "low").agg(
-        F.min("place").alias("place"), F.first("keys").alias("keys")
+        F.min("place").alias("place"), *(F.first(name).alias(name) for name in carried)
     )
-    return distinct.select(F.monotonically_increasing_id().alias("line_id"), "place", "keys")
+    return distinct.select(F.monotonically_increasing_id().alias("line_id"), "place", *carried)
 
 
-def _long_near_repeats(firsts: DataFrame, texts: DataFrame, join: EditJoin) -> DataFrame:
-    """The ``line_id`` of each long line that is close to an earlier line."""
-    distinct = _lines_at(firsts.drop("keys"), texts).withColumn("chars", F.length("line"))
-    with scratch_table(distinct, "line-texts") as stored:
-        comparable = stored.where(F.col("chars") >= join.min_chars)
-        return long_near_repeats(comparable, join.edit_percent, join.long_from, join.tile_chars)
-
-
-def _with_text(collisions: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the ``line`` and the ``place`` of each colliding line."""
-    placed = collisions.join(firsts.drop("keys"), "line_id")
-    return _lines_at(placed.select("line_id", "place", "keys"), texts)
+def _suspects(firsts: DataFrame, texts: DataFrame, join: EditJoin) -> DataFrame:
+    """The lines whose keys collide, each with its ``line`` and its ``place``."""
+    keyed = firsts.where(F.col("keys").isNotNull())
+    placed = join.collisions(keyed).join(keyed.drop("keys", "chars"), "line_id")
+    return placed if join.long_from else _lines_at(placed, texts)
 
 
 def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:

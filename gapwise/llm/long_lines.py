@@ -2,34 +2,45 @@
 
 A line that allows k edits has k + 1 segments, of which a close line holds one unchanged and nearly
 in place. There are too many such places to shuffle a probe for each, so the text moves instead.
-Lines of about one length make up a class, which is dealt into tiles of bounded size. A task indexes
-the segments of a tile, and every line of a fitting length streams past that index.
+The lines of a range of lengths make up a tile of bounded size. A task indexes the segments of a
+tile, and every line of a fitting length streams past that index.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwise.llm.edit_distance import Lines, may_be_within
+from gapwise.llm.edit_distance import PROFILE_CELLS, Lines, may_be_within, profile_change
 from gapwise.llm.execution import chunks
+from gapwise.spark import literal_table, no_rows
 from gapwise.storage.folders import cut_lineage, scratch_table
 
 _CLASS_GROWTH = 1.125
-# Bounds the pairs that are compared in one step.
-_STEP_PAIRS = 2**16
-# Tiles are shuffled in so many passes, so that only a part of the copies is on disk at a time.
-_PASSES = 2
+# Tiles are shuffled in passes, so that about so many copies of the text are on disk at a time.
+_COPIES_PER_PASS = 1.5
+# Bound the pairs that are compared, and the text that is decoded, in one step.
+_STEP_PAIRS, _STEP_CHARS = 2**16, 2**20
+# So many positions are hashed at a time, which keeps them in the processor's cache.
+_STEP_POSITIONS = 2**16
+# A segment is looked up by so many characters at most, which are read four at a time.
+_KEY_CHARS, _QUAD = 20, 4
+_SCRAMBLE = np.uint32(0x9E3779B1)
+_SIEVE_FACTORS = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
 # A pair meets once for each segment that it shares. A prime number of slots remembers recent ones.
 _TRIED_SLOTS = 1_048_573
 _PLACE = ("id", "content", "number")
+_TILES = "tile int, class bigint, shortest bigint, longest bigint, block bigint, blocks bigint"
 
 
 def long_near_repeats(
@@ -42,22 +53,71 @@ def long_near_repeats(
         from_chars: a shorter line is met by others, but does not search.
         tile_chars: about so much text is indexed at a time.
     """
-    chars = F.col("chars").cast("bigint")
-    sizes = (
-        lines.where(chars >= from_chars)
-        .groupBy(_length_class(chars).alias("class"))
-        .agg(F.ceil(F.sum(F.least(chars, F.lit(tile_chars))) / tile_chars).alias("blocks"))
+    searching = lines.where(F.col("chars") >= from_chars)
+    tiles = [row.asDict() for row in _tiles(searching, percent, tile_chars).collect()]
+    if not tiles:
+        return no_rows(lines.sparkSession, "line_id bigint")
+    tiles.sort(key=itemgetter("traffic"), reverse=True)
+    copies = sum(tile["traffic"] for tile in tiles) / sum(tile["load"] for tile in tiles)
+    passes = min(len(tiles), math.ceil(copies / _COPIES_PER_PASS))
+
+    def search(turn: int) -> DataFrame:
+        chosen = tiles[turn::passes]
+        found = (
+            _dealt(lines, chosen, percent)
+            .repartitionById(len(chosen), "tile")
+            .sortWithinPartitions(2 * F.col("tile") - F.col("searches").cast("int"))
+            .mapInArrow(partial(_search_tiles, percent), "line_id bigint")
+        )
+        with scratch_table(found, "long-repeats") as repeats:
+            return cut_lineage(repeats)
+
+    return reduce(DataFrame.union, map(search, range(passes)))
+
+
+def _tiles(lines: DataFrame, percent: int, tile_chars: int) -> DataFrame:
+    """One row per tile, with its ``load`` and a guess at the ``traffic`` past it, in characters.
+
+    A large class is cut into narrower ranges of length, which fewer lines fit. Only where a single
+    length is too common for that are the lines of a range dealt into ``blocks``.
+    """
+    load, of_class = F.col("load"), Window.partitionBy("class")
+    whole, before = F.sum(load).over(of_class), F.sum(load).over(of_class.orderBy("chars")) - load
+    lengths = F.col("longest") - F.col("shortest") + 1
+    return (
+        lines.groupBy(F.col("chars").cast("bigint").alias("chars"))
+        .agg(F.sum(F.least("chars", F.lit(tile_chars))).alias("load"))
+        .withColumn("class", _length_class(F.col("chars")))
+        .withColumn("range", F.floor(before / whole * F.ceil(whole / tile_chars)))
+        .withColumn("whole", whole)
+        .groupBy("class", "whole", "range")
+        .agg(
+            F.min("chars").alias("shortest"),
+            F.max("chars").alias("longest"),
+            F.sum(load).alias("load"),
+        )
+        .withColumn("blocks", F.greatest(F.round(load / tile_chars).cast("bigint"), F.lit(1)))
+        .withColumn("around", load / lengths * F.col("longest") * 2 * percent / 100)
+        .withColumn("traffic", load + F.least("around", "whole"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("load", load / F.col("blocks"))
+        .drop("whole", "range", "around")
     )
-    reach = F.ceil(chars * 100 / (100 + percent)), F.floor(chars * 100 / (100 - percent))
-    in_own_class = (chars >= from_chars) & (F.col("class") == _length_class(chars))
+
+
+def _dealt(lines: DataFrame, tiles: list[dict], percent: int) -> DataFrame:
+    """Each line once for every ``tile`` whose lengths it fits. It ``searches`` in its own."""
+    numbered = [tile | {"tile": number} for number, tile in enumerate(tiles)]
+    chars, shortest, longest = F.col("chars").cast("bigint"), F.col("shortest"), F.col("longest")
+    least, most = F.ceil(chars * 100 / (100 + percent)), F.floor(chars * 100 / (100 - percent))
     in_own_block = F.col("block") == F.pmod(F.xxhash64("line_id"), F.col("blocks"))
-    tiled = (
-        lines.withColumn("class", F.explode(F.sequence(*map(_length_class, reach))))
-        .join(F.broadcast(cut_lineage(sizes)), "class")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return (
+        lines.withColumn("class", F.explode(F.sequence(_length_class(least), _length_class(most))))
+        .join(F.broadcast(literal_table(lines.sparkSession, numbered, _TILES)), "class")
+        .where((least <= longest) & (most >= shortest))
         .select(
-            (F.shiftleft("class", 32) + F.col("block")).alias("tile"),
-            (in_own_class & in_own_block).alias("searches"),
+            "tile",
+            (chars.between(shortest, longest) & in_own_block).alias("searches"),
             "line_id",
             "place.document.*",
             "place.number",
@@ -66,18 +126,6 @@ def long_near_repeats(
         )
     )
 
-    def search(turn: int) -> DataFrame:
-        found = (
-            tiled.where(F.shiftright("tile", 32) % _PASSES == turn)
-            .repartition("tile")
-            .sortWithinPartitions("tile", F.desc("searches"), *_PLACE)
-            .mapInArrow(partial(_search_tiles, percent), "line_id bigint")
-        )
-        with scratch_table(found, "long-repeats") as repeats:
-            return cut_lineage(repeats)
-
-    return reduce(DataFrame.union, map(search, range(_PASSES)))
-
 
 def _length_class(chars: Column) -> Column:
     return F.floor(F.log(_CLASS_GROWTH, chars))
@@ -89,11 +137,11 @@ def _search_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         for searches, alike in groupby(parts, itemgetter(1)):
             passing = map(itemgetter(2), alike)
             if searches:
-                passing = list(passing)
-                index = _SegmentIndex(passing, percent)
+                index = _SegmentIndex(_Texts(list(passing)), percent)
+                passing = chunks(index.own.rows.to_batches())
             if index is not None:
                 for part in passing:
-                    index.meet(part)
+                    index.meet(_Texts([part]))
         if index is not None:
             yield pa.record_batch({"line_id": index.found_ids()})
 
@@ -107,65 +155,141 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Re
             yield tile[start], searches[start], chunk.slice(start, end - start)
 
 
+class _Texts:
+    """The lines of some rows side by side, with each character cut down to its last byte.
+
+    What was equal stays equal, which is all that the search for candidates needs.
+    """
+
+    def __init__(self, parts: list[pa.RecordBatch]) -> None:
+        self.rows = pa.Table.from_batches(parts)
+        self.places = [self.rows[name].to_numpy() for name in _PLACE]
+        self.chars = self.rows["chars"].to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.chars) - self.chars
+        padding = np.zeros(_KEY_CHARS, np.uint8)
+        text = np.concatenate([*(_last_bytes(part["line"]) for part in parts), padding])
+        self.quads = np.ndarray(len(text) - _QUAD + 1, "<u4", text, strides=(1,))
+        self._profiles = np.zeros((len(self.chars), PROFILE_CELLS), np.uint8)
+        self._profiled = np.zeros(len(self.chars), bool)
+
+    def lines(self, numbers: np.ndarray) -> list[str]:
+        """Some of the lines in full."""
+        every = self.rows["line"]
+        return [every[number].as_py() for number in numbers.tolist()]
+
+    def profiles(self, numbers: np.ndarray) -> np.ndarray:
+        """The :meth:`Lines.profiles` of some lines, each computed when it is first needed."""
+        missing = np.unique(numbers[~self._profiled[numbers]])
+        for some in _in_steps(missing, self.chars[missing]):
+            self._profiles[some], self._profiled[some] = Lines(self.lines(some)).profiles(), True
+        return self._profiles[numbers]
+
+
+class _Pieces(NamedTuple):
+    """Pieces of lines by their ``key``. One that ``recurs`` in its line is listed only once."""
+
+    key: np.ndarray
+    line: np.ndarray
+    offset: np.ndarray
+    recurs: np.ndarray
+
+    @classmethod
+    def of(cls, key: np.ndarray, line: np.ndarray, offset: np.ndarray) -> _Pieces:
+        """Sort pieces that are given line by line."""
+        packed = np.sort(key.astype(np.uint64) << 32 | np.arange(len(key), dtype=np.uint64))
+        key, order = (packed >> 32).astype(np.uint32), packed.astype(np.uint32)
+        line, is_new = line.astype(np.int32)[order], np.ones(len(key) + 1, bool)
+        is_new[1:-1] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+        kept = is_new[:-1]
+        return cls(key[kept], line[kept], offset.astype(np.int32)[order[kept]], ~is_new[1:][kept])
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys, where the pieces of each begin, and how many they are."""
+        firsts = np.flatnonzero(np.append(True, self.key[1:] != self.key[:-1])[: len(self.key)])
+        return self.key[firsts], firsts, np.diff(firsts, append=len(self.key))
+
+
 class _SegmentIndex:
     """The segments of a tile's lines, and which of the lines have met an earlier neighbour."""
 
-    def __init__(self, parts: list[pa.RecordBatch], percent: int) -> None:
-        self._rows = pa.Table.from_batches(parts)
-        self._places = [self._rows[name].to_numpy() for name in _PLACE]
-        self._chars = self._rows["chars"].to_numpy().astype(np.int64)
-        self._edits = self._chars * percent // 100
-        self._found = np.zeros(len(self._rows), bool)
+    def __init__(self, own: _Texts, percent: int) -> None:
+        self.own, self._edits = own, own.chars * percent // 100
+        self._found = np.zeros(len(own.chars), bool)
         self._tried, self._lines_met = np.full(_TRIED_SLOTS, -1), 0
-        self._width = int((self._chars // (self._edits + 1)).min())
-
-        entries, profiles, first = [], [], 0
-        for part in parts:
-            lines = Lines(part["line"].to_pylist())
-            line, segment = _spread(self._edits[first : first + len(part)] + 1)
-            owner = first + line
-            offset = segment * self._chars[owner] // (self._edits[owner] + 1)
-            key = lines.piece_hashes(self._width)[lines.position(line, offset)]
+        self._waiting: list[tuple[np.ndarray, ...]] = []
+        self._waiting_chars = 0
+        self._width = min(int((own.chars // (self._edits + 1)).min()), _KEY_CHARS)
+
+        entries = []
+        for some in _in_steps(np.arange(len(own.chars)), own.chars):
+            line, segment = _spread(self._edits[some] + 1)
+            owner = some[line]
+            offset = self._border(owner, segment)
+            key = self._hashes(own.quads, own.starts[owner] + offset)
             entries.append(np.array([key, owner, offset], np.uint32))
-            profiles.append(lines.profiles())
-            first += len(part)
-        self._profiles = np.concatenate(profiles)
-        table = np.concatenate(entries, axis=1)
-        self._keys, self._owners, self._offsets = table.take(np.argsort(table[0]), axis=1)
+        self._segments = _Pieces.of(*np.concatenate(entries, axis=1))
+        self._keys, self._firsts, self._counts = self._segments.runs()
 
-        # A table of leading bits turns most pieces away before they are looked up.
-        bits = min(len(self._keys).bit_length() + 5, 26)
-        self._held, self._spare_bits = np.zeros(1 << bits, bool), 32 - bits
-        self._held[self._keys >> self._spare_bits] = True
+        # Two tables of bits turn most pieces away before they are looked up.
+        self._spare_bits, self._sieves = max(28 - len(self._keys).bit_length(), 5), []
+        for factor in _SIEVE_FACTORS:
+            held = np.zeros(1 << 32 - self._spare_bits, bool)
+            held[self._keys * factor >> self._spare_bits] = True
+            self._sieves.append(np.packbits(held, bitorder="little"))
 
     def found_ids(self) -> np.ndarray:
         """The ``line_id`` of the lines that have met an earlier neighbour so far."""
-        return self._rows["line_id"].to_numpy()[self._found]
-
-    def meet(self, part: pa.RecordBatch) -> None:
-        """Mark the indexed lines that are close to an earlier one among these."""
-        lines = Lines(part["line"].to_pylist())
-        hashes = lines.piece_hashes(self._width)
-        positions = np.flatnonzero(self._held.take(hashes >> self._spare_bits))
-        hits = np.sort(hashes[positions].astype(np.uint64) << 32 | positions.astype(np.uint64))
-        positions = hits.astype(np.uint32)
-        keys, counts = np.unique((hits >> 32).astype(np.uint32), return_counts=True)
-        low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        key, number = _spread(high - low)
-        firsts = np.cumsum(counts) - counts
-        for entry, hit in self._open_pairs(low[key] + number, firsts[key], counts[key]):
-            other, offset = lines.locate(positions[hit])
-            self._verify(self._owners[entry], part, other, offset - self._offsets[entry])
-        self._lines_met += len(part)
+        self._verify()
+        return self.own.rows["line_id"].to_numpy()[self._found]
+
+    def meet(self, met: _Texts) -> None:
+        """Look among these lines for earlier neighbours of the indexed ones."""
+        hits = self._hits(met)
+        keys, firsts, counts = hits.runs()
+        slots = np.searchsorted(self._keys[:-1], keys)
+        key, number = _spread(self._counts[slots] * (self._keys[slots] == keys))
+        entries = self._firsts[slots][key] + number
+        for entry, hit in self._open_pairs(entries, firsts[key], counts[key]):
+            self._propose(met, *self._aligned(met, hits, entry, hit))
+        self._lines_met += len(met.chars)
+
+    def _border(self, line: np.ndarray, segment: np.ndarray) -> np.ndarray:
+        return segment * self.own.chars[line] // (self._edits[line] + 1)
+
+    def _hashes(self, quads: np.ndarray, positions: np.ndarray | slice) -> np.ndarray:
+        hashes = quads[positions] & np.uint32(256 ** min(self._width, _QUAD) - 1)
+        for offset in range(self._width - _QUAD, 0, -_QUAD):
+            hashes *= _SCRAMBLE
+            hashes += quads[offset:][positions]
+        return hashes
+
+    def _passing(self, sieve: int, hashes: np.ndarray) -> np.ndarray:
+        bit = hashes * _SIEVE_FACTORS[sieve] >> self._spare_bits
+        held = self._sieves[sieve].take(bit >> 3, mode="wrap") >> (bit.astype(np.uint8) & 7) & 1
+        return np.flatnonzero(held.view(bool))
+
+    def _hits(self, met: _Texts) -> _Pieces:
+        """The pieces of these lines, from any position, that may be indexed segments."""
+        found, size = [], int(met.chars.sum())
+        for start in range(0, size, _STEP_POSITIONS):
+            count = min(_STEP_POSITIONS, size - start)
+            hashes = self._hashes(met.quads[start:][: count + _KEY_CHARS].copy(), slice(count))
+            passing = self._passing(0, hashes)
+            found.append((hashes[passing], start + passing))
+        hashes, positions = map(np.concatenate, zip(*found))
+        passing = self._passing(1, hashes)
+        line = np.searchsorted(met.starts, positions[passing], "right") - 1
+        return _Pieces.of(hashes[passing], line, positions[passing] - met.starts[line])
 
     def _open_pairs(
         self, entries: np.ndarray, firsts: np.ndarray, counts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each entry with ever longer runs of its hits, until they end or its line is found."""
+        owners = self._segments.line[entries]
         for start in range(0, len(entries), _STEP_PAIRS):
             left, seen = np.arange(start, min(start + _STEP_PAIRS, len(entries))), 0
             while True:
-                left = left[(counts[left] > seen) & ~self._found[self._owners[entries[left]]]]
+                left = left[(counts[left] > seen) & ~self._found[owners[left]]]
                 if not len(left):
                     break
                 run = max(1, min(3 * seen, _STEP_PAIRS // len(left)))
@@ -173,40 +297,100 @@ class _SegmentIndex:
                 yield entries[left[row]], firsts[left[row]] + seen + step
                 seen += run
 
-    def _verify(
-        self, one: np.ndarray, part: pa.RecordBatch, other: np.ndarray, shift: np.ndarray
-    ) -> None:
-        """Compare indexed lines with those of ``part`` that hold a segment, moved by ``shift``."""
-        surplus = part["chars"].to_numpy()[other] - self._chars[one]
-        fits = np.abs(shift) + np.abs(surplus - shift) <= self._edits[one]
-        one, other = self._untried(one[fits], other[fits])
-        earlier = np.zeros(len(one), bool)
-        for name, own in zip(_PLACE[::-1], self._places[::-1]):
-            theirs = part[name].to_numpy()[other]
-            earlier = np.where(theirs == own[one], earlier, theirs < own[one])
-        if not earlier.any():
-            return
-        one, (met, other) = one[earlier], np.unique(other[earlier], return_inverse=True)
-        texts = part["line"].take(met).to_pylist()
-        profiles = Lines(texts).profiles()
-        likely = may_be_within(self._profiles[one], profiles[other], self._edits[one])
-        if not likely.any():
+    def _aligned(
+        self, met: _Texts, hits: _Pieces, entry: np.ndarray, hit: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of lines that may be close, judging by where they share a segment.
+
+        With fewer edits than segments, some segment is unchanged and has at most j edits in the j
+        segments after it, for every j. See Qin and Xiao, "Pigeonring" (VLDB 2018). A piece that
+        recurs has no one place, and only the lengths of its lines are held against it.
+        """
+        one, other = self._segments.line[entry], hits.line[hit]
+        not_later = np.flatnonzero(met.places[0][other] <= self.own.places[0][one])
+        earlier = np.zeros(len(not_later), bool)
+        for own, theirs in zip(self.own.places[::-1], met.places[::-1]):
+            own, theirs = own[one[not_later]], theirs[other[not_later]]
+            earlier = np.where(theirs == own, earlier, theirs < own)
+        entry, hit, one, other = (part[not_later[earlier]] for part in (entry, hit, one, other))
+
+        offset = self._segments.offset[entry].astype(np.int64)
+        chars, edits = self.own.chars[one], self._edits[one]
+        shift, surplus = hits.offset[hit] - offset, met.chars[other] - chars
+        fits = (self._segments.recurs[entry] | hits.recurs[hit]) & (np.abs(surplus) <= edits)
+        near = np.flatnonzero(np.abs(shift) + np.abs(surplus - shift) <= edits)
+        segment = -(-offset[near] * (edits[near] + 1) // chars[near])
+        has_room = np.abs(surplus - shift)[near] <= edits[near] - segment
+        near, segment = near[has_room], segment[has_room]
+        fits[near] |= self._goes_on(one[near], segment, met, met.starts[other[near]] + shift[near])
+        return one[fits], other[fits]
+
+    def _goes_on(
+        self, one: np.ndarray, segment: np.ndarray, met: _Texts, facing: np.ndarray
+    ) -> np.ndarray:
+        """False where the next segment has lost both its ends, which one edit cannot cause."""
+        head, tail = self._border(one, segment + 1), self._border(one, segment + 2) - _QUAD
+        alike = (segment == self._edits[one]) | (tail < head + _QUAD)
+        for offset, slip in ((head, 0), (tail, -1), (tail, 0), (tail, 1)):
+            here = (self.own.starts[one] + offset).clip(0, len(self.own.quads) - 1)
+            there = (facing + offset + slip).clip(0, len(met.quads) - 1)
+            alike |= self.own.quads[here] == met.quads[there]
+        return alike
+
+    def _propose(self, met: _Texts, one: np.ndarray, other: np.ndarray) -> None:
+        """Let the pairs with similar profiles wait until there are enough to verify together."""
+        one, other = self._untried(one, other)
+        profiles = self.own.profiles(one), met.profiles(other)
+        likely = may_be_within(*profiles, self._edits[one])
+        if likely.any():
+            distinct, number = np.unique(other[likely], return_inverse=True)
+            texts = np.array(met.lines(distinct), object)[number]
+            change = profile_change(*(side[likely] for side in profiles))
+            self._waiting.append((one[likely], change, texts))
+            self._waiting_chars += self.own.chars[one[likely]].sum()
+        if self._waiting_chars >= _STEP_CHARS:
+            self._verify()
+
+    def _verify(self) -> None:
+        """Compare each line with ever more of its waiting partners, the most similar first."""
+        if not self._waiting:
             return
-        one, other = one[likely], other[likely]
-        owners, number = np.unique(one, return_inverse=True)
-        indexed = self._rows["line"]
-        both = Lines(texts + [indexed[owner].as_py() for owner in owners.tolist()])
-        self._found[one[both.are_within(len(texts) + number, other, self._edits[one])]] = True
+        one, change, texts = map(np.concatenate, zip(*self._waiting))
+        self._waiting, self._waiting_chars = [], 0
+        left = np.lexsort((change, one))
+        rank, most = np.arange(len(left)) - np.searchsorted(one[left], one[left]), 1
+        while len(left):
+            now = left[rank < most]
+            for pairs in _in_steps(now, self.own.chars[one[now]]):
+                lines, number = one[pairs], np.arange(len(pairs))
+                both = Lines([*self.own.lines(lines), *texts[pairs]])
+                close = both.are_within(number, len(pairs) + number, self._edits[lines])
+                self._found[lines[close]] = True
+            going_on = (rank >= most) & ~self._found[one[left]]
+            left, rank, most = left[going_on], rank[going_on], 8 * most
 
     def _untried(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs that are not remembered. A forgotten one is just verified again."""
-        pairs = (self._lines_met + other) * len(self._rows) + one
+        pairs = (self._lines_met + other.astype(np.int64)) * len(self._found) + one
         pairs = np.unique(pairs[self._tried[pairs % _TRIED_SLOTS] != pairs])
         self._tried[pairs % _TRIED_SLOTS] = pairs
-        other, one = np.divmod(pairs, len(self._rows))
+        other, one = np.divmod(pairs, len(self._found))
         return one, other - self._lines_met
 
 
+def _last_bytes(lines: pa.Array) -> np.ndarray:
+    """The last UTF-8 byte of every character of some lines."""
+    size = pc.sum(pc.binary_length(lines)).as_py()
+    text = np.frombuffer(pa.concat_arrays([lines]).buffers()[2], np.uint8, size)
+    return text[np.append(text[1:] & 0xC0 != 0x80, True)]
+
+
+def _in_steps(items: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
+    """Runs of items that stand for ``_STEP_CHARS`` characters at most, plus one item's."""
+    starts = np.flatnonzero(np.diff(np.cumsum(chars) // _STEP_CHARS, prepend=-1))
+    return np.split(items, starts)[1:]
+
+
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of an index into ``counts`` and a number below that count."""
     index = np.repeat(np.arange(len(counts)), counts)

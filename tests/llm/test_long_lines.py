@@ -4,10 +4,11 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from gapwise.llm import queries
+from gapwise.llm import long_lines, queries
 from gapwise.llm.edit_distance import Lines, may_be_within
 from gapwise.llm.line_dedup import dedup_lines
 from tests.compare import values
@@ -87,3 +88,58 @@ def test_equals_brute_force(spark, changes):
     assert 30 < len(expected) < len(texts) - 10
     result = dedup_lines(numbered(spark, texts), join)
     assert values(result.where("n_near_repeats = 1"), "doc_id") == expected
+
+
+def found_in_one_tile(texts, percent):
+    fixed = {"tile": 0, "searches": True, "content": 0, "number": 0}
+    rows = [dict(fixed, line_id=n, id=n, chars=len(t), line=t) for n, t in enumerate(texts)]
+    (found,) = long_lines._search_tiles(percent, iter([pa.RecordBatch.from_pylist(rows)]))
+    return found["line_id"].to_pylist()
+
+
+def test_a_phrase_that_fills_its_lines_does_not_multiply_their_pairs(monkeypatch):
+    rng, open_pairs, compared = random.Random(6), long_lines._SegmentIndex._open_pairs, []
+    texts = ["".join(rng.choices("abcdefgh", k=300)) + "Buy now. " * 100 for _ in range(20)]
+    texts.append(f"Well. {texts[3]}Buy now. ")
+
+    def spy(*arguments):
+        for entry, hit in open_pairs(*arguments):
+            compared.append(len(entry))
+            yield entry, hit
+
+    monkeypatch.setattr(long_lines._SegmentIndex, "_open_pairs", spy)
+    assert found_in_one_tile(texts, 5) == [20]
+    assert sum(compared) < 15 * len(texts) ** 2
+
+
+@pytest.mark.parametrize("percent", [1, 5, 11, 40])
+def test_edits_in_all_segments_but_one_are_found(percent):
+    rng, texts = random.Random(percent), []
+    for number in range(400):
+        letters = [chr(0x4E00 + 40 * number + n) for n in range(40)]
+        line = rng.choices(letters, k=rng.randint(100, 300))
+        edited, segments = list(line), len(line) * percent // 100 + 1
+        for segment in rng.sample(range(segments), segments - 1):
+            start, end = (n * len(line) // segments for n in (segment, segment + 1))
+            place = rng.choice([start, end - 1, rng.randrange(start, end)])
+            edited[place] = rng.choice(["", "x", f"x{line[place]}", f"{line[place]}x"])
+        texts += ["".join(edited), "".join(line)]
+    assert found_in_one_tile(texts, percent) == list(range(1, len(texts), 2))
+
+
+def test_a_line_goes_only_to_the_tiles_whose_lengths_it_fits(spark, monkeypatch):
+    rng, dealt = random.Random(7), []
+    texts = ["".join(rng.choices("abcdefgh", k=400 + n)) for n in range(200)]
+    place = "struct(struct(doc_id AS id, 0L AS content) AS document, 0 AS number) AS place"
+    lines = numbered(spark, texts).selectExpr(
+        "doc_id AS line_id", place, "text AS line", "length(text) AS chars"
+    )
+    map_in_arrow = type(lines).mapInArrow
+
+    def spy(rows, *arguments):
+        dealt.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(lines), "mapInArrow", spy)
+    assert long_lines.long_near_repeats(lines, 5, 60, tile_chars=5_000).isEmpty()
+    assert len(texts) < sum(dealt) < 7 * len(texts)

@@ -1,22 +1,25 @@
 """The ordered patterns of event types that many sessions share, whatever lies between their steps.
 
-Patterns grow by one step in each pass, as in Pei et al., "PrefixSpan" (ICDE 2001). A *projection*
-is what is left of some sessions after the first occurrence of a pattern. Spark's own PrefixSpan
-needs each session in one row, which a shared account's does not fit. Here a projection holds only
-the rest of one piece of a session, and looks up the types that it lacks in the later pieces.
+Patterns grow by one step in each pass, which counts the extensions of the frequent ones. Sessions
+that fit a row are stored once, as distinct *routes*, and are matched where they lie: only counts
+are shuffled. A shared account's session fits no row, as Spark's own PrefixSpan would need. Such
+sessions stay in pieces, and each pattern remembers where its first occurrence in them ends, as in
+Pei et al., "PrefixSpan" (ICDE 2001). Only the frequent patterns of one length are ever collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwise.functions.times import whole_div
 from gapwise.operators.decode import usable
 from gapwise.operators.sessionize import sessionize
-from gapwise.operators.skew import broadcast_if_small
 from gapwise.plans.paths import SEPARATOR
 from gapwise.rule import DEFAULT_RULE, SessionRule
 from gapwise.sources.tables import app_events
@@ -24,6 +27,9 @@ from gapwise.storage.folders import cut_lineage, loop_table, scratch_table
 
 PIECE_EVENTS = 1_024
 
+# Bounds the arrays in which routes are matched.
+_STEP_CELLS = 2**18
+
 
 def frequent_sequences(
     events: DataFrame,
@@ -32,22 +38,20 @@ def frequent_sequences(
     piece_events: int = PIECE_EVENTS,
 ) -> DataFrame:
     """Every sequence of types, of any length, that at least ``min_percent`` of sessions contain."""
-    levels = []
     with (
         scratch_table(_pieces(events, rule, piece_events), "sequence-pieces") as pieces,
-        scratch_table(_onward(pieces), "sequence-onward") as onward,
-        loop_table("projections") as store,
+        scratch_table(_places(pieces.where("is_long"), piece_events), "sequence-places") as places,
     ):
         sessions = pieces.where(F.col("piece") == 0).count()
         is_frequent = 100 * F.col("sessions") >= min_percent * sessions
-        projections = _whole_sessions(pieces, onward)
-        while not levels or not levels[-1].isEmpty():
-            longer = _extensions(store(projections), onward)
-            counts = longer.groupBy("steps").agg(F.sum("sessions").alias("sessions"))
-            levels.append(cut_lineage(counts.where(is_frequent)))
-            projections = _merged(longer.join(broadcast_if_small(levels[-1]), "steps", "semi"))
+        short = pieces.where(~F.col("is_long"))
+        kinds = [row.kind for row in _kinds(short, places).where(is_frequent).collect()]
+        names = F.lit(kinds).cast("array<string>")
+        coded = places.withColumn("kind", _code(F.col("kind"), names)).where(F.col("kind") >= 0)
+        with scratch_table(_routes(short, names), "sequence-routes") as routes:
+            levels = list(_levels(routes, coded, len(kinds), piece_events, is_frequent))
     return reduce(DataFrame.union, levels).select(
-        F.array_join("steps", SEPARATOR).alias("pattern"),
+        F.array_join(F.transform("steps", lambda code: names[code]), SEPARATOR).alias("pattern"),
         F.size("steps").alias("pattern_length"),
         "sessions",
         (F.col("sessions") / max(sessions, 1)).alias("support"),
@@ -60,55 +64,120 @@ def _pieces(events: DataFrame, rule: SessionRule, piece_events: int) -> DataFram
     return (
         sessionize(usable(events), rule=rule)
         .events.groupBy("uid", "session_id", whole_div(seq - 1, piece_events).alias("piece"))
-        .agg(kinds.alias("rest"))
+        .agg(kinds.alias("kinds"))
+        .withColumn("is_long", (F.col("piece") > 0) | (F.size("kinds") == piece_events))
         .drop("uid")
     )
 
 
-def _onward(pieces: DataFrame) -> DataFrame:
-    """For each piece and each ``kind`` that occurs after it, the ``rest`` from there, and where."""
-    by_kind = Window.partitionBy("session_id", "kind").orderBy("piece")
-    piece = F.col("piece")
+def _places(pieces: DataFrame, piece_events: int) -> DataFrame:
+    """For each piece and ``kind``, the ``seqs`` of its events there and of the next one after."""
+    by_kind, piece = Window.partitionBy("session_id", "kind").orderBy("piece"), F.col("piece")
+    numbers = F.transform(
+        "kinds", lambda kind, n: F.when(kind == F.col("kind"), piece * piece_events + n + 1)
+    )
+    first = F.slice("seqs", 1, 1)
     return (
-        pieces.where(piece > 0)
-        .withColumn("kind", F.explode(F.array_distinct("rest")))
-        .withColumn("since", F.zeroifnull(F.lag(piece).over(by_kind)))
-        .withColumn("earlier", F.explode(F.sequence("since", piece - 1)))
-        .select(_at("earlier").alias("at"), "kind", _after_kind(), _at("piece").alias("then_at"))
+        pieces.withColumn("kind", F.explode(F.array_distinct("kinds")))
+        .select("session_id", "piece", "kind", F.array_compact(numbers).alias("seqs"))
+        .withColumn("since", F.zeroifnull(F.lag(piece).over(by_kind) + 1))
+        .withColumn("next", F.coalesce(F.lead(first).over(by_kind), F.array()))
+        .withColumn("seen_from", F.explode(F.sequence("since", piece)))
+        .select(
+            "session_id",
+            F.col("seen_from").alias("piece"),
+            "kind",
+            F.when(F.col("seen_from") < piece, first)
+            .otherwise(F.concat("seqs", "next"))
+            .alias("seqs"),
+        )
     )
 
 
-def _whole_sessions(pieces: DataFrame, onward: DataFrame) -> DataFrame:
-    """The projections of the empty pattern. Only those that go on are ``at`` a piece."""
-    firsts = pieces.where(F.col("piece") == 0).select(_at("piece").alias("first"), "rest")
-    placed = firsts.join(onward.select("at").distinct(), F.col("first") == F.col("at"), "left")
-    no_steps = F.array().cast("array<string>")
-    return _merged(placed.withColumns({"steps": no_steps, "sessions": F.lit(1)}))
+def _kinds(short: DataFrame, places: DataFrame) -> DataFrame:
+    """How many ``sessions`` have each ``kind``."""
+    in_long = places.where(F.col("piece") == 0).select("kind")
+    in_short = short.select(F.explode(F.array_distinct("kinds")))
+    return in_long.union(in_short).groupBy("kind").agg(F.count("*").alias("sessions"))
 
 
-def _extensions(projections: DataFrame, onward: DataFrame) -> DataFrame:
-    """One projection for every type that can follow each of the given ones."""
-    steps = F.array_append("steps", F.col("kind")).alias("steps")
-    near = projections.withColumn("kind", F.explode(F.array_distinct("rest")))
-    far = projections.withColumnRenamed("rest", "own").join(onward, "at")
-    lacking = far.where(~F.array_contains("own", F.col("kind")))
-    return near.select(steps, _after_kind(), "at", "sessions").union(
-        lacking.select(steps, "rest", "then_at", "sessions")
-    )
+def _code(kind: Column, names: Column) -> Column:
+    return F.array_position(names, kind).cast("int") - 1
+
 
+def _routes(short: DataFrame, names: Column) -> DataFrame:
+    """Each ``route`` through the named types, and the number of ``sessions`` that take it."""
+    codes = F.filter(F.transform("kinds", lambda kind: _code(kind, names)), lambda code: code >= 0)
+    return short.groupBy(codes.alias("route")).agg(F.count("*").alias("sessions"))
 
-def _merged(projections: DataFrame) -> DataFrame:
-    can_grow = projections.where((F.size("rest") > 0) | F.col("at").isNotNull())
-    return can_grow.groupBy("steps", "rest", "at").agg(F.sum("sessions").alias("sessions"))
 
+def _levels(
+    routes: DataFrame, places: DataFrame, kinds: int, piece_events: int, is_frequent: Column
+) -> Iterator[DataFrame]:
+    """The ``steps`` and ``sessions`` of the frequent patterns of each length; the last has none."""
+    patterns = [[]]
+    ends = places.select("session_id", F.array().cast("array<int>").alias("steps")).distinct()
+    ends = ends.withColumn("seq", F.lit(0).cast("bigint"))
+    with loop_table("pattern-ends") as store:
+        while patterns:
+            longer = _extensions(store(ends), places, piece_events)
+            in_routes = routes.where(F.size("route") > len(patterns[0])).mapInArrow(
+                _extension_counter(np.array(patterns, np.int32), kinds),
+                "steps array<int>, sessions bigint",
+            )
+            both = in_routes.union(longer.select("steps", F.lit(1)))
+            counts = both.groupBy("steps").agg(F.sum("sessions").alias("sessions"))
+            yield (level := cut_lineage(counts.where(is_frequent)))
+            patterns = sorted(row.steps for row in level.collect())
+            ends = longer.join(F.broadcast(level), "steps", "semi")
 
-def _after_kind() -> Column:
-    place = F.array_position("rest", F.col("kind")).cast("int")
-    return F.slice("rest", place + 1, F.size("rest")).alias("rest")
+
+def _extensions(ends: DataFrame, places: DataFrame, piece_events: int) -> DataFrame:
+    """Each pattern with every type that follows it in a long session, and the ``seq`` of that."""
+    following = F.get(F.filter("seqs", lambda seq: seq > F.col("seq")), 0).alias("seq")
+    return (
+        ends.withColumn("piece", whole_div(F.col("seq"), piece_events))
+        .join(places, ["session_id", "piece"])
+        .where(F.element_at("seqs", -1) > F.col("seq"))
+        .select("session_id", F.array_append("steps", F.col("kind")).alias("steps"), following)
+    )
 
 
-def _at(piece: str) -> Column:
-    return F.struct("session_id", F.col(piece).alias("piece"))
+def _extension_counter(
+    patterns: np.ndarray, kinds: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the sessions in which each type follows each of some sorted patterns of one length."""
+
+    def count(routes: pa.Array, sessions: np.ndarray) -> np.ndarray:
+        codes, sizes = routes.flatten().to_numpy(), routes.value_lengths().to_numpy()
+        place = np.arange(len(codes))
+        last = np.full((kinds, len(routes)), -1)
+        np.maximum.at(last, (codes, np.repeat(np.arange(len(routes)), sizes)), place)
+        after = np.full((kinds, len(codes) + 2), len(codes) + 1)
+        after[codes, place] = place + 1
+        after = np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1].copy()
+
+        # Shared beginnings are matched once. A match that fails runs on past the end of its route.
+        ends, branches = (np.cumsum(sizes) - sizes)[None], np.arange(len(patterns)) == 0
+        for step in patterns.T:
+            parent = np.cumsum(branches) - 1
+            branches[1:] |= step[1:] != step[:-1]
+            ends = after.take(ends[parent[branches]] + step[branches, None] * after.shape[1])
+        return np.column_stack([(ends <= of_kind) @ sessions for of_kind in last])
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(patterns), kinds), np.int64)
+        for batch in batches:
+            sizes = batch["route"].value_lengths().to_numpy().astype(np.int64)
+            turns = np.cumsum(len(patterns) + kinds * sizes) // _STEP_CELLS
+            _, starts, lengths = np.unique(turns, return_index=True, return_counts=True)
+            for some in map(batch.slice, starts, lengths):
+                counts += count(some["route"], some["sessions"].to_numpy())
+        pattern, kind = np.nonzero(counts)
+        steps = pa.array(np.column_stack([patterns[pattern], kind]).tolist(), pa.list_(pa.int32()))
+        yield pa.record_batch({"steps": steps, "sessions": counts[pattern, kind]})
+
+    return count_all
 
 
 def session_frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

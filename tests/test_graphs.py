@@ -14,6 +14,7 @@ from gapwise.plans.journeys import checkout_odds, odds
 from gapwise.plans.paths import top_paths
 from gapwise.plans.sequences import frequent_sequences
 from gapwise.sources.tables import app_events
+from gapwise.storage import folders
 from tests import brute_force
 from tests.compare import assert_matches_sql, values
 from tests.made_up import T0, event, frame
@@ -118,3 +119,25 @@ def test_frequent_sequences_equal_counting_every_subsequence(spark, piece_events
     expected = [(">".join(steps), len(steps), n, n / 40) for steps, n in counts.items() if n >= 8]
     found = frequent_sequences(frame(spark, rows), 20, piece_events=piece_events)
     assert values(found) == sorted(expected)
+
+
+def test_frequent_sequences_store_no_copy_of_a_session_per_pattern(spark, monkeypatch):
+    pick, write, stored = random.Random(3), folders._written, []
+    routes = [pick.choices("abc", k=11) for _ in range(60)] + [list("aaaaaaaaaaabcbc")]
+    rows = [
+        event(n, T0, kind, str(u)) for u, route in enumerate(routes) for n, kind in enumerate(route)
+    ]
+    counts = Counter()
+    for route in routes:
+        counts.update({steps for size in range(1, 12) for steps in combinations(route, size)})
+
+    def spy(*arguments):
+        table = write(*arguments)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(folders, "_written", spy)
+    found = frequent_sequences(frame(spark, rows), 50, piece_events=12)
+    expected = [(">".join(steps), n) for steps, n in counts.items() if 2 * n >= len(routes)]
+    assert values(found, "pattern", "sessions") == sorted(expected)
+    assert sum(stored) < 3 * len(routes) + len(expected)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapwise.functions.times import epoch_ms_of
 from gapwise.sources.files import stream_folder
-from gapwise.spark import shuffle_partitions
+from gapwise.spark import default_settings, shuffle_partitions
 from gapwise.storage.folders import Folder, work_folder
 from gapwise.streaming.checkpointing import Checkpointing
 
@@ -20,6 +20,9 @@ BATCH_ROWS_PER_PARTITION = 2_000_000
 
 _RANK_ERROR_PER_BATCH = 0.02
 
+# A task keeps a file open for each delivery. Only if it meets this many does it sort its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def replay(
     archive: DataFrame,
@@ -71,7 +74,8 @@ def replay_into_folder(
     checkpointing = Checkpointing(work_folder(spark, "checkpoint"), interval_ms=None)
     numbered = archive.withColumn("delivery", _delivery(epoch_ms_of(archive, position), cuts))
     with Folder.scratch(spark, "staged") as staged, Folder.scratch(spark, "inbox") as inbox:
-        numbered.write.mode("append").partitionBy("delivery").parquet(staged.path)
+        with default_settings(spark, _UNSORTED_WRITES):
+            numbered.write.mode("append").partitionBy("delivery").parquet(staged.path)
         for number in range(len(cuts) + 1):
             delivery = staged / f"delivery={number}"
             if delivery.exists():

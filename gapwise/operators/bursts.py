@@ -8,6 +8,7 @@ the shuffle, and the session rule runs over bursts. However many events a key ha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from gapwise.functions.stages import with_stages
 from gapwise.functions.times import MINUTE_MS, floor_div, plus
 from gapwise.operators.boundaries import Step, boundaries, of_opener
 from gapwise.rule import BY_EVENT_TIME, DEFAULT_RULE, LogLayout, SessionRule
+from gapwise.spark import input_bytes, shuffle_partitions
 
 # A burst, and the ``bursts`` column of a session, with the default layout and no further measures.
 BURST_FIELDS = (
@@ -28,6 +30,9 @@ BURST_FIELDS = (
 )
 BURSTS_TYPE = f"array<struct<{BURST_FIELDS}>>"
 
+# The stored events whose bursts one task sorts, each counted once for every setting.
+_BYTES_PER_TASK = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -138,7 +143,9 @@ class SessionRollup:
         """Sessions under each ``(short_minutes, long_minutes)``, from one read of the events."""
         if any(not self._rule.short_minutes <= short <= long for short, long in settings):
             raise ValueError("each setting needs rule.short_minutes <= short <= long")
-        bursts = self.bursts(events).repartition(*self._layout.key)
+        # Bursts multiply after the shuffle, so Spark cannot size these tasks by what they read.
+        tasks = _tasks_for_copies(events, len(settings))
+        bursts = self.bursts(events).repartition(tasks, *self._layout.key)
         return self._chain(
             bursts.select("*", each_setting(settings)),
             (*self._layout.key, "short_minutes", "long_minutes"),
@@ -223,3 +230,10 @@ def each_setting(settings: Sequence[tuple[int, int]]) -> Column:
         for short, long in dict.fromkeys(settings)
     ]
     return F.inline(F.array(*rows))
+
+
+def _tasks_for_copies(events: DataFrame, copies: int) -> int:
+    usual, size = shuffle_partitions(events.sparkSession), input_bytes(events)
+    if size is None:
+        return usual * copies
+    return max(usual, math.ceil(size * copies / _BYTES_PER_TASK))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwise import BY_ARRIVAL, SessionRollup, SessionRule, usable
+from gapwise.operators import bursts
 from gapwise.operators.bursts import BURSTS_TYPE, count_of, of_first_event
-from gapwise.spark import no_rows
+from gapwise.spark import input_bytes, no_rows
 from tests import brute_force, made_up
 from tests.brute_force import SUMMARY
 from tests.compare import values
@@ -54,3 +55,14 @@ def test_an_endless_session_keeps_few_bursts(spark):
 def test_arrival_order_is_refused():
     with pytest.raises(ValueError, match="event-time order"):
         SessionRollup(BY_ARRIVAL)
+
+
+def test_more_settings_take_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    rows = [event(n, T0, "CLICK", str(n)) for n in range(800)]
+    frame(spark, rows).write.parquet(path := f"{tmp_path}/events")
+    events, settings = spark.read.parquet(path), [(30, 30 + n) for n in range(8)]
+    monkeypatch.setattr(bursts, "_BYTES_PER_TASK", input_bytes(events) // 2)
+    sessions = SessionRollup().sessions_per_setting(events, settings)
+    per_task = values(sessions.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == len(rows) * len(settings)
+    assert max(per_task) < len(rows)

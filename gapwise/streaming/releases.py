@@ -17,7 +17,7 @@ from gapwise.operators.watermark import with_high_water
 from gapwise.rule import BY_ARRIVAL, DEFAULT_RULE, DISORDER_MS, STATE_LIFETIME_MS, SessionRule
 from gapwise.schemas import columns_of
 from gapwise.sources.tables import app_events
-from gapwise.storage.folders import work_folder
+from gapwise.storage.folders import scratch_table, work_folder
 from gapwise.storage.outputs import BatchSink
 from gapwise.streaming.live import is_evicted, state_schema
 from gapwise.streaming.replay import replay
@@ -65,31 +65,48 @@ class SessionReleases(StatefulJob):
             eviction=_EVICTION,
             row_count=batch.size,
         )
-        every = batch.cache(_with_successors(sessions)).unionByName(idle, allowMissingColumns=True)
         is_over = F.col("successor").isNotNull() | is_evicted(_EVICTION, batch)
-        self.released.append(_releases(batch.cache(every.where(is_over)), timed), batch.id)
-        batch.save("sessions", every.where(~is_over).select(*idle.columns))
+        with scratch_table(_last_states(sessions), "last-states") as states:
+            ended = batch.cache(_with_successors(states))
+            every = ended.unionByName(idle, allowMissingColumns=True)
+            with scratch_table(_timers(every.where(is_over), timed), "timers") as timers:
+                self.released.append(_releases(timers), batch.id)
+            batch.save("sessions", every.where(~is_over).select(*idle.columns))
 
 
 def _place() -> Column:
     return F.struct(F.unix_micros("arrived_at").alias("clock_us"), "event_id")
 
 
-def _with_successors(sessions: Sessionized) -> DataFrame:
-    """Each session's last state, and as ``successor`` the event that opened its account's next."""
-    steps = sessions.steps.with_columns(before=F.col("seq_in_key") - F.col("seq_in_session"))
+def _last_states(sessions: Sessionized) -> DataFrame:
+    """Each session's last state, its ``opener`` and how many events its account had ``before``.
+
+    Only the first and the last step of a session matter, so no others are sorted again.
+    """
+    steps = sessions.steps.with_columns(
+        before=F.col("seq_in_key") - F.col("seq_in_session"),
+        is_last=F.lead("opens_session", default=True).over(sessions.steps.window),
+    ).where(F.col("opens_session") | F.col("is_last"))
     opens = F.col("opens_session") & F.col("event_id").isNotNull()
     opener = F.max(F.when(opens, F.struct(_place().alias("place"), "ts")))
-    states = replace(sessions, steps=steps).states("before", opener=opener)
+    return replace(sessions, steps=steps).states("before", opener=opener)
+
+
+def _with_successors(states: DataFrame) -> DataFrame:
+    """Add to stored states, as ``successor``, the event that opened the account's next session."""
     successors = states.select("uid", "before", "opener").toDF("uid", "end", "successor")
     ended = states.withColumn("end", F.col("before") + F.col("seq"))
     return ended.join(successors, ["uid", "end"], "left")
 
 
-def _releases(over: DataFrame, timed: DataFrame) -> DataFrame:
-    """The earliest of the three reasons for each session.
+def _option(place: Column, reason: str) -> Column:
+    return F.when(place.isNotNull(), F.struct(place.alias("place"), F.lit(reason).alias("why")))
+
+
+def _timers(over: DataFrame, timed: DataFrame) -> DataFrame:
+    """The sessions that are over, each with its ``other`` end, and the events that can fire timers.
 
-    Its timer fires at the first event that lifts the stream's greatest time above a threshold. With
+    A timer fires at the first event that lifts the stream's greatest time above a threshold. With
     sessions and such events in one descending order, that is the earliest event before it.
     """
     high, before = F.col("high_water_ms"), F.col("high_water_before_ms")
@@ -97,24 +114,28 @@ def _releases(over: DataFrame, timed: DataFrame) -> DataFrame:
     rises = timed.where(~high.eqNullSafe(before)).select(
         F.bitwise_not(high).alias("depth"), F.lit(True).alias("is_rise"), _place().alias("place")
     )
-    waiting = over.withColumns({"depth": F.bitwise_not(threshold), "is_rise": F.lit(False)})
-    both = waiting.unionByName(rises, allowMissingColumns=True)
-    found = Timeline.of(both, (), ("depth", "is_rise")).scan(timer=min_before(F.col("place"))).rows
-
-    def option(place: Column, reason: str) -> Column:
-        return F.when(place.isNotNull(), F.struct(place.alias("place"), F.lit(reason).alias("why")))
-
     # At the same place a gap sorts before a timer, and without an id the ttl comes before both.
     idle_until = F.unix_micros("seen_at") + _EVICTION.lifetime_ms * 1_000
     ttl = F.struct(idle_until.alias("clock_us"), F.lit(None).cast("bigint").alias("event_id"))
     gap = F.when(F.col("successor.ts") > F.col("expire_at"), F.col("successor.place"))
-    first = F.least(option(ttl, "ttl"), option(gap, "gap"), option(F.col("timer"), "timer"))
-    figures = {
-        "event_id": F.substring_index("session_id", "_", 1).cast("bigint"),
-        "events": F.col("seq"),
-        "reason": first["why"],
-        "released_ms": floor_div(first["place"]["clock_us"], 1_000),
-    }
+    waiting = over.select(
+        F.bitwise_not(threshold).alias("depth"),
+        F.lit(False).alias("is_rise"),
+        F.substring_index("session_id", "_", 1).cast("bigint").alias("event_id"),
+        "uid",
+        "start_ts",
+        F.col("seq").alias("events"),
+        F.least(_option(ttl, "ttl"), _option(gap, "gap")).alias("other"),
+    )
+    return waiting.unionByName(rises, allowMissingColumns=True)
+
+
+def _releases(timers: DataFrame) -> DataFrame:
+    """The earliest of the three reasons for each session among the stored :func:`_timers`."""
+    in_order = Timeline.of(timers, (), ("depth", "is_rise"))
+    found = in_order.scan(timer=min_before(F.col("place"))).rows
+    first = F.least(F.col("other"), _option(F.col("timer"), "timer"))
+    figures = {"reason": first["why"], "released_ms": floor_div(first["place"]["clock_us"], 1_000)}
     return found.where(~F.col("is_rise")).withColumns(figures).select(*columns_of(RELEASES))
 
 

@@ -3,6 +3,7 @@
 import time
 from itertools import accumulate
 
+from gapwise.operators.sessionize import Sessionized
 from gapwise.schemas import TOPIC_RECORDS
 from gapwise.sources.clock import with_ticks
 from gapwise.streaming.checkpointing import Checkpointing
@@ -50,6 +51,23 @@ def test_releases_equal_a_simulation(spark, log, request):
     assert values(session_release_stream(spark, log.folder)) == expected
 
 
+def test_only_the_ends_of_sessions_are_aggregated(spark, tmp_path, monkeypatch):
+    rows = [event(n, T0 + n // 50 * HOUR + n, arrived_ms=T0 + n) for n in range(100)]
+    states, aggregated = Sessionized.states, []
+
+    def spy(sessions, *per, **extra):
+        aggregated.append(sessions.frame.count())
+        return states(sessions, *per, **extra)
+
+    monkeypatch.setattr(Sessionized, "states", spy)
+    feed = Feed(spark, tmp_path)
+    feed.deliver(rows)
+    job = SessionReleases(spark, feed.output)
+    job.start(feed.stream(), feed.once).awaitTermination()
+    assert values(job.released.read()) == [(0, "u", T0, 50, "gap", T0 + 50)]
+    assert aggregated == [4]
+
+
 def finished_batches(job, feed):
     return [n for n in job.released.batch_ids() if n < job.batches_done(feed.once)]
 
